@@ -40,6 +40,11 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return _epoch() + seconds * F.expr("INTERVAL '1' SECOND")
 
 
+def in_utc(instant: Column) -> Column:
+    """An ordinary Spark timestamp as a zone-less UTC timestamp."""
+    return _epoch() + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+
+
 def micros_between(earlier: Column, later: Column) -> Column:
     """Microseconds from one zone-less timestamp to another."""
     return ((later - earlier).cast("decimal(20, 6)") * 1_000_000).cast("bigint")

@@ -1,6 +1,7 @@
 """Archives put to use again: snapshots decoded in bulk, and reports replayed onto a topic."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from signalbox.operators.decoding import FAILED_SNAPSHOTS, decode_snapshots, failed_snapshots, snapshot_entities
 from signalbox.operators.messages import report_messages
@@ -19,7 +20,8 @@ def decode_archive(snapshots: DataFrame, rejected: str) -> DataFrame:
     return snapshot_entities(decode_snapshots(snapshots))
 
 
-def replay_reports(reports: DataFrame, topic: Topic, name: str = "replay") -> None:
-    """Publish one message per offset of a report archive. A folder topic takes each ``name`` once."""
+def replay_reports(reports: DataFrame, topic: Topic) -> None:
+    """Publish one message per offset of a report archive. A folder topic takes the same archive only once."""
+    first, last, rows = reports.agg(F.min("msg_offset"), F.max("msg_offset"), F.count("*")).first()
     topic.create(BY_OFFSET)
-    topic.publish(name, report_messages(reports))
+    topic.publish(f"replay-{first}-{last}-{rows}", report_messages(reports))

@@ -98,22 +98,27 @@ def line_shapes(flagged: DataFrame, stops: DataFrame, spacing_m: float = 250) ->
     track are projected onto it and averaged by stretch. A branch that this run does not take is not drawn.
     """
     usual = flagged.where("on_track").withColumn("line", F.struct(*LINE))
-    coverage = usual.groupBy("line", *RUN).agg(F.count_distinct("cube").alias("cubes"))
-    guides = coverage.groupBy("line").agg(F.max(F.struct("cubes", *RUN)).alias("best")).select("best.*")
-    guide_points = checkpointed(usual.join(guides, _RUN, "left_semi").select("line", "timestamp", *COORDINATES))
+    coverage = usual.groupBy("line", *RUN).agg(F.count_distinct("cube").alias("cubes"), F.min("longitude").alias("meridian"))
+    best = F.max(F.struct("cubes", *RUN, "meridian")).alias("best")
+    guides = checkpointed(coverage.groupBy("line").agg(best).select("line", "best.*"))
+    # Longitudes are taken from a meridian through the line, so that it never spans the edge of the map.
+    local_longitude = F.pmod(F.col("longitude") - F.col("meridian") + 180, 360) - 180
+    guide_points = checkpointed(
+        usual.join(guides, ["line", *RUN]).select("line", "timestamp", "latitude", local_longitude.alias("longitude"))
+    )
     guide = segments_between(slice_heavy_keys(guide_points, ["line"], "timestamp"), "line", "timestamp")
 
     axes = dict(zip("xyz", cartesian(position())))
     samples = usual.groupBy("line", cube_at(position(), _SAMPLE_CUBE_M).alias("sample")).agg(
         F.count("*").alias("fixes"), *(F.sum(axis).alias(name) for name, axis in axes.items())
     )
-    # Averaging in three dimensions keeps a line that crosses the 180th meridian in place.
     centre = {
         "latitude": F.degrees(F.atan2("z", F.hypot("x", "y"))),
         "longitude": F.degrees(F.atan2("y", "x")),
     }
+    placed = samples.withColumns(centre).join(guides.select("line", "meridian"), "line")
     points = checkpointed(
-        snap_to_paths(samples.withColumns(centre), guide, "line")
+        snap_to_paths(placed.withColumn("longitude", local_longitude), guide, "line")
         .groupBy("line", F.floor(F.col("along_m") / spacing_m).alias("stretch"))
         .agg(*(F.sum(name).alias(name) for name in ("fixes", *axes)))
         .withColumns(centre | {"point_no": F.row_number().over(Window.partitionBy("line").orderBy("stretch"))})

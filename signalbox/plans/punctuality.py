@@ -42,7 +42,6 @@ def knock_on_delays(spark: SparkSession, folder: str) -> DataFrame:
 def live_departure_boards(spark: SparkSession, folder: str) -> DataFrame:
     """Every station's board after the topic's last message, with live delays and likely cancellations."""
     output, settings = drained_run(spark, "boards")
-    tables = read_tables(spark, folder, "trips", "stop_times", "stops", "calendars", "calendar_dates", "agencies")
     topic = FolderTopic(spark, table_path(folder, "feed_messages"))
-    boards.serve_departure_boards(topic, boards.Timetable(*tables), output, settings, "earliest")
+    boards.serve_departure_boards(topic, boards.Timetable.read(spark, folder), output, settings, "earliest")
     return boards.open_boards(spark, output).read()

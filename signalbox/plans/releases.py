@@ -9,7 +9,7 @@ from signalbox.functions.parsing import compact_date_text
 from signalbox.jobs import timetables
 from signalbox.operators import releases
 from signalbox.operators.releases import TIMETABLE_FILES, TimetableFile
-from signalbox.sources.objects import measure_objects
+from signalbox.sources.objects import fetch_objects
 from signalbox.sources.tables import read_table
 from signalbox.workspace import fresh_folder
 
@@ -40,7 +40,9 @@ def static_files_upload(spark: SparkSession, folder: str) -> DataFrame:
     """Copy every timetable folder into a bucket, and return the size and digest of each stored object."""
     bucket = fresh_folder(spark, "bucket")
     report = timetables.upload(read_table(spark, folder, "static_files"), bucket)
-    return measure_objects(report.where(F.col("error").isNull()).drop("error"), bucket)
+    stored = fetch_objects(report.where(F.col("error").isNull()), bucket)
+    size, digest = F.length("content").cast("bigint"), F.sha2("content", 256)
+    return stored.select("object_key", "file_id", size.alias("size_bytes"), digest.alias("sha256"))
 
 
 def static_feed_load(spark: SparkSession, folder: str) -> DataFrame:

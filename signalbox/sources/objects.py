@@ -4,7 +4,6 @@ Spark's writers choose their own file names and its readers skip hidden and empt
 Arrow's file systems, which cover local and mounted folders, S3, GCS and HDFS.
 """
 
-import hashlib
 import logging
 import os
 import posixpath
@@ -16,7 +15,7 @@ from urllib.parse import urlsplit
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from signalbox.workspace import checkpointed
 
@@ -33,6 +32,10 @@ class _Bucket:
             raise ValueError("the key has an empty, '.' or '..' part")
         return f"{self._root.rstrip('/')}/{key}"
 
+    def keys(self) -> list[str]:
+        entries = self._fs.get_file_info(fs.FileSelector(self._root, recursive=True))
+        return [posixpath.relpath(entry.path, self._root) for entry in entries if entry.is_file]
+
     def get(self, key: str) -> bytes:
         with self._fs.open_input_stream(self._path(key), compression=None) as stream:
             return stream.read()
@@ -85,19 +88,20 @@ def put_objects(objects: DataFrame, location: str) -> DataFrame:
     return report
 
 
-def measure_objects(keys: DataFrame, location: str) -> DataFrame:
-    """Read the object under each row's ``object_key`` and add its ``size_bytes`` and ``sha256``."""
+def list_objects(spark: SparkSession, location: str) -> DataFrame:
+    """The ``object_key`` of everything stored at ``location``, spread over tasks for fetching."""
+    keys = pa.table({"object_key": pa.array(_Bucket(_absolute(location)).keys(), pa.string())})
+    return spark.createDataFrame(keys).repartition(spark.sparkContext.defaultParallelism)
+
+
+def fetch_objects(keys: DataFrame, location: str) -> DataFrame:
+    """Add the ``content`` stored under each row's ``object_key``. A task holds one object at a time."""
     location = _absolute(location)
 
-    def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = _Bucket(location)
         for batch in batches:
-            sizes, digests = [], []
-            for key in batch["object_key"].to_pylist():
-                content = bucket.get(key)
-                sizes.append(len(content))
-                digests.append(hashlib.sha256(content).hexdigest())
-            measured = batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
-            yield measured.append_column("sha256", pa.array(digests, pa.string()))
-
-    return keys.mapInArrow(measure_batches, f"{keys.schema.toDDL()}, size_bytes bigint, sha256 string")
+            for row, key in enumerate(batch["object_key"].to_pylist()):
+                yield batch.slice(row, 1).append_column("content", pa.array([bucket.get(key)], pa.binary()))
+
+    return keys.mapInArrow(fetch_batches, f"{keys.schema.toDDL()}, content binary")

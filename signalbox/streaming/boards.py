@@ -1,6 +1,6 @@
 """Departure boards that follow the trains."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from signalbox.operators.messages import parse_reports
 from signalbox.operators.progress import path_segments
 from signalbox.operators.report_audit import report_lag
 from signalbox.operators.sequences import last_per_key
+from signalbox.sources.tables import read_tables
 from signalbox.sources.topics import Start, Topic
 from signalbox.sources.versioned import VersionedTable
 from signalbox.streaming.clock import advanced_clock, clock_seconds
@@ -44,6 +45,10 @@ class Timetable:
     calendar_dates: DataFrame
     agencies: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "Timetable":
+        return cls(*read_tables(spark, folder, *(field.name for field in fields(cls))))
+
 
 def open_boards(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/boards", BOARDS)

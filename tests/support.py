@@ -3,7 +3,9 @@
 import datetime as dt
 import math
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable
+from functools import reduce
 from pathlib import Path
 
 import duckdb
@@ -11,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from signalbox.schemas import TABLES, column_types
+from signalbox.schemas import ENTITY_PATHS, TABLES, column_types
 
 EPOCH = dt.datetime(1970, 1, 1)
 # A Friday, at midnight UTC.
@@ -69,12 +71,13 @@ def table_rows(folder: str, table: str) -> list[dict]:
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
+    """The tables are copied in, because over Parquet DuckDB trusts statistics that leave NaN out."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            connection.execute(f"CREATE TABLE {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
@@ -119,3 +122,35 @@ def great_circle_m(lat_a: float, lon_a: float, lat_b: float, lon_b: float) -> fl
         return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
 
     return 2 * 6_371_000 * math.asin(min(1.0, math.dist(unit(lat_a, lon_a), unit(lat_b, lon_b)) / 2))
+
+
+def nested(report: dict) -> dict:
+    """A report as an entity, null fields left out."""
+    entity: dict = {}
+    for field, path in ENTITY_PATHS.items():
+        if report.get(field) is not None:
+            *parents, last = path.split(".")
+            reduce(lambda node, key: node.setdefault(key, {}), parents, entity)[last] = report[field]
+    return entity
+
+
+def flattened(entity: dict) -> dict:
+    """The value at each field's path in an entity."""
+
+    def step(node, key):
+        return node.get(key) if isinstance(node, dict) else None
+
+    return {field: reduce(step, path.split("."), entity) for field, path in ENTITY_PATHS.items()}
+
+
+def grouped(rows: Iterable[dict], *keys: str) -> dict[tuple, list[dict]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[key] for key in keys)].append(row)
+    return groups
+
+
+def sql_records(folder: str, sql: str) -> list[dict]:
+    connection = duckdb_over(folder)
+    result = connection.sql(sql)
+    return [dict(zip(result.columns, row)) for row in result.fetchall()]
