@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from signalbox.functions.times import DAY_S, HOUR_S, MINUTE_S, floor_to, second_of_day
+from signalbox.functions.times import DAY_S, HOUR_S, MINUTE_S, floor_to, interval, midnight, second_of_day
 
 # Monday to Friday: every 2 minutes from 05:00 until midnight. Saturday and Sunday: every 5 minutes all day.
 WEEKDAY_OPENS_S = 5 * HOUR_S
@@ -40,7 +40,6 @@ def slot_number(moment: Column) -> Column:
 
 def slot_start(moment: Column) -> Column:
     """When the slot that holds a wall-clock time began; null out of hours."""
-    date = moment.cast("date")
-    opens, period = _opening_and_period(date)
+    opens, period = _opening_and_period(moment.cast("date"))
     second = second_of_day(moment)
-    return F.when(second >= opens, date.cast("timestamp_ntz") + F.make_dt_interval(secs=floor_to(second, period)))
+    return F.when(second >= opens, midnight(moment) + interval(floor_to(second, period)))

@@ -25,9 +25,19 @@ def ceil_to(seconds: Column, step: int) -> Column:
     return floor_to(seconds + (step - 1), step)
 
 
+def interval(seconds: Column | int) -> Column:
+    """Whole seconds as an interval."""
+    return F.lit(seconds) * F.expr("INTERVAL '1' SECOND")
+
+
+def midnight(moment: Column) -> Column:
+    """The start of the day of a date or a zone-less timestamp."""
+    return moment.cast("date").cast("timestamp_ntz")
+
+
 def second_of_day(moment: Column) -> Column:
     """Whole seconds since the midnight before a zone-less timestamp."""
-    return (moment - moment.cast("date").cast("timestamp_ntz")).cast("bigint")
+    return (moment - midnight(moment)).cast("bigint")
 
 
 def epoch_seconds(moment: Column) -> Column:
@@ -37,7 +47,7 @@ def epoch_seconds(moment: Column) -> Column:
 
 def from_epoch_seconds(seconds: Column) -> Column:
     """Epoch seconds as a zone-less UTC timestamp."""
-    return _epoch() + seconds * F.expr("INTERVAL '1' SECOND")
+    return _epoch() + interval(seconds)
 
 
 def in_utc(instant: Column) -> Column:
@@ -52,13 +62,13 @@ def micros_between(earlier: Column, later: Column) -> Column:
 
 def cut_to_millis(moment: Column) -> Column:
     """A zone-less timestamp without its microseconds. ``date_trunc`` would pass through the session zone."""
-    excess = F.extract(F.lit("SECOND"), moment) % F.expr("0.001")
-    return moment - F.make_dt_interval(secs=excess)
+    millis = ((moment - midnight(moment)) * 1000).cast("bigint")
+    return midnight(moment) + millis * F.expr("INTERVAL '0.001' SECOND")
 
 
 def cut_to_hour(moment: Column) -> Column:
     """The start of the hour that holds a zone-less timestamp."""
-    return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+    return midnight(moment) + interval(F.hour(moment) * HOUR_S)
 
 
 def epoch_day(seconds: Column) -> Column:
@@ -81,7 +91,7 @@ def service_day_start(service_date: Column, zone: Column) -> Column:
 
     That is midnight, except on the days when clocks change.
     """
-    noon = service_date.cast("timestamp_ntz") + F.expr("INTERVAL '12' HOUR")
+    noon = midnight(service_date) + interval(12 * HOUR_S)
     return epoch_seconds(F.convert_timezone(zone, F.lit("UTC"), noon)) - 12 * HOUR_S
 
 

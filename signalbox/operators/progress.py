@@ -23,10 +23,6 @@ def _in_plane(point: Point) -> Column:
     return F.struct(x.alias("x"), y.alias("y"))
 
 
-def _xy(struct: str) -> tuple[Column, Column]:
-    return F.col(f"{struct}.x"), F.col(f"{struct}.y")
-
-
 def segments_between(points: DataFrame, key: str, order: str, notes: Sequence[str] = ()) -> DataFrame:
     """One row per segment of the path through each key's points, which may be sliced.
 
@@ -70,23 +66,25 @@ def snap_to_paths(
     Positions farther than ``within_m`` from it are left out. Of equally near points the earliest counts.
     ``details`` add columns computed from the matched segment and ``share``, how much of it lies behind.
     """
-    south, north = F.least("head.y", "tail.y") - within_m - 1, F.greatest("head.y", "tail.y") + within_m + 1
-    # Measuring from the lower end gives an out-and-back pair of segments exactly the same distance.
-    banded = segments.withColumns({"low": F.least("head", "tail"), "high": F.greatest("head", "tail")}).select(
-        "*",
-        (F.col("head") <= F.col("tail")).alias("forwards"),
-        F.explode(F.sequence(F.floor(south / _BAND_M), F.floor(north / _BAND_M))).alias("band"),
+    # Measuring from the western end gives an out-and-back pair of segments exactly the same distance.
+    west, east, reach = F.least("head", "tail"), F.greatest("head", "tail"), within_m + 1
+    ends = {"west_x": west["x"], "west_y": west["y"], "east_x": east["x"], "east_y": east["y"]}
+    south, north = F.least("west_y", "east_y") - reach, F.greatest("west_y", "east_y") + reach
+    banded = segments.withColumns(ends | {"eastbound": F.col("head") == west}).withColumn(
+        "band", F.explode(F.sequence(F.floor(south / _BAND_M), F.floor(north / _BAND_M)))
     )
-    share, offset = nearest_on_segment(_xy("at"), _xy("low"), _xy("high"))
+
+    x, y = _in_plane(position())["x"], METRES_PER_DEGREE * F.col("latitude")
+    share, offset = nearest_on_segment((x, y), (F.col("west_x"), F.col("west_y")), (F.col("east_x"), F.col("east_y")))
     candidates = (
-        positions.withColumn("band", F.floor(METRES_PER_DEGREE * F.col("latitude") / _BAND_M))
+        positions.withColumn("band", F.floor(y / _BAND_M))
         .join(banded, [key, "band"])
-        .withColumn("at", _in_plane(position()))
-        .withColumns({"share": F.when(F.col("forwards"), share).otherwise(1 - share), "offset_m": offset})
-        .where(F.col("offset_m") <= within_m)
+        .where(x.between(F.col("west_x") - reach, F.col("east_x") + reach))
+        .withColumns({"from_west": share, "offset_m": offset})
+        .withColumn("share", F.when(F.col("eastbound"), F.col("from_west")).otherwise(1 - F.col("from_west")))
         .withColumn("along_m", F.col("from_m") + F.col("share") * F.col("length_m"))
         .withColumns(details)
     )
     kept = [column for column in positions.columns if column not in ("latitude", "longitude")]
     nearest = candidates.groupBy(*kept).agg(F.min(F.struct("offset_m", "along_m", "path_m", *details)).alias("best"))
-    return nearest.select(*kept, "best.*").drop("offset_m")
+    return nearest.select(*kept, "best.*").where(F.col("offset_m") <= within_m).drop("offset_m")

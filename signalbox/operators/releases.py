@@ -80,33 +80,35 @@ def read_records(files: DataFrame, kinds: Sequence[TimetableFile] = TIMETABLE_FI
         owners = [file.name for file in kinds if column in file.columns]
         return F.when(F.col("table_name").isin(owners), F.array_position("header", column).cast("int") - 1)
 
-    records = (
+    def typed(texts: Column) -> Column:
+        return F.struct(*(read_as(texts[index], kind).alias(column) for index, (column, kind) in enumerate(types.items())))
+
+    def judged(texts: Column, values: Column) -> Column:
+        unreadable = [texts[index].isNotNull() & values[column].isNull() for index, column in enumerate(types)]
+        keyless = [(F.col("table_name") == file.name) & values[key].isNull() for file in kinds for key in file.required]
+        status = F.when(texts.isNull(), "bad_shape").when(_any(unreadable), "bad_value").when(_any(keyless), "no_key")
+        return F.struct(status.otherwise("ok").alias("status"), values.alias("values"))
+
+    def in_column_order(fields: Column) -> Column:
+        texts = F.transform("places", lambda index: F.when(index >= 0, csv_value(fields[index])))
+        return F.when(F.array_size(fields) == F.col("width"), texts)
+
+    # Each step works on a one-element array, whose lambda names the result so that it is computed only once.
+    texts = F.transform(F.array(csv_fields(F.col("raw_line"))), in_column_order)
+    record = F.flatten(F.transform(texts, lambda row: F.transform(F.array(typed(row)), lambda values: judged(row, values))))
+    return (
         files_of(files, kinds)
         .withColumn("lines", lines)
         .withColumn("header", F.transform(csv_fields(F.get("lines", 0)), csv_value))
         .withColumns({"width": F.array_size("header"), "places": F.array(*map(place, types))})
-        .select(
-            *("file_id", "table_name", "feed_id", "released_on", "width", "places"),
-            F.posexplode_outer("lines").alias("record_no", "raw_line"),
-        )
+        .select("*", F.posexplode_outer("lines").alias("record_no", "raw_line"))
         .where(F.col("record_no") > 0)
+        .select(*RECORD_ORIGIN, "width", "places", "raw_line")
         # One task has to split a file, but the lines of a large one are parsed by many.
         .hint("rebalance")
-        .withColumn("fields", F.explode(F.array(csv_fields(F.col("raw_line")))))
-    )
-    well_shaped = F.array_size("fields") == F.col("width")
-    texts = [
-        F.when(well_shaped, csv_value(F.get("fields", F.col("places")[index]))).alias(column)
-        for index, column in enumerate(types)
-    ]
-    # Generators keep the optimizer from repeating the split in every filter on the result.
-    records = records.withColumn("text", F.explode(F.array(F.struct(*texts)))).withColumns(
-        {column: read_as(F.col(f"text.{column}"), kind) for column, kind in types.items()}
+        .select("*", F.inline_outer(record))
+        .select(*RECORD_ORIGIN, "status", "values.*", "raw_line")
     )
-    unreadable = [F.col(f"text.{c}").isNotNull() & F.col(c).isNull() for c, kind in types.items() if kind != "string"]
-    keyless = [(F.col("table_name") == file.name) & F.col(c).isNull() for file in kinds for c in file.required]
-    status = F.when(~well_shaped, "bad_shape").when(_any(unreadable), "bad_value").when(_any(keyless), "no_key")
-    return records.select(*RECORD_ORIGIN, status.otherwise("ok").alias("status"), *types, "raw_line")
 
 
 def skip_reason(kind: TimetableFile) -> Column:

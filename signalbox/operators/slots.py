@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.functions.schedule import slot_start
-from signalbox.functions.times import MINUTE_S, epoch_seconds
+from signalbox.functions.times import MINUTE_S, epoch_seconds, interval
 from signalbox.operators.decoding import decode_snapshots
 from signalbox.operators.feed_health import POLL_ORDER
 from signalbox.operators.messages import snapshot_messages
 from signalbox.workspace import checkpointed
 
 SLOT = ["feed_id", "slot_start"]
-RETRY_AFTER_MINUTES = 5
+RETRY_AFTER_S = 5 * MINUTE_S
 
 
 def _minute(moment: str) -> Column:
@@ -37,11 +37,11 @@ def slot_attempts(snapshots: DataFrame, recorded: DataFrame) -> DataFrame:
     in_slots = snapshots.withColumn("slot_start", slot_start(F.col("fetched_at"))).dropna(subset="slot_start")
     first = checkpointed(_attempt(in_slots.join(settled, SLOT, "left_anti"), 1))
 
-    due = F.col("fetched_at") + F.make_dt_interval(mins=F.lit(RETRY_AFTER_MINUTES))
+    due = F.col("fetched_at") + interval(RETRY_AFTER_S)
     waiting = first.where(F.col("outcome") == "failed").select(*SLOT, due.alias("due"))
     # The retry minute overlaps two clock minutes, which makes the range an equi-join.
     waiting = waiting.withColumn("minute", F.explode(F.array(_minute("due"), _minute("due") + 1)))
-    in_time = (F.col("fetched_at") >= F.col("due")) & (F.col("fetched_at") < F.col("due") + F.expr("INTERVAL '1' MINUTE"))
+    in_time = (F.col("fetched_at") >= F.col("due")) & (F.col("fetched_at") < F.col("due") + interval(MINUTE_S))
     candidates = snapshots.withColumn("minute", _minute("fetched_at")).join(waiting, ["feed_id", "minute"]).where(in_time)
     retries = checkpointed(_attempt(candidates, 2))
 

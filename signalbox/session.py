@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+_THROUGHPUT_JVM = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+)
 
 
 def build_session(name: str = "signalbox", settings: dict[str, str] | None = None) -> SparkSession:
@@ -22,8 +25,13 @@ def local_session(cores: int, memory: str = "8g", settings: dict[str, str] | Non
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": _THROUGHPUT_JVM,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": str(128 * 1024),
         "spark.ui.showConsoleProgress": "false",
+        # Every sort claims at least one page, and the default is sized for partitions of gigabytes.
+        "spark.buffer.pageSize": "2m",
+        # Lets the sessions of streaming queries share generated code with this one.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     return build_session(settings=local | (settings or {}))

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalbox.schemas import column_types
+
 
 class Folder:
     """A path on a Hadoop-compatible file system, for listings and small JSON notes."""
@@ -62,7 +64,8 @@ class Folder:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty relation that the optimizer removes from unions and joins."""
-    return spark.read.schema(schema).parquet().limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in column_types(schema).items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
 def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:

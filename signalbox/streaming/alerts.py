@@ -7,7 +7,7 @@ stateful operator would pass every report of a shared id through one task.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalbox.functions.times import epoch_seconds, floor_to
+from signalbox.functions.times import epoch_seconds, floor_to, interval
 from signalbox.operators import positions
 from signalbox.operators.report_audit import newest_per_train, stale_reports
 from signalbox.operators.sequences import merge_spans
@@ -69,7 +69,7 @@ def raise_silence_alerts(reports: DataFrame, folder: str, settings: StreamSettin
     """
     contacts = _open_contacts(reports.sparkSession, folder)
     report = ["trip_id", "latitude", "longitude", *ARRIVAL]
-    longest_pause = F.make_dt_interval(secs=F.lit(silence_s))
+    longest_pause = interval(silence_s)
 
     def absorb(batch: DataFrame, _: str) -> None:
         last_report = F.max_by(F.struct(*report), F.struct("proctime", *ARRIVAL))
