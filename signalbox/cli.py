@@ -16,7 +16,7 @@ from signalbox.sources.keyed import KeyedTable
 from signalbox.sources.raw_files import scan_release, stream_bodies
 from signalbox.sources.tables import read_table, stream_files
 from signalbox.sources.topics import Start, open_topic
-from signalbox.streaming import activity, alerts, archive, boards, live, publish, spells
+from signalbox.streaming import activity, alerts, archive, boards, live, publish, spells, traffic
 from signalbox.streaming.runner import StreamSettings
 
 # Database credentials come from the environment, so that they stay out of process listings.
@@ -138,6 +138,19 @@ def archive_topic(spark, args):
     archive.archive_messages(open_topic(spark, args.topic), args.destination, _settings(args), args.start)
 
 
+@_command("topic", "destination", "start", *_STREAM)
+def archive_reports(spark, args):
+    """Archive the topic's entities in the shape of vehicle_reports."""
+    archive.archive_reports(open_topic(spark, args.topic), args.destination, _settings(args), args.start)
+
+
+@_command("topic", "destination", "start", *_STREAM)
+def topic_traffic(spark, args):
+    """Keep counts of what the topic carries per five minutes."""
+    table = traffic.open_traffic(spark, args.destination)
+    traffic.track_traffic(open_topic(spark, args.topic), table, _settings(args), args.start)
+
+
 @_command("topic", "destination", "rejected", "start", *_STREAM)
 def position_history(spark, args):
     """Keep the position history up to date from the topic."""

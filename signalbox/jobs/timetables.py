@@ -63,7 +63,8 @@ def load(files: DataFrame, destination: str) -> DataFrame:
 
 def open_published(spark: SparkSession, destination: str, kind: TimetableFile) -> VersionedTable:
     """A current timetable table, partitioned by feed. ``file_id`` names the file that a row came from."""
-    return VersionedTable(spark, f"{destination}/{kind.table}", f"{TABLES[kind.table]}, file_id bigint", "feed_id")
+    schema = f"{TABLES[kind.table]}, file_id bigint"
+    return VersionedTable(spark, f"{destination}/{kind.table}", schema, "feed_id", spread_by=["feed_id", *kind.key])
 
 
 def publish(files: DataFrame, destination: str, initial: Mapping[str, DataFrame] | None = None) -> None:

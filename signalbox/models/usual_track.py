@@ -3,18 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalbox.functions.geo import at_origin, cartesian, position
+from signalbox.functions.geo import at_origin, cartesian, position, speed_kmh
 from signalbox.operators.lines import run_lines
 from signalbox.operators.progress import segments_between, snap_to_paths
 from signalbox.operators.proximity import cube_at, join_stops_within
 from signalbox.operators.sequences import slice_heavy_keys
 from signalbox.operators.tracks import COORDINATES, MAX_SPEED_KMH, STILL_WITHIN_M, with_steps
 from signalbox.schemas import LINE, RUN, STOP
-from signalbox.workspace import checkpointed
+from signalbox.workspace import checkpointed, written
 
 _LINE, _RUN = list(LINE), list(RUN)
 
-# A cube is part of a line's track if at least two of its runs, and this share of them, had a fix there.
+# A cube is part of a line's track if two runs had a fix there, and this share of those in its busiest cube.
 _TRACK_CUBE_M = 1000
 _MIN_SHARE_OF_RUNS = 0.02
 # Positions are averaged within cubes of this size before they are fitted.
@@ -26,21 +26,28 @@ _MIN_SPREADS = {"speed_kmh": 3.0, "halt_share": 0.05, "off_track_share": 0.05}
 _IQR_IN_SIGMAS = 1.349
 
 
-def with_track_flag(runs: DataFrame, routes: DataFrame) -> DataFrame:
-    """The fixes of runs with a known line, with that line and whether they are ``on_track``."""
+def with_run_line(runs: DataFrame, routes: DataFrame) -> DataFrame:
+    """The fixes of runs with a known line. All fixes of a run get the line of its last known route."""
     runs = checkpointed(runs)
-    labels = run_lines(runs, routes).dropna(subset="line_id").drop("began_at")
-    cubed = checkpointed(runs.drop("route_id").join(labels, _RUN).withColumn("cube", cube_at(position(), _TRACK_CUBE_M)))
-    visits = cubed.where(~at_origin(position())).groupBy(*LINE, "cube").agg(F.count_distinct(*RUN).alias("visitors"))
-    track = (
-        visits.join(cubed.groupBy(*LINE).agg(F.count_distinct(*RUN).alias("runs")), _LINE)
-        .where(F.col("visitors") >= F.greatest(F.least("runs", F.lit(2)), _MIN_SHARE_OF_RUNS * F.col("runs")))
-        .select(*LINE, "cube", F.lit(True).alias("on_track"))
+    return runs.drop("route_id").join(run_lines(runs, routes).dropna(subset="line_id").drop("began_at"), _RUN)
+
+
+def _with_cube(fixes: DataFrame) -> DataFrame:
+    """Add the ``cube`` of each fix, and ``run``, a number that is cheaper to count than the run's three ids."""
+    return fixes.withColumns({"cube": cube_at(position(), _TRACK_CUBE_M), "run": F.xxhash64(*RUN)})
+
+
+def _track_cubes(cubed: DataFrame) -> DataFrame:
+    """The cubes that make up each line's track."""
+    visits = checkpointed(
+        cubed.where(~at_origin(position())).groupBy(*LINE, "cube").agg(F.count_distinct("run").alias("visitors"))
     )
-    return cubed.join(checkpointed(track), [*LINE, "cube"], "left").fillna(False, "on_track")
+    needed = F.greatest(F.least("most", F.lit(2)), _MIN_SHARE_OF_RUNS * F.col("most"))
+    compared = visits.join(visits.groupBy(*LINE).agg(F.max("visitors").alias("most")), _LINE)
+    return compared.where(F.col("visitors") >= needed).select(*LINE, "cube", F.lit(True).alias("on_track"))
 
 
-def unusual_runs(flagged: DataFrame, threshold: float = 3.5) -> DataFrame:
+def unusual_runs(fixes: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Score each run by how far it departs from its line in speed, time spent standing and track.
 
     Each measure is compared with the line's median, in robust standard deviations; only speed can be
@@ -51,14 +58,15 @@ def unusual_runs(flagged: DataFrame, threshold: float = 3.5) -> DataFrame:
     def total(column: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(column)).otherwise(0))
 
+    cubed, moving = checkpointed(_with_cube(fixes)), plausible & ~still
     measured = checkpointed(
-        with_steps(flagged)
+        with_steps(cubed.join(_track_cubes(cubed), [*LINE, "cube"], "left"))
         .groupBy(*RUN, *LINE)
         .agg(
             F.count("*").alias("fixes"),
-            F.try_divide(3.6 * total("distance_m", plausible & ~still), total("elapsed_s", plausible & ~still)).alias("speed_kmh"),
+            speed_kmh(total("distance_m", moving), total("elapsed_s", moving)).alias("speed_kmh"),
             F.try_divide(total("elapsed_s", still), total("elapsed_s", plausible)).alias("halt_share"),
-            (F.count_if(~F.col("on_track")) / F.count("*")).alias("off_track_share"),
+            (F.count_if(F.col("on_track").isNull()) / F.count("*")).alias("off_track_share"),
         )
     )
     usual = measured.groupBy(*LINE).agg(
@@ -90,21 +98,24 @@ def unusual_runs(flagged: DataFrame, threshold: float = 3.5) -> DataFrame:
     )
 
 
-def line_shapes(flagged: DataFrame, stops: DataFrame, spacing_m: float = 250) -> DataFrame:
+def line_shapes(fixes: DataFrame, stops: DataFrame, spacing_m: float = 250) -> DataFrame:
     """Each line as numbered points about ``spacing_m`` apart, with the station that a point stands for.
 
     This is one step of principal-curve fitting (Hastie and Stuetzle, 1989). The run that covers most of
     the line's track is a first guess, and gives the order however the line bends. All positions on the
     track are projected onto it and averaged by stretch. A branch that this run does not take is not drawn.
     """
-    usual = flagged.where("on_track").withColumn("line", F.struct(*LINE))
-    coverage = usual.groupBy("line", *RUN).agg(F.count_distinct("cube").alias("cubes"), F.min("longitude").alias("meridian"))
-    best = F.max(F.struct("cubes", *RUN, "meridian")).alias("best")
-    guides = checkpointed(coverage.groupBy("line").agg(best).select("line", "best.*"))
+    cubed = checkpointed(_with_cube(fixes).select(*LINE, "run", "cube", "timestamp", *COORDINATES))
+    usual = cubed.join(written(_track_cubes(cubed)), [*LINE, "cube"], "left_semi").withColumn("line", F.struct(*LINE))
+    coverage = usual.groupBy("line", "run").agg(
+        F.count_distinct("cube").alias("cubes"), F.min("longitude").alias("meridian")
+    )
+    best = F.max(F.struct("cubes", "run", "meridian")).alias("best")
+    guides = written(coverage.groupBy("line").agg(best).select("line", "best.*"))
     # Longitudes are taken from a meridian through the line, so that it never spans the edge of the map.
     local_longitude = F.pmod(F.col("longitude") - F.col("meridian") + 180, 360) - 180
-    guide_points = checkpointed(
-        usual.join(guides, ["line", *RUN]).select("line", "timestamp", "latitude", local_longitude.alias("longitude"))
+    guide_points = written(
+        usual.join(guides, ["line", "run"]).select("line", "timestamp", "latitude", local_longitude.alias("longitude"))
     )
     guide = segments_between(slice_heavy_keys(guide_points, ["line"], "timestamp"), "line", "timestamp")
 

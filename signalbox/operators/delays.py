@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.functions.names import line_of
-from signalbox.functions.parsing import read_compact_date
+from signalbox.functions.parsing import read_compact_date, read_duration
 from signalbox.functions.times import epoch_day, service_day_start
 from signalbox.operators.groups import exact_percentiles
 from signalbox.operators.proximity import join_stops_within
 from signalbox.operators.sequences import last_per_key, with_neighbours, with_running
 from signalbox.operators.stations import AT_STOP_M
-from signalbox.operators.timetable import with_adjacent_calls, with_call_seconds, with_zone
-from signalbox.schemas import RUN, STOP
+from signalbox.operators.timetable import SERVICE, trip_starts, with_adjacent_calls, with_call_seconds, with_zone
+from signalbox.schemas import ARRIVAL, RUN, STOP
 from signalbox.workspace import checkpointed
 
 LATE_FROM_S = 300
@@ -28,6 +28,30 @@ def with_service_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("service_date", read_compact_date(F.col("start_date"))).dropna(subset="service_date")
 
 
+def recovered_trips(reports: DataFrame, trips: DataFrame, stop_times: DataFrame, days: DataFrame) -> DataFrame:
+    """Match reports whose trip id is missing or unknown to a planned trip.
+
+    GTFS-Realtime also identifies a trip by its route, start time and service day. A report is matched only
+    if exactly one planned trip fits these.
+    """
+    identity = ["route_id", "start_s", "service_date"]
+    named = F.col("trip_id").isNotNull()
+    # Reports without an id stay out of the join, where they would all meet in one task.
+    unknown = reports.where(named).join(trips, "trip_id", "left_anti").unionByName(reports.where(~named))
+    described = with_service_date(unknown).withColumn("start_s", read_duration(F.col("start_time")))
+    lost = checkpointed(described.select(*ARRIVAL, "train_id", "trip_id", *identity).distinct())
+    matches = (
+        lost.select(*identity)
+        .distinct()
+        .join(trips.join(trip_starts(stop_times), "trip_id"), ["route_id", "start_s"])
+        .join(days, [*SERVICE, "service_date"])
+        .groupBy(*identity)
+        .agg(F.count("*").alias("candidates"), F.min("trip_id").alias("planned_trip_id"))
+        .where(F.col("candidates") == 1)
+    )
+    return lost.join(matches, identity).select(*ARRIVAL, "train_id", "trip_id", "service_date", "planned_trip_id")
+
+
 def _planned(seconds: str) -> Column:
     return service_day_start(F.col("service_date"), F.col("zone")) + F.col(seconds)
 

@@ -45,9 +45,13 @@ def earliest_arrivals(
         return _search_in_task(feed, leave_at_s, change_s)
 
     work = F.ceil(F.count("*") * F.count_distinct("stop_id") / _CELLS_PER_TASK)
+    shares = checkpointed(small.groupBy("feed_id").agg(work.alias("shares")))
+    extra_tasks = shares.agg(F.sum(F.col("shares") - 1)).first()[0] or 0
     journeys = (
-        small.join(small.groupBy("feed_id").agg(work.alias("shares")), "feed_id")
+        small.join(shares, "feed_id")
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        # The search is far more work than its bytes suggest, so Spark must not choose the number of tasks.
+        .repartition(trips.sparkSession.sparkContext.defaultParallelism + extra_tasks, "feed_id", "share")
         .groupBy("feed_id", "share")
         .applyInPandas(search, _JOURNEYS)
     )
@@ -56,32 +60,40 @@ def earliest_arrivals(
 
 def _search_in_task(feed: pd.DataFrame, leave_at_s: int, change_s: int) -> pd.DataFrame:
     feed = feed.sort_values(["trip_id", "stop_sequence"], ignore_index=True)
-    stop, names = pd.factorize(feed["stop_id"])
+    (stop, names), (trip, trips) = pd.factorize(feed["stop_id"]), pd.factorize(feed["trip_id"])
     arrives, departs = feed["arrival_s"].to_numpy(np.int64), feed["departure_s"].to_numpy(np.int64)
-    # Lowering each trip below all before it lets one running minimum restart at every trip.
-    level = pd.factorize(feed["trip_id"])[0].astype(np.int64) * 2 * _NEVER
-    by_stop = np.argsort(stop)
-    stop_starts = np.searchsorted(stop[by_stop], np.arange(len(names)))
 
-    def one_ride_on(ready: np.ndarray) -> np.ndarray:
-        boarded = np.minimum.accumulate(np.where(departs >= ready[:, stop], departs, _NEVER) - level, axis=1)
-        reached = np.full(boarded.shape, _NEVER)
-        reached[:, 1:] = np.where(arrives[1:] > boarded[:, :-1] + level[1:], arrives[1:], _NEVER)
-        return np.minimum.reduceat(reached[:, by_stop], stop_starts, axis=1)
+    def one_ride_on(ready: np.ndarray, improved_stops: np.ndarray) -> np.ndarray:
+        """Per origin and stop, the earliest arrival on a trip that calls at one of the improved stops."""
+        worth_riding = np.zeros(len(trips), bool)
+        worth_riding[trip[improved_stops[stop]]] = True
+        calls = np.flatnonzero(worth_riding[trip])
+        # Lowering each trip below all before it lets one running minimum restart at every trip.
+        level = trip[calls] * np.int64(2 * _NEVER)
+        boardable = np.where(departs[calls] >= ready[:, stop[calls]], departs[calls], _NEVER)
+        boarded = np.minimum.accumulate(boardable - level, axis=1)[:, :-1] + level[1:]
+        origin, alight = np.nonzero(arrives[calls[1:]] > boarded)
+        offered = np.full(ready.shape, _NEVER)
+        np.minimum.at(offered.ravel(), origin * len(names) + stop[calls[1:]][alight], arrives[calls[1:]][alight])
+        return offered
 
     def search_from(origins: np.ndarray) -> pd.DataFrame:
-        at_origin = np.arange(len(names)) == origins[:, None]
-        best, rides, ride = np.where(at_origin, leave_at_s - change_s, _NEVER), np.zeros(at_origin.shape, np.int32), 0
-        while (improved := (offered := one_ride_on(best + change_s)) < best).any():
+        improved = np.arange(len(names)) == origins[:, None]
+        best, rides = np.where(improved, leave_at_s - change_s, _NEVER), np.zeros(improved.shape, np.int32)
+        ride = 0
+        while improved.any():
             ride += 1
+            offered = one_ride_on(best + change_s, improved.any(axis=0))
+            improved = offered < best
             best[improved], rides[improved] = offered[improved], ride
         row, to = np.nonzero(rides)
         columns = {"from_stop_id": names[origins[row]], "to_stop_id": names[to], "arrival_s": best[row, to]}
         return pd.DataFrame(columns | {"rides": rides[row, to], "feed_id": feed.at[0, "feed_id"]})
 
-    own = np.arange(feed.at[0, "share"], len(names), feed.at[0, "shares"])
-    at_once = max(1, _CELLS_AT_ONCE // len(feed))
-    return pd.concat(search_from(own[start : start + at_once]) for start in range(0, max(len(own), 1), at_once))
+    # Stops are numbered along trips, so the origins of a block lie together and ride the same trips.
+    own = np.array_split(np.arange(len(names)), feed.at[0, "shares"])[feed.at[0, "share"]]
+    blocks = np.clip(len(own) * len(feed) // _CELLS_AT_ONCE, 1, max(len(own), 1))
+    return pd.concat(map(search_from, np.array_split(own, blocks)))
 
 
 def _search_by_joins(calls: DataFrame, leave_at_s: int, change_s: int) -> DataFrame:

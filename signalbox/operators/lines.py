@@ -55,19 +55,14 @@ def directed_trips(trips: DataFrame) -> DataFrame:
 
 def enriched(reports: DataFrame, routes: DataFrame, trips: DataFrame) -> DataFrame:
     """Every valid report with its route, found by its own route id or else through its trip."""
-    lines = route_lines(routes)
-    route = F.struct(*lines.columns)
-    by_trip = trips.select("trip_id", "route_id").join(lines, "route_id").select("trip_id", route.alias("of_trip"))
-    matched = (
-        valid_reports(reports)
-        .select(*ARRIVAL, "train_id", "route_id", "trip_id")
-        .distinct()
-        .join(lines.select("route_id", route.alias("own")), "route_id", "left")
-        .join(by_trip, "trip_id", "left")
-    )
-    source = F.when(F.col("own").isNotNull(), "route").when(F.col("of_trip").isNotNull(), "trip").otherwise("none")
-    return matched.withColumn("route", F.coalesce("own", "of_trip")).select(
-        *ARRIVAL, "train_id", source.alias("matched_by"), "route.*"
+    lines, kept = route_lines(routes), [*ARRIVAL, "train_id"]
+    valid = valid_reports(reports).select(*kept, "route_id", "trip_id")
+    direct = valid.drop("trip_id").distinct().join(lines, "route_id")
+    # Only the few reports without a known route meet the much larger table of trips.
+    unrouted = valid.join(lines, "route_id", "left_anti").drop("route_id").distinct()
+    others = unrouted.join(trips.select("trip_id", "route_id").join(lines, "route_id"), "trip_id", "left")
+    return direct.select(*kept, F.lit("route").alias("matched_by"), *lines.columns).union(
+        others.select(*kept, F.when(F.col("route_id").isNull(), "none").otherwise("trip"), *lines.columns)
     )
 
 

@@ -105,13 +105,13 @@ def _exact_entities(fields: Sequence[str]) -> Column:
     return F.when(F.exists("entities", doubtful), careful).otherwise(F.col("entities"))
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame, keep: Sequence[str] = ("msg_offset",)) -> DataFrame:
     """Each message's ``kind``: missing, entities, heartbeat or invalid, with what that kind carries."""
     listed = F.col("entities").isNotNull()
     heartbeat = ~listed & (F.schema_of_variant("object.Updates") == "STRING")
     kind = F.when(F.col("payload").isNull(), "missing").when(listed, "entities").when(heartbeat, "heartbeat")
     return _with_document(messages, ["record_id"]).select(
-        "msg_offset",
+        *keep,
         kind.otherwise("invalid").alias("kind"),
         F.when(listed, F.col("object").isNotNull()).alias("wrapped"),
         F.array_size("entities").alias("entity_count"),
@@ -186,14 +186,13 @@ def snapshot_messages(decoded: DataFrame) -> DataFrame:
 
 def report_messages(reports: DataFrame) -> DataFrame:
     """Rebuild the message that each offset's reports came in. A group is one message, so it is bounded."""
-    entity = _entity_struct(ENTITY_FIELDS, lambda f: F.col(f).cast("string") if f == "timestamp" else F.col(f))
-    placed = F.struct("entity_pos", F.to_json(entity, _OMIT_NULLS).alias("json"))
+
+    def as_entity(report: Column) -> Column:
+        return _entity_struct(ENTITY_FIELDS, lambda f: report[f].cast("string") if f == "timestamp" else report[f])
+
     grouped = reports.groupBy("msg_offset").agg(
-        F.sort_array(F.collect_set(placed)).alias("entities"), F.min("proctime").alias("proctime")
-    )
-    return grouped.select(
-        "msg_offset",
-        F.array_size("entities").alias("entity_count"),
-        "proctime",
-        F.concat(F.lit("["), F.array_join("entities.json", ","), F.lit("]")).alias("payload"),
+        F.sort_array(F.collect_set(F.struct("entity_pos", *ENTITY_FIELDS))).alias("reports"),
+        F.min("proctime").alias("proctime"),
     )
+    payload = F.to_json(F.transform("reports", as_entity), _OMIT_NULLS)
+    return grouped.select("msg_offset", F.array_size("reports").alias("entity_count"), "proctime", payload.alias("payload"))

@@ -134,15 +134,14 @@ def changelog(reports: DataFrame) -> DataFrame:
     """
     state = [column for column in _REPORTED if column != "train_id"]
     sliced = rounded(slice_heavy_keys(valid_reports(reports).select(*_TRACKED), ["train_id"], "msg_offset"))
-    last = F.struct(*ARRIVAL, F.struct(*state).alias("state"))
-    compared = with_running(sliced, ["train_id"], ARRIVAL, before={"last": ("max", last)})
-    changes = compared.where(~F.struct(*state).eqNullSafe(F.col("last.state"))).drop("last")
+    compared = with_running(sliced, ["train_id"], ARRIVAL, before={"previous": ("nearest", F.struct(*state))})
+    changes = compared.where(~F.struct(*state).eqNullSafe(F.col("previous"))).drop("previous")
     numbered = with_running(
         changes,
         ["train_id"],
         ARRIVAL,
         before={"earlier": ("sum", F.lit(1))},
-        after={"successor": ("min", F.struct(*ARRIVAL, "proctime"))},
+        after={"valid_to": ("nearest", F.col("proctime"))},
     )
     return numbered.select(
         "train_id",
@@ -150,5 +149,5 @@ def changelog(reports: DataFrame) -> DataFrame:
         F.when(F.col("earlier").isNull(), "insert").otherwise("update").alias("change_type"),
         *state,
         F.col("proctime").alias("valid_from"),
-        F.col("successor.proctime").alias("valid_to"),
+        "valid_to",
     )

@@ -30,7 +30,8 @@ def segments_between(points: DataFrame, key: str, order: str, notes: Sequence[st
     ``start`` and ``end`` hold the ``order``, coordinates and ``notes`` of the segment's two points.
     """
     point = F.struct(order, "latitude", "longitude", *notes)
-    linked = with_running(points, [key], [order], before={"first": ("min", point), "start": ("max", point)})
+    earlier = {"first": ("min", F.struct(order, "latitude")), "start": ("nearest", point)}
+    linked = with_running(points, [key], [order], earlier)
     segments = (
         linked.where(F.col("start").isNotNull())
         .withColumns({"end": point, "scale": F.cos(F.radians("first.latitude"))})

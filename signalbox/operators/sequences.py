@@ -21,8 +21,8 @@ ROWS_PER_SLICE = 100_000
 MAX_SLICES = 65_536
 MAX_HEAVY_KEYS = 10_000
 
-# An aggregate by name, and the value that it folds.
-Fold = tuple[Literal["min", "max", "sum"], Column]
+# An aggregate by name, and the value that it folds. "nearest" takes the adjacent row's value, which must not be null.
+Fold = tuple[Literal["min", "max", "sum", "nearest"], Column]
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column) -> DataFrame:
@@ -60,13 +60,24 @@ def slice_heavy_keys(rows: DataFrame, keys: Sequence[str], position: str) -> Dat
     return sized.select(*rows.columns, F.floor(share * slices).alias(SLICE))
 
 
-def _preceding(partition: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
-    ordered = Window.partitionBy(*partition).orderBy(*map(F.desc if backwards else F.asc, order))
-    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+_AGGREGATES = {"min": F.min, "max": F.max, "sum": F.sum}
+_MERGES = {"min": F.least, "max": F.greatest, "sum": lambda a, b: F.coalesce(a + b, a, b), "nearest": F.coalesce}
 
 
-def _add(a: Column, b: Column) -> Column:
-    return F.coalesce(a + b, a, b)
+def _fold_others(kind: str, value: Column, partition: Sequence[str], order: Sequence[str], later: bool) -> Column:
+    """Fold the rows of a partition that come earlier, or ``later``, than the current one."""
+    rows = Window.partitionBy(*partition)
+    if kind == "nearest":
+        return (F.lead if later else F.lag)(value).over(rows.orderBy(*order))
+    # Spark computes a frame that grows in linear time, but one that shrinks in quadratic time.
+    ordered = rows.orderBy(*map(F.desc if later else F.asc, order))
+    return _AGGREGATES[kind](value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _fold_slice(kind: str, value: Column, order: Sequence[str], later: bool) -> Column:
+    if kind == "nearest":
+        return (F.min_by if later else F.max_by)(value, F.struct(*order))
+    return _AGGREGATES[kind](value)
 
 
 def with_running(
@@ -80,26 +91,20 @@ def with_running(
 
     If the rows are sliced, each slice is totalled first and receives the totals of the others.
     """
-    functions = {"min": (F.min, F.least), "max": (F.max, F.greatest), "sum": (F.sum, _add)}
-    folds = [
-        (name, value, *functions[kind], backwards)
-        for backwards, side in ((False, before), (True, after or {}))
-        for name, (kind, value) in side.items()
-    ]
-    group = [*keys, SLICE] if SLICE in rows.columns else keys
-    within = {name: fold(value).over(_preceding(group, order, back)) for name, value, fold, _, back in folds}
-    if SLICE not in rows.columns:
+    sliced = SLICE in rows.columns
+    group = [*keys, SLICE] if sliced else list(keys)
+    within, totals, carried, merged = {}, [], {}, {}
+    for later, folds in ((False, before), (True, after or {})):
+        for name, (kind, value) in folds.items():
+            within[name] = _fold_others(kind, value, group, order, later)
+            totals.append(_fold_slice(kind, value, order, later).alias(name))
+            carried[f"other_{name}"] = _fold_others(kind, F.col(name), keys, [SLICE], later)
+            merged[name] = _MERGES[kind](F.col(name), F.col(f"other_{name}"))
+    if not sliced:
         return rows.withColumns(within)
-
-    totals = [fold(value).alias(name) for name, value, fold, _, _ in folds]
-    carried = {f"other_{name}": fold(name).over(_preceding(keys, [SLICE], back)) for name, _, fold, _, back in folds}
-    from_others = rows.where(F.col(SLICE).isNotNull()).groupBy(*group).agg(*totals).withColumns(carried)
-    return (
-        rows.join(from_others.select(*group, *carried), group, "left")
-        .withColumns(within)
-        .withColumns({name: merge(F.col(name), F.col(f"other_{name}")) for name, _, _, merge, _ in folds})
-        .drop(*carried)
-    )
+    others = rows.where(F.col(SLICE).isNotNull()).groupBy(*group).agg(*totals).withColumns(carried)
+    informed = rows.join(others.select(*group, *carried), group, "left")
+    return informed.withColumns(within).withColumns(merged).drop(*carried)
 
 
 def with_neighbours(

@@ -81,10 +81,17 @@ def with_adjacent_calls(calls: DataFrame, columns: Sequence[str], keys: Sequence
     return with_neighbours(calls, keys, ["stop_sequence"], call_slice(), columns)
 
 
+def trip_starts(stop_times: DataFrame) -> DataFrame:
+    """Each trip's ``start_s``, the departure of its first call, and the sequence of its ``last_call``."""
+    return stop_times.groupBy("trip_id").agg(
+        F.min_by(read_duration(F.col("departure_time")), "stop_sequence").alias("start_s"),
+        F.max("stop_sequence").alias("last_call"),
+    )
+
+
 def line_frequency(trips: DataFrame, stop_times: DataFrame, days: DataFrame) -> DataFrame:
     """Planned trips per line, service date and starting hour. Trips are counted before dates multiply them."""
-    starts = stop_times.groupBy("trip_id").agg(F.min_by("departure_time", "stop_sequence").alias("start"))
-    hours = starts.select("trip_id", F.floor(read_duration(F.col("start")) / HOUR_S).cast("int").alias("start_hour"))
+    hours = trip_starts(stop_times).withColumn("start_hour", F.floor(F.col("start_s") / HOUR_S).cast("int"))
     return (
         trips.join(hours, "trip_id")
         .dropna(subset=["route_id", "start_hour"])
@@ -96,6 +103,38 @@ def line_frequency(trips: DataFrame, stop_times: DataFrame, days: DataFrame) ->
     )
 
 
+def peak_fleet(trips: DataFrame, stop_times: DataFrame, days: DataFrame) -> DataFrame:
+    """The most trips of a line that are planned to be under way at once on each service date, and when.
+
+    Starts and ends are netted per second before dates multiply them, so the running total passes over at
+    most one row per second of a service day.
+    """
+    spans = (
+        with_call_seconds(stop_times)
+        .groupBy("trip_id")
+        .agg(F.min("departure_s").alias("start_s"), F.max("arrival_s").alias("end_s"))
+        .where(F.col("start_s") < F.col("end_s"))
+    )
+    changes = F.explode(F.create_map("start_s", F.lit(1), "end_s", F.lit(-1))).alias("at_s", "change")
+    line_day = ["feed_id", "line_id", "service_date"]
+    return (
+        trips.dropna(subset="route_id")
+        .join(spans, "trip_id")
+        .select(*SERVICE, line_of(F.col("route_id")).alias("line_id"), changes)
+        .groupBy(*SERVICE, "line_id", "at_s")
+        .agg(F.sum("change").alias("change"))
+        .join(days, SERVICE)
+        .groupBy(*line_day, "at_s")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("running", F.sum("change").over(Window.partitionBy(*line_day).orderBy("at_s")))
+        .groupBy(*line_day)
+        .agg(
+            F.max("running").alias("peak_trains"),
+            F.min_by("at_s", F.struct(-F.col("running"), "at_s")).alias("peak_from_s"),
+        )
+    )
+
+
 def planned_departures(
     trips: DataFrame,
     stop_times: DataFrame,
@@ -114,12 +153,8 @@ def planned_departures(
         *SERVICE, "service_date", service_day_start(F.col("service_date"), F.col("zone")).alias("day_start")
     )
     calls = with_call_seconds(stop_times).select("trip_id", "stop_sequence", "stop_id", "departure_s")
-    ends = stop_times.groupBy("trip_id").agg(
-        F.max("stop_sequence").alias("last_call"),
-        read_duration(F.min_by("departure_time", "stop_sequence")).alias("start_s"),
-    )
     return (
-        calls.join(trips.join(ends, "trip_id"), "trip_id")
+        calls.join(trips.join(trip_starts(stop_times), "trip_id"), "trip_id")
         .where(F.col("stop_id").isNotNull() & (F.col("stop_sequence") < F.col("last_call")))
         .join(days, SERVICE)
         .select(

@@ -42,14 +42,14 @@ def resent_messages(messages: DataFrame) -> DataFrame:
         before={
             "first_offset": ("min", F.col("msg_offset")),
             "earlier": ("sum", F.lit(1)),
-            "previous": ("max", F.struct("msg_offset", "proctime")),
+            "sent_before": ("nearest", F.col("proctime")),
         },
     )
     return copies.where(F.col("earlier") > 0).select(
         "msg_offset",
         "first_offset",
         (F.col("earlier") + 1).alias("copy_no"),
-        micros_between(F.col("previous.proctime"), F.col("proctime")).alias("delay_us"),
+        micros_between(F.col("sent_before"), F.col("proctime")).alias("delay_us"),
         "size_bytes",
     )
 

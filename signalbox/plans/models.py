@@ -5,19 +5,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from signalbox.functions.times import DAY_S, epoch_seconds
 from signalbox.models import busyness, day_profiles, remaining_time, usual_track
 from signalbox.models.line_inference import held_out_lines
-from signalbox.operators import positions, tracks
-from signalbox.sources.tables import read_table, read_tables
+from signalbox.operators import lines, positions, tracks
+from signalbox.sources.tables import read_tables
 
 
 def _last_day_begins(reports: DataFrame) -> Column:
     return epoch_seconds(positions.newest(reports)) - DAY_S
 
 
-def _flagged_runs(spark: SparkSession, folder: str) -> DataFrame:
-    reports, routes = read_tables(spark, folder, "vehicle_reports", "routes")
-    return usual_track.with_track_flag(tracks.run_fixes(reports, "route_id"), routes)
-
-
 def line_busyness_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The forecast and the actual number of trains on each line, for each of 24 hours."""
     return busyness.held_out_forecast(*read_tables(spark, folder, "vehicle_reports", "routes", "agencies"))
@@ -43,9 +38,11 @@ def line_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def unusual_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every run of a known line, scored by how far its speed, halts and track depart from the usual."""
-    return usual_track.unusual_runs(_flagged_runs(spark, folder))
+    reports, routes = read_tables(spark, folder, "vehicle_reports", "routes")
+    return usual_track.unusual_runs(usual_track.with_run_line(tracks.run_fixes(reports, "route_id"), routes))
 
 
 def route_shape_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's track as a polyline learned from noisy positions, for the live map to draw."""
-    return usual_track.line_shapes(_flagged_runs(spark, folder), read_table(spark, folder, "stops"))
+    reports, routes, stops = read_tables(spark, folder, "vehicle_reports", "routes", "stops")
+    return usual_track.line_shapes(lines.with_line(tracks.run_fixes(reports, "route_id"), routes), stops)

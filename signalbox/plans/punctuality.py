@@ -28,6 +28,13 @@ def missed_trips(spark: SparkSession, folder: str) -> DataFrame:
     return timetable.unreported_trips(*read_tables(spark, folder, "vehicle_reports", "trips", "calendars", "calendar_dates"))
 
 
+def recovered_trip_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The planned trip of reports that lack a known trip id, found by route, start time and service day."""
+    reports, trips, stop_times = read_tables(spark, folder, "vehicle_reports", "trips", "stop_times")
+    days = timetable.service_days(*read_tables(spark, folder, "calendars", "calendar_dates"))
+    return delays.recovered_trips(reports, trips, stop_times, days)
+
+
 def segment_travel_times(spark: SparkSession, folder: str) -> DataFrame:
     """Typical and slow running times between neighbouring calls, to find the bottlenecks."""
     return delays.segment_times(_runs(spark, folder), *read_tables(spark, folder, "stop_times", "stops"))

@@ -1,6 +1,17 @@
 """DuckDB SQL for the queries that compare the trains with their timetable."""
 
-from signalbox.plans.shared_sql import CALLS, LOCATED, RUNS, SERVICE_DATES, TO_STOP_M, ZONES, as_date, day_start, line
+from signalbox.plans.shared_sql import (
+    CALLS,
+    LOCATED,
+    RUNS,
+    SERVICE_DATES,
+    TO_STOP_M,
+    ZONES,
+    as_date,
+    day_start,
+    duration,
+    line,
+)
 
 _AT_CALLS = f"""{RUNS}, {CALLS}, {LOCATED}, {ZONES}, at_calls AS (
     SELECT *, {as_date("start_date")} AS service_date
@@ -39,6 +50,18 @@ WHERE service_date > (SELECT min(proctime)::DATE FROM vehicle_reports)
       SELECT 1 FROM vehicle_reports r WHERE r.trip_id = trips.trip_id AND r.start_date = strftime(service_date, '%Y%m%d'))
 """
 
+RECOVERED_TRIP_IDS = f"""
+WITH {CALLS}, {SERVICE_DATES},
+lost AS (
+    SELECT DISTINCT *, {as_date("start_date")} AS service_date, {duration("start_time")} AS departure_s
+    FROM vehicle_reports ANTI JOIN trips USING (trip_id)),
+starts AS (
+    SELECT trip_id, departure_s FROM calls QUALIFY stop_sequence = min(stop_sequence) OVER (PARTITION BY trip_id)),
+planned AS (FROM trips JOIN starts USING (trip_id) JOIN service_dates USING (feed_id, service_id))
+SELECT msg_offset, entity_pos, train_id, lost.trip_id, service_date, min(planned.trip_id) AS planned_trip_id
+FROM lost JOIN planned USING (route_id, departure_s, service_date) GROUP BY ALL HAVING count(*) = 1
+"""
+
 SEGMENT_TRAVEL_TIMES = f"""
 WITH {_AT_CALLS},
 stays AS (

@@ -35,6 +35,11 @@ def scheduled_line_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return timetable.line_frequency(*read_tables(spark, folder, "trips", "stop_times"), service_days(spark, folder))
 
 
+def planned_peak_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """How many trains each line needs at once on each service day, and when that peak begins."""
+    return timetable.peak_fleet(*read_tables(spark, folder, "trips", "stop_times"), service_days(spark, folder))
+
+
 def next_departures(spark: SparkSession, folder: str, now: dt.datetime = BOARD_TIME) -> DataFrame:
     """Every station's next three planned departures within a day of ``now``."""
     now_s = int(now.timestamp())

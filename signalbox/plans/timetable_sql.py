@@ -50,6 +50,21 @@ FROM trips JOIN starts USING (trip_id) JOIN service_dates USING (feed_id, servic
 WHERE route_id IS NOT NULL AND departure_s IS NOT NULL GROUP BY ALL
 """
 
+PLANNED_PEAK_FLEET = f"""
+WITH {CALLS}, {SERVICE_DATES},
+spans AS (SELECT trip_id, min(departure_s) AS start_s, max(arrival_s) AS end_s FROM calls GROUP BY trip_id),
+planned AS (
+    SELECT feed_id, {line()} AS line_id, service_date, trip_id, start_s, end_s
+    FROM trips JOIN spans USING (trip_id) JOIN service_dates USING (feed_id, service_id) WHERE start_s < end_s),
+at_starts AS (
+    SELECT feed_id, line_id, service_date, a.trip_id, a.start_s, count(*) AS running
+    FROM planned a JOIN planned b USING (feed_id, line_id, service_date)
+    WHERE b.start_s <= a.start_s AND a.start_s < b.end_s GROUP BY ALL)
+SELECT feed_id, line_id, service_date, max(running) AS peak_trains,
+       first(start_s ORDER BY running DESC, start_s) AS peak_from_s
+FROM at_starts GROUP BY ALL
+"""
+
 NEXT_DEPARTURES = f"""
 WITH {CALLS}, {SERVICE_DATES}, {ZONES},
 onward AS (

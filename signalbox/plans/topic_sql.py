@@ -25,6 +25,16 @@ FROM lists
 
 PARSE_VEHICLES = f"WITH {PARSED} SELECT * FROM parsed"
 
+REPORT_ARCHIVE_STREAM = f"WITH {PARSED} SELECT *, proctime::DATE AS arrival_date FROM parsed"
+
+TOPIC_TRAFFIC_STREAM = f"""
+SELECT time_bucket(INTERVAL 5 MINUTE, proctime) AS window_start, count(*) AS messages,
+       count(*) FILTER (kind = 'entities') AS entity_lists, count(*) FILTER (kind = 'heartbeat') AS heartbeats,
+       count(*) FILTER (kind IN ('missing', 'invalid')) AS unusable,
+       coalesce(sum(entity_count), 0)::BIGINT AS entities, coalesce(sum(strlen(payload)), 0)::BIGINT AS size_bytes
+FROM ({MESSAGE_CLASSIFY}) JOIN feed_messages USING (msg_offset) GROUP BY ALL
+"""
+
 STRICT_CAST_AUDIT = f"""
 WITH {ENTITIES},
 texts AS (

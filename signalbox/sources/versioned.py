@@ -7,7 +7,7 @@ each partition now. A table has one writer at a time.
 
 import uuid
 from collections import deque
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +30,19 @@ class VersionedTable:
 
     Of the versions that this object wrote, the last ``keep_versions`` stay readable and older ones are
     removed. Files from earlier runs are never touched.
+
+    Spark sizes the writing tasks by bytes, which leaves thousands of tiny partitions to a single task. Such
+    a table names ``spread_by`` columns, and is then written in equal ranges of those by all cores.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None, keep_versions: int = 10
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        spread_by: Sequence[str] = (),
+        keep_versions: int = 10,
     ):
         self.columns = list(column_types(schema))
         self.partition_by = partition_by
@@ -41,6 +50,7 @@ class VersionedTable:
         self._schema = schema
         self._data = Folder(spark, path)
         self._notes = Folder(spark, f"{self._data.path}/_versions")
+        self._spread_by = spread_by
         self._keep_versions = keep_versions
         self._own_folders: set[str] = set()
         self._own_versions: deque[tuple[str, set[str]]] = deque()
@@ -91,12 +101,17 @@ class VersionedTable:
             rows.write.parquet(path)
             folders = {"": folder}
         else:
-            rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(path)
+            self._arranged(rows).write.partitionBy(self.partition_by).parquet(path)
             values = {name: unquote(name.split("=", 1)[1]) for name in self._data.names(folder)}
             folders = {"" if value == _NO_VALUE else value: f"{folder}/{name}" for name, value in values.items()}
         self._own_folders |= {folder, *folders.values()}
         return folders
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if self._spread_by:
+            return rows.repartitionByRange(self._spark.sparkContext.defaultParallelism, *self._spread_by)
+        return rows.hint("rebalance", self.partition_by)
+
     def _drop_own_old_versions(self) -> None:
         if len(self._own_versions) <= self._keep_versions:
             return

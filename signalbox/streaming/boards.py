@@ -18,7 +18,7 @@ from signalbox.sources.topics import Start, Topic
 from signalbox.sources.versioned import VersionedTable
 from signalbox.streaming.clock import advanced_clock, clock_seconds
 from signalbox.streaming.runner import StreamSettings, run_batches
-from signalbox.workspace import written
+from signalbox.workspace import checkpointed
 
 BOARDS = (
     "feed_id string, stop_id string, place int, trip_id string, service_date date, stop_sequence int, "
@@ -75,10 +75,12 @@ def serve_departure_boards(
     @lru_cache(maxsize=1)
     def plan_for(hour: int) -> tuple[DataFrame, DataFrame]:
         period = hour * HOUR_S - _LATEST_S, (hour + 1) * HOUR_S + ahead_s
-        departures = written(
-            timetable.planned_departures(plan.trips, plan.stop_times, plan.calendars, plan.calendar_dates, plan.agencies, *period)
-        )
-        return departures, written(path_segments(plan.stop_times.join(departures, "trip_id", "left_semi"), plan.stops))
+        tables = plan.trips, plan.stop_times, plan.calendars, plan.calendar_dates, plan.agencies
+        departures = checkpointed(timetable.planned_departures(*tables, *period))
+        # Only a trip that has begun, or is about to, can have a train on its path.
+        imminent = departures.where(F.col("departs_at") < (hour + 2) * HOUR_S).select("trip_id").distinct()
+        calls = plan.stop_times.join(imminent, "trip_id", "left_semi")
+        return departures, checkpointed(path_segments(calls, plan.stops))
 
     def refresh(messages: DataFrame, _: str) -> None:
         clock = advanced_clock(trip_positions, messages)

@@ -37,8 +37,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def written(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as Parquet and read them back.
 
-    Loops use this in place of a checkpoint. A checkpoint inherits the size estimate of its plan,
-    which every join multiplies, whereas files tell the optimizer their true size.
+    A checkpoint inherits the size estimate of its plan, which every join multiplies, whereas files tell
+    the optimizer their true size. That matters in loops, and for results that may be small enough to broadcast.
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "step")

@@ -49,6 +49,8 @@ def test_a_timetable_folder_is_uploaded_and_published(spark, tmp_path):
         "dashboard --topic {messages} --start earliest --tables {tables} --destination {out} {drained}",
         "departure-boards --topic {messages} --start earliest --tables {tables} --destination {out} {drained}",
         "archive-topic --topic {messages} --start 2025-04-05T00:00 --destination {out} {drained}",
+        "archive-reports --topic {messages} --start earliest --destination {out} {drained}",
+        "topic-traffic --topic {messages} --start earliest --destination {out} {drained}",
         "position-history --topic {messages} --start earliest --rejected {work}/r --destination {out} {drained}",
         "line-activity --reports {reports} --tables {tables} --destination {out} {drained}",
         "train-sessions --reports {reports} --destination {out} {drained}",
