@@ -95,7 +95,9 @@ def _live_table(spark: SparkSession, args: argparse.Namespace) -> KeyedTable:
 @_command("snapshots", "raw-feed", "topic", "rejected", *_STREAM)
 def publish_feed(spark, args):
     """Publish snapshots to the topic as they land."""
-    publish.publish_snapshots(_snapshot_stream(spark, args), open_topic(spark, args.topic), args.rejected, _settings(args))
+    publish.publish_snapshots(
+        _snapshot_stream(spark, args), open_topic(spark, args.topic), args.rejected, _settings(args)
+    )
 
 
 @_command("snapshots", "topic", "progress")
@@ -232,11 +234,10 @@ def replay_reports(spark, args):
 @_command("source", "raw-feed", "released-on", "destination")
 def upload_timetables(spark, args):
     """Copy timetable files into a bucket; exits with 1 if any copy failed."""
-    failures = 0
-    for row in timetables.upload(_release_files(spark, args), args.destination).dropna(subset="error").toLocalIterator():
-        print(f"failed: {row.object_key}: {row.error}")
-        failures += 1
-    return 1 if failures else 0
+    failures = timetables.upload(_release_files(spark, args), args.destination).dropna(subset="error")
+    for failure in failures.toLocalIterator():
+        print(f"failed: {failure.object_key}: {failure.error}")
+    return 0 if failures.isEmpty() else 1
 
 
 @_command("source", "raw-feed", "released-on", "destination")
@@ -262,6 +263,7 @@ def query(spark, args):
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="signalbox", description="Spark jobs for live train positions.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for function, options in _COMMANDS.items():
@@ -275,5 +277,6 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run the command in ``argv`` and return its exit status."""
     args = build_parser().parse_args(argv)
     return args.run(SparkSession.getActiveSession() or build_session(), args) or 0

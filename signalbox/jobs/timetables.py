@@ -50,14 +50,11 @@ def load(files: DataFrame, destination: str) -> DataFrame:
     spark = files.sparkSession
     records = checkpointed(releases.read_records(files))
     good = F.col("status") == "ok"
-    _side_by_side(
-        spark,
-        partial(open_quarantine(spark, destination).replace, records.where(~good)),
-        *(
-            partial(open_loaded(spark, destination, kind).replace, records.where(good & (F.col("table_name") == kind.name)))
-            for kind in TIMETABLE_FILES
-        ),
-    )
+
+    def load_table(kind: TimetableFile) -> None:
+        open_loaded(spark, destination, kind).replace(records.where(good & (F.col("table_name") == kind.name)))
+
+    _write_tables(load_table, records.where(~good), destination)
     return records
 
 
@@ -91,11 +88,7 @@ def publish(files: DataFrame, destination: str, initial: Mapping[str, DataFrame]
 
     reasons = [F.when(F.col("table_name") == kind.name, releases.skip_reason(kind)) for kind in TIMETABLE_FILES]
     skipped = records.withColumn("status", F.coalesce(*reasons)).dropna(subset="status")
-    _side_by_side(
-        spark,
-        partial(open_quarantine(spark, destination).replace, skipped),
-        *(partial(publish_table, kind) for kind in TIMETABLE_FILES),
-    )
+    _write_tables(publish_table, skipped, destination)
 
 
 def store_route_versions(files: DataFrame, path: str) -> DataFrame:
@@ -105,8 +98,11 @@ def store_route_versions(files: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def _side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
-    """Submit independent writes together, so that the small tables do not wait for the large ones."""
+def _write_tables(write: Callable[[TimetableFile], None], set_aside: DataFrame, destination: str) -> None:
+    """Submit the five tables and the quarantine together, so that small ones do not wait for large ones."""
+    spark = set_aside.sparkSession
+    writes = [partial(write, kind) for kind in TIMETABLE_FILES]
+    writes.append(partial(open_quarantine(spark, destination).replace, set_aside))
     with ThreadPoolExecutor(len(writes)) as pool:
-        for result in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
+        for result in [pool.submit(inheritable_thread_target(spark)(action)) for action in writes]:
             result.result()

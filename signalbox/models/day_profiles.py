@@ -22,7 +22,9 @@ def day_profiles(track: DataFrame, routes: DataFrame, agencies: DataFrame) -> Da
         F.max_by("hour", F.col("count") * 24 - F.col("hour")).alias("peak_hour"),
         F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour"),
     )
-    shares = F.transform(F.lit(list(_HOURS)), lambda hour: F.coalesce(F.col("by_hour")[hour], F.lit(0)) / F.col("fixes"))
+    shares = F.transform(
+        F.lit(list(_HOURS)), lambda hour: F.coalesce(F.col("by_hour")[hour], F.lit(0)) / F.col("fixes")
+    )
     return lines.withColumn("profile", shares).drop("by_hour")
 
 

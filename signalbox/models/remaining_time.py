@@ -28,9 +28,9 @@ def _features(runs: DataFrame, stop_times: DataFrame, stops: DataFrame) -> DataF
     snapped = snap_to_paths(
         runs.drop("start_date"),
         path_segments(stop_times, stops).join(trip_ends, "trip_id"),
-        planned_s=F.col("end_s") - due_s(),
+        planned_s=F.round(F.col("end_s") - due_s()),
     )
-    planned = snapped.where(F.col("planned_s") >= 0).select("timestamp", "train_id", F.round("planned_s").alias("planned_s"))
+    planned = snapped.where(F.col("planned_s") >= 0).select("timestamp", "train_id", "planned_s")
     return runs.join(planned, ["timestamp", "train_id"], "left").join(bounds, list(RUN)).drop("latitude", "longitude")
 
 
@@ -47,7 +47,8 @@ def held_out_estimates(runs: DataFrame, stop_times: DataFrame, stops: DataFrame,
         .withColumns({"actual_s": F.col("ended_at") - timestamp, "elapsed_s": timestamp - F.col("began_at")})
         .withColumns({"to_go": _minutes("planned_s"), "under_way": _minutes("elapsed_s"), "cutoff": cutoff_s})
     )
-    past = examples.where(F.col("ended_at") < F.col("cutoff")).withColumn("error_s", F.col("actual_s") - F.col("planned_s"))
+    error = F.col("actual_s") - F.col("planned_s")
+    past = examples.where(F.col("ended_at") < F.col("cutoff")).withColumn("error_s", error)
 
     def medians(by: str, value: str, name: str) -> DataFrame:
         learned = exact_percentiles(past.dropna(subset=by), [by], value, {name: 50})

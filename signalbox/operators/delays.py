@@ -59,7 +59,9 @@ def _planned(seconds: str) -> Column:
 def _observed_arrivals(track: DataFrame, calls: DataFrame, stops: DataFrame) -> DataFrame:
     timed = with_call_seconds(calls).select("trip_id", "stop_sequence", *STOP, "arrival_s").dropna(subset="arrival_s")
     at_calls = fixes_at_calls(track, timed, stops)
-    return with_service_date(at_calls.groupBy(*timed.columns, "start_date").agg(F.min("timestamp").alias("observed_at")))
+    return with_service_date(
+        at_calls.groupBy(*timed.columns, "start_date").agg(F.min("timestamp").alias("observed_at"))
+    )
 
 
 def arrival_delays(track: DataFrame, stop_times: DataFrame, stops: DataFrame, agencies: DataFrame) -> DataFrame:
@@ -126,7 +128,9 @@ def run_delays(runs: DataFrame, stop_times: DataFrame, stops: DataFrame, agencie
     seen = fixes_at_calls(runs, calls, stops).groupBy(*RUN, *calls.columns[1:]).agg(F.min("timestamp").alias("at"))
     delayed = with_zone(with_service_date(seen), agencies).withColumn("delay_s", F.col("at") - _planned("arrival_s"))
     call = F.struct("stop_sequence", *STOP, "at", "delay_s")
-    return delayed.groupBy("train_id", "trip_id", "service_date").agg(F.min(call).alias("first"), F.max(call).alias("last"))
+    return delayed.groupBy("train_id", "trip_id", "service_date").agg(
+        F.min(call).alias("first"), F.max(call).alias("last")
+    )
 
 
 def incidents(delays: DataFrame, trips: DataFrame, inherited_from_s: int = 120, max_layover_s: int = 1800) -> DataFrame:

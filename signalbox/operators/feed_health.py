@@ -145,7 +145,9 @@ def fleet_changes(snapshots: DataFrame) -> DataFrame:
     A fleet stays one array, never larger than the snapshot it came from; only differences become rows.
     """
     good = decode_snapshots(snapshots, ["train_id"]).where(F.col("failure").isNull())
-    fleets = good.select("feed_id", *POLL_ORDER, F.array_distinct(f"entities.{ENTITY_PATHS['train_id']}").alias("fleet"))
+    fleets = good.select(
+        "feed_id", *POLL_ORDER, F.array_distinct(f"entities.{ENTITY_PATHS['train_id']}").alias("fleet")
+    )
     linked = with_neighbours(fleets, ["feed_id"], POLL_ORDER, _time_slice(), ["fleet"])
     now, before = F.col("fleet"), F.coalesce("previous.fleet", F.array().cast("array<string>"))
     changes = F.create_map(F.lit("entered"), F.array_except(now, before), F.lit("left"), F.array_except(before, now))

@@ -43,7 +43,11 @@ def with_line_and_clock(rows: DataFrame, routes: DataFrame, agencies: DataFrame)
 def run_lines(runs: DataFrame, routes: DataFrame) -> DataFrame:
     """Each run with when it ``began_at`` and the feed and line of its last known route, null without one."""
     known = F.when(F.col("line_id").isNotNull(), F.struct("timestamp", *LINE))
-    labels = with_line(runs, routes, "left").groupBy(*RUN).agg(F.min("timestamp").alias("began_at"), F.max(known).alias("last"))
+    labels = (
+        with_line(runs, routes, "left")
+        .groupBy(*RUN)
+        .agg(F.min("timestamp").alias("began_at"), F.max(known).alias("last"))
+    )
     return labels.select(*RUN, "began_at", "last.feed_id", "last.line_id")
 
 
@@ -130,7 +134,9 @@ def _rank(by: str, *groups: str) -> Column:
 def activity(reports: DataFrame, routes: DataFrame, window_s: int = 900) -> DataFrame:
     """Trains and reports per line in tumbling windows, with the line's rank in its feed."""
     sightings = with_line(valid_reports(reports).where(has_plausible_time()), routes)
-    return window_counts(sightings, window_s, window_s).withColumn("line_rank", _rank("trains", "feed_id", "window_start"))
+    return window_counts(sightings, window_s, window_s).withColumn(
+        "line_rank", _rank("trains", "feed_id", "window_start")
+    )
 
 
 def hourly_profile(reports: DataFrame, routes: DataFrame, agencies: DataFrame) -> DataFrame:
@@ -138,7 +144,9 @@ def hourly_profile(reports: DataFrame, routes: DataFrame, agencies: DataFrame) -
     sightings = with_line_and_clock(valid_reports(reports).where(has_plausible_time()), routes, agencies)
     day_type = F.when(is_weekend(F.col("local_date")), "weekend").otherwise("weekday")
     return (
-        sightings.groupBy(*LINE, F.col("wall_clock").cast("date").alias("local_date"), F.hour("wall_clock").alias("local_hour"))
+        sightings.groupBy(
+            *LINE, F.col("wall_clock").cast("date").alias("local_date"), F.hour("wall_clock").alias("local_hour")
+        )
         .agg(F.count_distinct("train_id").alias("trains"))
         .groupBy(*LINE, day_type.alias("day_type"), "local_hour")
         .agg(F.count("*").alias("days"), F.avg("trains").alias("mean_trains"), F.max("trains").alias("max_trains"))

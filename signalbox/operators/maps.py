@@ -110,7 +110,9 @@ def bunched_trips(track: DataFrame, trips: DataFrame, within_s: int = 60, within
     earlier = with_cells_in_reach(on_line, position(), within_m).select(
         *service, "cell", F.explode(F.sequence(period, last_period)).alias("period"), fix.alias("a")
     )
-    later = with_own_cell(on_line, position(), within_m).select(*service, "cell", period.alias("period"), fix.alias("b"))
+    later = with_own_cell(on_line, position(), within_m).select(
+        *service, "cell", period.alias("period"), fix.alias("b")
+    )
     a, b = F.col("a"), F.col("b")
     close = (
         earlier.join(later, ["cell", "period", *service])

@@ -195,4 +195,6 @@ def report_messages(reports: DataFrame) -> DataFrame:
         F.min("proctime").alias("proctime"),
     )
     payload = F.to_json(F.transform("reports", as_entity), _OMIT_NULLS)
-    return grouped.select("msg_offset", F.array_size("reports").alias("entity_count"), "proctime", payload.alias("payload"))
+    return grouped.select(
+        "msg_offset", F.array_size("reports").alias("entity_count"), "proctime", payload.alias("payload")
+    )

@@ -71,7 +71,9 @@ def _bellman_ford(links: DataFrame, hubs: DataFrame) -> DataFrame:
     """Relax the links that leave improved stops until no stop improves."""
     links = written(links.dropna(subset="target").select(*STOP, "target", "seconds"))
     best = written(
-        hubs.selectExpr("feed_id", "hub_stop_id AS stop_id", "hub_stop_id", "0L AS ride_s", "0 AS links", "true AS improved")
+        hubs.selectExpr(
+            "feed_id", "hub_stop_id AS stop_id", "hub_stop_id", "0L AS ride_s", "0 AS links", "true AS improved"
+        )
     )
     while not (frontier := best.where("improved")).isEmpty():
         offers = frontier.join(links, _STOP).selectExpr(
@@ -94,7 +96,9 @@ def importance(
     calls = stop_times.select(*_TRIP, "stop_sequence", "stop_id").dropna(subset="stop_id")
     onward = F.when(F.col("next.stop_id") != F.col("stop_id"), F.col("next.stop_id"))
     links = checkpointed(
-        with_adjacent_calls(calls, ["stop_id"], _TRIP).groupBy(*STOP, onward.alias("target")).agg(F.count("*").alias("calls"))
+        with_adjacent_calls(calls, ["stop_id"], _TRIP)
+        .groupBy(*STOP, onward.alias("target"))
+        .agg(F.count("*").alias("calls"))
     )
     # Every step shrinks the error by the damping factor, so this many always suffice.
     steps = math.ceil(math.log(tolerance / 2) / math.log(damping))
@@ -140,7 +144,9 @@ def _walk_by_joins(links: DataFrame, damping: float, tolerance: float, steps: in
     for _ in range(steps):
         arriving = scores.join(shares, _STOP).groupBy("feed_id", F.col("target").alias("stop_id"))
         carried = arriving.agg(F.sum(F.col("score") * F.col("share")).alias("carried"))
-        scores = with_jumps(scores.withColumn("before", F.col("score")).join(carried, _STOP, "left").fillna(0.0, "carried"))
+        scores = with_jumps(
+            scores.withColumn("before", F.col("score")).join(carried, _STOP, "left").fillna(0.0, "carried")
+        )
         moved = scores.groupBy("feed_id").agg(F.sum(F.abs(F.col("score") - F.col("before"))).alias("moved"))
         if moved.where(F.col("moved") >= tolerance).isEmpty():
             break

@@ -29,6 +29,7 @@ def is_valid() -> Column:
 
 
 def valid_reports(reports: DataFrame) -> DataFrame:
+    """The reports that the live table accepts."""
     return reports.where(is_valid())
 
 

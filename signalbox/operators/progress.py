@@ -49,7 +49,9 @@ def segments_between(points: DataFrame, key: str, order: str, notes: Sequence[st
 def path_segments(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     """The segments between each trip's located stops, their ends noted with the planned times."""
     calls = with_call_seconds(slice_heavy_keys(stop_times, ["trip_id"], "stop_sequence"))
-    points = calls.join(located(stops), list(STOP)).withColumnsRenamed({"stop_lat": "latitude", "stop_lon": "longitude"})
+    points = calls.join(located(stops), list(STOP)).withColumnsRenamed(
+        {"stop_lat": "latitude", "stop_lon": "longitude"}
+    )
     return segments_between(points, "trip_id", "stop_sequence", ["arrival_s", "departure_s"])
 
 

@@ -81,7 +81,9 @@ def read_records(files: DataFrame, kinds: Sequence[TimetableFile] = TIMETABLE_FI
         return F.when(F.col("table_name").isin(owners), F.array_position("header", column).cast("int") - 1)
 
     def typed(texts: Column) -> Column:
-        return F.struct(*(read_as(texts[index], kind).alias(column) for index, (column, kind) in enumerate(types.items())))
+        return F.struct(
+            *(read_as(texts[index], kind).alias(column) for index, (column, kind) in enumerate(types.items()))
+        )
 
     def judged(texts: Column, values: Column) -> Column:
         unreadable = [texts[index].isNotNull() & values[column].isNull() for index, column in enumerate(types)]
@@ -95,7 +97,9 @@ def read_records(files: DataFrame, kinds: Sequence[TimetableFile] = TIMETABLE_FI
 
     # Each step works on a one-element array, whose lambda names the result so that it is computed only once.
     texts = F.transform(F.array(csv_fields(F.col("raw_line"))), in_column_order)
-    record = F.flatten(F.transform(texts, lambda row: F.transform(F.array(typed(row)), lambda values: judged(row, values))))
+    record = F.flatten(
+        F.transform(texts, lambda row: F.transform(F.array(typed(row)), lambda values: judged(row, values)))
+    )
     return (
         files_of(files, kinds)
         .withColumn("lines", lines)

@@ -108,7 +108,9 @@ def unknown_ids(reports: DataFrame, routes: DataFrame, trips: DataFrame) -> Data
 
 def newest_per_train(reports: DataFrame) -> DataFrame:
     """Each train's greatest timestamp and last arrival, in the columns of a report."""
-    newest = reports.groupBy("train_id").agg(F.max("timestamp").alias("timestamp"), F.max(F.struct(*ARRIVAL)).alias("last"))
+    newest = reports.groupBy("train_id").agg(
+        F.max("timestamp").alias("timestamp"), F.max(F.struct(*ARRIVAL)).alias("last")
+    )
     return newest.select("train_id", "timestamp", "last.*")
 
 

@@ -32,7 +32,9 @@ def simplified(runs: DataFrame, tolerance_m: float = 50, max_task_fixes: int = 5
     short, long = split_by_size(checkpointed(runs.select(*_FIX)), RUN, max_task_fixes)
     whole_run = Window.partitionBy(*RUN).orderBy("timestamp")
     whole_run = whole_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sized = short.withColumns({"run_fixes": F.count("*").over(whole_run), "origin": F.first("latitude").over(whole_run)})
+    sized = short.withColumns(
+        {"run_fixes": F.count("*").over(whole_run), "origin": F.first("latitude").over(whole_run)}
+    )
     kept = _simplify_in_tasks(_in_plane(sized), RUN, tolerance_m).select(*_RESULT)
     if long is None:
         return kept
@@ -41,7 +43,9 @@ def simplified(runs: DataFrame, tolerance_m: float = 50, max_task_fixes: int = 5
     pieces = _cut_until_small(_in_plane(long.join(sizes, list(RUN))), tolerance_m, max_task_fixes)
     # Neighbouring pieces share the fix at which they were cut.
     corners = written(_simplify_in_tasks(pieces, _PIECE, tolerance_m).select(*_FIX, "run_fixes").distinct())
-    counted = with_running(slice_heavy_keys(corners, RUN, "timestamp"), RUN, ["timestamp"], {"earlier": ("sum", F.lit(1))})
+    counted = with_running(
+        slice_heavy_keys(corners, RUN, "timestamp"), RUN, ["timestamp"], {"earlier": ("sum", F.lit(1))}
+    )
     numbered = counted.withColumn("point_no", (F.coalesce("earlier", F.lit(0)) + 1).cast("int"))
     return kept.unionByName(numbered.select(*_RESULT))
 

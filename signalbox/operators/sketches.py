@@ -34,7 +34,9 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 def lag_quantiles(reports: DataFrame, routes: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Median and tail of how old positions are when they arrive, per feed and date."""
     quantiles = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
-    lags = reports.where(F.col("timestamp") > 0).select(*ARRIVAL, "route_id", _arrival_date(), report_lag().alias("lag"))
+    lags = reports.where(F.col("timestamp") > 0).select(
+        *ARRIVAL, "route_id", _arrival_date(), report_lag().alias("lag")
+    )
     summary = (
         lags.distinct()
         .join(routes, "route_id")
@@ -54,7 +56,11 @@ def heavy_ids(reports: DataFrame, min_share: float = 0.015, counters: int = 4096
     A frequent-items sketch keeps ``counters`` ids per date and errs by under 3.5 / ``counters`` of its rows.
     """
     top = F.call_function("approx_top_k", F.col("train_id"), F.lit(int(2 / min_share)), F.lit(counters))
-    days = reports.dropna(subset="train_id").groupBy(_arrival_date()).agg(F.count("*").alias("day_rows"), top.alias("top"))
+    days = (
+        reports.dropna(subset="train_id")
+        .groupBy(_arrival_date())
+        .agg(F.count("*").alias("day_rows"), top.alias("top"))
+    )
     ids = days.select("arrival_date", "day_rows", F.inline("top").alias("train_id", "est_rows"))
     return ids.where(F.col("est_rows") >= min_share * F.col("day_rows")).select(
         "arrival_date", "train_id", "day_rows", "est_rows"

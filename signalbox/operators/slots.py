@@ -42,7 +42,11 @@ def slot_attempts(snapshots: DataFrame, recorded: DataFrame) -> DataFrame:
     # The retry minute overlaps two clock minutes, which makes the range an equi-join.
     waiting = waiting.withColumn("minute", F.explode(F.array(_minute("due"), _minute("due") + 1)))
     in_time = (F.col("fetched_at") >= F.col("due")) & (F.col("fetched_at") < F.col("due") + interval(MINUTE_S))
-    candidates = snapshots.withColumn("minute", _minute("fetched_at")).join(waiting, ["feed_id", "minute"]).where(in_time)
+    candidates = (
+        snapshots.withColumn("minute", _minute("fetched_at"))
+        .join(waiting, ["feed_id", "minute"])
+        .where(in_time)
+    )
     retries = checkpointed(_attempt(candidates, 2))
 
     last = first.join(retries, SLOT, "left_anti").unionByName(retries)

@@ -62,7 +62,11 @@ def complexes(stops: DataFrame, walk_m: float = 300) -> DataFrame:
     totals = (
         members.dropna(subset="component")
         .groupBy("component")
-        .agg(F.min(F.struct(*STOP)).alias("lowest"), F.count("*").alias("stops"), F.count_distinct("feed_id").alias("feeds"))
+        .agg(
+            F.min(F.struct(*STOP)).alias("lowest"),
+            F.count("*").alias("stops"),
+            F.count_distinct("feed_id").alias("feeds"),
+        )
     )
     return members.join(totals, "component", "left").select(
         *STOP,

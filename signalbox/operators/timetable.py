@@ -26,8 +26,8 @@ def with_zone(rows: DataFrame, agencies: DataFrame) -> DataFrame:
     """Add the time ``zone`` of each row's feed: UTC if the feed has none, or one that Spark does not know."""
     java = agencies.sparkSession._jvm.java
     known = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds())
-    zones = agencies.where(F.find_in_set("agency_timezone", F.lit(known)) > 0)
-    return rows.join(zones.select("feed_id", F.col("agency_timezone").alias("zone")), "feed_id", "left").fillna("UTC", "zone")
+    zones = agencies.select("feed_id", F.col("agency_timezone").alias("zone"))
+    return rows.join(zones.where(F.find_in_set("zone", F.lit(known)) > 0), "feed_id", "left").fillna("UTC", "zone")
 
 
 def service_days(
@@ -188,7 +188,7 @@ def unreported_trips(
 ) -> DataFrame:
     """Planned trips that no report names, on the dates that the archive covers in full."""
     arrived = F.col("proctime").cast("date")
-    whole_days = reports.agg(F.date_add(F.min(arrived), 1)).scalar(), reports.agg(F.date_sub(F.max(arrived), 1)).scalar()
+    whole_days = tuple(reports.agg(day).scalar() for day in (F.min(arrived) + 1, F.max(arrived) - 1))
     days = service_days(calendars, calendar_dates, whole_days).where(F.col("service_date").between(*whole_days))
     planned = trips.join(days.withColumn("start_date", compact_date_text(F.col("service_date"))), SERVICE)
     missed = planned.join(reports.select("trip_id", "start_date").distinct(), ["trip_id", "start_date"], "left_anti")

@@ -226,7 +226,9 @@ def turnarounds(runs: DataFrame, max_wait_s: int = 3600, same_place_m: float = 5
     """Each run with the same train's next one, if that starts within ``max_wait_s`` of its end."""
     ends = runs.groupBy(*RUN).agg(F.min(_fix()).alias("first"), F.max(_fix()).alias("last"))
     ends = ends.withColumn("started_at", F.col("first.timestamp"))
-    linked = with_neighbours(ends, ["train_id"], ["started_at"], epoch_day(F.col("started_at")), [*TRIP_COLUMNS, "first"])
+    linked = with_neighbours(
+        ends, ["train_id"], ["started_at"], epoch_day(F.col("started_at")), [*TRIP_COLUMNS, "first"]
+    )
     return linked.select(
         *RUN,
         F.col("last.timestamp").alias("ended_at"),

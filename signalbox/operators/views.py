@@ -11,7 +11,11 @@ from signalbox.operators.positions import is_valid, processed_positions
 def register_views(messages: DataFrame) -> None:
     """Name the raw messages, their entities and the positions among those; a stream works as well."""
     reports = parse_reports(messages)
-    views = {"vehicle_position": messages, "parsed_vehicles": reports, "processed_positions": processed_positions(reports)}
+    views = {
+        "vehicle_position": messages,
+        "parsed_vehicles": reports,
+        "processed_positions": processed_positions(reports),
+    }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
 

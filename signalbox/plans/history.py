@@ -19,7 +19,8 @@ def position_history_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The history table, keyed by train and report time, as built from the topic."""
     output, settings = drained_run(spark, "history")
     table = history.open_history(spark, f"{output}/table")
-    archive.track_history(FolderTopic(spark, table_path(folder, "feed_messages")), table, f"{output}/overlong", settings)
+    topic = FolderTopic(spark, table_path(folder, "feed_messages"))
+    archive.track_history(topic, table, f"{output}/overlong", settings)
     return table.read().select(*POSITION_COLUMNS)
 
 

@@ -40,7 +40,8 @@ QUALIFY tier = 'full' OR timestamp = max(timestamp) OVER bucket
 
 LIVE_TABLE_CHANGELOG = f"""
 WITH {VALID},
-states AS (SELECT train_id, {STORED_PLACE}, timestamp, trip_id, start_time, proctime, msg_offset, entity_pos FROM valid),
+states AS (
+    SELECT train_id, {STORED_PLACE}, timestamp, trip_id, start_time, proctime, msg_offset, entity_pos FROM valid),
 changes AS (
     SELECT *, struct_pack(latitude, longitude, bearing, timestamp, trip_id, start_time) AS state FROM states
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY train_id ORDER BY msg_offset, entity_pos))

@@ -86,10 +86,15 @@ def live_table_guarded_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_table_expiry(spark: SparkSession, folder: str) -> DataFrame:
     """Move trains not seen for a day out of the stored live table, and return both tables."""
-    tables = {"live": _stored_table(spark, folder), "archive": live_table.open_archive(spark, fresh_folder(spark, "expired"))}
+    tables = {
+        "live": _stored_table(spark, folder),
+        "archive": live_table.open_archive(spark, fresh_folder(spark, "expired")),
+    }
     now_s = live_table.expire(tables["live"], tables["archive"])
     age = F.try_subtract(F.lit(now_s).cast("bigint"), positions.stored_time_s()).alias("age_s")
-    kept, moved = (table.read().select(*POSITION_COLUMNS, age, F.lit(name).alias("held_in")) for name, table in tables.items())
+    kept, moved = (
+        table.read().select(*POSITION_COLUMNS, age, F.lit(name).alias("held_in")) for name, table in tables.items()
+    )
     return kept.union(moved)
 
 

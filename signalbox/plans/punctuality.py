@@ -20,12 +20,16 @@ def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_punctuality(spark: SparkSession, folder: str) -> DataFrame:
     """The share of trips that reach their destination on time, per line and service day."""
-    return delays.punctuality(_runs(spark, folder), *read_tables(spark, folder, "trips", "stop_times", "stops", "agencies"))
+    return delays.punctuality(
+        _runs(spark, folder), *read_tables(spark, folder, "trips", "stop_times", "stops", "agencies")
+    )
 
 
 def missed_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The planned trips that no train reported, because they were cancelled or untracked."""
-    return timetable.unreported_trips(*read_tables(spark, folder, "vehicle_reports", "trips", "calendars", "calendar_dates"))
+    return timetable.unreported_trips(
+        *read_tables(spark, folder, "vehicle_reports", "trips", "calendars", "calendar_dates")
+    )
 
 
 def recovered_trip_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,7 +47,8 @@ FROM trips JOIN service_dates USING (feed_id, service_id)
 WHERE service_date > (SELECT min(proctime)::DATE FROM vehicle_reports)
   AND service_date < (SELECT max(proctime)::DATE FROM vehicle_reports)
   AND NOT EXISTS (
-      SELECT 1 FROM vehicle_reports r WHERE r.trip_id = trips.trip_id AND r.start_date = strftime(service_date, '%Y%m%d'))
+      SELECT 1 FROM vehicle_reports r
+      WHERE r.trip_id = trips.trip_id AND r.start_date = strftime(service_date, '%Y%m%d'))
 """
 
 RECOVERED_TRIP_IDS = f"""
@@ -65,7 +66,8 @@ FROM lost JOIN planned USING (route_id, departure_s, service_date) GROUP BY ALL
 SEGMENT_TRAVEL_TIMES = f"""
 WITH {_AT_CALLS},
 stays AS (
-    SELECT train_id, trip_id, start_date, stop_sequence, feed_id, stop_id, min(timestamp) AS came, max(timestamp) AS went
+    SELECT train_id, trip_id, start_date, stop_sequence, feed_id, stop_id,
+           min(timestamp) AS came, max(timestamp) AS went
     FROM at_calls GROUP BY ALL),
 numbered AS (
     SELECT trip_id, stop_sequence, row_number() OVER (PARTITION BY trip_id ORDER BY stop_sequence) AS call_no

@@ -37,6 +37,7 @@ service_dates AS (
 
 
 def line(route_id: str = "route_id") -> str:
+    """The text of a route id before any second hyphen."""
     return f"regexp_extract({route_id}, '^[^-]*(-[^-]*)?')"
 
 
@@ -62,22 +63,27 @@ STORED = (
 
 
 def seconds(moment: str) -> str:
+    """A timestamp cut to whole epoch seconds."""
     return f"(epoch_us(date_trunc('second', {moment})) // 1000000)"
 
 
 def utc_date(epoch: str = "timestamp") -> str:
+    """The UTC date of epoch seconds."""
     return f"make_timestamp({epoch} * 1000000)::DATE"
 
 
 def wall_clock(moment: str) -> str:
+    """A UTC timestamp on the clock of the row's ``zone``."""
     return f"timezone(coalesce(zone, 'UTC'), timezone('UTC', {moment}))"
 
 
 def day_start(date: str = "service_date") -> str:
+    """The epoch second 12 hours before noon in the row's ``zone``."""
     return f"(epoch(timezone(coalesce(zone, 'UTC'), {date} + INTERVAL 12 HOUR))::BIGINT - 43200)"
 
 
 def duration(text: str) -> str:
+    """The seconds in a timetable time; null if unreadable."""
     hours, minutes, rest = (f"TRY_CAST(split_part({text}, ':', {part}) AS INT)" for part in (1, 2, 3))
     readable = f"regexp_full_match({text}, '[0-9]?[0-9]:[0-5][0-9]:[0-5][0-9]')"
     return f"CASE WHEN {readable} THEN {hours} * 3600 + {minutes} * 60 + {rest} END"
@@ -89,19 +95,23 @@ CALLS = f"""calls AS (
 
 
 def as_double(text: str) -> str:
+    """Text as a double; null if unreadable."""
     number = "(?i) *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)(e[+-]?[0-9]+)?|nan|-?infinity) *"
     return f"CASE WHEN regexp_full_match({text}, '{number}') THEN TRY_CAST(trim({text}) AS DOUBLE) END"
 
 
 def as_integer(text: str, width: str = "BIGINT") -> str:
+    """Text as an integer; null if unreadable."""
     return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim({text}) AS {width}) END"
 
 
 def as_date(text: str) -> str:
+    """``yyyyMMdd`` text as a date; null if unreadable."""
     return f"CASE WHEN regexp_full_match({text}, '[0-9]{{8}}') THEN try_strptime({text}, '%Y%m%d')::DATE END"
 
 
 def metres(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
+    """The great-circle distance between two points."""
     return (
         f"(2 * 6371000 * asin(sqrt(pow(sin(radians({lat_b} - {lat_a}) / 2), 2)"
         f" + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2))))"
@@ -118,6 +128,7 @@ def near_stop(radius_m: int) -> str:
 
 
 def scalar(path: str) -> str:
+    """The text of the JSON scalar at a path in the row's ``entity``."""
     return f"CASE WHEN json_type(entity, '$.{path}') NOT IN ('OBJECT', 'ARRAY') THEN entity ->> '$.{path}' END"
 
 

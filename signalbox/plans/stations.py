@@ -33,5 +33,7 @@ def busiest_stations(spark: SparkSession, folder: str) -> DataFrame:
 def stop_visits_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The visits of trains to stations, with arrival and departure, as built while reports arrive."""
     output, settings = drained_run(spark, "visits")
-    spells.track_visits(stream_table(spark, folder, "vehicle_reports"), read_table(spark, folder, "stops"), output, settings)
+    spells.track_visits(
+        stream_table(spark, folder, "vehicle_reports"), read_table(spark, folder, "stops"), output, settings
+    )
     return spells.open_visits(spark, output).read().drop("end_date")

@@ -5,7 +5,8 @@ from signalbox.plans.shared_sql import FIXES, LOCATED, PLAUSIBLE, RUNS, TO_STOP_
 _APART_M = metres("a.stop_lat", "a.stop_lon", "b.stop_lat", "b.stop_lon")
 
 SHARED_STATIONS = f"""
-WITH {LOCATED}, named AS (SELECT *, trim(regexp_replace(lower(stop_name), ' +', ' ', 'g'), ' ') AS name_key FROM located)
+WITH {LOCATED},
+named AS (SELECT *, trim(regexp_replace(lower(stop_name), ' +', ' ', 'g'), ' ') AS name_key FROM located)
 SELECT a.feed_id AS feed_id_a, a.stop_id AS stop_id_a, b.feed_id AS feed_id_b, b.stop_id AS stop_id_b, name_key,
        {_APART_M} AS distance_m
 FROM named a JOIN named b USING (name_key) WHERE name_key <> '' AND a.feed_id < b.feed_id AND distance_m <= 500

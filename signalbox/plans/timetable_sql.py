@@ -44,7 +44,8 @@ FROM voted LEFT JOIN agencies USING (feed_id) GROUP BY ALL
 
 SCHEDULED_LINE_FREQUENCY = f"""
 WITH {CALLS}, {SERVICE_DATES},
-starts AS (SELECT trip_id, departure_s FROM calls QUALIFY stop_sequence = min(stop_sequence) OVER (PARTITION BY trip_id))
+starts AS (
+    SELECT trip_id, departure_s FROM calls QUALIFY stop_sequence = min(stop_sequence) OVER (PARTITION BY trip_id))
 SELECT feed_id, {line()} AS line_id, service_date, departure_s // 3600 AS start_hour, count(*) AS trips
 FROM trips JOIN starts USING (trip_id) JOIN service_dates USING (feed_id, service_id)
 WHERE route_id IS NOT NULL AND departure_s IS NOT NULL GROUP BY ALL

@@ -7,6 +7,7 @@ from signalbox.sources.folders import Folder
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where an input table lies."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -16,6 +17,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several input tables, in the order of ``names``."""
     return [read_table(spark, folder, name) for name in names]
 
 

@@ -22,6 +22,7 @@ _SIGHTINGS = "feed_id string, line_id string, train_id string, timestamp bigint"
 
 
 def open_windows(spark: SparkSession, folder: str) -> VersionedTable:
+    """The window table that :func:`track_line_activity` keeps in ``folder``."""
     return VersionedTable(spark, f"{folder}/windows", WINDOWS, "window_date")
 
 

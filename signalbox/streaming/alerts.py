@@ -31,6 +31,7 @@ _CONTACTS = (
 
 
 def read_stale_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report flagged so far, with how far it was behind."""
     return BatchLog(spark, f"{folder}/stale").read(STALE_REPORTS)
 
 

@@ -38,6 +38,8 @@ _MAX_AHEAD_S = 60
 
 @dataclass(frozen=True)
 class Timetable:
+    """The input tables from which boards are planned."""
+
     trips: DataFrame
     stop_times: DataFrame
     stops: DataFrame
@@ -51,6 +53,7 @@ class Timetable:
 
 
 def open_boards(spark: SparkSession, folder: str) -> VersionedTable:
+    """The table of boards that :func:`serve_departure_boards` keeps in ``folder``."""
     return VersionedTable(spark, f"{folder}/boards", BOARDS)
 
 
@@ -95,6 +98,8 @@ def serve_departure_boards(
 
         departures, segments = plan_for(now_s // HOUR_S)
         expected = boards.expected_departures(departures, trip_positions.read(), segments, now_s)
-        table.replace(timetable.first_departures(expected.where(F.col("expected_at") <= now_s + ahead_s), "expected_at", places))
+        table.replace(
+            timetable.first_departures(expected.where(F.col("expected_at") <= now_s + ahead_s), "expected_at", places)
+        )
 
     run_batches(topic.subscribe(settings.progress, start), refresh, settings)

@@ -20,6 +20,7 @@ def advanced_clock(table: VersionedTable, batch: DataFrame) -> str | None:
 
 
 def clock_time(clock: str | None) -> Column:
+    """The clock as a zone-less timestamp; null before the first row."""
     return F.lit(clock).cast("timestamp_ntz")
 
 

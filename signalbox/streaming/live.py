@@ -28,7 +28,11 @@ def _live_table_writer(
 ) -> DataStreamWriter:
     order = [*(["timestamp"] if by_event_time else []), *topic.order, "entity_pos"]
     reports = parse_reports(topic.subscribe(settings.progress, start), positions.POSITION_FIELDS, strict)
-    return batch_writer(reports, lambda batch, _: table.upsert(positions.latest_positions(batch, order), order), settings)
+
+    def upsert(batch: DataFrame, _: str) -> None:
+        table.upsert(positions.latest_positions(batch, order), guard=order)
+
+    return batch_writer(reports, upsert, settings)
 
 
 def track_live_positions(
@@ -53,11 +57,14 @@ def run_feed_to_live_table(
 ) -> None:
     """Publish a stream of snapshots and consume the topic into ``table``. Each half saves its own progress."""
     producer = snapshot_publisher(snapshots, topic, rejected, settings.part("producer"))
-    consumer = _live_table_writer(topic, table, settings.part("consumer"), "earliest", by_event_time=False, strict=False)
+    consumer = _live_table_writer(
+        topic, table, settings.part("consumer"), "earliest", by_event_time=False, strict=False
+    )
     run_streams(settings, producer, consumer)
 
 
 def open_dashboard(spark: SparkSession, folder: str) -> VersionedTable:
+    """The table that :func:`serve_dashboard` keeps in ``folder``."""
     return VersionedTable(spark, f"{folder}/dashboard", DASHBOARD)
 
 

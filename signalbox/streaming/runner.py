@@ -33,6 +33,7 @@ class StreamSettings:
 
 
 def stream_writer(stream: DataFrame, settings: StreamSettings) -> DataStreamWriter:
+    """A writer with the trigger and checkpoint of ``settings``, and no sink yet."""
     writer = stream.writeStream.option("checkpointLocation", f"{settings.progress}/checkpoint")
     if settings.drain:
         return writer.trigger(availableNow=True)
@@ -59,6 +60,7 @@ def run_streams(settings: StreamSettings, *writers: DataStreamWriter) -> None:
 
 
 def run_batches(stream: DataFrame, handle: BatchHandler, settings: StreamSettings) -> None:
+    """Run one stream whose sink is ``handle``."""
     run_streams(settings, batch_writer(stream, handle, settings))
 
 

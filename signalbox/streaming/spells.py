@@ -49,8 +49,9 @@ class _Spells:
         together with its rows, and timestamps are logged only after that, so a replay counts none twice.
         """
         with cached(marks.select(*self._keys, "timestamp").distinct()) as moments:
-            by_date = moments.groupBy(utc_date(F.col("timestamp")).cast("string"))
-            ranges = {date: (low, high) for date, low, high in by_date.agg(F.min("timestamp"), F.max("timestamp")).collect()}
+            date = utc_date(F.col("timestamp")).cast("string")
+            extents = moments.groupBy(date).agg(F.min("timestamp"), F.max("timestamp"))
+            ranges = {day: (low, high) for day, low, high in extents.collect()}
             if not ranges:
                 return
             if self._table.properties().get("batch") != batch:
@@ -84,6 +85,7 @@ class _Spells:
 
 
 def open_sessions(spark: SparkSession, folder: str) -> VersionedTable:
+    """The table that :func:`track_sessions` keeps in ``folder``."""
     return VersionedTable(spark, f"{folder}/sessions", SESSIONS, "end_date")
 
 
@@ -98,7 +100,11 @@ def track_sessions(reports: DataFrame, folder: str, settings: StreamSettings, ga
         def with_trip_counts(spells: DataFrame, dates: set[str]) -> DataFrame:
             period = floor_to(F.col("timestamp"), gap_s)
             reported = batch.dropna().groupBy("train_id", "trip_id", period).agg(F.min("timestamp").alias("timestamp"))
-            sightings = session_trips.read(dates).drop("end_date").union(reported.select("train_id", "trip_id", "timestamp"))
+            sightings = (
+                session_trips.read(dates)
+                .drop("end_date")
+                .union(reported.select("train_id", "trip_id", "timestamp"))
+            )
             session_trips.replace(_trips_of_sessions(spells, sightings), clear=dates)
             counts = session_trips.read(dates).groupBy("train_id", F.col("timestamp").alias("session_start"))
             counted = spells.join(counts.agg(F.count("*").alias("trips")), ["train_id", "session_start"], "left")
@@ -127,6 +133,7 @@ def _trips_of_sessions(sessions: DataFrame, sightings: DataFrame) -> DataFrame:
 
 
 def open_visits(spark: SparkSession, folder: str) -> VersionedTable:
+    """The table that :func:`track_visits` keeps in ``folder``."""
     return VersionedTable(spark, f"{folder}/visits", VISITS, "end_date")
 
 
@@ -136,4 +143,8 @@ def track_visits(reports: DataFrame, stops: DataFrame, folder: str, settings: St
     seen = DailyLog(spark, f"{folder}/seen", "train_id string, feed_id string, stop_id string, timestamp bigint")
     visits = _Spells(open_visits(spark, folder), seen, ["train_id", *STOP], "arrived_at", "departed_at", gap_s)
     plausible = tracks.plausible_reports(reports).select("train_id", "timestamp", *tracks.COORDINATES)
-    run_batches(plausible, lambda batch, name: visits.absorb(join_stops_within(batch, stops, AT_STOP_M), name), settings)
+
+    def absorb(batch: DataFrame, name: str) -> None:
+        visits.absorb(join_stops_within(batch, stops, AT_STOP_M), name)
+
+    run_batches(plausible, absorb, settings)

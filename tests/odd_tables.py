@@ -54,7 +54,9 @@ def _clock(total: int) -> str:
 
 
 def _timetable(rng: random.Random) -> dict[str, list[dict]]:
-    tables = {name: [] for name in ("agencies", "routes", "stops", "calendars", "calendar_dates", "trips", "stop_times")}
+    tables = {
+        name: [] for name in ("agencies", "routes", "stops", "calendars", "calendar_dates", "trips", "stop_times")
+    }
 
     def add(table: str, **row) -> None:
         tables[table].append({"feed_id": feed} | row)
@@ -74,7 +76,9 @@ def _timetable(rng: random.Random) -> dict[str, list[dict]]:
                 route_color=rng.choice(["00a1B2", "#00A1B2", "012345", "012345\n", None]),
             )
         for number in range(9):
-            place = _moved(latitude, longitude, number * 150 + rng.uniform(-90, 90), number * 400 + rng.uniform(-150, 150))
+            place = _moved(
+                latitude, longitude, number * 150 + rng.uniform(-90, 90), number * 400 + rng.uniform(-150, 150)
+            )
             add(
                 "stops",
                 stop_id=f"{number * 3}",
@@ -89,7 +93,12 @@ def _timetable(rng: random.Random) -> dict[str, list[dict]]:
             add("calendars", service_id=service, **flags, **dates)
         for service in ("SOME", "EXTRA"):
             for day in rng.sample(range(2, 9), 5):
-                add("calendar_dates", service_id=service, date=dt.date(2025, 4, day), exception_type=rng.choice([1, 1, 2, 3, None]))
+                add(
+                    "calendar_dates",
+                    service_id=service,
+                    date=dt.date(2025, 4, day),
+                    exception_type=rng.choice([1, 1, 2, 3, None]),
+                )
         for number in range(24):
             trip_id = f"{feed}.{number}"
             if number:
@@ -165,8 +174,12 @@ def _messages(rng: random.Random, reports: list[dict]) -> list[dict]:
         for field in ("latitude", "longitude", "bearing", "timestamp"):
             if (value := report[field]) is not None:
                 usual = value if math.isfinite(value) else json.dumps(value)
-                numbers[field] = _mostly(rng, usual, f" {json.dumps(value)} ", "", "1d", "inf", True, [1], {"a": 1}, "9" * 20)
-        return nested(report | numbers) | _mostly(rng, {}, {"extra": {"deep": {"er": None}, "list": []}}, {"vehicle": 5})
+                numbers[field] = _mostly(
+                    rng, usual, f" {json.dumps(value)} ", "", "1d", "inf", True, [1], {"a": 1}, "9" * 20
+                )
+        return nested(report | numbers) | _mostly(
+            rng, {}, {"extra": {"deep": {"er": None}, "list": []}}, {"vehicle": 5}
+        )
 
     others = [
         *(None, "", "[]", "null", "[7]", "[null]", '[{"id": "cut"', "[] []", '{"content": "none"}', '{"Content": []}'),
@@ -205,7 +218,13 @@ def _snapshots(rng: random.Random, reports: list[dict]) -> list[dict]:
                 faults = [(503, content), (None, None), (200, None), (200, content[:-1]), (200, b"<html>"), (200, b"")]
                 status, body = rng.choice(faults) if failing else (200, content)
                 snapshots.append(
-                    {"snapshot_id": next(ids), "feed_id": feed, "fetched_at": at(time), "http_status": status, "content": body}
+                    {
+                        "snapshot_id": next(ids),
+                        "feed_id": feed,
+                        "fetched_at": at(time),
+                        "http_status": status,
+                        "content": body,
+                    }
                 )
     return snapshots
 
@@ -232,8 +251,12 @@ def _static_files(rng: random.Random, tables: dict[str, list[dict]]) -> list[dic
         return '"' + text.replace('"', '""') + '"' if {'"', ","} & set(text) or rng.random() < 0.5 else text
 
     def csv_file(columns: list[str], rows: list[dict]) -> bytes:
-        header = rng.sample([*columns, "remark", "route_type"][: len(columns) + 1], len(columns) + rng.choice([0, 1, 1]))
-        lines = [",".join(field(row.get(column)) for column in header) + _mostly(rng, "", ",x", rate=0.05) for row in rows]
+        header = rng.sample(
+            [*columns, "remark", "route_type"][: len(columns) + 1], len(columns) + rng.choice([0, 1, 1])
+        )
+        lines = [
+            ",".join(field(row.get(column)) for column in header) + _mostly(rng, "", ",x", rate=0.05) for row in rows
+        ]
         lines = _mostly(rng, ["", ",".join(header), *lines, "", ""], [",".join(header)], [])
         return (rng.choice(["", "\ufeff"]) + rng.choice(["\n", "\r\n"]).join(lines[rng.randint(0, 1) :])).encode()
 

@@ -20,16 +20,31 @@ def test_saved_responses_reach_the_live_table_and_the_map(spark, tmp_path):
     (tmp_path / "bodies/1.pb").write_bytes(wire.encode({"entity": [entity]}))
     (tmp_path / "bodies/2.pb").write_bytes(b"<html>")
     topic, table = tmp_path / "topic", tmp_path / "live"
-    run("publish-feed", "--drain", snapshots=tmp_path / "bodies", raw_feed="1", topic=topic, rejected=tmp_path / "bad", progress=tmp_path / "a")
+    run(
+        "publish-feed",
+        "--drain",
+        snapshots=tmp_path / "bodies",
+        raw_feed="1",
+        topic=topic,
+        rejected=tmp_path / "bad",
+        progress=tmp_path / "a",
+    )
     run("live-positions", "--drain", topic=topic, table=table, start="earliest", progress=tmp_path / "b")
     run("export-map", table=table, destination=tmp_path / "map")
     run("expire", table=table, destination=tmp_path / "expired")
-    assert tuples(live_table.open_live_table(spark, str(table)).read().select("train_id", "longitude")) == [("A", 144.95206)]
+    assert tuples(
+        live_table.open_live_table(spark, str(table)).read().select("train_id", "longitude")
+    ) == [("A", 144.95206)]
     assert (tmp_path / "map/10/924/628.geojson").exists()
 
 
 def test_a_timetable_folder_is_uploaded_and_published(spark, tmp_path):
-    files = {"stops.txt": b"stop_id,stop_name\r\n007,Central\r\n", ".hidden": b"x", "_READY": b"", "old/stops.txt": b"stop_id\n1"}
+    files = {
+        "stops.txt": b"stop_id,stop_name\r\n007,Central\r\n",
+        ".hidden": b"x",
+        "_READY": b"",
+        "old/stops.txt": b"stop_id\n1",
+    }
     (tmp_path / "release/old").mkdir(parents=True)
     for name, content in files.items():
         (tmp_path / "release" / name).write_bytes(content)
@@ -67,8 +82,18 @@ def test_a_timetable_folder_is_uploaded_and_published(spark, tmp_path):
     ids=lambda line: line.split()[0],
 )
 def test_a_command_writes_its_output(spark, odd_folder, tmp_path, line):
-    inputs = {"snapshots": "feed_snapshots", "messages": "feed_messages", "reports": "vehicle_reports", "files": "static_files"}
+    inputs = {
+        "snapshots": "feed_snapshots",
+        "messages": "feed_messages",
+        "reports": "vehicle_reports",
+        "files": "static_files",
+    }
     paths = {name: table_path(odd_folder, table) for name, table in inputs.items()}
-    places = {"tables": odd_folder, "out": tmp_path / "out", "work": tmp_path, "drained": f"--drain --progress {tmp_path}/p"}
+    places = {
+        "tables": odd_folder,
+        "out": tmp_path / "out",
+        "work": tmp_path,
+        "drained": f"--drain --progress {tmp_path}/p",
+    }
     assert cli.main(line.format(**paths, **places).split()) == 0
     assert any((tmp_path / "out").rglob("*.parquet"))

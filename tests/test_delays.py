@@ -35,7 +35,16 @@ def sighting(train: str, trip: str, minute: int, longitude: float) -> dict:
 
 
 def test_delay_is_traced_to_the_trip_on_which_it_began(spark, tmp_path):
-    starts = {"fine": 450, "cause": 480, "second": 505, "third": 530, "recovered": 555, "again": 600, "x": 480, "y": 485}
+    starts = {
+        "fine": 450,
+        "cause": 480,
+        "second": 505,
+        "third": 530,
+        "recovered": 555,
+        "again": 600,
+        "x": 480,
+        "y": 485,
+    }
     minutes_late = {
         ("A", "fine"): (0, 0, 1),
         ("A", "cause"): (0, 12, 12),
@@ -51,9 +60,12 @@ def test_delay_is_traced_to_the_trip_on_which_it_began(spark, tmp_path):
         for (train, trip), delays in minutes_late.items()
         for number, (late, longitude) in enumerate(zip(delays, LONGITUDES.values()))
     ]
-    reports = [row | {"msg_offset": n, "entity_pos": 0, "proctime": at(row["timestamp"])} for n, row in enumerate(sightings)]
+    reports = [
+        row | {"msg_offset": n, "entity_pos": 0, "proctime": at(row["timestamp"])} for n, row in enumerate(sightings)
+    ]
     found = punctuality.knock_on_delays(spark, write_tables(tmp_path, vehicle_reports=reports, **shuttle(**starts)))
-    assert tuples(found.select("trip_id", "last_trip_id", "knock_on_trips", "late_trips", "inherited_delay_s", "total_delay_s")) == [
+    totals = ["knock_on_trips", "late_trips", "inherited_delay_s", "total_delay_s"]
+    assert tuples(found.select("trip_id", "last_trip_id", *totals)) == [
         ("again", "again", 0, 1, 0, 360),
         ("cause", "third", 2, 2, 660, 1320),
         ("x", "x", 0, 1, 0, 540),
@@ -73,7 +85,9 @@ def test_boards_follow_delays_and_mark_cancellations(spark, tmp_path, drain):
     topic, plan = FolderTopic(spark, table_path(folder, "feed_messages")), boards.Timetable.read(spark, folder)
 
     def board_after(minute: int, *sightings: dict) -> list[tuple]:
-        land(tmp_path, "feed_messages", [(minute, json.dumps([nested(row) for row in sightings]), at(T0 + 60 * minute))])
+        land(
+            tmp_path, "feed_messages", [(minute, json.dumps([nested(row) for row in sightings]), at(T0 + 60 * minute))]
+        )
         boards.serve_departure_boards(topic, plan, str(tmp_path / "out"), drain, "earliest")
         board = boards.open_boards(spark, str(tmp_path / "out")).read().where("stop_id = 'b'")
         return tuples(board.selectExpr("place", "trip_id", "status", f"(expected_at - {T0}) div 60", "delay_s"))
@@ -83,7 +97,8 @@ def test_boards_follow_delays_and_mark_cancellations(spark, tmp_path, drain):
         (2, "late", "live", 497, 420),
         (3, "later", "scheduled", 510, None),
     ]
-    assert board_after(499, sighting("A", "late", 499, 8.12), sighting("B", "unheard", 499, 8.0), sighting("C", "later", 499, 8.0)) == [
+    trains = [("A", "late", 499, 8.12), ("B", "unheard", 499, 8.0), ("C", "later", 499, 8.0)]
+    assert board_after(499, *(sighting(*train) for train in trains)) == [
         (1, "unheard", "live", 509, 960),
         (2, "later", "live", 510, 0),
     ]
@@ -95,4 +110,6 @@ def test_boards_are_ordered_on_dirty_input(spark, folder):
     for board in stations.values():
         assert [row["place"] for row in board] == list(range(1, len(board) + 1))
         assert [row["expected_at"] for row in board] == sorted(row["expected_at"] for row in board)
-        assert all(row["expected_at"] == row["planned_at"] + (row["delay_s"] or 0) >= row["planned_at"] for row in board)
+        assert all(
+            row["expected_at"] == row["planned_at"] + (row["delay_s"] or 0) >= row["planned_at"] for row in board
+        )

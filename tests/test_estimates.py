@@ -12,7 +12,9 @@ WITH_FEED = "SELECT DISTINCT r.*, feed_id, proctime::DATE AS day FROM vehicle_re
 def test_distinct_counts_are_within_five_percent(spark, folder):
     exact = defaultdict(lambda: (set(), set()))
     for report in sql_records(folder, WITH_FEED):
-        for key in ((feed, period) for feed in (report["feed_id"], "(all)") for period in (str(report["day"]), "(all)")):
+        for key in (
+            (feed, period) for feed in (report["feed_id"], "(all)") for period in (str(report["day"]), "(all)")
+        ):
             exact[key][0].add(report["train_id"])
             exact[key][1].add(report["trip_id"])
     estimates = tuples(lines.approx_distinct_trains(spark, folder))

@@ -71,7 +71,9 @@ def douglas_peucker(points: list[complex], low: int, high: int) -> set[int]:
 
 def expected_corners(folder: str) -> list[tuple]:
     expected = []
-    for (train, trip, date), run in grouped(sql_records(folder, f"WITH {RUNS} FROM runs ORDER BY timestamp"), *RUN).items():
+    for (train, trip, date), run in grouped(
+        sql_records(folder, f"WITH {RUNS} FROM runs ORDER BY timestamp"), *RUN
+    ).items():
         scale = math.cos(math.radians(run[0]["latitude"]))
         points = [complex(111_195 * fix["longitude"] * scale, 111_195 * fix["latitude"]) for fix in run]
         for number, index in enumerate(sorted(douglas_peucker(points, 0, len(run) - 1)), 1):
@@ -101,7 +103,8 @@ def test_map_documents_hold_their_trains_in_order(spark, folder):
     for train in sorted(table_rows(folder, "stored_positions"), key=lambda row: row["train_id"]):
         latitude, longitude = train["latitude"], train["longitude"]
         if abs(latitude) <= 85 and -180 <= longitude < 180:
-            tile = int(1024 * (longitude + 180) / 360), int(512 * (1 - math.asinh(math.tan(math.radians(latitude))) / math.pi))
+            stretched = math.asinh(math.tan(math.radians(latitude)))
+            tile = int(1024 * (longitude + 180) / 360), int(512 * (1 - stretched / math.pi))
             properties = {key: train[key] for key in ("train_id", "trip_id", "timestamp") if train[key] is not None}
             geometry = {"type": "Point", "coordinates": [longitude, latitude]}
             tiles.setdefault(tile, []).append({"type": "Feature", "geometry": geometry, "properties": properties})
@@ -115,4 +118,6 @@ def test_map_documents_hold_their_trains_in_order(spark, folder):
 
 def test_a_map_document_is_found_by_its_tile(spark, odd_folder, tmp_path):
     for document in records(exports.export_live_map(read_table(spark, odd_folder, "stored_positions"), str(tmp_path))):
-        assert (tmp_path / f"10/{document['tile_x']}/{document['tile_y']}.geojson").read_text("utf-8") == document["geojson"]
+        assert (
+            tmp_path / f"10/{document['tile_x']}/{document['tile_y']}.geojson"
+        ).read_text("utf-8") == document["geojson"]

@@ -63,7 +63,16 @@ def test_kinds_of_message(spark):
 
 
 def test_a_field_is_the_text_of_a_scalar_and_nothing_else(spark):
-    sent = {"1.50": "1.50", "1e3": "1e3", "7": "7", "true": "true", '"{a}"': "{a}", r'"é\""': 'é"', "{}": None, "[1]": None}
+    sent = {
+        "1.50": "1.50",
+        "1e3": "1e3",
+        "7": "7",
+        "true": "true",
+        '"{a}"': "{a}",
+        r'"é\""': 'é"',
+        "{}": None,
+        "[1]": None,
+    }
     parsed = messages.parse_reports(topic_of(spark, *(f'[{{"id": {value}}}]' for value in sent)))
     assert tuples(parsed.select("msg_offset", "record_id")) == list(enumerate(sent.values()))
 
@@ -80,7 +89,9 @@ def test_numbers_read_alike_quoted_or_bare(spark):
 
 
 def test_the_audit_quotes_a_value_as_it_was_sent(spark):
-    audit = messages.unreadable_numbers(topic_of(spark, with_position(timestamp=1744061125.5, bearing=" N ", latitude=[1])))
+    audit = messages.unreadable_numbers(
+        topic_of(spark, with_position(timestamp=1744061125.5, bearing=" N ", latitude=[1]))
+    )
     assert tuples(audit) == [(0, 0, "bearing", " N "), (0, 0, "timestamp", "1744061125.5")]
 
 
@@ -121,7 +132,9 @@ def test_parsing_agrees_with_a_standard_json_parser(spark, payloads):
 
 
 def test_the_census_takes_the_last_of_a_repeated_key(spark):
-    census = topic_audit.field_census(topic_of(spark, '[{"id": 1, "id": "a", "x": {"y": {"z": [{"deeper": 1}]}, "e": {}}}]'))
+    census = topic_audit.field_census(
+        topic_of(spark, '[{"id": 1, "id": "a", "x": {"y": {"z": [{"deeper": 1}]}, "e": {}}}]')
+    )
     assert tuples(census) == [("id", "string", 1, 0, 0, True), ("x.y.z", "array", 1, 0, 0, False)]
 
 
@@ -139,12 +152,18 @@ def test_republished_messages_parse_back_to_their_reports(spark, folder):
         for position, report in enumerate(group)
     ]
     assert repr(tuples(messages.parse_reports(published).drop("proctime"))) == repr(tuples(expected))
-    sent = [flattened(entity) for message in records(published) for entity in json.loads(message["payload"], parse_constant=refuse)]
+    sent = [
+        flattened(entity)
+        for message in records(published)
+        for entity in json.loads(message["payload"], parse_constant=refuse)
+    ]
     assert {type(entity["timestamp"]) for entity in sent} == {str, type(None)}
 
 
 def test_the_stages_can_be_queried_in_sql(spark):
     views.register_views(topic_of(spark, None, with_position(latitude=1.0000005, longitude=2), with_position()))
-    counts = [spark.sql(f"FROM {view}").count() for view in ("vehicle_position", "parsed_vehicles", "processed_positions")]
+    counts = [
+        spark.sql(f"FROM {view}").count() for view in ("vehicle_position", "parsed_vehicles", "processed_positions")
+    ]
     assert counts == [3, 2, 1]
     assert spark.sql("SELECT latitude FROM processed_positions").first()[0] == 1.000001

@@ -26,13 +26,16 @@ def archive_span(folder: str) -> tuple[dt.datetime, dt.datetime]:
 
 
 def runs_of(folder: str) -> dict[tuple, list[dict]]:
-    return grouped(sql_records(folder, f"WITH {RUNS}, {LINES} FROM runs LEFT JOIN lines USING (route_id) ORDER BY timestamp"), *RUN)
+    return grouped(
+        sql_records(folder, f"WITH {RUNS}, {LINES} FROM runs LEFT JOIN lines USING (route_id) ORDER BY timestamp"), *RUN
+    )
 
 
 def test_the_forecast_beats_each_lines_mean(spark, folder, sample_folder):
     first, end = (moment.replace(minute=0, second=0, microsecond=0) for moment in archive_span(folder))
     cutoff = end - 24 * HOUR
-    hourly = f"""WITH {LINES} SELECT feed_id, line_id, date_trunc('hour', proctime) AS start, count(DISTINCT train_id) AS trains
+    hourly = f"""WITH {LINES}
+                 SELECT feed_id, line_id, date_trunc('hour', proctime) AS start, count(DISTINCT train_id) AS trains
                  FROM vehicle_reports JOIN lines USING (route_id) WHERE train_id IS NOT NULL GROUP BY ALL"""
     expected, baseline_errors = [], []
     for line, rows in grouped(sql_records(folder, hourly), "feed_id", "line_id").items():
@@ -57,8 +60,15 @@ def test_the_forecast_ignores_held_out_reports(spark, sample_folder):
 
 def test_remaining_time_halves_the_error_of_a_constant(spark, folder, sample_folder):
     cutoff, runs = seconds(archive_span(folder)[1]) - 86_400, runs_of(folder)
-    remaining = {key: [(fix["timestamp"], run[-1]["timestamp"] - fix["timestamp"]) for fix in run] for key, run in runs.items()}
-    expected = [(key[0], time, *key[1:], left) for key, fixes in remaining.items() if fixes[0][0] >= cutoff for time, left in fixes]
+    remaining = {
+        key: [(fix["timestamp"], run[-1]["timestamp"] - fix["timestamp"]) for fix in run] for key, run in runs.items()
+    }
+    expected = [
+        (key[0], time, *key[1:], left)
+        for key, fixes in remaining.items()
+        if fixes[0][0] >= cutoff
+        for time, left in fixes
+    ]
     estimates = records(models.remaining_time_model(spark, folder))
     assert_same_rows([list(row.values())[:5] for row in estimates], expected)
     assert all(0 <= row["predicted_s"] < math.inf for row in estimates)
@@ -72,19 +82,28 @@ def test_remaining_time_never_uses_later_fixes(spark, sample_folder):
     reports, *timetable = read_tables(spark, sample_folder, "vehicle_reports", "stop_times", "stops")
     end = seconds(archive_span(sample_folder)[1])
     runs, so_far = tracks.run_fixes(reports), F.col("timestamp") < end - 3000
-    full, cut = (remaining_time.held_out_estimates(rows, *timetable, F.lit(end - 86_400)) for rows in (runs, runs.where(so_far)))
+    full, cut = (
+        remaining_time.held_out_estimates(rows, *timetable, F.lit(end - 86_400)) for rows in (runs, runs.where(so_far))
+    )
     assert_same_rows(full.where(so_far).drop("actual_s"), cut.drop("actual_s"))
 
 
 def test_lines_are_inferred_from_positions(spark, folder, sample_folder):
     cutoff, runs = seconds(archive_span(folder)[1]) - 86_400, runs_of(folder)
-    labels = {key: next((fix["line_id"] for fix in reversed(run) if fix["line_id"] is not None), None) for key, run in runs.items()}
+    labels = {
+        key: next((fix["line_id"] for fix in reversed(run) if fix["line_id"] is not None), None)
+        for key, run in runs.items()
+    }
     learned = {key for key, run in runs.items() if labels[key] is not None and run[0]["timestamp"] < cutoff}
     inferred = records(models.line_inference(spark, folder))
-    assert_same_rows([list(row.values())[:4] for row in inferred], [(*key, labels[key]) for key in runs.keys() - learned])
+    assert_same_rows(
+        [list(row.values())[:4] for row in inferred], [(*key, labels[key]) for key in runs.keys() - learned]
+    )
     assert {row["predicted_line"] for row in inferred} <= {labels[key] for key in learned}
     if folder == sample_folder:
-        assert statistics.mean(row["predicted_line"] == row["actual_line"] for row in inferred if row["actual_line"]) >= 0.85
+        assert statistics.mean(
+            row["predicted_line"] == row["actual_line"] for row in inferred if row["actual_line"]
+        ) >= 0.85
 
 
 def test_line_inference_ignores_the_ids_of_held_out_runs(spark, sample_folder):
@@ -101,12 +120,16 @@ def test_profile_clusters_are_a_fixed_point_of_k_means(spark, folder):
     fixes = grouped(sql_records(folder, hours), "feed_id", "line_id")
     lines = records(models.line_profile_clusters(spark, folder))
     assert len(lines) == len(fixes)
-    counts = np.array([np.bincount([f["local_hour"] for f in fixes[row["feed_id"], row["line_id"]]], minlength=24) for row in lines])
+    counts = np.array(
+        [np.bincount([f["local_hour"] for f in fixes[row["feed_id"], row["line_id"]]], minlength=24) for row in lines]
+    )
     assert [(row["fixes"], row["peak_hour"]) for row in lines] == list(zip(counts.sum(axis=1), counts.argmax(axis=1)))
 
     profiles, cluster = counts / counts.sum(axis=1, keepdims=True), np.array([row["cluster_id"] for row in lines])
     assert set(cluster) == {0, 1, 2}
-    distances = np.stack([np.linalg.norm(profiles - profiles[cluster == n].mean(axis=0), axis=1) for n in range(3)], axis=1)
+    distances = np.stack(
+        [np.linalg.norm(profiles - profiles[cluster == n].mean(axis=0), axis=1) for n in range(3)], axis=1
+    )
     own = distances[np.arange(len(lines)), cluster]
     assert [row["center_distance"] for row in lines] == pytest.approx(own)
     assert own == pytest.approx(distances.min(axis=1))
@@ -117,7 +140,9 @@ def test_profile_clusters_are_a_fixed_point_of_k_means(spark, folder):
 def test_there_are_no_more_clusters_than_distinct_profiles(spark, distinct):
     peak = F.least(F.col("id"), F.lit(distinct - 1))
     profile = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda hour: (hour == peak).cast("double"))
-    profiles = spark.range(40).select(F.lit("1").alias("feed_id"), F.col("id").alias("line_id"), profile.alias("profile"))
+    profiles = spark.range(40).select(
+        F.lit("1").alias("feed_id"), F.col("id").alias("line_id"), profile.alias("profile")
+    )
     found = day_profiles.clustered(profiles).select("cluster_id", "center_distance").distinct()
     assert_same_rows(found, [(number, 0.0) for number in range(distinct)])
 
@@ -143,7 +168,11 @@ def horseshoe_folder(tmp_path_factory) -> str:
                 | {"trip_id": trip, "start_date": "20250404", "route_id": "1-U-x-1", "longitude": longitude}
                 | {"latitude": latitude + rng.gauss(0, 0.00005) + (0.08 if astray else 0)}
             )
-    stops = [("mid", "1", "Middle", *horseshoe(0.5)), ("away", "1", "Away", 1.0, 179.0), ("other", "2", "Middle", *horseshoe(0.5))]
+    stops = [
+        ("mid", "1", "Middle", *horseshoe(0.5)),
+        ("away", "1", "Away", 1.0, 179.0),
+        ("other", "2", "Middle", *horseshoe(0.5)),
+    ]
     routes = [{"route_id": "1-U-x-1", "feed_id": "1"}]
     return write_tables(tmp_path_factory.mktemp("horseshoe"), vehicle_reports=reports, routes=routes, stops=stops)
 
@@ -156,7 +185,9 @@ def test_planted_anomalies_are_the_unusual_runs(spark, horseshoe_folder):
 def test_a_learned_shape_follows_the_true_track_in_order(spark, horseshoe_folder):
     points = records(models.route_shape_inference(spark, horseshoe_folder).orderBy("point_no"))
     truth = [(n / 1000, horseshoe(n / 1000)) for n in range(1001)]
-    nearest = [min((great_circle_m(p["latitude"], p["longitude"], *place), share) for share, place in truth) for p in points]
+    nearest = [
+        min((great_circle_m(p["latitude"], p["longitude"], *place), share) for share, place in truth) for p in points
+    ]
     shares = [share for _, share in nearest]
     assert [point["point_no"] for point in points] == list(range(1, len(points) + 1))
     assert max(metres for metres, _ in nearest) < 30

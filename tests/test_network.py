@@ -101,10 +101,16 @@ def test_importance_of_feeds_too_large_for_a_task(spark, odd_folder):
     assert_same_rows(scores, expected_importance(odd_folder, 0.5))
 
 
-@pytest.mark.parametrize(("max_task_calls", "cells"), [(25, 10**6), (10**6, 60)], ids=["by joins", "origins shared out"])
+@pytest.mark.parametrize(
+    ("max_task_calls", "cells"), [(25, 10**6), (10**6, 60)], ids=["by joins", "origins shared out"]
+)
 def test_journeys_of_large_feeds(spark, odd_folder, monkeypatch, max_task_calls, cells):
     monkeypatch.setattr(journeys, "_CELLS_PER_TASK", cells)
     monkeypatch.setattr(journeys, "_CELLS_AT_ONCE", cells // 2)
-    trips = timetable.trips_on(*read_tables(spark, odd_folder, "trips", "calendars", "calendar_dates"), dt.date(2025, 4, 7))
-    found = journeys.earliest_arrivals(trips, read_table(spark, odd_folder, "stop_times"), MORNING_S, max_task_calls=max_task_calls)
+    trips = timetable.trips_on(
+        *read_tables(spark, odd_folder, "trips", "calendars", "calendar_dates"), dt.date(2025, 4, 7)
+    )
+    found = journeys.earliest_arrivals(
+        trips, read_table(spark, odd_folder, "stop_times"), MORNING_S, max_task_calls=max_task_calls
+    )
     assert_same_rows(found, expected_journeys(odd_folder))

@@ -55,13 +55,23 @@ def by_key(file: dict, kind: TimetableFile) -> dict[tuple, dict]:
 
 
 def release(spark, *files: tuple[str, str, bytes]):
-    rows = [(n, feed, dt.date(2025, 5, 1), "in/", f"in/{name}", content) for n, (feed, name, content) in enumerate(files)]
+    rows = [
+        (n, feed, dt.date(2025, 5, 1), "in/", f"in/{name}", content) for n, (feed, name, content) in enumerate(files)
+    ]
     return frame(spark, "static_files", rows)
 
 
 def test_every_record_is_loaded_with_its_status(spark, folder):
     expected = [
-        (file["file_id"], number, kind.name, file["feed_id"], file["released_on"], row["status"], *map(row.get, COLUMNS))
+        (
+            file["file_id"],
+            number,
+            kind.name,
+            file["feed_id"],
+            file["released_on"],
+            row["status"],
+            *map(row.get, COLUMNS),
+        )
         for kind in TIMETABLE_FILES
         for file in files_of(folder, kind)
         for number, row in enumerate(parse(file, kind), 1)
@@ -71,7 +81,10 @@ def test_every_record_is_loaded_with_its_status(spark, folder):
 
 def test_loaded_records_end_in_their_table_or_the_quarantine(spark, odd_folder, tmp_path):
     timetables.load(read_table(spark, odd_folder, "static_files"), str(tmp_path))
-    statuses = {kind: [row["status"] for file in files_of(odd_folder, kind) for row in parse(file, kind)] for kind in TIMETABLE_FILES}
+    statuses = {
+        kind: [row["status"] for file in files_of(odd_folder, kind) for row in parse(file, kind)]
+        for kind in TIMETABLE_FILES
+    }
     for kind, found in statuses.items():
         assert timetables.open_loaded(spark, str(tmp_path), kind).read().count() == found.count("ok")
     quarantine = timetables.open_quarantine(spark, str(tmp_path)).read().where("raw_line <> ''")
@@ -84,11 +97,19 @@ def test_the_newest_release_replaces_its_feed(spark, folder):
         return value.strftime("%Y%m%d") if isinstance(value, dt.date) else None if value is None else str(value)
 
     expected = []
-    for kind, label in zip(TIMETABLE_FILES, ("agency_name", "route_long_name", "stop_name", "end_date", "exception_type")):
+    for kind, label in zip(
+        TIMETABLE_FILES, ("agency_name", "route_long_name", "stop_name", "end_date", "exception_type")
+    ):
         rows = {feed: (None, group) for (feed,), group in grouped(table_rows(folder, kind.table), "feed_id").items()}
         rows |= {file["feed_id"]: (file["file_id"], by_key(file, kind).values()) for file in files_of(folder, kind)}
         expected += [
-            (kind.table, feed, "|".join(text(row[column]) for column in kind.key) if kind.key else feed, text(row[label]), file_id)
+            (
+                kind.table,
+                feed,
+                "|".join(text(row[column]) for column in kind.key) if kind.key else feed,
+                text(row[label]),
+                file_id,
+            )
             for feed, (file_id, group) in rows.items()
             for row in group
         ]
@@ -101,15 +122,21 @@ def test_publishing_again_rewrites_only_released_feeds(spark, tmp_path):
     table = timetables.open_published(spark, str(tmp_path), STOPS)
     untouched = table.read(["01", ""]).inputFiles()
     for _ in range(2):
-        timetables.publish(release(spark, ("1", "stops.txt", b"stop_id\nnew\na,b"), ("a/b c", "stops.txt", b"")), str(tmp_path))
+        timetables.publish(
+            release(spark, ("1", "stops.txt", b"stop_id\nnew\na,b"), ("a/b c", "stops.txt", b"")), str(tmp_path)
+        )
         assert tuples(table.read().select("feed_id", "stop_id")) == tuples([("1", "new"), ("01", "old"), ("", "old")])
     assert sorted(table.read(["01", ""]).inputFiles()) == sorted(untouched)
-    assert tuples(timetables.open_quarantine(spark, str(tmp_path)).read().select("status", "raw_line")) == [("bad_shape", "a,b")]
+    assert tuples(
+        timetables.open_quarantine(spark, str(tmp_path)).read().select("status", "raw_line")
+    ) == [("bad_shape", "a,b")]
 
 
 def test_uploaded_objects_equal_their_newest_file(spark, folder):
     newest = {f"{file['feed_id']}/{file['name']}".replace("\\", "/"): file for file in named_files(folder)}
-    expected = [(key, f["file_id"], len(f["content"]), hashlib.sha256(f["content"]).hexdigest()) for key, f in newest.items()]
+    expected = [
+        (key, f["file_id"], len(f["content"]), hashlib.sha256(f["content"]).hexdigest()) for key, f in newest.items()
+    ]
     assert_same_rows(releases.static_files_upload(spark, folder), expected)
 
 
@@ -146,10 +173,14 @@ def test_route_versions(spark, folder):
         dated = {file["released_on"]: by_key(file, ROUTES) for file in files}
         for key in set().union(*dated.values()):
             looks = {
-                date: key in routes and tuple(routes[key][c] for c in ("route_short_name", "route_long_name", "route_color"))
+                date: key in routes and tuple(
+                    routes[key][c] for c in ("route_short_name", "route_long_name", "route_color")
+                )
                 for date, routes in dated.items()
             }
             periods = [(look, next(dates)) for look, dates in itertools.groupby(looks, looks.get)]
-            held = [(*look, start, end) for (look, start), (_, end) in zip(periods, [*periods[1:], (None, None)]) if look]
+            held = [
+                (*look, start, end) for (look, start), (_, end) in zip(periods, [*periods[1:], (None, None)]) if look
+            ]
             expected += [(feed, *key, version, *period) for version, period in enumerate(held, 1)]
     assert_same_rows(releases.route_versions(spark, folder), expected)

@@ -22,7 +22,9 @@ def whole_key():
 def rows(spark):
     rng = random.Random(7)
     positions = rng.sample(range(-500, 3000), 600)
-    data = [(rng.choice(["hot", "hot", "hot", "", f"k{p % 40}"]), p, rng.choice([1, 1, 1, 2, 5, None])) for p in positions]
+    data = [
+        (rng.choice(["hot", "hot", "hot", "", f"k{p % 40}"]), p, rng.choice([1, 1, 1, 2, 5, None])) for p in positions
+    ]
     return frame(spark, "key string, position bigint, value bigint", data)
 
 
@@ -41,7 +43,9 @@ def test_neighbours_are_found_across_slices(rows, width):
 @pytest.mark.parametrize("width", [1, 40, 10_000])
 def test_stretches_are_joined_across_slices(rows, width):
     sliced = rows.dropna().withColumn(SLICE, F.floor(F.col("position") / width))
-    found = sequences.stretches(sliced, ["key"], ["position"], "value", first=(F.min("position"), F.min), size=(F.count("*"), F.sum))
+    found = sequences.stretches(
+        sliced, ["key"], ["position"], "value", first=(F.min("position"), F.min), size=(F.count("*"), F.sum)
+    )
     expected = [
         (key, value, members[0]["position"], len(members))
         for (key,), group in grouped(records(sliced.orderBy("position")), "key").items()
@@ -56,13 +60,18 @@ def test_running_aggregates_are_carried_across_slices(rows, small_slices, monkey
     sliced = sequences.slice_heavy_keys(rows, ["key"], "position")
     assert sliced.where("key = 'hot'").groupBy(SLICE).count().agg(F.max("count")).first()[0] < 15
     value = F.col("value")
-    found = sequences.with_running(sliced, ["key"], ["position"], {"a": ("sum", value), "b": ("max", value)}, {"c": ("min", value)})
-    before, after = whole_key().rowsBetween(Window.unboundedPreceding, -1), whole_key().rowsBetween(1, Window.unboundedFollowing)
+    found = sequences.with_running(
+        sliced, ["key"], ["position"], {"a": ("sum", value), "b": ("max", value)}, {"c": ("min", value)}
+    )
+    before = whole_key().rowsBetween(Window.unboundedPreceding, -1)
+    after = whole_key().rowsBetween(1, Window.unboundedFollowing)
     expected = rows.select("position", F.sum(value).over(before), F.max(value).over(before), F.min(value).over(after))
     assert_same_rows(found.select("position", "a", "b", "c"), expected)
 
 
-@pytest.mark.parametrize("name", ["live_table_changelog", "duplicate_messages", "stale_reports_stream", "trip_progress"])
+@pytest.mark.parametrize(
+    "name", ["live_table_changelog", "duplicate_messages", "stale_reports_stream", "trip_progress"]
+)
 def test_slicing_heavy_keys_changes_no_result(spark, odd_folder, small_slices, name):
     connection = duckdb_over(odd_folder)
     assert_same_rows(QUERIES[name](spark, odd_folder), connection.sql(sql_of(name)))

@@ -16,7 +16,19 @@ from signalbox.sources.tables import read_table, stream_table
 from signalbox.sources.topics import FolderTopic
 from signalbox.streaming import publish
 from tests import wire
-from tests.support import T0, assert_same_rows, at, flattened, frame, grouped, land, records, seconds, table_rows, tuples
+from tests.support import (
+    T0,
+    assert_same_rows,
+    at,
+    flattened,
+    frame,
+    grouped,
+    land,
+    records,
+    seconds,
+    table_rows,
+    tuples,
+)
 
 
 def polls_of(folder: str) -> list[dict]:
@@ -40,7 +52,8 @@ def header_time(poll: dict) -> int | None:
 def as_published(value):
     if isinstance(value, dict):
         return {key: as_published(member) for key, member in value.items()}
-    return json.dumps(value) if isinstance(value, int) or (isinstance(value, float) and not math.isfinite(value)) else value
+    quoted = isinstance(value, int) or (isinstance(value, float) and not math.isfinite(value))
+    return json.dumps(value) if quoted else value
 
 
 def half_up(value: float | None, places: int) -> float | None:
@@ -55,13 +68,21 @@ def expected_slots(polls: list[dict]) -> list[tuple]:
         return period and moment.replace(minute=moment.minute // period * period, second=0, microsecond=0)
 
     expected = []
-    for (feed, start), (first, *_) in grouped((p | {"slot": slot(p["fetched_at"])} for p in polls), "feed_id", "slot").items():
-        due = [p for p in polls if p["feed_id"] == feed and 300 <= (p["fetched_at"] - first["fetched_at"]).total_seconds() < 360]
+    for (feed, start), (first, *_) in grouped(
+        (p | {"slot": slot(p["fetched_at"])} for p in polls), "feed_id", "slot"
+    ).items():
+        due = [
+            p
+            for p in polls
+            if p["feed_id"] == feed and 300 <= (p["fetched_at"] - first["fetched_at"]).total_seconds() < 360
+        ]
         attempts = [first] + (due[:1] if first["feed"] is None else [])
         last = attempts[-1]
         outcome = {"live": "entities", "empty": "heartbeat", "failed": "failed"}[state_of(last)]
         if start:
-            expected.append((feed, start, len(attempts), last["snapshot_id"], outcome, last["feed"] and len(reports_of(last))))
+            expected.append(
+                (feed, start, len(attempts), last["snapshot_id"], outcome, last["feed"] and len(reports_of(last)))
+            )
     return expected
 
 
@@ -77,7 +98,9 @@ def test_decoding_gives_every_entity_of_good_snapshots(spark, folder):
 def test_set_zeros_stay_and_unset_fields_are_null(spark):
     entities = [{"id": "", "vehicle": {"position": {"latitude": 0.0, "longitude": 144.95206}, "timestamp": 0}}, {}]
     snapshots = frame(spark, SNAPSHOTS, [(1, "1", at(T0), 200, wire.encode({"entity": entities}))])
-    rows = snapshot_entities(decode_snapshots(snapshots)).select("record_id", "latitude", "longitude", "bearing", "timestamp")
+    rows = snapshot_entities(decode_snapshots(snapshots)).select(
+        "record_id", "latitude", "longitude", "bearing", "timestamp"
+    )
     assert tuples(rows) == tuples([("", 0.0, 144.95206, None, 0), (None,) * 5])
 
 
@@ -110,7 +133,9 @@ def test_snapshots_reach_the_live_table(spark, folder):
         for r in reports_of(poll):
             if None not in (r["train_id"], r["latitude"], r["longitude"]):
                 place = half_up(r["latitude"], 6), half_up(r["longitude"], 6), half_up(r["bearing"], 2)
-                table[r["train_id"]] = (r["train_id"], *place, r["timestamp"], r["trip_id"], r["start_time"], written_at)
+                table[r["train_id"]] = (
+                    r["train_id"], *place, r["timestamp"], r["trip_id"], r["start_time"], written_at
+                )
     assert_same_rows(live.feed_to_live_table(spark, folder), table.values())
 
 
@@ -121,7 +146,9 @@ def test_hourly_health(spark, folder):
         classes = [state_of(poll) if poll["http_status"] == 200 else "http" for poll in polls]
         ages = [seconds(poll["fetched_at"]) - header_time(poll) for poll in polls if header_time(poll) is not None]
         counts = map(classes.count, ("http", "failed", "empty", "live"))
-        expected.append((*key, len(polls), *counts, sum(len(reports_of(poll)) for poll in polls), max(ages, default=None)))
+        expected.append(
+            (*key, len(polls), *counts, sum(len(reports_of(poll)) for poll in polls), max(ages, default=None))
+        )
     assert_same_rows(feeds.feed_health_hourly(spark, folder), expected)
 
 
@@ -160,7 +187,9 @@ def test_scheduled_runs_publish_no_slot_twice(spark, odd_folder, tmp_path, monke
     topic = FolderTopic(spark, str(tmp_path / "topic"))
 
     def run():
-        return publish.publish_slots(read_table(spark, str(tmp_path), "feed_snapshots"), topic, str(tmp_path / "ledger"))
+        return publish.publish_slots(
+            read_table(spark, str(tmp_path), "feed_snapshots"), topic, str(tmp_path / "ledger")
+        )
 
     land(tmp_path, "feed_snapshots", polls[:before_the_retry])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

@@ -61,12 +61,21 @@ def test_only_the_writers_own_old_versions_are_removed(spark, tmp_path):
 
 @pytest.mark.parametrize("guarded", [False, True])
 def test_merging_twice_equals_merging_once(spark, table, guarded):
-    live_table.fill(table, stored(spark, ("newer", T0 + 9), ("equal", T0), ("untimed", None), ("timed", T0), ("quiet", T0)))
+    live_table.fill(
+        table, stored(spark, ("newer", T0 + 9), ("equal", T0), ("untimed", None), ("timed", T0), ("quiet", T0))
+    )
     rows = [report(0, "newer", 0), report(1, "equal", 0), report(2, "new", 0)]
     rows += [report(3, "untimed", 0) | {"timestamp": None}, report(4, "timed", 0) | {"timestamp": None}]
     reports = frame(spark, "vehicle_reports", [row | {"trip_id": None} for row in rows])
     stale = "skipped" if guarded else "updated"
-    actions = {"newer": stale, "timed": stale, "equal": "updated", "untimed": "updated", "new": "inserted", "quiet": "kept"}
+    actions = {
+        "newer": stale,
+        "timed": stale,
+        "equal": "updated",
+        "untimed": "updated",
+        "new": "inserted",
+        "quiet": "kept",
+    }
     assert dict(tuples(live_table.merge_reports(table, reports, guarded))) == actions
     once = tuples(table.read())
     trips = {train: "stored" if action in ("skipped", "kept") else None for train, action in actions.items()}
@@ -78,7 +87,9 @@ def test_merging_twice_equals_merging_once(spark, table, guarded):
 def test_the_consumer_writes_to_a_database(spark, database, tmp_path, drain):
     for landing in ([message(5, "A"), message(6, "B")], [message(4, "A"), message(7, "B"), message(8, "C")]):
         land(tmp_path, "feed_messages", landing)
-        live.track_live_positions(topics.open_topic(spark, str(tmp_path / "feed_messages.parquet")), database, drain, "earliest")
+        live.track_live_positions(
+            topics.open_topic(spark, str(tmp_path / "feed_messages.parquet")), database, drain, "earliest"
+        )
     connection = duckdb_over(str(tmp_path))
     assert_same_rows(database.read().select(*POSITION_COLUMNS), connection.sql(live_sql.LIVE_POSITIONS_STREAM))
 
@@ -128,15 +139,23 @@ def test_thinning_rewrites_each_old_date_once(spark, odd_folder, tmp_path):
 
 def test_a_rollup_replaces_only_its_own_dates(spark, odd_folder, tmp_path):
     reports, routes = read_tables(spark, odd_folder, "vehicle_reports", "routes")
-    other_dates = tuples(exports.store_daily_rollup(reports, routes, str(tmp_path)).where("report_date <> '2025-04-04'"))
+    other_dates = tuples(
+        exports.store_daily_rollup(reports, routes, str(tmp_path)).where("report_date <> '2025-04-04'")
+    )
     summary = exports.store_daily_rollup(frame(spark, "vehicle_reports", [report(1, "A", 0)]), routes, str(tmp_path))
     assert tuples(summary.where("report_date <> '2025-04-04'")) == other_dates
-    assert tuples(summary.where("report_date = '2025-04-04'").select("grain", "fixes")) == [("feed", 1), ("line", 1), ("total", 1)]
+    assert tuples(summary.where("report_date = '2025-04-04'").select("grain", "fixes")) == [
+        ("feed", 1),
+        ("line", 1),
+        ("total", 1),
+    ]
 
 
 def test_messages_survive_the_shape_of_kafka_records(spark):
     messages = frame(spark, MESSAGES, [(7, '["é"]', at(T0 + 0.000001)), (8, None, at(T0))])
-    records = topics.to_kafka_records(messages).withColumns({"offset": F.lit(99).cast("bigint"), "timestamp": F.timestamp_seconds(F.lit(5))})
+    records = topics.to_kafka_records(messages).withColumns(
+        {"offset": F.lit(99).cast("bigint"), "timestamp": F.timestamp_seconds(F.lit(5))}
+    )
     assert tuples(topics.from_kafka_records(records)) == tuples(messages)
     foreign = records.withColumn("headers", F.when(F.lit(False), F.col("headers")))
     assert tuples(topics.from_kafka_records(foreign).drop("payload")) == [(99, at(5))] * 2
@@ -144,6 +163,10 @@ def test_messages_survive_the_shape_of_kafka_records(spark):
 
 def test_a_kafka_location_becomes_source_options(spark):
     topic = topics.open_topic(spark, "kafka://a.example:9092,b.example:9092/vehicles")
-    expected = {"kafka.bootstrap.servers": "a.example:9092,b.example:9092", "subscribe": "vehicles", "startingOffsets": "latest"}
+    expected = {
+        "kafka.bootstrap.servers": "a.example:9092,b.example:9092",
+        "subscribe": "vehicles",
+        "startingOffsets": "latest",
+    }
     assert topic.source_options("latest").items() >= expected.items()
     assert topic.source_options(at(T0))["startingTimestamp"] == f"{T0}000"
