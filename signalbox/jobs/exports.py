@@ -1,11 +1,16 @@
-"""Outputs for other tools: map documents, and plain Parquet summaries partitioned by date."""
+"""Outputs for other tools: map documents, and summaries partitioned by date."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.operators import lines, maps, sketches, tracks
-from signalbox.sources.folders import replace_partitions
 from signalbox.sources.objects import put_objects
+from signalbox.sources.versioned import VersionedTable
+
+DAILY_ROLLUP = (
+    "report_date date, grain string, feed_id string, line_id string, fixes bigint, trains bigint, trips bigint"
+)
+DAILY_SKETCHES = "feed_id string, arrival_date date, trains binary, trips binary"
 
 
 def export_live_map(positions: DataFrame, destination: str, zoom: int = 10) -> DataFrame:
@@ -25,17 +30,15 @@ def export_live_map(positions: DataFrame, destination: str, zoom: int = 10) -> D
     return report.drop("object_key", "error")
 
 
-def _store_by_date(rows: DataFrame, path: str, date: str) -> DataFrame:
-    replace_partitions(rows, path, date)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
 def store_daily_rollup(reports: DataFrame, routes: DataFrame, path: str) -> DataFrame:
     """Replace the dates that ``reports`` cover in the activity summary, and return the whole summary."""
-    rollup = lines.daily_rollup(tracks.fixes(reports, "route_id", "trip_id"), routes)
-    return _store_by_date(rollup, path, "report_date")
+    table = VersionedTable(reports.sparkSession, path, DAILY_ROLLUP, "report_date")
+    table.replace(lines.daily_rollup(tracks.fixes(reports, "route_id", "trip_id"), routes))
+    return table.read()
 
 
 def store_daily_sketches(reports: DataFrame, routes: DataFrame, path: str) -> DataFrame:
     """Replace the dates that ``reports`` cover in the table of id sketches, and return the whole table."""
-    return _store_by_date(sketches.daily_sketches(reports, routes), path, "arrival_date")
+    table = VersionedTable(reports.sparkSession, path, DAILY_SKETCHES, "arrival_date")
+    table.replace(sketches.daily_sketches(reports, routes))
+    return table.read()

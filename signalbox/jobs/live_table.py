@@ -12,6 +12,7 @@ from signalbox.sources.jdbc import JdbcKeyedTable
 from signalbox.sources.keyed import KeyedTable, ParquetKeyedTable
 from signalbox.workspace import checkpointed
 
+# The name under which dashboards look for the live table in a database.
 DATABASE_TABLE = "live_vehicle_positions"
 
 

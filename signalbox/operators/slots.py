@@ -27,27 +27,37 @@ def _attempt(candidates: DataFrame, number: int) -> DataFrame:
     )
 
 
+def _in_new_slots(snapshots: DataFrame, recorded: DataFrame) -> DataFrame:
+    in_slots = snapshots.withColumn("slot_start", slot_start(F.col("fetched_at"))).dropna(subset="slot_start")
+    return in_slots.join(recorded, SLOT, "left_anti")
+
+
+def _in_retry_minutes(snapshots: DataFrame, attempted: DataFrame) -> DataFrame:
+    """The snapshots that could serve as the retry of a slot whose only attempt failed, with that slot."""
+    waiting = attempted.where((F.col("outcome") == "failed") & (F.col("attempts") == 1))
+    due = waiting.select(*SLOT, (F.col("proctime") + interval(RETRY_AFTER_S)).alias("due"))
+    # The retry minute overlaps two clock minutes, which makes the range an equi-join.
+    minutes = due.withColumn("minute", F.explode(F.array(_minute("due"), _minute("due") + 1)))
+    nearby = snapshots.withColumn("minute", _minute("fetched_at")).join(minutes, ["feed_id", "minute"])
+    fetched_at = F.col("fetched_at")
+    return nearby.where((fetched_at >= F.col("due")) & (fetched_at < F.col("due") + interval(MINUTE_S)))
+
+
+def still_needed(snapshots: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The snapshots from the first one that could add to ``recorded``, which is found without reading bodies."""
+    wanted = _in_new_slots(snapshots, recorded).select("fetched_at")
+    wanted = wanted.union(_in_retry_minutes(snapshots, recorded).select("fetched_at"))
+    since = wanted.agg(F.min("fetched_at").cast("string")).first()[0]
+    return snapshots.where(F.col("fetched_at") >= F.lit(since).cast("timestamp_ntz"))
+
+
 def slot_attempts(snapshots: DataFrame, recorded: DataFrame) -> DataFrame:
-    """The last attempt, with its ``outcome`` and message, of each UTC slot that differs from ``recorded``.
+    """The last attempt, with its ``outcome`` and message, of each UTC slot where it is not ``recorded`` yet.
 
     The first attempt is the slot's earliest snapshot. If it is not good, the one retry is the feed's
     earliest snapshot in the minute that begins five minutes later.
     """
-    settled = recorded.where((F.col("outcome") != "failed") | (F.col("attempts") == 2))
-    in_slots = snapshots.withColumn("slot_start", slot_start(F.col("fetched_at"))).dropna(subset="slot_start")
-    first = checkpointed(_attempt(in_slots.join(settled, SLOT, "left_anti"), 1))
-
-    due = F.col("fetched_at") + interval(RETRY_AFTER_S)
-    waiting = first.where(F.col("outcome") == "failed").select(*SLOT, due.alias("due"))
-    # The retry minute overlaps two clock minutes, which makes the range an equi-join.
-    waiting = waiting.withColumn("minute", F.explode(F.array(_minute("due"), _minute("due") + 1)))
-    in_time = (F.col("fetched_at") >= F.col("due")) & (F.col("fetched_at") < F.col("due") + interval(MINUTE_S))
-    candidates = (
-        snapshots.withColumn("minute", _minute("fetched_at"))
-        .join(waiting, ["feed_id", "minute"])
-        .where(in_time)
-    )
-    retries = checkpointed(_attempt(candidates, 2))
-
-    last = first.join(retries, SLOT, "left_anti").unionByName(retries)
-    return last.join(recorded, [*SLOT, "attempts", "snapshot_id"], "left_anti")
+    first = checkpointed(_attempt(_in_new_slots(snapshots, recorded), 1))
+    attempted = recorded.unionByName(first.select(*recorded.columns))
+    retries = checkpointed(_attempt(_in_retry_minutes(snapshots, attempted), 2))
+    return first.join(retries, SLOT, "left_anti").unionByName(retries)

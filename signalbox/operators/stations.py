@@ -28,13 +28,15 @@ def nearest_stops(track: DataFrame, stops: DataFrame, within_m: float = 1000) ->
 
 def busiest(runs: DataFrame, stops: DataFrame, top: int = 10) -> DataFrame:
     """Each feed's ``top`` stops by the number of runs that came near them, ties included."""
-    touches = join_stops_within(runs, stops.drop("stop_name"), AT_STOP_M).select(*STOP, *RUN).distinct()
+    # Stops at the very same place have the same traffic, so it is counted once for all of them.
+    place = ["stop_lat", "stop_lon"]
+    touches = join_stops_within(runs, stops.select(*place).distinct(), AT_STOP_M).select(*place, *RUN).distinct()
     return (
-        touches.groupBy(*STOP)
+        touches.groupBy(*place)
         .agg(F.count("*").alias("runs"), F.count_distinct("train_id").alias("trains"))
+        .join(stops, place)
         .withColumn("feed_rank", F.rank().over(Window.partitionBy("feed_id").orderBy(F.desc("runs"))))
         .where(F.col("feed_rank") <= top)
-        .join(stops, list(STOP))
         .select(*STOP, "stop_name", "runs", "trains", "feed_rank")
     )
 

@@ -66,12 +66,3 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty relation that the optimizer removes from unions and joins."""
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in column_types(schema).items())
     return spark.sql(f"SELECT {nulls} LIMIT 0")
-
-
-def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Write plain partitioned Parquet, replacing the partitions that ``rows`` covers and no others.
-
-    The rebalance gives each partition few files, and lets Spark split the large ones over tasks.
-    """
-    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)

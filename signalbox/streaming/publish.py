@@ -53,15 +53,17 @@ def publish_slots(snapshots: DataFrame, topic: Topic, ledger: str) -> DataFrame:
     schema = f"{SLOT_RECORDS}, {MESSAGES}, run int"
 
     def current_records() -> DataFrame:
-        records = runs.read(schema).select(*column_types(SLOT_RECORDS), "run")
+        records = runs.read(schema).select(*column_types(SLOT_RECORDS), "proctime", "run")
         return last_per_key(records, slots.SLOT, ["run"]).drop("run")
 
-    run = len(runs.batches()) + 1
-    decided = slots.slot_attempts(snapshots, current_records()).withColumn("run", F.lit(run))
+    run, recorded = len(runs.batches()) + 1, current_records()
+    if run > 1:
+        snapshots = slots.still_needed(snapshots, recorded)
+    decided = slots.slot_attempts(snapshots, recorded).withColumn("run", F.lit(run))
     runs.append(f"run-{run:010d}-{uuid.uuid4().hex}", decided.select(*column_types(schema)))
 
     topic.create(BY_TIME)
     for name in sorted(set(runs.batches()) - set(sent.names())):
         topic.publish(name, runs.read(schema, name).where(F.col("outcome") != "failed").drop("run"))
         sent.write_note(name, {})
-    return current_records()
+    return current_records().drop("proctime")

@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import datetime as dt
+import importlib.util
+import json
 import math
 import uuid
 from collections import defaultdict
@@ -13,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from signalbox.plans.catalog import QUERIES
 from signalbox.schemas import ENTITY_PATHS, TABLES, column_types
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -154,3 +157,26 @@ def sql_records(folder: str, sql: str) -> list[dict]:
     connection = duckdb_over(folder)
     result = connection.sql(sql)
     return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
+def sql_of(name: str) -> str | None:
+    """The DuckDB SQL that stands beside a query, if it has any."""
+    module = f"{QUERIES[name].__module__}_sql"
+    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
+
+
+def assert_matches_sql(actual: DataFrame, folder: str, name: str) -> None:
+    connection = duckdb_over(folder)
+    expected = connection.sql(sql_of(name))
+    assert actual.columns == expected.columns
+    assert_same_rows(actual, expected)
+
+
+def message(offset: int, train: str, timestamp: int = T0) -> tuple:
+    entity = nested({"train_id": train, "latitude": 1, "longitude": offset, "timestamp": timestamp})
+    return offset, json.dumps([entity]), at(T0 + offset)
+
+
+def report(offset: int, train: str, second: int, trip: str = "t") -> dict:
+    place = {"latitude": 1.0, "longitude": 2.0, "timestamp": T0 + second, "proctime": at(T0 + second)}
+    return {"msg_offset": offset, "entity_pos": 0, "train_id": train, "trip_id": trip} | place

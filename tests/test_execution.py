@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 
 from signalbox import workspace
 from signalbox.plans.catalog import QUERIES
-from tests.support import assert_same_rows, duckdb_over
-from tests.test_queries import sql_of
+from tests.support import assert_matches_sql
 
 JOINING = [
     "route_enrich",
@@ -44,9 +43,9 @@ def nothing_is_small(spark):
 
 @pytest.mark.parametrize("name", JOINING)
 def test_joins_are_equi_joins_that_work_without_a_broadcast(spark, odd_folder, plan_of, nothing_is_small, name):
-    result, connection = QUERIES[name](spark, odd_folder), duckdb_over(odd_folder)
+    result = QUERIES[name](spark, odd_folder)
     assert not re.search("Broadcast|Cartesian|Python|Arrow|Pandas", plan_of(result))
-    assert_same_rows(result, connection.sql(sql_of(name)))
+    assert_matches_sql(result, odd_folder, name)
 
 
 def test_latest_positions_are_reduced_before_their_only_shuffle(spark, odd_folder, plan_of):

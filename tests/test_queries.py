@@ -1,17 +1,9 @@
 """Every ready-made query: against its DuckDB SQL where it has one, and on tables without rows."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from signalbox.plans.catalog import QUERIES
-from tests.support import assert_same_rows, duckdb_over, write_tables
-
-
-def sql_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
+from tests.support import assert_matches_sql, sql_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -21,10 +13,7 @@ def empty_folder(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
 def test_query_equals_its_sql(spark, folder, name):
-    connection = duckdb_over(folder)
-    actual, expected = QUERIES[name](spark, folder), connection.sql(sql_of(name))
-    assert actual.columns == expected.columns
-    assert_same_rows(actual, expected)
+    assert_matches_sql(QUERIES[name](spark, folder), folder, name)
 
 
 @pytest.mark.parametrize("name", QUERIES)

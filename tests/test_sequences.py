@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from signalbox.operators import groups, sequences
 from signalbox.operators.sequences import SLICE
 from signalbox.plans.catalog import QUERIES
-from tests.support import assert_same_rows, duckdb_over, frame, grouped, records
-from tests.test_queries import sql_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, grouped, records
 
 
 def whole_key():
@@ -73,8 +72,7 @@ def test_running_aggregates_are_carried_across_slices(rows, small_slices, monkey
     "name", ["live_table_changelog", "duplicate_messages", "stale_reports_stream", "trip_progress"]
 )
 def test_slicing_heavy_keys_changes_no_result(spark, odd_folder, small_slices, name):
-    connection = duckdb_over(odd_folder)
-    assert_same_rows(QUERIES[name](spark, odd_folder), connection.sql(sql_of(name)))
+    assert_matches_sql(QUERIES[name](spark, odd_folder), odd_folder, name)
 
 
 def test_ranks_from_a_histogram(rows):

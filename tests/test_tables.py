@@ -8,14 +8,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from signalbox.jobs import exports, history, live_table
-from signalbox.plans import live_sql
 from signalbox.schemas import MESSAGES, POSITION_COLUMNS
 from signalbox.sources import topics
 from signalbox.sources.tables import read_table, read_tables
 from signalbox.sources.versioned import VersionedTable
 from signalbox.streaming import live
-from tests.support import T0, assert_same_rows, at, duckdb_over, frame, land, tuples
-from tests.test_streams import message, report
+from tests.support import T0, assert_matches_sql, at, frame, land, message, report, tuples
 
 SCHEMA = "part string, value int"
 
@@ -90,8 +88,7 @@ def test_the_consumer_writes_to_a_database(spark, database, tmp_path, drain):
         live.track_live_positions(
             topics.open_topic(spark, str(tmp_path / "feed_messages.parquet")), database, drain, "earliest"
         )
-    connection = duckdb_over(str(tmp_path))
-    assert_same_rows(database.read().select(*POSITION_COLUMNS), connection.sql(live_sql.LIVE_POSITIONS_STREAM))
+    assert_matches_sql(database.read().select(*POSITION_COLUMNS), str(tmp_path), "live_positions_stream")
 
 
 def test_a_merge_gives_up_after_three_retries(spark, database, monkeypatch):
