@@ -1,5 +1,7 @@
 """Observed running against the timetable. A train is at a call while it has a fix near the call's stop."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,14 @@ from signalbox.workspace import checkpointed
 LATE_FROM_S = 300
 
 
-def fixes_at_calls(track: DataFrame, calls: DataFrame, stops: DataFrame) -> DataFrame:
-    """Each fix paired with the calls of its own trip that it is at."""
-    placed = calls.join(stops.select(*STOP, "stop_lat", "stop_lon"), list(STOP))
-    return join_stops_within(track, placed, AT_STOP_M, on=["trip_id"])
+def stays_at_calls(runs: DataFrame, calls: DataFrame, stops: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
+    """The calls at which each run, or other group of fixes, was seen, and when it ``came_at`` and ``left_at``.
+
+    Fixes are reduced to one row per stop before they meet the calls, however often a trip calls there.
+    """
+    at_stops = join_stops_within(runs, stops.select(*STOP, "stop_lat", "stop_lon"), AT_STOP_M)
+    stays = at_stops.groupBy(*keys, *STOP).agg(F.min("timestamp").alias("came_at"), F.max("timestamp").alias("left_at"))
+    return stays.join(calls, ["trip_id", *STOP])
 
 
 def with_service_date(rows: DataFrame) -> DataFrame:
@@ -57,11 +63,8 @@ def _planned(seconds: str) -> Column:
 
 
 def _observed_arrivals(track: DataFrame, calls: DataFrame, stops: DataFrame) -> DataFrame:
-    timed = with_call_seconds(calls).select("trip_id", "stop_sequence", *STOP, "arrival_s").dropna(subset="arrival_s")
-    at_calls = fixes_at_calls(track, timed, stops)
-    return with_service_date(
-        at_calls.groupBy(*timed.columns, "start_date").agg(F.min("timestamp").alias("observed_at"))
-    )
+    stays = stays_at_calls(track, with_call_seconds(calls).dropna(subset="arrival_s"), stops, ["trip_id", "start_date"])
+    return with_service_date(stays).withColumnRenamed("came_at", "observed_at")
 
 
 def arrival_delays(track: DataFrame, stop_times: DataFrame, stops: DataFrame, agencies: DataFrame) -> DataFrame:
@@ -96,27 +99,26 @@ def segment_times(runs: DataFrame, stop_times: DataFrame, stops: DataFrame) -> D
     """Median, 90th percentile and longest observed running time between directly consecutive calls."""
     calls = with_adjacent_calls(stop_times.select("trip_id", "stop_sequence", *STOP), ["stop_sequence"])
     calls = calls.select("trip_id", "stop_sequence", *STOP, F.col("previous.stop_sequence").alias("came_from"))
-    # A leg is named by its first call. A fix at a call ends the leg before and begins the leg after.
+    # A leg is named by its first call. A stay at a call ends the leg before and begins the leg after.
     roles = F.array(
         F.struct(F.col("stop_sequence").alias("leg"), F.lit(True).alias("leaving")),
         F.struct(F.col("came_from").alias("leg"), F.lit(False).alias("leaving")),
     )
-    sighting = F.struct("timestamp", *STOP)
     legs = (
-        fixes_at_calls(runs, calls, stops)
-        .select(*RUN, sighting.alias("sighting"), F.inline(roles))
+        stays_at_calls(runs, calls, stops)
+        .select("*", F.inline(roles))
         .dropna(subset="leg")
         .groupBy(*RUN, "leg")
         .agg(
-            F.max(F.when(F.col("leaving"), F.col("sighting"))).alias("left"),
-            F.min(F.when(~F.col("leaving"), F.col("sighting"))).alias("reached"),
+            F.max(F.when(F.col("leaving"), F.struct("left_at", *STOP))).alias("left"),
+            F.min(F.when(~F.col("leaving"), F.struct("came_at", "stop_id"))).alias("reached"),
         )
     )
     samples = legs.select(
         "left.feed_id",
         F.col("left.stop_id").alias("from_stop_id"),
         F.col("reached.stop_id").alias("to_stop_id"),
-        (F.col("reached.timestamp") - F.col("left.timestamp")).alias("seconds"),
+        (F.col("reached.came_at") - F.col("left.left_at")).alias("seconds"),
     ).where(F.col("seconds") > 0)
     percents = {"median_s": 50, "p90_s": 90, "max_s": 100}
     return exact_percentiles(samples, ["feed_id", "from_stop_id", "to_stop_id"], "seconds", percents)
@@ -125,7 +127,7 @@ def segment_times(runs: DataFrame, stop_times: DataFrame, stops: DataFrame) -> D
 def run_delays(runs: DataFrame, stop_times: DataFrame, stops: DataFrame, agencies: DataFrame) -> DataFrame:
     """Each run's ``first`` and ``last`` observed call, with the stop, the time and the delay there."""
     calls = with_call_seconds(stop_times).select("trip_id", "stop_sequence", *STOP, "arrival_s").dropna()
-    seen = fixes_at_calls(runs, calls, stops).groupBy(*RUN, *calls.columns[1:]).agg(F.min("timestamp").alias("at"))
+    seen = stays_at_calls(runs, calls, stops).withColumnRenamed("came_at", "at")
     delayed = with_zone(with_service_date(seen), agencies).withColumn("delay_s", F.col("at") - _planned("arrival_s"))
     call = F.struct("stop_sequence", *STOP, "at", "delay_s")
     return delayed.groupBy("train_id", "trip_id", "service_date").agg(

@@ -105,7 +105,7 @@ def bunched_trips(track: DataFrame, trips: DataFrame, within_s: int = 60, within
     """
     service, period_s = ["line_id", "direction_id"], 4 * max(within_s, 1)
     fix = F.struct("timestamp", "train_id", "trip_id", "latitude", "longitude")
-    on_line = track.join(directed_trips(trips), "trip_id")
+    on_line = checkpointed(track.join(directed_trips(trips), "trip_id"))
     period, last_period = F.floor(F.col("timestamp") / period_s), F.floor((F.col("timestamp") + within_s) / period_s)
     earlier = with_cells_in_reach(on_line, position(), within_m).select(
         *service, "cell", F.explode(F.sequence(period, last_period)).alias("period"), fix.alias("a")

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.geo import METRES_PER_DEGREE, Point, nearest_on_segment, position
 from signalbox.operators.proximity import located
-from signalbox.operators.sequences import slice_heavy_keys, with_running
+from signalbox.operators.sequences import SLICE, slice_heavy_keys, with_running
 from signalbox.operators.timetable import with_call_seconds
 from signalbox.schemas import STOP
 
-# A position is compared only with the segments that reach into its band of latitude.
-_BAND_M = 5000
+CALLS_PER_SLICE = 1000
+
+# A position is compared only with the segments that come within reach of its cell.
+_CELL_HEIGHT_M = 10_000
+_CELL_WIDTH_DEGREES = 0.15
 
 
 def _in_plane(point: Point) -> Column:
@@ -40,15 +43,22 @@ def segments_between(points: DataFrame, key: str, order: str, notes: Sequence[st
     )
     length = ("sum", F.col("length_m"))
     measured = with_running(segments, [key], [order], before={"from_m": length}, after={"rest_m": length})
-    return measured.fillna(0.0, ["from_m", "rest_m"]).select(
+    placed = measured.fillna(0.0, ["from_m", "rest_m"]).select(
         *(key, "start", "end", "scale", "head", "tail", "length_m", "from_m"),
         (F.col("from_m") + F.col("length_m") + F.col("rest_m")).alias("path_m"),
     )
+    return _first_passes(placed, key) if SLICE in points.columns else placed
+
+
+def _first_passes(segments: DataFrame, key: str) -> DataFrame:
+    """A very long path repeats its segments, and only the first pass over one can hold an earliest nearest point."""
+    passes = segments.groupBy(key, F.least("head", "tail"), F.greatest("head", "tail"))
+    return passes.agg(F.min_by(F.struct(*segments.columns), "from_m").alias("first")).select("first.*")
 
 
 def path_segments(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     """The segments between each trip's located stops, their ends noted with the planned times."""
-    calls = with_call_seconds(slice_heavy_keys(stop_times, ["trip_id"], "stop_sequence"))
+    calls = with_call_seconds(slice_heavy_keys(stop_times, ["trip_id"], "stop_sequence", CALLS_PER_SLICE))
     points = calls.join(located(stops), list(STOP)).withColumnsRenamed(
         {"stop_lat": "latitude", "stop_lon": "longitude"}
     )
@@ -61,6 +71,30 @@ def due_s() -> Column:
     return F.coalesce(leaves + F.col("share") * (arrives - leaves), arrives)
 
 
+def _cell_row(y: Column) -> Column:
+    return F.floor(y / _CELL_HEIGHT_M)
+
+
+def _cell_column(longitude: Column) -> Column:
+    return F.floor(F.least(F.greatest(longitude, F.lit(-180.0)), F.lit(180.0)) / _CELL_WIDTH_DEGREES)
+
+
+def _in_cells(segments: DataFrame, reach_m: float) -> DataFrame:
+    """Copy each segment into the cells within reach of it, row by row, so that a long one stays a thin line."""
+    west_x, west_y, east_x, east_y = map(F.col, ("west_x", "west_y", "east_x", "east_y"))
+    rows = F.sequence(_cell_row(F.least(west_y, east_y) - reach_m), _cell_row(F.greatest(west_y, east_y) + reach_m))
+    row_edges = F.col("cell_row") * _CELL_HEIGHT_M - reach_m, (F.col("cell_row") + 1) * _CELL_HEIGHT_M + reach_m
+    # How far along the segment it crosses each edge; null, which the limits below skip, if it is level.
+    crossings = [F.try_divide(edge - west_y, east_y - west_y) for edge in row_edges]
+
+    def column_at(share: Column, margin_m: float) -> Column:
+        return _cell_column((west_x + share * (east_x - west_x) + margin_m) / F.col("scale") / METRES_PER_DEGREE)
+
+    enters, leaves = F.greatest(F.least(*crossings), F.lit(0.0)), F.least(F.greatest(*crossings), F.lit(1.0))
+    columns = F.sequence(column_at(enters, -reach_m), column_at(leaves, reach_m))
+    return segments.withColumn("cell_row", F.explode(rows)).withColumn("cell_column", F.explode(columns))
+
+
 def snap_to_paths(
     positions: DataFrame, segments: DataFrame, key: str = "trip_id", within_m: float = 1000, **details: Column
 ) -> DataFrame:
@@ -72,16 +106,14 @@ def snap_to_paths(
     # Measuring from the western end gives an out-and-back pair of segments exactly the same distance.
     west, east, reach = F.least("head", "tail"), F.greatest("head", "tail"), within_m + 1
     ends = {"west_x": west["x"], "west_y": west["y"], "east_x": east["x"], "east_y": east["y"]}
-    south, north = F.least("west_y", "east_y") - reach, F.greatest("west_y", "east_y") + reach
-    banded = segments.withColumns(ends | {"eastbound": F.col("head") == west}).withColumn(
-        "band", F.explode(F.sequence(F.floor(south / _BAND_M), F.floor(north / _BAND_M)))
-    )
+    indexed = _in_cells(segments.withColumns(ends | {"eastbound": F.col("head") == west}), reach)
 
     x, y = _in_plane(position())["x"], METRES_PER_DEGREE * F.col("latitude")
+    cell = {"cell_row": _cell_row(y), "cell_column": _cell_column(F.col("longitude"))}
     share, offset = nearest_on_segment((x, y), (F.col("west_x"), F.col("west_y")), (F.col("east_x"), F.col("east_y")))
     candidates = (
-        positions.withColumn("band", F.floor(y / _BAND_M))
-        .join(banded, [key, "band"])
+        positions.withColumns(cell)
+        .join(indexed, [key, *cell])
         .where(x.between(F.col("west_x") - reach, F.col("east_x") + reach))
         .withColumns({"from_west": share, "offset_m": offset})
         .withColumn("share", F.when(F.col("eastbound"), F.col("from_west")).otherwise(1 - F.col("from_west")))

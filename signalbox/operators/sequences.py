@@ -36,25 +36,28 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **m
     return reduced.select(*(column if column in keys else f"last.{column}" for column in rows.columns), *measures)
 
 
-def slice_heavy_keys(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+def slice_heavy_keys(
+    rows: DataFrame, keys: Sequence[str], position: str, rows_per_slice: int | None = None
+) -> DataFrame:
     """Slice the keys with many rows into equal ranges of the numeric column ``position``.
 
     For orders without a natural unit, such as offsets. Other keys get a null slice, and if no key is
     heavy the rows come back as they are. Only the ``MAX_HEAVY_KEYS`` heaviest keys are sliced: that bounds
     the broadcast, and no key beyond them can hold a share of the rows that matters.
     """
+    rows_per_slice = rows_per_slice or ROWS_PER_SLICE
     hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
     place = F.col(position).cast("double")
     heavy = checkpointed(
         hashed.groupBy("key_hash")
         .agg(F.count("*").alias("key_rows"), F.min(place).alias("key_from"), F.max(place).alias("key_to"))
-        .where(F.col("key_rows") > ROWS_PER_SLICE)
+        .where(F.col("key_rows") > rows_per_slice)
         .orderBy(F.desc("key_rows"), "key_hash")
         .limit(MAX_HEAVY_KEYS)
     )
     if heavy.isEmpty():
         return rows
-    slices = F.least(F.ceil(F.col("key_rows") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
+    slices = F.least(F.ceil(F.col("key_rows") / rows_per_slice), F.lit(MAX_SLICES))
     share = (place - F.col("key_from")) / (F.col("key_to") - F.col("key_from") + 1)
     sized = hashed.join(F.broadcast(heavy), "key_hash", "left")
     return sized.select(*rows.columns, F.floor(share * slices).alias(SLICE))

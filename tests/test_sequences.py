@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from signalbox.operators import groups, sequences
+from signalbox.operators import groups, progress, sequences
 from signalbox.operators.sequences import SLICE
 from signalbox.plans.catalog import QUERIES
 from tests.support import assert_matches_sql, assert_same_rows, frame, grouped, records
@@ -30,6 +30,7 @@ def rows(spark):
 @pytest.fixture
 def small_slices(monkeypatch):
     monkeypatch.setattr(sequences, "ROWS_PER_SLICE", 3)
+    monkeypatch.setattr(progress, "CALLS_PER_SLICE", 3)
 
 
 @pytest.mark.parametrize("width", [1, 40, 10_000])
