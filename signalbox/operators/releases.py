@@ -75,10 +75,7 @@ def read_records(files: DataFrame, kinds: Sequence[TimetableFile] = TIMETABLE_FI
     types = {column: kind for file in kinds for column, kind in file.columns.items()}
     text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"^\x{FEFF}", "")
     lines = F.array_remove(F.split(text, r"\r?\n"), "")
-
-    def place(column: str) -> Column:
-        owners = [file.name for file in kinds if column in file.columns]
-        return F.when(F.col("table_name").isin(owners), F.array_position("header", column).cast("int") - 1)
+    places = F.transform(F.lit(list(types)), lambda column: F.array_position("header", column).cast("int") - 1)
 
     def typed(texts: Column) -> Column:
         return F.struct(
@@ -104,7 +101,7 @@ def read_records(files: DataFrame, kinds: Sequence[TimetableFile] = TIMETABLE_FI
         files_of(files, kinds)
         .withColumn("lines", lines)
         .withColumn("header", F.transform(csv_fields(F.get("lines", 0)), csv_value))
-        .withColumns({"width": F.array_size("header"), "places": F.array(*map(place, types))})
+        .withColumns({"width": F.array_size("header"), "places": places})
         .select("*", F.posexplode_outer("lines").alias("record_no", "raw_line"))
         .where(F.col("record_no") > 0)
         .select(*RECORD_ORIGIN, "width", "places", "raw_line")

@@ -117,20 +117,19 @@ def with_neighbours(
 
     Only the first and last row of each slice go on to a window over the whole key.
     """
-    own = F.struct(*columns)
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    linked = rows.withColumn(SLICE, slices).withColumns(
-        {"previous": F.lag(own).over(in_slice), "next": F.lead(own).over(in_slice)}
+    linked = rows.withColumns({SLICE: slices, "own": F.struct(*columns)}).withColumns(
+        {"previous": F.lag("own").over(in_slice), "next": F.lead("own").over(in_slice)}
     )
     at_edge = F.col("previous").isNull() | F.col("next").isNull()
     in_key = Window.partitionBy(*keys).orderBy(*order)
     edges = linked.where(at_edge).withColumns(
         {
-            "previous": F.coalesce("previous", F.lag(own).over(in_key)),
-            "next": F.coalesce("next", F.lead(own).over(in_key)),
+            "previous": F.coalesce("previous", F.lag("own").over(in_key)),
+            "next": F.coalesce("next", F.lead("own").over(in_key)),
         }
     )
-    return linked.where(~at_edge).unionByName(edges)
+    return linked.where(~at_edge).unionByName(edges).drop("own")
 
 
 def with_recent_previous(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], within_s: int) -> DataFrame:

@@ -107,7 +107,8 @@ def as_integer(text: str, width: str = "BIGINT") -> str:
 
 def as_date(text: str) -> str:
     """``yyyyMMdd`` text as a date; null if unreadable."""
-    return f"CASE WHEN regexp_full_match({text}, '[0-9]{{8}}') THEN try_strptime({text}, '%Y%m%d')::DATE END"
+    readable = f"regexp_full_match({text}, '[0-9]{{8}}') AND {text} >= '0001'"
+    return f"CASE WHEN {readable} THEN try_strptime({text}, '%Y%m%d')::DATE END"
 
 
 def metres(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:

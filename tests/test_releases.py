@@ -12,7 +12,7 @@ from signalbox.plans import releases
 from signalbox.sources.tables import read_table
 from tests.support import assert_same_rows, frame, grouped, table_rows, tuples
 
-COLUMNS = list({column: None for kind in TIMETABLE_FILES for column in kind.columns})
+COLUMNS = {column: type_name for kind in TIMETABLE_FILES for column, type_name in kind.columns.items()}
 
 
 def named_files(folder: str) -> list[dict]:
@@ -39,7 +39,7 @@ def parse(file: dict, kind: TimetableFile) -> list[dict]:
     parsed = []
     for row in rows:
         fields = dict(zip(header, row)) if len(row) == len(header) else {}
-        values = {column: typed(fields.get(column), type_name) for column, type_name in kind.columns.items()}
+        values = {column: typed(fields.get(column), type_name) for column, type_name in COLUMNS.items()}
         faults = {
             "bad_shape": not fields,
             "bad_value": any(fields.get(column) and value is None for column, value in values.items()),
