@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalbox.functions.times import utc_date
 from signalbox.operators import positions, tracks
 from signalbox.schemas import TRACKED_POSITIONS
-from signalbox.sources.keyed import ParquetKeyedTable
+from signalbox.sources.keyed import BufferedKeyedTable
 from signalbox.sources.versioned import VersionedTable, partition_values
 
 # Only a backfill sees every report of a key, so `arrivals` is null in rows written by the stream.
@@ -19,9 +19,9 @@ FIX_STORE = (
 )
 
 
-def open_history(spark: SparkSession, path: str) -> ParquetKeyedTable:
+def open_history(spark: SparkSession, path: str) -> BufferedKeyedTable:
     """Every reported position, one row per train and timestamp; the stream and the backfill share it."""
-    return ParquetKeyedTable(spark, path, HISTORY, ["timestamp", "train_id"], "report_date")
+    return BufferedKeyedTable(spark, path, HISTORY, ["timestamp", "train_id"], "report_date")
 
 
 def open_fix_store(spark: SparkSession, path: str) -> VersionedTable:
@@ -29,7 +29,7 @@ def open_fix_store(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, FIX_STORE, "report_date")
 
 
-def backfill(history: VersionedTable, reports: DataFrame) -> None:
+def backfill(history: BufferedKeyedTable, reports: DataFrame) -> None:
     """Rebuild the dates that ``reports`` cover and leave all others as they are."""
     history.replace(positions.position_history(reports))
 

@@ -26,6 +26,11 @@ class KeyedTable(Protocol):
         """Remove the rows with these keys."""
 
 
+def _merged(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], guard: Sequence[str]) -> DataFrame:
+    both = stored.withColumn("incoming", F.lit(False)).union(incoming.select(*stored.columns, F.lit(True)))
+    return last_per_key(both, keys, [*guard, "incoming"]).drop("incoming")
+
+
 class ParquetKeyedTable(VersionedTable):
     """A keyed table in a folder. If it is partitioned, the key must determine the partition.
 
@@ -41,10 +46,59 @@ class ParquetKeyedTable(VersionedTable):
     def upsert(self, rows: DataFrame, guard: Sequence[str] = (), **properties) -> None:
         if self.exists():
             touched = partition_values(rows, self.partition_by) if self.partition_by else None
-            stored = self.read(touched).withColumn("incoming", F.lit(False))
-            both = stored.unionByName(rows.select(*self.columns, F.lit(True).alias("incoming")))
-            rows = last_per_key(both, self.keys, [*guard, "incoming"])
+            rows = _merged(self.read(touched), rows, self.keys, guard)
         self.replace(rows, **properties)
 
     def delete(self, keys: DataFrame) -> None:
         self.replace(self.read().join(keys, self.keys, "left_anti"), clear=self.partitions())
+
+
+class BufferedKeyedTable:
+    """A partitioned keyed table that is far larger than its batches.
+
+    Late rows make every batch touch several partitions, and rewriting those each time would cost more than
+    all other work. Batches therefore gather in a small table, which reads take into account and which is
+    merged into the large one after ``flush_every`` of them. All upserts must use the same guard.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition_by: str, flush_every: int = 60
+    ):
+        self._settled = ParquetKeyedTable(spark, f"{path}/settled", schema, keys, partition_by)
+        self._recent = ParquetKeyedTable(spark, f"{path}/recent", schema, keys)
+        self._flush_every = flush_every
+
+    def read(self) -> DataFrame:
+        waiting = self._recent.properties()
+        if not waiting.get("batches"):
+            return self._settled.read()
+        recent = self._recent.read()
+        touched = partition_values(recent, self._settled.partition_by)
+        current = _merged(self._settled.read(touched), recent, self._settled.keys, waiting["order"])
+        return self._settled.read(self._settled.partitions() - touched).union(current)
+
+    def upsert(self, rows: DataFrame, guard: Sequence[str] = ()) -> None:
+        if not self._settled.exists():
+            self._settled.upsert(rows)
+            return
+        batches = self._recent.properties().get("batches", 0) + 1
+        self._recent.upsert(rows, guard, batches=batches, order=list(guard))
+        if batches >= self._flush_every:
+            self.flush()
+
+    def flush(self) -> None:
+        """Merge the waiting batches into the large table. If interrupted, it is simply done again."""
+        waiting = self._recent.properties()
+        if waiting.get("batches"):
+            recent = self._recent.read()
+            self._settled.upsert(recent, waiting["order"])
+            self._recent.replace(recent.limit(0), batches=0)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall into."""
+        self.flush()
+        self._settled.replace(rows)
+
+    def delete(self, keys: DataFrame) -> None:
+        self.flush()
+        self._settled.delete(keys)

@@ -14,7 +14,7 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 def stream_bodies(spark: SparkSession, folder: str, feed_id: str) -> DataFrame:
     """A stream in the shape of ``feed_snapshots``, from a folder where a poller saves each response body.
 
-    A file's modification time stands for the time of its poll.
+    A file's modification time stands for the time of its poll. Spark passes over files of zero bytes.
     """
     files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True).load(folder)
     return files.select(

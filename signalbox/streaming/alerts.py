@@ -4,13 +4,11 @@ Both remember a little about each train. That memory is a table and not keyed st
 stateful operator would pass every report of a shared id through one task.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.functions.times import epoch_seconds, floor_to, interval
-from signalbox.operators import positions
+from signalbox.operators import positions, spells
 from signalbox.operators.report_audit import newest_per_train, stale_reports
-from signalbox.operators.sequences import merge_spans
 from signalbox.schemas import ARRIVAL
 from signalbox.sources.logs import BatchLog
 from signalbox.sources.versioned import VersionedTable
@@ -69,40 +67,18 @@ def raise_silence_alerts(reports: DataFrame, folder: str, settings: StreamSettin
     contacts and those resumed since that date. Merging the same reports again changes nothing.
     """
     contacts = _open_contacts(reports.sparkSession, folder)
-    report = ["trip_id", "latitude", "longitude", *ARRIVAL]
-    longest_pause = interval(silence_s)
 
     def absorb(batch: DataFrame, _: str) -> None:
-        last_report = F.max_by(F.struct(*report), F.struct("proctime", *ARRIVAL))
-        periods = batch.groupBy(floor_to(epoch_seconds(F.col("proctime")), silence_s), "train_id").agg(
-            F.min("proctime").alias("first_heard_at"), F.max("proctime").alias("proctime"), last_report.alias("report")
-        )
-        with cached(periods):
-            since = periods.agg(F.min("first_heard_at").cast("date").cast("string")).first()[0]
+        with cached(spells.heard_periods(batch, silence_s)) as heard:
+            since = heard.agg(F.min("first_heard_at").cast("date").cast("string")).first()[0]
             if since is None:
                 return
-            clock = advanced_clock(contacts, periods)
+            clock = advanced_clock(contacts, heard, "last_heard_at")
             dates = {date for date in contacts.partitions() if not date or date >= since}
-            heard = periods.dropna(subset="train_id").select(
-                "train_id", "first_heard_at", F.col("proctime").alias("last_heard_at"), "report.*"
-            )
-            merged = merge_spans(
-                contacts.read(dates).select(*heard.columns).union(heard),
-                ["train_id"],
-                "first_heard_at",
-                "last_heard_at",
-                longest_pause + F.expr("INTERVAL '0.000001' SECOND"),
-                report=F.max_by(F.struct(*report), F.struct("last_heard_at", *ARRIVAL)),
-            )
-            resumed_at = F.lead("first_heard_at").over(Window.partitionBy("train_id").orderBy("first_heard_at"))
-            linked = merged.select("*", "report.*", resumed_at.alias("resumed_at")).withColumns(
-                {
-                    "silent": F.coalesce("resumed_at", clock_time(clock)) - F.col("last_heard_at") > longest_pause,
-                    "resumed_on": F.col("resumed_at").cast("date"),
-                }
-            )
-            contacts.replace(linked, clear=dates, clock=clock)
+            periods = contacts.read(dates).select(*heard.columns).union(heard.dropna(subset="train_id"))
+            merged = spells.contacts(periods, clock_time(clock), silence_s)
+            contacts.replace(merged.withColumn("resumed_on", F.col("resumed_at").cast("date")), dates, clock=clock)
 
     # An invalid report is no sign of its train, but it still moves the clock.
     heard_train = F.when(positions.is_valid(), F.col("train_id")).alias("train_id")
-    run_batches(reports.select(heard_train, "proctime", *report), absorb, settings)
+    run_batches(reports.select(heard_train, "proctime", *spells.LAST_HEARD), absorb, settings)

@@ -13,9 +13,9 @@ from signalbox.functions.times import DAY_S
 from signalbox.sources.versioned import VersionedTable
 
 
-def advanced_clock(table: VersionedTable, batch: DataFrame) -> str | None:
-    """The later of the table's saved clock and the batch's newest ``proctime``."""
-    times = table.properties().get("clock"), batch.agg(F.max("proctime").cast("string")).first()[0]
+def advanced_clock(table: VersionedTable, batch: DataFrame, arrival: str = "proctime") -> str | None:
+    """The later of the table's saved clock and the batch's newest ``arrival``."""
+    times = table.properties().get("clock"), batch.agg(F.max(arrival).cast("string")).first()[0]
     return max(filter(None, times), default=None)
 
 
@@ -29,7 +29,11 @@ def clock_seconds(clock: str) -> int:
     return (dt.datetime.fromisoformat(clock) - dt.datetime(1970, 1, 1)) // dt.timedelta(seconds=1)
 
 
+def date_text(epoch_s: int) -> str:
+    """The UTC date of an epoch second, as a partition value."""
+    return (dt.date(1970, 1, 1) + dt.timedelta(epoch_s // DAY_S)).isoformat()
+
+
 def dates_between(first_s: int, last_s: int) -> list[str]:
-    """The UTC dates, as partition values, from one epoch second to another."""
-    days = range(first_s // DAY_S, last_s // DAY_S + 1)
-    return [(dt.date(1970, 1, 1) + dt.timedelta(day)).isoformat() for day in days]
+    """The partition values of all dates from one epoch second to another."""
+    return [date_text(day * DAY_S) for day in range(first_s // DAY_S, last_s // DAY_S + 1)]

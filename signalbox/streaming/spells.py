@@ -5,20 +5,20 @@ are kept in a table instead, partitioned by the date on which they end. A batch
 that hold a spell within its reach, which is usually just today.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.functions.times import epoch_day, floor_to, utc_date
-from signalbox.operators import positions, tracks
+from signalbox.functions.times import utc_date
+from signalbox.operators import positions, spells, tracks
 from signalbox.operators.proximity import join_stops_within
-from signalbox.operators.sequences import merge_spans
+from signalbox.operators.spells import SpellKind
 from signalbox.operators.stations import AT_STOP_M
 from signalbox.schemas import STOP
 from signalbox.sources.logs import DailyLog
 from signalbox.sources.versioned import VersionedTable
-from signalbox.streaming.clock import dates_between
+from signalbox.streaming.clock import date_text
 from signalbox.streaming.runner import StreamSettings, run_batches
 from signalbox.workspace import cached
 
@@ -27,28 +27,26 @@ VISITS = (
     "train_id string, feed_id string, stop_id string, arrived_at bigint, departed_at bigint, reports bigint, "
     "end_date date"
 )
-# One row per session and trip. `timestamp` is the start of the session, which any later merge still covers.
-_SESSION_TRIPS = "train_id string, trip_id string, timestamp bigint, end_date date"
+_SESSION_TRIPS = "train_id string, session_start bigint, trip_id string, end_date date"
 
+# Given the new spells of some dates and those dates, adds whatever else the table holds of a spell.
+_Completion = Callable[[DataFrame, set[str]], DataFrame]
 
-class _Spells:
+
+class _SpellStore:
     """A table of spells, and the log of timestamps that it has counted."""
 
-    def __init__(
-        self, table: VersionedTable, seen: DailyLog, keys: Sequence[str], start: str, end: str, gap_s: int
-    ):
-        self._table, self._seen = table, seen
-        self._keys, self._start, self._end, self._gap_s = list(keys), start, end, gap_s
+    def __init__(self, table: VersionedTable, seen: DailyLog, kind: SpellKind):
+        self._table, self._seen, self._kind = table, seen, kind
 
-    def absorb(
-        self, marks: DataFrame, batch: str, complete: Callable[[DataFrame, set[str]], DataFrame] | None = None
-    ) -> None:
+    def absorb(self, marks: DataFrame, batch: str, complete: _Completion = lambda rows, _: rows) -> None:
         """Merge rows of keys and ``timestamp`` into the table.
 
-        ``complete`` may add columns to the new spells of the affected dates. The table records the batch
-        together with its rows, and timestamps are logged only after that, so a replay counts none twice.
+        The table records the batch together with its rows, and timestamps are logged only after that, so
+        a replay counts none twice.
         """
-        with cached(marks.select(*self._keys, "timestamp").distinct()) as moments:
+        moment = [*self._kind.keys, "timestamp"]
+        with cached(marks.select(*moment).distinct()) as moments:
             date = utc_date(F.col("timestamp")).cast("string")
             extents = moments.groupBy(date).agg(F.min("timestamp"), F.max("timestamp"))
             ranges = {day: (low, high) for day, low, high in extents.collect()}
@@ -56,33 +54,22 @@ class _Spells:
                 return
             if self._table.properties().get("batch") != batch:
                 dates = set(ranges) | self._dates_in_reach(list(ranges.values()))
-                fresh = moments.join(self._seen.read(ranges), [*self._keys, "timestamp"], "left_anti")
-                with cached(self._merged(fresh, dates)) as spells:
-                    self._table.replace(complete(spells, dates) if complete else spells, clear=dates, batch=batch)
+                fresh = moments.join(self._seen.read(ranges), moment, "left_anti")
+                with cached(spells.extended(self._table.read(dates), fresh, self._kind)) as extended:
+                    self._table.replace(complete(extended, dates), clear=dates, batch=batch)
             self._seen.append(moments)
 
     def _dates_in_reach(self, ranges: list[tuple[int, int]]) -> set[str]:
         """The partitions with a spell that one of the ranges of time could extend."""
-        earliest = min(ranges)[0] - self._gap_s
-        candidates = {date for date in self._table.partitions() if date >= dates_between(earliest, earliest)[0]}
-        if not candidates:
-            return set()
-        extents = self._table.read(candidates).groupBy("end_date").agg(F.min(self._start), F.max(self._end))
+        gap_s = self._kind.gap_s
+        candidates = {date for date in self._table.partitions() if date >= date_text(min(ranges)[0] - gap_s)}
+        extents = self._table.read(candidates).groupBy("end_date").agg(F.min(self._kind.start), F.max(self._kind.end))
         return {
             date.isoformat()
             for date, start, end in extents.collect()
-            if any(low - self._gap_s < end and start < high + self._gap_s for low, high in ranges)
+            if any(low - gap_s < end and start < high + gap_s for low, high in ranges)
         }
 
-    def _merged(self, fresh: DataFrame, dates: set[str]) -> DataFrame:
-        pieces = fresh.groupBy(*self._keys, floor_to(F.col("timestamp"), self._gap_s).alias("period")).agg(
-            F.min("timestamp").alias(self._start), F.max("timestamp").alias(self._end), F.count("*").alias("reports")
-        )
-        columns = [*self._keys, self._start, self._end, "reports"]
-        spans = self._table.read(dates).select(*columns).union(pieces.select(*columns))
-        merged = merge_spans(spans, self._keys, self._start, self._end, self._gap_s, reports=F.sum("reports"))
-        return merged.withColumn("end_date", utc_date(F.col(self._end)))
-
 
 def open_sessions(spark: SparkSession, folder: str) -> VersionedTable:
     """The table that :func:`track_sessions` keeps in ``folder``."""
@@ -93,45 +80,21 @@ def track_sessions(reports: DataFrame, folder: str, settings: StreamSettings, ga
     """Keep one row per session: a train's timestamps that follow each other by less than ``gap_s``."""
     spark = reports.sparkSession
     seen = DailyLog(spark, f"{folder}/seen", "train_id string, timestamp bigint")
-    sessions = _Spells(open_sessions(spark, folder), seen, ["train_id"], "session_start", "session_end", gap_s)
-    session_trips = VersionedTable(spark, f"{folder}/session_trips", _SESSION_TRIPS, "end_date")
+    kind = SpellKind(("train_id",), "session_start", "session_end", gap_s)
+    store = _SpellStore(open_sessions(spark, folder), seen, kind)
+    trips = VersionedTable(spark, f"{folder}/session_trips", _SESSION_TRIPS, "end_date")
 
     def absorb(batch: DataFrame, name: str) -> None:
-        def with_trip_counts(spells: DataFrame, dates: set[str]) -> DataFrame:
-            period = floor_to(F.col("timestamp"), gap_s)
-            reported = batch.dropna().groupBy("train_id", "trip_id", period).agg(F.min("timestamp").alias("timestamp"))
-            sightings = (
-                session_trips.read(dates)
-                .drop("end_date")
-                .union(reported.select("train_id", "trip_id", "timestamp"))
-            )
-            session_trips.replace(_trips_of_sessions(spells, sightings), clear=dates)
-            counts = session_trips.read(dates).groupBy("train_id", F.col("timestamp").alias("session_start"))
-            counted = spells.join(counts.agg(F.count("*").alias("trips")), ["train_id", "session_start"], "left")
-            return counted.fillna(0, "trips")
-
-        sessions.absorb(batch, name, with_trip_counts)
+        def count_trips(sessions: DataFrame, dates: set[str]) -> DataFrame:
+            trips.replace(spells.session_trips(sessions, trips.read(dates), batch, gap_s), clear=dates)
+            return spells.with_trip_counts(sessions, trips.read(dates))
+
+        store.absorb(batch, name, count_trips)
 
     timed = positions.valid_reports(reports).where(tracks.has_plausible_time())
     run_batches(timed.select("train_id", "trip_id", "timestamp"), absorb, settings)
 
 
-def _trips_of_sessions(sessions: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The distinct trips of each session. Joining by day keeps the range join small for any train."""
-
-    def day(column: str) -> Column:
-        return epoch_day(F.col(column))
-
-    days = sessions.withColumn("day", F.explode(F.sequence(day("session_start"), day("session_end"))))
-    return (
-        sightings.withColumn("day", day("timestamp"))
-        .join(days, ["train_id", "day"])
-        .where(F.col("timestamp").between(F.col("session_start"), F.col("session_end")))
-        .select("train_id", "trip_id", F.col("session_start").alias("timestamp"), "end_date")
-        .distinct()
-    )
-
-
 def open_visits(spark: SparkSession, folder: str) -> VersionedTable:
     """The table that :func:`track_visits` keeps in ``folder``."""
     return VersionedTable(spark, f"{folder}/visits", VISITS, "end_date")
@@ -141,10 +104,11 @@ def track_visits(reports: DataFrame, stops: DataFrame, folder: str, settings: St
     """Keep one row per visit: a train's timestamps at one stop that follow each other by less than ``gap_s``."""
     spark = reports.sparkSession
     seen = DailyLog(spark, f"{folder}/seen", "train_id string, feed_id string, stop_id string, timestamp bigint")
-    visits = _Spells(open_visits(spark, folder), seen, ["train_id", *STOP], "arrived_at", "departed_at", gap_s)
+    kind = SpellKind(("train_id", *STOP), "arrived_at", "departed_at", gap_s)
+    store = _SpellStore(open_visits(spark, folder), seen, kind)
     plausible = tracks.plausible_reports(reports).select("train_id", "timestamp", *tracks.COORDINATES)
 
     def absorb(batch: DataFrame, name: str) -> None:
-        visits.absorb(join_stops_within(batch, stops, AT_STOP_M), name)
+        store.absorb(join_stops_within(batch, stops, AT_STOP_M), name)
 
     run_batches(plausible, absorb, settings)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from signalbox.jobs import exports, history, live_table
 from signalbox.schemas import MESSAGES, POSITION_COLUMNS
 from signalbox.sources import topics
+from signalbox.sources.keyed import BufferedKeyedTable
 from signalbox.sources.tables import read_table, read_tables
 from signalbox.sources.versioned import VersionedTable
 from signalbox.streaming import live
@@ -57,6 +58,21 @@ def test_only_the_writers_own_old_versions_are_removed(spark, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path)).select("part", "value")) == [("a", 0), ("a", 3), ("a", 4), ("b", 1)]
 
 
+def test_buffered_batches_are_read_at_once_but_merged_together(spark, tmp_path):
+    table = BufferedKeyedTable(spark, str(tmp_path), SCHEMA, ["part"], "part", flush_every=2)
+    batches = [[("a", 5), ("b", 5), ("c", 5)], [("a", 4), ("b", 6)], [("b", 2), ("d", 1)], [("d", 3)]]
+    highest, rewrites = {}, []
+    for batch in batches:
+        table.upsert(frame(spark, SCHEMA, batch), guard=["value"])
+        highest |= {key: max(value, highest.get(key, value)) for key, value in batch}
+        assert tuples(table.read()) == sorted(highest.items())
+        rewrites.append(len(list(tmp_path.glob("settled/commit=*"))))
+    assert rewrites == [1, 1, 2, 2]
+    table.replace(frame(spark, SCHEMA, [("d", 0)]))
+    table.delete(frame(spark, "part string", [("a",)]))
+    assert tuples(table.read()) == [("b", 6), ("c", 5), ("d", 0)]
+
+
 @pytest.mark.parametrize("guarded", [False, True])
 def test_merging_twice_equals_merging_once(spark, table, guarded):
     live_table.fill(
