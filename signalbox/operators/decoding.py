@@ -4,8 +4,10 @@ Spark's own ``from_protobuf`` needs an extra jar, so tasks parse Arrow batches w
 runtime. A body is always checked in full, but only the fields that a job asks for are extracted.
 """
 
+import itertools
 import sys
 from collections.abc import Iterator, Sequence
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,6 +21,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FAILED_SNAPSHOTS = "snapshot_id bigint, feed_id string, fetched_at timestamp_ntz, http_status int, reason string"
 
+# Parsed messages take many times the memory of their bytes, so a batch is decoded in portions of about this size.
+_BYTES_AT_ONCE = 1 << 20
+
 # The vehicle-position part of GTFS-Realtime: for each message its fields, with number and type.
 WIRE_LAYOUT = {
     "Feed": {"header": (1, "Header"), "entity": (2, "Entity")},
@@ -58,43 +63,48 @@ def _feed_parser():
     return parse
 
 
-def _field_values(parents: list, name: str) -> list:
-    return [getattr(parent, name) if parent is not None and parent.HasField(name) else None for parent in parents]
-
-
-def _to_arrow(values: list, kind: str, wanted: dict | None = None) -> pa.Array:
-    if kind == "bytes":
-        return pa.array([value and value.decode(errors="replace") for value in values], pa.string())
-    if kind == "uint64":
-        return pa.array(values, pa.uint64()).cast(pa.string())
+def _field(parents: list, type_name: str, name: str, wanted: dict | None = None) -> pa.Array:
+    """One field of many messages as a column, null where it is unset."""
+    kind, values = WIRE_LAYOUT[type_name][name][1], list(map(attrgetter(name), parents))
+    if kind in WIRE_LAYOUT:
+        return _struct(values, kind, wanted, pa.array([not parent.HasField(name) for parent in parents], pa.bool_()))
+    # An unset field reads as zero or empty, so only such values need the slower test for presence.
+    values = [value if value or parent.HasField(name) else None for value, parent in zip(values, parents)]
     if kind == "float":
         # Widening directly would turn 144.95206 into 144.95205688...; Arrow prints the shortest decimal.
         return pa.array(values, pa.float32()).cast(pa.string()).cast(pa.float64())
-    members = [
-        _to_arrow(_field_values(values, name), WIRE_LAYOUT[kind][name][1], below) for name, below in wanted.items()
-    ]
-    unset = pa.array([value is None for value in values], pa.bool_())
+    if kind == "uint64":
+        return pa.array(values, pa.uint64()).cast(pa.string())
+    return pa.array([value and value.decode(errors="replace") for value in values], pa.string())
+
+
+def _struct(messages: list, type_name: str, wanted: dict, unset: pa.Array | None = None) -> pa.Array:
+    members = [_field(messages, type_name, name, below) for name, below in wanted.items()]
     return pa.StructArray.from_arrays(members, names=list(wanted), mask=unset)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], wanted: dict) -> Iterator[pa.RecordBatch]:
     parse = _feed_parser()
-    for batch in batches:
-        feeds = [parse(content) for content in batch["content"].to_pylist()]
-        counts = pa.array([None if feed is None else len(feed.entity) for feed in feeds], pa.int32())
-        header_times = _to_arrow(_field_values(_field_values(feeds, "header"), "timestamp"), "uint64")
+    empty = parse(b"")
+    for batch in itertools.chain.from_iterable(map(_portions, batches)):
+        parsed = [parse(content) for content in batch["content"].to_pylist()]
+        counts = pa.array([None if feed is None else len(feed.entity) for feed in parsed], pa.int32())
+        feeds = [empty if feed is None else feed for feed in parsed]
+        header_times = _field([feed.header for feed in feeds], "Header", "timestamp")
         decoded = batch.drop_columns("content").append_column("entity_count", counts)
         decoded = decoded.append_column("header_timestamp", header_times)
         if wanted:
-            entities, offsets = [], [0]
-            for feed in feeds:
-                entities.extend(() if feed is None else feed.entity)
-                offsets.append(len(entities))
-            lists = pa.ListArray.from_arrays(offsets, _to_arrow(entities, "Entity", wanted))
-            decoded = decoded.append_column("entities", lists)
+            entities = _struct([entity for feed in feeds for entity in feed.entity], "Entity", wanted)
+            offsets = list(itertools.accumulate(counts.fill_null(0).to_pylist(), initial=0))
+            decoded = decoded.append_column("entities", pa.ListArray.from_arrays(offsets, entities))
         yield decoded
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    rows = max(1, len(batch) * _BYTES_AT_ONCE // max(batch.nbytes, 1))
+    return (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
 def decode_snapshots(snapshots: DataFrame, fields: Sequence[str] = ENTITY_FIELDS) -> DataFrame:
     """Replace ``content`` by ``failure``, ``entity_count``, ``header_timestamp`` and ``entities``.
 
