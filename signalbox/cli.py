@@ -242,7 +242,7 @@ def upload_timetables(spark, args):
 
 @_command("source", "raw-feed", "released-on", "destination")
 def load_timetables(spark, args):
-    """Load all releases into five typed tables, setting bad records aside."""
+    """Load releases into five typed tables, setting bad records aside."""
     timetables.load(_release_files(spark, args), args.destination).groupBy("table_name", "status").count().show()
 
 

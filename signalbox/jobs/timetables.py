@@ -35,7 +35,7 @@ def upload(files: DataFrame, bucket: str) -> DataFrame:
 
 
 def open_quarantine(spark: SparkSession, destination: str) -> VersionedTable:
-    """The records that the last load or publication into ``destination`` set aside."""
+    """The records that loads or publications into ``destination`` set aside."""
     return VersionedTable(spark, f"{destination}/quarantine", QUARANTINE)
 
 
@@ -46,15 +46,19 @@ def open_loaded(spark: SparkSession, destination: str, kind: TimetableFile) -> V
 
 
 def load(files: DataFrame, destination: str) -> DataFrame:
-    """Write the good records of all releases as five typed tables, quarantine the rest, and return all."""
+    """Add the good records of ``files`` to five typed tables, quarantine the rest, and return all of them.
+
+    A file that was loaded before replaces its own records; those of other files stay.
+    """
     spark = files.sparkSession
     records = checkpointed(releases.read_records(files))
     good = F.col("status") == "ok"
 
     def load_table(kind: TimetableFile) -> None:
-        open_loaded(spark, destination, kind).replace(records.where(good & (F.col("table_name") == kind.name)))
+        rows = records.where(good & (F.col("table_name") == kind.name))
+        _replace_files(open_loaded(spark, destination, kind), rows, files)
 
-    _write_tables(load_table, records.where(~good), destination)
+    _write_tables(load_table, records.where(~good), files, destination)
     return records
 
 
@@ -88,7 +92,7 @@ def publish(files: DataFrame, destination: str, initial: Mapping[str, DataFrame]
 
     reasons = [F.when(F.col("table_name") == kind.name, releases.skip_reason(kind)) for kind in TIMETABLE_FILES]
     skipped = records.withColumn("status", F.coalesce(*reasons)).dropna(subset="status")
-    _write_tables(publish_table, skipped, destination)
+    _write_tables(publish_table, skipped, newest, destination)
 
 
 def store_route_versions(files: DataFrame, path: str) -> DataFrame:
@@ -98,11 +102,18 @@ def store_route_versions(files: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def _write_tables(write: Callable[[TimetableFile], None], set_aside: DataFrame, destination: str) -> None:
+def _replace_files(table: VersionedTable, rows: DataFrame, files: DataFrame) -> None:
+    others = table.read().join(files.select("file_id"), "file_id", "left_anti")
+    table.replace(others.unionByName(rows.select(*table.columns)))
+
+
+def _write_tables(
+    write: Callable[[TimetableFile], None], set_aside: DataFrame, files: DataFrame, destination: str
+) -> None:
     """Submit the five tables and the quarantine together, so that small ones do not wait for large ones."""
     spark = set_aside.sparkSession
     writes = [partial(write, kind) for kind in TIMETABLE_FILES]
-    writes.append(partial(open_quarantine(spark, destination).replace, set_aside))
+    writes.append(partial(_replace_files, open_quarantine(spark, destination), set_aside, files))
     with ThreadPoolExecutor(len(writes)) as pool:
         for result in [pool.submit(inheritable_thread_target(spark)(action)) for action in writes]:
             result.result()

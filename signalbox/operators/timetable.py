@@ -183,13 +183,22 @@ def trips_on(trips: DataFrame, calendars: DataFrame, calendar_dates: DataFrame,
     return trips.join(service_days(calendars, calendar_dates, (F.lit(date), F.lit(date))), SERVICE, "left_semi")
 
 
-def unreported_trips(
-    reports: DataFrame, trips: DataFrame, calendars: DataFrame, calendar_dates: DataFrame
-) -> DataFrame:
-    """Planned trips that no report names, on the dates that the archive covers in full."""
+def checked_trips(reports: DataFrame, trips: DataFrame, calendars: DataFrame, calendar_dates: DataFrame) -> DataFrame:
+    """Each trip planned on a date that the archive covers in full, and whether any train ``reported`` it."""
     arrived = F.col("proctime").cast("date")
     whole_days = tuple(reports.agg(day).scalar() for day in (F.min(arrived) + 1, F.max(arrived) - 1))
     days = service_days(calendars, calendar_dates, whole_days).where(F.col("service_date").between(*whole_days))
     planned = trips.join(days.withColumn("start_date", compact_date_text(F.col("service_date"))), SERVICE)
-    missed = planned.join(reports.select("trip_id", "start_date").distinct(), ["trip_id", "start_date"], "left_anti")
-    return missed.select("trip_id", "service_date", "feed_id", "route_id", "service_id")
+    heard = reports.select("trip_id", "start_date").distinct().withColumn("reported", F.lit(True))
+    checked = planned.join(heard, ["trip_id", "start_date"], "left").fillna(False, "reported")
+    return checked.select("trip_id", "service_date", "feed_id", "route_id", "service_id", "reported")
+
+
+def delivery(checked: DataFrame) -> DataFrame:
+    """Per line and service date, how many of the planned trips were reported."""
+    return (
+        checked.dropna(subset="route_id")
+        .groupBy("feed_id", line_of(F.col("route_id")).alias("line_id"), "service_date")
+        .agg(F.count("*").alias("planned"), F.count_if("reported").alias("reported"))
+        .withColumn("delivered_share", F.col("reported") / F.col("planned"))
+    )

@@ -13,6 +13,11 @@ def _runs(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.run_fixes(read_table(spark, folder, "vehicle_reports"))
 
 
+def _checked_trips(spark: SparkSession, folder: str) -> DataFrame:
+    tables = read_tables(spark, folder, "vehicle_reports", "trips", "calendars", "calendar_dates")
+    return timetable.checked_trips(*tables)
+
+
 def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Observed against planned arrival, at every call that a train was seen at."""
     return delays.arrival_delays(_runs(spark, folder), *read_tables(spark, folder, "stop_times", "stops", "agencies"))
@@ -27,9 +32,12 @@ def line_punctuality(spark: SparkSession, folder: str) -> DataFrame:
 
 def missed_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The planned trips that no train reported, because they were cancelled or untracked."""
-    return timetable.unreported_trips(
-        *read_tables(spark, folder, "vehicle_reports", "trips", "calendars", "calendar_dates")
-    )
+    return _checked_trips(spark, folder).where("NOT reported").drop("reported")
+
+
+def service_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of planned trips that were seen to run, per line and service day."""
+    return timetable.delivery(_checked_trips(spark, folder))
 
 
 def recovered_trip_ids(spark: SparkSession, folder: str) -> DataFrame:

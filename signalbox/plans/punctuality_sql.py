@@ -40,15 +40,23 @@ SELECT line_id, service_date, count(*) AS arrivals, count(*) FILTER (delay_s < 3
 FROM delayed WHERE line_id IS NOT NULL AND delay_s IS NOT NULL GROUP BY line_id, service_date
 """
 
+_CHECKED = f"""{SERVICE_DATES}, checked AS (
+    SELECT *, EXISTS (
+        SELECT 1 FROM vehicle_reports r
+        WHERE r.trip_id = trips.trip_id AND r.start_date = strftime(service_date, '%Y%m%d')) AS heard
+    FROM trips JOIN service_dates USING (feed_id, service_id)
+    WHERE service_date > (SELECT min(proctime)::DATE FROM vehicle_reports)
+      AND service_date < (SELECT max(proctime)::DATE FROM vehicle_reports))"""
+
 MISSED_TRIPS = f"""
-WITH {SERVICE_DATES}
-SELECT trip_id, service_date, feed_id, route_id, service_id
-FROM trips JOIN service_dates USING (feed_id, service_id)
-WHERE service_date > (SELECT min(proctime)::DATE FROM vehicle_reports)
-  AND service_date < (SELECT max(proctime)::DATE FROM vehicle_reports)
-  AND NOT EXISTS (
-      SELECT 1 FROM vehicle_reports r
-      WHERE r.trip_id = trips.trip_id AND r.start_date = strftime(service_date, '%Y%m%d'))
+WITH {_CHECKED} SELECT trip_id, service_date, feed_id, route_id, service_id FROM checked WHERE NOT heard
+"""
+
+SERVICE_DELIVERY = f"""
+WITH {_CHECKED}
+SELECT feed_id, {line()} AS line_id, service_date, count(*) AS planned, count(*) FILTER (heard) AS reported,
+       avg(heard::INT) AS delivered_share
+FROM checked WHERE route_id IS NOT NULL GROUP BY ALL
 """
 
 RECOVERED_TRIP_IDS = f"""

@@ -80,7 +80,9 @@ def test_every_record_is_loaded_with_its_status(spark, folder):
 
 
 def test_loaded_records_end_in_their_table_or_the_quarantine(spark, odd_folder, tmp_path):
-    timetables.load(read_table(spark, odd_folder, "static_files"), str(tmp_path))
+    files = read_table(spark, odd_folder, "static_files")
+    for overlapping in ("released_on <= '2025-04-12'", "released_on >= '2025-04-12'"):
+        timetables.load(files.where(overlapping), str(tmp_path))
     statuses = {
         kind: [row["status"] for file in files_of(odd_folder, kind) for row in parse(file, kind)]
         for kind in TIMETABLE_FILES
