@@ -15,6 +15,8 @@ from signalbox.workspace import checkpointed
 # The name under which dashboards look for the live table in a database.
 DATABASE_TABLE = "live_vehicle_positions"
 
+_ARCHIVE_KEY = ["train_id", "processing_time"]
+
 
 def open_live_table(spark: SparkSession, location: str, properties: dict[str, str] | None = None) -> KeyedTable:
     """The live table in the database at a ``jdbc:`` URL, or the one in any other folder."""
@@ -25,7 +27,7 @@ def open_live_table(spark: SparkSession, location: str, properties: dict[str, st
 
 def open_archive(spark: SparkSession, path: str) -> KeyedTable:
     """The table of expired positions. A train that returns and expires again gets another row."""
-    return ParquetKeyedTable(spark, path, POSITIONS, ["train_id", "processing_time"])
+    return ParquetKeyedTable(spark, path, POSITIONS, _ARCHIVE_KEY)
 
 
 def fill(table: KeyedTable, stored: DataFrame) -> None:
@@ -50,13 +52,13 @@ def merge_reports(
 def expire(live: KeyedTable, archive: KeyedTable, max_age_s: int = DAY_S) -> int | None:
     """Move rows older than ``max_age_s`` to the archive, and return the epoch second that ages count from.
 
-    Rows are archived before they are deleted, and the clock is read from both tables, so a run that stops
-    in between and is repeated loses and doubles nothing.
+    Only rows found in the archive are deleted, and the clock is read from both tables, so a run that stops
+    halfway and is repeated loses and doubles nothing.
     """
     writes = live.read().select("processing_time").union(archive.read().select("processing_time"))
     now_s = writes.agg(epoch_seconds(F.max("processing_time"))).first()[0]
     if now_s is not None:
-        expired = live.read().where(positions.stored_time_s() < now_s - max_age_s)
-        archive.upsert(expired)
-        live.delete(expired.select("train_id"))
+        is_expired = positions.stored_time_s() < now_s - max_age_s
+        archive.upsert(live.read().where(is_expired))
+        live.delete(live.read().where(is_expired).join(archive.read(), _ARCHIVE_KEY, "left_semi"))
     return now_s

@@ -2,7 +2,7 @@
 
 Overwriting Parquet in place empties the table for a moment and loses it if the job dies then. Here
 every change goes to a new subfolder, and a small JSON note, written last, says which subfolder holds
-each partition now. A table has one writer at a time.
+each partition now. A table has one writer at a time; a write that another overtakes fails.
 """
 
 import uuid
@@ -88,6 +88,8 @@ class VersionedTable:
         cleared = set(clear)
         folders = {value: folder for value, folder in current["folders"].items() if value not in cleared}
         folders |= self._write(rows.select(*self.columns), f"commit={version}-{uuid.uuid4().hex[:12]}")
+        if self._current()["version"] != current["version"]:
+            raise OSError(f"another writer changed {self._data.path} during this write")
         note = f"{version:012d}.json"
         self._notes.write_note(
             note, {"version": version, "folders": folders, "properties": current["properties"] | properties}

@@ -18,6 +18,7 @@ def test_saved_responses_reach_the_live_table_and_the_map(spark, tmp_path):
     (tmp_path / "bodies").mkdir()
     entity = nested({"train_id": "A", "latitude": -37.8, "longitude": 144.95206})
     (tmp_path / "bodies/1.pb").write_bytes(wire.encode({"entity": [entity]}))
+    # A made-up error page in place of a feed.
     (tmp_path / "bodies/2.pb").write_bytes(b"<html>")
     topic, table = tmp_path / "topic", tmp_path / "live"
     run(

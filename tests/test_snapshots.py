@@ -7,6 +7,7 @@ import math
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from signalbox.operators.decoding import FAILED_SNAPSHOTS, decode_snapshots, snapshot_entities
 from signalbox.plans import feeds, live
@@ -201,6 +202,16 @@ def test_scheduled_runs_publish_no_slot_twice(spark, odd_folder, tmp_path, monke
     assert_same_rows(topic.read(publish.SLOT_RECORDS), [slot for slot in expected if slot[4] != "failed"])
 
 
+def test_a_write_error_stops_the_publisher_and_loses_nothing(spark, tmp_path, drain, monkeypatch):
+    land(tmp_path, "feed_snapshots", [(1, "1", at(T0), 200, b"")])
+    snapshots, topic = stream_table(spark, str(tmp_path), "feed_snapshots"), FolderTopic(spark, str(tmp_path / "topic"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(topic, "publish", lambda *_: 1 / 0)
+        publish.publish_snapshots(snapshots, topic, str(tmp_path / "rejected"), drain)
+    publish.publish_snapshots(snapshots, topic, str(tmp_path / "rejected"), drain)
+    assert topic.read().count() == 1
+
+
 def test_publisher_resumes_without_losing_or_repeating(spark, odd_folder, tmp_path, drain):
     polls = polls_of(odd_folder)
     topic, rejected = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "rejected")

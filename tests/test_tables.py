@@ -48,6 +48,20 @@ def test_a_reader_keeps_its_version_and_a_failed_write_leaves_no_trace(spark, tm
     assert tuples(table.read()) == [("a", 2), ("c", 1)]
 
 
+def test_an_overtaken_write_fails_and_loses_no_update(spark, tmp_path, monkeypatch):
+    slow, fast = (VersionedTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    write = slow._write
+
+    def write_slowly(*args):
+        fast.replace(frame(spark, SCHEMA, [("fast", 1)]))
+        return write(*args)
+
+    monkeypatch.setattr(slow, "_write", write_slowly)
+    with pytest.raises(OSError, match="another writer"):
+        slow.replace(frame(spark, SCHEMA, [("slow", 1)]))
+    assert tuples(slow.read()) == [("fast", 1)]
+
+
 def test_only_the_writers_own_old_versions_are_removed(spark, tmp_path):
     VersionedTable(spark, str(tmp_path), SCHEMA, "part").replace(frame(spark, SCHEMA, [("a", 0)]))
     table = VersionedTable(spark, str(tmp_path), SCHEMA, "part", keep_versions=2)
