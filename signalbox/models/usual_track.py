@@ -8,7 +8,7 @@ from signalbox.operators.lines import run_lines
 from signalbox.operators.progress import segments_between, snap_to_paths
 from signalbox.operators.proximity import cube_at, join_stops_within
 from signalbox.operators.sequences import slice_heavy_keys
-from signalbox.operators.tracks import COORDINATES, MAX_SPEED_KMH, STILL_WITHIN_M, with_steps
+from signalbox.operators.tracks import COORDINATES, MAX_SPEED_KMH, MAX_STEP_S, STILL_WITHIN_M, with_steps
 from signalbox.schemas import LINE, RUN, STOP
 from signalbox.workspace import checkpointed, written
 
@@ -117,7 +117,10 @@ def line_shapes(fixes: DataFrame, stops: DataFrame, spacing_m: float = 250) -> D
     guide_points = written(
         usual.join(guides, ["line", "run"]).select("line", "timestamp", "latitude", local_longitude.alias("longitude"))
     )
-    guide = segments_between(slice_heavy_keys(guide_points, ["line"], "timestamp"), "line", "timestamp")
+    steps = segments_between(slice_heavy_keys(guide_points, ["line"], "timestamp"), "line", "timestamp")
+    # Under a shared id a run can jump between distant vehicles, and such a step is not track.
+    elapsed_s = F.col("end.timestamp") - F.col("start.timestamp")
+    guide = steps.where(speed_kmh(F.col("length_m"), F.least(elapsed_s, F.lit(MAX_STEP_S))) <= MAX_SPEED_KMH)
 
     axes = dict(zip("xyz", cartesian(position())))
     samples = usual.groupBy("line", cube_at(position(), _SAMPLE_CUBE_M).alias("sample")).agg(
