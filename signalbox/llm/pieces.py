@@ -12,7 +12,7 @@ gives the very ids of the sentencepiece library.
 
 import math
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -98,7 +98,7 @@ class PieceModel:
         At depth n, ``forward`` has that path's score or, for BPE, its last piece; ``paths`` has its ids, as a
         chain that it shares with its prefixes; and ``reach`` says where the longest unfinished piece starts.
         """
-        best_step, root = (self._bpe_step, "") if self._is_bpe else (self._unigram_step, 0.0)
+        best_step, root = (self._bpe_stepper(), "") if self._is_bpe else (self._unigram_step, 0.0)
         forward, paths, reach, previous = [root], [None], [0], ""
         known, prefixes = self._ids, self._prefixes
         backwards, ends = array("i"), array("i", [0])
@@ -143,21 +143,22 @@ class PieceModel:
                 best = (start, forward[start] + score)
         return best
 
-    def _bpe_step(self, word: str, earliest: int, end: int, forward: list[str]) -> tuple[int, str]:
-        """Exactly one path to each prefix is possible, so the first one found is the best."""
-        for start in range(earliest, end - 1):
-            if (piece := word[start:end]) in self._ids and self._follows(forward[start], piece):
-                return start, piece
-        return end - 1, word[end - 1]
+    def _bpe_stepper(self) -> Callable[[str, int, int, list[str]], tuple[int, str]]:
+        known, follows = self._ids, lru_cache(_REMEMBERED_PAIRS)(self._survives_merging)
+
+        def step(word: str, earliest: int, end: int, forward: list[str]) -> tuple[int, str]:
+            """Exactly one path to each prefix is possible, so the first one found is the best."""
+            for start in range(earliest, end - 1):
+                if (piece := word[start:end]) in known and follows(forward[start], piece):
+                    return start, piece
+            return end - 1, word[end - 1]
+
+        return step
 
     @cached_property
     def _prefixes(self) -> set[str]:
         return {piece[:end] for piece in self._ids for end in range(2, len(piece) + 1)}
 
-    @cached_property
-    def _follows(self):
-        return lru_cache(_REMEMBERED_PAIRS)(self._survives_merging)
-
     def _survives_merging(self, left: str, right: str) -> bool:
         """Whether merging the characters of two pieces, best and then leftmost first, ends in the second."""
         score, never = self._scores.get, -math.inf
