@@ -17,7 +17,7 @@ def brute_force(text: str | None) -> dict:
     lowered = (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
     phrases = [(label, phrase.split()) for label, phrase in BASE_PHRASES]
-    places = [(i, label) for label, phrase in phrases for i in range(len(words)) if words[i : i + len(phrase)] == phrase]
+    places = [(i, label) for label, own in phrases for i in range(len(words)) if words[i : i + len(own)] == own]
     return {
         "n_words": len(words),
         "n_base": len(places),

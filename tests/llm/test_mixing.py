@@ -48,7 +48,8 @@ def lopsided() -> list[tuple]:
 
 def test_every_source_comes_within_a_document_of_its_target(spark, corpus_folder, documents):
     mix = by_id(queries.source_mix(spark, corpus_folder))
-    assert {doc_id: row["size"] for doc_id, row in mix.items()} == {r["doc_id"]: len(words_of(r["text"])) for r in documents}
+    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in documents}
+    assert {doc_id: row["size"] for doc_id, row in mix.items()} == sizes
     assert all(row["taken"] == row["size"] * row["copies"] for row in mix.values())
     assert_sound(list(mix.values()))
 
@@ -71,7 +72,8 @@ def test_pivoting_keeps_the_total_always_and_each_chance_on_average():
 
 def test_the_mix_repeats_rows_with_all_their_columns(spark):
     rows = [(1, "a", None, "small"), (1, "a", None, "small"), (None, "b", None, None), (2, "c " * 99, None, "unwanted")]
-    documents = frame(spark, "documents", rows).withColumns({name: F.lit(9) for name in ("copies", "size", "row", "id")})
+    clashing = {name: F.lit(9) for name in ("copies", "size", "row", "id")}
+    documents = frame(spark, "documents", rows).withColumns(clashing)
     sizes = mixing.document_sizes(documents)
     weights = spark.createDataFrame([("small", 1), (None, 2), ("absent", 5)], "source string, weight int")
     mixed = mixing.mixed(documents, mixing.draw_copies(sizes, mixing.source_targets(sizes, weights)))

@@ -71,8 +71,8 @@ def test_crowds_and_chains_lose_no_link_whatever_the_block_size(spark, block_byt
     loose = [edited(rng, origin, rng.randint(0, 6)) for _ in range(90)]
     texts = [*chain, *loose, *(edited(rng, text, 2) for text in loose[:40]), *[origin] * 30]
     texts = dict(zip(rng.sample(range(-500, 500), len(texts)), texts))
-    result = near_duplicates.duplicate_classes(frame(spark, "documents", texts.items()), Matching(block_bytes=block_bytes))
-    assert classes_of(result) == brute_force(texts)
+    rows = frame(spark, "documents", texts.items())
+    assert classes_of(near_duplicates.duplicate_classes(rows, Matching(block_bytes=block_bytes))) == brute_force(texts)
 
 
 def test_a_pair_right_at_the_threshold_is_linked_and_one_below_is_not(spark):
@@ -95,7 +95,8 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
 
 def test_signatures_agree_as_often_as_weighted_texts_are_similar():
     rng = random.Random(5)
-    texts = [" ".join(rng.choices("abcdefghij", [rng.random() ** 3 for _ in range(10)], k=60)) for _ in range(8)] + ["a"]
+    texts = [" ".join(rng.choices("abcdefghij", [rng.random() ** 3 for _ in range(10)], k=60)) for _ in range(8)]
+    texts.append("a")
     shingles = probminhash.weighted_shingles(pa.array(texts), 1)
     slots, bounds = probminhash.signatures(shingles, 4096), probminhash.similarity_bounds(shingles)
     for a, b in combinations(range(len(texts)), 2):
@@ -108,9 +109,9 @@ def test_signatures_agree_as_often_as_weighted_texts_are_similar():
 
 
 def test_tiles_hold_each_open_pair_once_and_never_pair_the_core(spark):
-    members = spark.createDataFrame([(1, n, max(n, 59), 1) for n in range(80)], "group long, node long, label long, cost long")
-    met = Counter()
-    for (low, high), tile in grouped(records(tiles.with_tiles(members, tiles.tile_plan(members, 8))), "low", "high").items():
+    members = spark.range(80).selectExpr("1 AS group", "id AS node", "greatest(id, 59) AS label", "1 AS cost")
+    dealt, met = records(tiles.with_tiles(members, tiles.tile_plan(members, 8))), Counter()
+    for (low, high), tile in grouped(dealt, "low", "high").items():
         assert len(tile) < 40
         pairs = [(a, b) for a, b in combinations(tile, 2) if {a["block"], b["block"]} == {low, high}]
         met.update(tuple(sorted((a["node"], b["node"]))) for a, b in pairs)

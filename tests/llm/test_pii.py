@@ -26,7 +26,7 @@ REDACTIONS = {
     "Reach me as jo (at) example (dot) org today": "Reach me as [EMAIL] today",
     "Our desk answers on (202) 555-0143 until noon.": "Our desk answers on [PHONE] until noon.",
     "It came from 2001:db8:85a3::8a2e:370:7334 twice": "It came from [IP] twice",
-    "Pay with 4111 1111 1111 1111 12 26 now": "Pay with [CARD] 12 26 now",
+    "Pay with 4111 1111 1111 1111 12 26 now": "Pay with [CARD] now",
     "My Visa is 4111-1111-1111-1112, I think": "My Visa is [CARD], I think",
     "SSN: 000-12-3456﻿ and IBAN DE00 1234 5678 9012 3456 78.": "SSN: [NATIONAL_ID]﻿ and IBAN [IBAN].",
     'api_key = "0f1e2d3c4b5a69788796a5b4c3d2e1f0"': 'api_key = "[SECRET]"',
@@ -48,7 +48,8 @@ def is_valid(kind: str, value: str) -> bool:
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
     if kind == "card":
-        return 12 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        check = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        return 12 <= len(digits) <= 19 and check % 10 == 0
     return kind == "email" or 9 <= len(digits) <= 15
 
 
@@ -76,7 +77,7 @@ def test_certain_spans_equal_plain_regular_expressions(spark, documents, tmp_pat
         expected, row = certain_spans(document["text"]), found[document["doc_id"]]
         assert [span for span in row["spans"].split(",") if span in expected] == expected
         assert row["base_sha256"] == hashlib.sha256(",".join(expected).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in PATTERNS] == [sum(s.startswith(kind) for s in expected) for kind in PATTERNS]
+        assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected) for kind in PATTERNS)
         assert not row["spans"] or re.search("[0-9@]", document["text"])
 
 

@@ -42,7 +42,9 @@ def test_a_pair_of_innocent_words_is_learned(spark):
     assert all((scores[n]["score"] >= 0.5) == (n % 4 == 0) for n in range(300, 400))
 
 
-@pytest.mark.parametrize(("labels", "expected"), [([], 0.0), ([(4, 1, 0), (None, 1, 1), (5, 1, None)], 0.0), ([(4, 1, 1)], 1.0)])
+@pytest.mark.parametrize(
+    ("labels", "expected"), [([], 0.0), ([(4, 1, 0), (None, 1, 1), (5, 1, None)], 0.0), ([(4, 1, 1)], 1.0)]
+)
 def test_with_fewer_than_two_classes_all_scores_are_equal(spark, labels, expected):
     rows = frame(spark, "documents", [*enumerate(ODD_TEXTS), (4, "one"), (None, "no id")])
     rows = rows.withColumns({"score": F.lit("mine"), "toxic": F.lit(1)})
