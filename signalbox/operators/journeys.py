@@ -17,7 +17,7 @@ from signalbox.operators.groups import split_by_size
 from signalbox.operators.sequences import SLICE, with_running
 from signalbox.operators.timetable import call_slice, timed_calls
 from signalbox.schemas import STOP
-from signalbox.workspace import checkpointed, written
+from signalbox.workspace import LoopState, checkpointed, written
 
 # Tasks carry this module's code with them, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -101,7 +101,7 @@ def _search_by_joins(calls: DataFrame, leave_at_s: int, change_s: int) -> DataFr
     journey, on_trip = ["feed_id", "from_stop_id", "stop_id"], ["feed_id", "from_stop_id", "trip_id"]
     best = calls.select("feed_id", F.col("stop_id").alias("from_stop_id"), "stop_id").distinct()
     best = written(best.withColumns({"arrival_s": F.lit(leave_at_s - change_s), "rides": F.lit(0)}))
-    ride = 0
+    ride, state = 0, LoopState(calls.sparkSession)
     while not (frontier := best.where(F.col("rides") == ride)).isEmpty():
         ride += 1
         boardings = (
@@ -120,5 +120,5 @@ def _search_by_joins(calls: DataFrame, leave_at_s: int, change_s: int) -> DataFr
             .select(*journey, "arrival_s", F.lit(ride).alias("rides"))
         )
         least = best.union(offers).groupBy(*journey).agg(F.min(F.struct("arrival_s", "rides")).alias("best"))
-        best = written(least.select(*journey, "best.*"))
+        best = state.replace(least.select(*journey, "best.*"))
     return best.where(F.col("rides") > 0).withColumnRenamed("stop_id", "to_stop_id")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from signalbox.operators.groups import split_by_size
 from signalbox.operators.timetable import timed_calls, with_adjacent_calls
 from signalbox.schemas import STOP
-from signalbox.workspace import checkpointed, written
+from signalbox.workspace import LoopState, checkpointed, written
 
 # Tasks carry this module's code with them, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,7 +70,8 @@ def _dijkstra(feed: pd.DataFrame) -> pd.DataFrame:
 def _bellman_ford(links: DataFrame, hubs: DataFrame) -> DataFrame:
     """Relax the links that leave improved stops until no stop improves."""
     links = written(links.dropna(subset="target").select(*STOP, "target", "seconds"))
-    best = written(
+    state = LoopState(links.sparkSession)
+    best = state.replace(
         hubs.selectExpr(
             "feed_id", "hub_stop_id AS stop_id", "hub_stop_id", "0L AS ride_s", "0 AS links", "true AS improved"
         )
@@ -82,7 +83,7 @@ def _bellman_ford(links: DataFrame, hubs: DataFrame) -> DataFrame:
         # On a tie the known path sorts first, so only a real gain counts as an improvement.
         both = best.withColumn("improved", F.lit(False)).union(offers)
         least = both.groupBy(*STOP, "hub_stop_id").agg(F.min(F.struct("ride_s", "links", "improved")).alias("path"))
-        best = written(least.select(*STOP, "hub_stop_id", "path.*"))
+        best = state.replace(least.select(*STOP, "hub_stop_id", "path.*"))
     return best.drop("improved")
 
 
@@ -133,11 +134,12 @@ def _walk_by_joins(links: DataFrame, damping: float, tolerance: float, steps: in
     shares = written(
         moves.join(leaving, _STOP).select(*STOP, "target", (damping * F.col("calls") / F.col("leaving")).alias("share"))
     )
+    state = LoopState(links.sparkSession)
 
     def with_jumps(stops: DataFrame) -> DataFrame:
         jumps = stops.groupBy("feed_id").agg(((1 - F.sum("carried")) / F.count("*")).alias("jump"))
         scored = stops.join(jumps, "feed_id").withColumn("score", F.col("carried") + F.col("jump"))
-        return written(scored.select(*STOP, "calls", "score", "before"))
+        return state.replace(scored.select(*STOP, "calls", "score", "before"))
 
     stops = links.groupBy(*STOP).agg(F.sum("calls").alias("calls"))
     scores = with_jumps(stops.withColumns({"carried": F.lit(0.0), "before": F.lit(0.0)}))

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -7,17 +9,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalbox.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without one. It gets a temporary folder, which ends with the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="signalbox-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -40,10 +48,27 @@ def written(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, which every join multiplies, whereas files tell
     the optimizer their true size. That matters in loops, and for results that may be small enough to broadcast.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "step")
+    return _stored(rows, fresh_folder(rows.sparkSession, "step"))
+
+
+class LoopState:
+    """The state of a loop, stored like :func:`written`. Storing a pass removes the files of the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, fresh_folder(spark, "loop"))
+        self._passes = 0
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        stored = _stored(rows, f"{self._folder.path}/{self._passes}")
+        if self._passes:
+            self._folder.remove(str(self._passes - 1))
+        self._passes += 1
+        return stored
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
