@@ -1,11 +1,14 @@
-"""Ranks, quantiles and size checks that never bring a whole group into one task."""
+"""Ranks, quantiles, joins and size checks that never bring a whole group into one task."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalbox.workspace import checkpointed
+from signalbox.workspace import checkpointed, written
+
+ROWS_PER_SALT = 500
+_MAX_TASK_FACTOR = 16
 
 
 def count_ranks(rows: DataFrame, groups: Sequence[str], count: str, name: str) -> DataFrame:
@@ -45,3 +48,26 @@ def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[Dat
         return rows, None
     large = checkpointed(large)
     return rows.join(large, list(keys), "left_anti"), rows.join(large, list(keys), "left_semi")
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """An inner join whose crowded keys are spread over tasks, for keys with many rows on both sides.
+
+    The work of such a key is the product of its rows, which Spark cannot see in its bytes. So its right rows are
+    dealt into lots of ``rows_per_salt``, and its left rows are copied to each. Counts ``right`` at once.
+    """
+    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
+    crowded = written(sizes.where(F.col("salts") > 1))
+    lots = crowded.agg(F.sum("salts")).first()[0]
+    if not lots:
+        return left.join(right, list(keys))
+    salts, tasks = F.coalesce("salts", F.lit(1)), int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, salt: Column) -> DataFrame:
+        salted = rows.join(crowded, list(keys), "left").withColumn("salt", salt).drop("salts")
+        return salted.repartition(min(tasks + lots, _MAX_TASK_FACTOR * tasks), *keys, "salt")
+
+    copies, shares = F.explode(F.sequence(F.lit(0), salts - 1)), F.pmod(F.xxhash64(*right.columns), salts)
+    return dealt(left, copies).join(dealt(right, shares), [*keys, "salt"]).drop("salt")

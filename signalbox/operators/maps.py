@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from signalbox.functions.geo import distance_m, map_tile, on_web_map, position
 from signalbox.functions.times import DAY_S, HOUR_S, utc_date
 from signalbox.operators.components import with_component
+from signalbox.operators.groups import salted_join
 from signalbox.operators.lines import directed_trips
 from signalbox.operators.proximity import with_cells_in_reach, with_own_cell
 from signalbox.operators.tracks import STILL_WITHIN_M, with_steps
@@ -101,7 +102,8 @@ def halt_hotspots(runs: DataFrame, cells_per_degree: int = 500, min_halts: int =
 def bunched_trips(track: DataFrame, trips: DataFrame, within_s: int = 60, within_m: float = 500) -> DataFrame:
     """Pairs of trips of one line and direction whose trains were close in both time and place.
 
-    Fixes meet only inside a small cell of space and time, never across their whole line.
+    Fixes meet only inside a small cell of space and time, never across their whole line, and a crowded cell
+    is spread over many tasks.
     """
     service, period_s = ["line_id", "direction_id"], 4 * max(within_s, 1)
     fix = F.struct("timestamp", "train_id", "trip_id", "latitude", "longitude")
@@ -115,7 +117,7 @@ def bunched_trips(track: DataFrame, trips: DataFrame, within_s: int = 60, within
     )
     a, b = F.col("a"), F.col("b")
     close = (
-        earlier.join(later, ["cell", "period", *service])
+        salted_join(earlier, later, ["cell", "period", *service])
         .where((a["train_id"] != b["train_id"]) & (a["trip_id"] != b["trip_id"]))
         .where((a < b) & (b["timestamp"] - a["timestamp"] <= within_s))
         .withColumn("distance_m", distance_m(position("a"), position("b")))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from signalbox.functions.geo import cartesian, distance_m, on_earth, position, stop_position
 from signalbox.functions.names import name_key
 from signalbox.operators.components import with_component
-from signalbox.operators.proximity import cube_at, join_stops_within, located
+from signalbox.operators.groups import salted_join
+from signalbox.operators.proximity import cube_at, join_stops_within, located, with_cells_in_reach, with_own_cell
 from signalbox.schemas import RUN, STOP
 from signalbox.workspace import checkpointed
 
@@ -45,8 +46,10 @@ def shared(stops: DataFrame, within_m: float = 500) -> DataFrame:
     """Pairs of stops of different feeds with the same name, case and spacing aside, and close together."""
     named = located(stops).withColumn("name_key", name_key(F.col("stop_name"))).where(F.col("name_key") != "")
     a, b = (named.drop("stop_name").withColumnsRenamed({c: f"{c}_{side}" for c in STOP}) for side in "ab")
-    pairs = join_stops_within(a.withColumnsRenamed(_AS_POSITION), b, within_m, on=["name_key"])
-    return pairs.where(F.col("feed_id_a") < F.col("feed_id_b")).select(
+    a = with_own_cell(a.withColumnsRenamed(_AS_POSITION), position(), within_m)
+    pairs = salted_join(with_cells_in_reach(b, stop_position(), within_m), a, ["name_key", "cell"])
+    measured = pairs.withColumn("distance_m", distance_m(position(), stop_position()))
+    return measured.where((F.col("feed_id_a") < F.col("feed_id_b")) & (F.col("distance_m") <= within_m)).select(
         "feed_id_a", "stop_id_a", "feed_id_b", "stop_id_b", "name_key", "distance_m"
     )
 
