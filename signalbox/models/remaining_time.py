@@ -5,19 +5,17 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.times import MINUTE_S
 from signalbox.operators.groups import exact_percentiles
-from signalbox.operators.progress import due_s, path_segments, snap_to_paths
+from signalbox.operators.progress import due_s, first_passes, path_segments, snap_to_paths
 from signalbox.operators.timetable import with_call_seconds
 from signalbox.schemas import RUN
-from signalbox.workspace import checkpointed
+from signalbox.workspace import checkpointed, written
 
 # A median of fewer fixes than this is not trusted.
 _MIN_SAMPLES = 5
-# Durations are binned by the minute up to this many, which bounds the size of the model.
-_MAX_MINUTES = 24 * 60
 
 
 def _minutes(seconds: str) -> Column:
-    return F.when(F.col(seconds).isNotNull(), F.least(F.floor(F.col(seconds) / MINUTE_S), F.lit(_MAX_MINUTES)))
+    return F.floor(F.col(seconds) / MINUTE_S)
 
 
 def _features(runs: DataFrame, stop_times: DataFrame, stops: DataFrame) -> DataFrame:
@@ -27,7 +25,7 @@ def _features(runs: DataFrame, stop_times: DataFrame, stops: DataFrame) -> DataF
     trip_ends = with_call_seconds(stop_times).groupBy("trip_id").agg(F.max("arrival_s").alias("end_s"))
     snapped = snap_to_paths(
         runs.drop("start_date"),
-        path_segments(stop_times, stops).join(trip_ends, "trip_id"),
+        first_passes(path_segments(stop_times, stops)).join(trip_ends, "trip_id"),
         planned_s=F.round(F.col("end_s") - due_s()),
     )
     planned = snapped.where(F.col("planned_s") >= 0).select("timestamp", "train_id", "planned_s")
@@ -52,7 +50,7 @@ def held_out_estimates(runs: DataFrame, stop_times: DataFrame, stops: DataFrame,
 
     def medians(by: str, value: str, name: str) -> DataFrame:
         learned = exact_percentiles(past.dropna(subset=by), [by], value, {name: 50})
-        return F.broadcast(learned.where(F.col("samples") >= _MIN_SAMPLES).drop("samples"))
+        return written(learned.where(F.col("samples") >= _MIN_SAMPLES).drop("samples"))
 
     by_timetable = F.col("planned_s") + F.coalesce("correction_s", F.lit(0))
     return (

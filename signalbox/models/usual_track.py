@@ -1,11 +1,13 @@
 """Where a line's trains usually run, and what follows from it: its drawn shape and its unusual runs."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions.geo import at_origin, cartesian, position, speed_kmh
 from signalbox.operators.lines import run_lines
-from signalbox.operators.progress import segments_between, snap_to_paths
+from signalbox.operators.progress import first_passes, segments_between, snap_to_paths
 from signalbox.operators.proximity import cube_at, join_stops_within
 from signalbox.operators.sequences import slice_heavy_keys
 from signalbox.operators.tracks import COORDINATES, MAX_SPEED_KMH, MAX_STEP_S, STILL_WITHIN_M, with_steps
@@ -14,9 +16,9 @@ from signalbox.workspace import checkpointed, written
 
 _LINE, _RUN = list(LINE), list(RUN)
 
-# A cube is part of a line's track if two runs had a fix there, and this share of those in its busiest cube.
+# A cube is part of a line's track if two runs had a fix there, and usual if this share of its busiest cube's did.
 _TRACK_CUBE_M = 1000
-_MIN_SHARE_OF_RUNS = 0.02
+_USUAL_SHARE = 0.02
 # Positions are averaged within cubes of this size before they are fitted.
 _SAMPLE_CUBE_M = 50
 
@@ -37,12 +39,12 @@ def _with_cube(fixes: DataFrame) -> DataFrame:
     return fixes.withColumns({"cube": cube_at(position(), _TRACK_CUBE_M), "run": F.xxhash64(*RUN)})
 
 
-def _track_cubes(cubed: DataFrame) -> DataFrame:
+def _track_cubes(cubed: DataFrame, min_share: float = 0) -> DataFrame:
     """The cubes that make up each line's track."""
     visits = checkpointed(
         cubed.where(~at_origin(position())).groupBy(*LINE, "cube").agg(F.count_distinct("run").alias("visitors"))
     )
-    needed = F.greatest(F.least("most", F.lit(2)), _MIN_SHARE_OF_RUNS * F.col("most"))
+    needed = F.greatest(F.least("most", F.lit(2)), min_share * F.col("most"))
     compared = visits.join(visits.groupBy(*LINE).agg(F.max("visitors").alias("most")), _LINE)
     return compared.where(F.col("visitors") >= needed).select(*LINE, "cube", F.lit(True).alias("on_track"))
 
@@ -60,7 +62,7 @@ def unusual_runs(fixes: DataFrame, threshold: float = 3.5) -> DataFrame:
 
     cubed, moving = checkpointed(_with_cube(fixes)), plausible & ~still
     measured = checkpointed(
-        with_steps(cubed.join(_track_cubes(cubed), [*LINE, "cube"], "left"))
+        with_steps(cubed.join(_track_cubes(cubed, _USUAL_SHARE), [*LINE, "cube"], "left"))
         .groupBy(*RUN, *LINE)
         .agg(
             F.count("*").alias("fixes"),
@@ -98,16 +100,14 @@ def unusual_runs(fixes: DataFrame, threshold: float = 3.5) -> DataFrame:
     )
 
 
-def line_shapes(fixes: DataFrame, stops: DataFrame, spacing_m: float = 250) -> DataFrame:
-    """Each line as numbered points about ``spacing_m`` apart, with the station that a point stands for.
+def _centre() -> dict[str, Column]:
+    """The position in the direction of the summed axes ``x``, ``y`` and ``z``."""
+    return {"latitude": F.degrees(F.atan2("z", F.hypot("x", "y"))), "longitude": F.degrees(F.atan2("y", "x"))}
 
-    This is one step of principal-curve fitting (Hastie and Stuetzle, 1989). The run that covers most of
-    the line's track is a first guess, and gives the order however the line bends. All positions on the
-    track are projected onto it and averaged by stretch. A branch that this run does not take is not drawn.
-    """
-    cubed = checkpointed(_with_cube(fixes).select(*LINE, "run", "cube", "timestamp", *COORDINATES))
-    usual = cubed.join(written(_track_cubes(cubed)), [*LINE, "cube"], "left_semi").withColumn("line", F.struct(*LINE))
-    coverage = usual.groupBy("line", "run").agg(
+
+def _along_best_run(fixes: DataFrame, samples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per line, the run whose ``fixes`` cover most cubes, and the ``samples`` near it with how far along they lie."""
+    coverage = fixes.groupBy("line", "run").agg(
         F.count_distinct("cube").alias("cubes"), F.min("longitude").alias("meridian")
     )
     best = F.max(F.struct("cubes", "run", "meridian")).alias("best")
@@ -115,34 +115,60 @@ def line_shapes(fixes: DataFrame, stops: DataFrame, spacing_m: float = 250) -> D
     # Longitudes are taken from a meridian through the line, so that it never spans the edge of the map.
     local_longitude = F.pmod(F.col("longitude") - F.col("meridian") + 180, 360) - 180
     guide_points = written(
-        usual.join(guides, ["line", "run"]).select("line", "timestamp", "latitude", local_longitude.alias("longitude"))
+        fixes.join(guides, ["line", "run"]).select("line", "timestamp", "latitude", local_longitude.alias("longitude"))
     )
     steps = segments_between(slice_heavy_keys(guide_points, ["line"], "timestamp"), "line", "timestamp")
     # Under a shared id a run can jump between distant vehicles, and such a step is not track.
     elapsed_s = F.col("end.timestamp") - F.col("start.timestamp")
     guide = steps.where(speed_kmh(F.col("length_m"), F.least(elapsed_s, F.lit(MAX_STEP_S))) <= MAX_SPEED_KMH)
+    placed = samples.withColumns(_centre()).join(guides.select("line", "meridian"), "line")
+    near = snap_to_paths(placed.withColumn("longitude", local_longitude), first_passes(guide, "line"), "line")
+    return guides, written(near)
+
+
+def _travelling(fixes: DataFrame) -> DataFrame:
+    """The fixes of those runs that go from one of their cubes to another at a train's speed; stray points do not."""
+    steps = with_steps(fixes, ["line", "run"]).where(F.col("speed_kmh") <= MAX_SPEED_KMH)
+    moves = steps.where(cube_at(position("previous"), _TRACK_CUBE_M) != F.col("cube"))
+    return fixes.join(moves.select("line", "run"), ["line", "run"], "left_semi")
 
+
+def line_shapes(fixes: DataFrame, stops: DataFrame, spacing_m: float = 250) -> DataFrame:
+    """Each ``branch`` of a line as numbered points about ``spacing_m`` apart, with the station that a point stands for.
+
+    This is one step of principal-curve fitting (Hastie and Stuetzle, 1989). The run that covers most of
+    the line's track is a first guess, and gives the order however the line bends. The positions near it are
+    projected onto it and averaged by stretch, which makes branch 1. The same is done with the positions that
+    are left, for as long as some run travels along them.
+    """
+    cubed = checkpointed(_with_cube(fixes).select(*LINE, "run", "cube", "timestamp", *COORDINATES))
+    keys = {"line": F.struct(*LINE), "sample": cube_at(position(), _SAMPLE_CUBE_M)}
+    undrawn = cubed.join(written(_track_cubes(cubed)), [*LINE, "cube"], "left_semi").withColumns(keys)
     axes = dict(zip("xyz", cartesian(position())))
-    samples = usual.groupBy("line", cube_at(position(), _SAMPLE_CUBE_M).alias("sample")).agg(
-        F.count("*").alias("fixes"), *(F.sum(axis).alias(name) for name, axis in axes.items())
-    )
-    centre = {
-        "latitude": F.degrees(F.atan2("z", F.hypot("x", "y"))),
-        "longitude": F.degrees(F.atan2("y", "x")),
-    }
-    placed = samples.withColumns(centre).join(guides.select("line", "meridian"), "line")
+    sums = (F.sum(axis).alias(name) for name, axis in axes.items())
+    samples = written(undrawn.groupBy(*keys).agg(F.count("*").alias("fixes"), *sums))
+    branches: list[DataFrame] = []
+    while not branches or not undrawn.isEmpty():
+        guides, near = _along_best_run(undrawn, samples)
+        branches.append(near.withColumn("branch", F.lit(len(branches) + 1)))
+        samples = written(samples.join(near, list(keys), "left_anti"))
+        left = undrawn.join(samples, list(keys), "left_semi").join(guides, ["line", "run"], "left_anti")
+        undrawn = written(_travelling(checkpointed(left)))
+
+    point = [*LINE, "branch", "point_no"]
+    numbers = F.row_number().over(Window.partitionBy("line", "branch").orderBy("stretch"))
     points = checkpointed(
-        snap_to_paths(placed.withColumn("longitude", local_longitude), guide, "line")
-        .groupBy("line", F.floor(F.col("along_m") / spacing_m).alias("stretch"))
+        reduce(DataFrame.union, branches)
+        .groupBy("line", "branch", F.floor(F.col("along_m") / spacing_m).alias("stretch"))
         .agg(*(F.sum(name).alias(name) for name in ("fixes", *axes)))
-        .withColumns(centre | {"point_no": F.row_number().over(Window.partitionBy("line").orderBy("stretch"))})
-        .select("line.*", "point_no", *COORDINATES, "fixes")
+        .withColumns(_centre() | {"point_no": numbers})
+        .select("line.*", "branch", "point_no", *COORDINATES, "fixes")
     )
     stations = (
         join_stops_within(points, stops, spacing_m, on=["feed_id"])
         .groupBy("line_id", *STOP, "stop_name")
-        .agg(F.min(F.struct("distance_m", "point_no")).alias("nearest"))
-        .groupBy(*LINE, "nearest.point_no")
+        .agg(F.min(F.struct("distance_m", "branch", "point_no")).alias("nearest"))
+        .groupBy(*LINE, "nearest.branch", "nearest.point_no")
         .agg(F.min(F.struct("nearest.distance_m", "stop_id", "stop_name")).alias("stop"))
     )
-    return points.join(stations, [*LINE, "point_no"], "left").select(*points.columns, "stop.stop_id", "stop.stop_name")
+    return points.join(stations, point, "left").select(*points.columns, "stop.stop_id", "stop.stop_name")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.geo import METRES_PER_DEGREE, Point, nearest_on_segment, position
 from signalbox.operators.proximity import located
-from signalbox.operators.sequences import SLICE, slice_heavy_keys, with_running
+from signalbox.operators.sequences import slice_heavy_keys, with_running
 from signalbox.operators.timetable import with_call_seconds
 from signalbox.schemas import STOP
 
@@ -43,15 +43,14 @@ def segments_between(points: DataFrame, key: str, order: str, notes: Sequence[st
     )
     length = ("sum", F.col("length_m"))
     measured = with_running(segments, [key], [order], before={"from_m": length}, after={"rest_m": length})
-    placed = measured.fillna(0.0, ["from_m", "rest_m"]).select(
+    return measured.fillna(0.0, ["from_m", "rest_m"]).select(
         *(key, "start", "end", "scale", "head", "tail", "length_m", "from_m"),
         (F.col("from_m") + F.col("length_m") + F.col("rest_m")).alias("path_m"),
     )
-    return _first_passes(placed, key) if SLICE in points.columns else placed
 
 
-def _first_passes(segments: DataFrame, key: str) -> DataFrame:
-    """A very long path repeats its segments, and only the first pass over one can hold an earliest nearest point."""
+def first_passes(segments: DataFrame, key: str = "trip_id") -> DataFrame:
+    """Each piece of track once, however often a path repeats it: enough to find the earliest nearest point."""
     passes = segments.groupBy(key, F.least("head", "tail"), F.greatest("head", "tail"))
     return passes.agg(F.min_by(F.struct(*segments.columns), "from_m").alias("first")).select("first.*")
 
@@ -71,6 +70,13 @@ def due_s() -> Column:
     return F.coalesce(leaves + F.col("share") * (arrives - leaves), arrives)
 
 
+def advance_m(since: Point) -> Column:
+    """How far a position lies ahead of an earlier one, in the direction of the segment that it is compared with."""
+    here, there = _in_plane(position()), _in_plane(since)
+    along = sum((here[axis] - there[axis]) * (F.col("tail")[axis] - F.col("head")[axis]) for axis in "xy")
+    return F.try_divide(along, "length_m")
+
+
 def _cell_row(y: Column) -> Column:
     return F.floor(y / _CELL_HEIGHT_M)
 
@@ -96,12 +102,18 @@ def _in_cells(segments: DataFrame, reach_m: float) -> DataFrame:
 
 
 def snap_to_paths(
-    positions: DataFrame, segments: DataFrame, key: str = "trip_id", within_m: float = 1000, **details: Column
+    positions: DataFrame,
+    segments: DataFrame,
+    key: str = "trip_id",
+    within_m: float = 1000,
+    doubt: Column | None = None,
+    **details: Column,
 ) -> DataFrame:
     """Replace the coordinates of distinct positions by ``along_m`` and ``path_m`` on their key's path.
 
-    Positions farther than ``within_m`` from it are left out. Of equally near points the earliest counts.
-    ``details`` add columns computed from the matched segment and ``share``, how much of it lies behind.
+    Positions farther than ``within_m`` from it are left out. Of equally near points that with the least ``doubt``
+    counts, and then the earliest. ``details`` add columns computed from the matched segment and ``share``,
+    how much of it lies behind.
     """
     # Measuring from the western end gives an out-and-back pair of segments exactly the same distance.
     west, east, reach = F.least("head", "tail"), F.greatest("head", "tail"), within_m + 1
@@ -121,5 +133,6 @@ def snap_to_paths(
         .withColumns(details)
     )
     kept = [column for column in positions.columns if column not in ("latitude", "longitude")]
-    nearest = candidates.groupBy(*kept).agg(F.min(F.struct("offset_m", "along_m", "path_m", *details)).alias("best"))
-    return nearest.select(*kept, "best.*").where(F.col("offset_m") <= within_m).drop("offset_m")
+    ranking = ["offset_m"] if doubt is None else ["offset_m", doubt.alias("doubt")]
+    nearest = candidates.groupBy(*kept).agg(F.min(F.struct(*ranking, "along_m", "path_m", *details)).alias("best"))
+    return nearest.select(*kept, "best.*").where(F.col("offset_m") <= within_m).drop("offset_m", "doubt")

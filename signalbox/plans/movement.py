@@ -53,7 +53,8 @@ def trip_turnarounds(spark: SparkSession, folder: str) -> DataFrame:
 def trip_progress(spark: SparkSession, folder: str) -> DataFrame:
     """How far along its trip's path each position lies."""
     reports, stop_times, stops = read_tables(spark, folder, "vehicle_reports", "stop_times", "stops")
-    return progress.snap_to_paths(tracks.fixes(reports, "trip_id"), progress.path_segments(stop_times, stops))
+    segments = progress.first_passes(progress.path_segments(stop_times, stops))
+    return progress.snap_to_paths(tracks.fixes(reports, "trip_id"), segments)
 
 
 def train_bunching(spark: SparkSession, folder: str) -> DataFrame:

@@ -200,3 +200,21 @@ def test_a_learned_shape_follows_the_true_track_in_order(spark, horseshoe_folder
 def test_dirty_input_gives_only_finite_numbers(spark, folder, query):
     numbers = [value for row in records(query(spark, folder)) for value in row.values() if isinstance(value, float)]
     assert numbers and all(map(math.isfinite, numbers))
+
+
+def test_every_arm_of_a_branching_line_is_drawn_however_rarely_it_is_served(spark, tmp_path):
+    def place(run: int, step: int) -> dict:
+        east = (step + run % 7 / 7) * 0.01
+        north = max(east - 0.1, 0) * (-0.7 if run < 3 else 0.7)
+        return {"latitude": 47 + north, "longitude": 8 + east, "timestamp": T0 + 3600 * run + 60 * step}
+
+    names = {"train_id": "A", "route_id": "1-Y", "start_date": "20250404", "proctime": at(T0)}
+    reports = [
+        names | place(run, step) | {"trip_id": str(run), "msg_offset": run, "entity_pos": step}
+        for run in range(200)
+        for step in range(25)
+    ]
+    folder = write_tables(tmp_path, vehicle_reports=reports, routes=[{"route_id": "1-Y", "feed_id": "1"}])
+    points = records(models.route_shape_inference(spark, folder))
+    south, north = ([p["branch"] for p in points if side * (p["latitude"] - 47) > 0.02] for side in (-1, 1))
+    assert len(south) >= 10 and len(north) >= 10 and {*south, *north} == {1, 2} and not set(south) & set(north)
