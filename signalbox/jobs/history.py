@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.times import utc_date
 from signalbox.operators import positions, tracks
-from signalbox.schemas import TRACKED_POSITIONS
+from signalbox.operators.sequences import last_per_key
+from signalbox.schemas import ARRIVAL, TRACKED_POSITIONS
 from signalbox.sources.keyed import BufferedKeyedTable
 from signalbox.sources.versioned import VersionedTable, partition_values
 
 # Only a backfill sees every report of a key, so `arrivals` is null in rows written by the stream.
 HISTORY = f"{TRACKED_POSITIONS}, report_date date, arrivals bigint"
-FIX_STORE = (
+STORED_FIXES = (
     "train_id string, timestamp bigint, latitude double, longitude double, trip_id string, tier string, "
-    "stands_for bigint, report_date date"
+    "stands_for bigint"
 )
+# A thinned row lists how many seconds before it the dropped fixes lay, so that none is ever counted twice.
+FIX_STORE = f"{STORED_FIXES}, dropped_s array<int>, msg_offset bigint, entity_pos int, report_date date"
 
 
 def open_history(spark: SparkSession, path: str) -> BufferedKeyedTable:
@@ -35,9 +38,23 @@ def backfill(history: BufferedKeyedTable, reports: DataFrame) -> None:
 
 
 def store_fixes(store: VersionedTable, reports: DataFrame) -> None:
-    """Store the fixes of ``reports`` in full, replacing the dates that they cover."""
-    labels = {"tier": F.lit("full"), "stands_for": F.lit(1).cast("bigint"), "report_date": utc_date(F.col("timestamp"))}
-    store.replace(tracks.fixes(reports, "trip_id").withColumns(labels))
+    """Add the fixes of ``reports`` to the dates that they fall on. Storing the same reports again changes nothing.
+
+    A fix that is stored already takes the position of its last arrival, and one that was thinned out stays out.
+    """
+    labels = {
+        "tier": F.lit("full"),
+        "stands_for": F.lit(1).cast("bigint"),
+        "dropped_s": F.array().cast("array<int>"),
+        "report_date": utc_date(F.col("timestamp")),
+    }
+    rows, key = tracks.plausible_reports(reports).withColumns(labels).select(*store.columns), ["timestamp", "train_id"]
+    stored = store.read(partition_values(rows, "report_date") if store.exists() else ())
+    dropped = stored.select("train_id", F.explode(positions.dropped_timestamps()).alias("timestamp"))
+    both = stored.unionByName(rows.join(dropped, key, "left_anti"))
+    record = ["tier", "stands_for", "dropped_s"]
+    merged = last_per_key(both, key, ARRIVAL, record=F.max_by(F.struct(*record), F.col("tier") == "thinned"))
+    store.replace(merged.withColumns({name: F.col("record")[name] for name in record}))
 
 
 def thin(store: VersionedTable, before: dt.date, bucket_s: int = 600) -> None:

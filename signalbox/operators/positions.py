@@ -119,13 +119,22 @@ def position_history(reports: DataFrame, order: Sequence[str] = ARRIVAL) -> Data
     return as_stored(last).withColumn("report_date", utc_date(F.col("timestamp")))
 
 
+def dropped_timestamps() -> Column:
+    """The timestamps of the other fixes that a thinned row stands for."""
+    return F.transform("dropped_s", lambda seconds: F.col("timestamp") - seconds)
+
+
 def thinned(history: DataFrame, bucket_s: int) -> DataFrame:
-    """Each train's last row per time bucket. ``stands_for`` is summed, so thinning twice changes nothing."""
+    """Each train's last row per time bucket, standing for all that the others did; thinning twice changes nothing."""
     if DAY_S % bucket_s:
         raise ValueError("buckets must divide a day, so that each date can be thinned alone")
     bucketed = history.withColumn("bucket", floor_to(F.col("timestamp"), bucket_s))
-    last = last_per_key(bucketed, ["bucket", "train_id"], ["timestamp"], total=F.sum("stands_for"))
-    return last.withColumns({"tier": F.lit("thinned"), "stands_for": F.col("total")}).select(*history.columns)
+    # A bucket has at most one fix per second, which bounds this list.
+    covered = F.flatten(F.collect_list(F.array_append(dropped_timestamps(), F.col("timestamp"))))
+    last = last_per_key(bucketed, ["bucket", "train_id"], ["timestamp"], covered=covered)
+    before = F.transform("covered", lambda timestamp: (F.col("timestamp") - timestamp).cast("int"))
+    record = {"stands_for": F.size("covered").cast("bigint"), "dropped_s": F.sort_array(F.array_remove(before, 0))}
+    return last.withColumns(record | {"tier": F.lit("thinned")}).select(*history.columns)
 
 
 def changelog(reports: DataFrame) -> DataFrame:
