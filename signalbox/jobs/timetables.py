@@ -25,13 +25,23 @@ ROUTE_VERSIONS = (
 )
 
 
-def upload(files: DataFrame, bucket: str) -> DataFrame:
+def open_failures(spark: SparkSession, path: str) -> VersionedTable:
+    """The copies that failed in the last upload, each with its reason."""
+    return VersionedTable(spark, path, "object_key string, file_id bigint, error string")
+
+
+def upload(files: DataFrame, bucket: str, failures: str | None = None) -> DataFrame:
     """Copy the newest file of each key into ``bucket``, byte for byte, and report on every copy.
 
-    The report has ``object_key``, ``file_id`` and ``error``, which is null unless the copy failed.
+    The report has ``object_key``, ``file_id`` and ``error``, which is null unless the copy failed: a key may not
+    leave the bucket, and a folder cannot hold a file and a subfolder of one name. Failed copies are also stored
+    in the table ``failures``, if one is named.
     """
     newest = releases.newest_files(releases.with_object_key(files), ["object_key"])
-    return put_objects(newest.select("object_key", "file_id", "content"), bucket)
+    report = put_objects(newest.select("object_key", "file_id", "content"), bucket)
+    if failures:
+        open_failures(files.sparkSession, failures).replace(report.dropna(subset="error"))
+    return report
 
 
 def open_quarantine(spark: SparkSession, destination: str) -> VersionedTable:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.parsing import compact_date_text
 from signalbox.jobs import timetables
+from signalbox.jobs.timetable_export import FILE_NAMES, export, read_export
 from signalbox.operators import releases
 from signalbox.operators.releases import TIMETABLE_FILES, TimetableFile
 from signalbox.sources.objects import fetch_objects
@@ -39,7 +40,7 @@ def _listing(rows: DataFrame, kind: TimetableFile) -> DataFrame:
 def static_files_upload(spark: SparkSession, folder: str) -> DataFrame:
     """Copy every timetable folder into a bucket, and return the size and digest of each stored object."""
     bucket = fresh_folder(spark, "bucket")
-    report = timetables.upload(read_table(spark, folder, "static_files"), bucket)
+    report = timetables.upload(read_table(spark, folder, "static_files"), bucket, f"{bucket}-failures")
     stored = fetch_objects(report.where(F.col("error").isNull()), bucket)
     size, digest = F.length("content").cast("bigint"), F.sha2("content", 256)
     return stored.select("object_key", "file_id", size.alias("size_bytes"), digest.alias("sha256"))
@@ -67,3 +68,10 @@ def stop_release_diff(spark: SparkSession, folder: str) -> DataFrame:
 def route_versions(spark: SparkSession, folder: str) -> DataFrame:
     """A dated history of every route's names and colour across releases."""
     return timetables.store_route_versions(read_table(spark, folder, "static_files"), fresh_folder(spark, "routes"))
+
+
+def timetable_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export each feed's usable timetable as CSV files for journey planners, and return the records read back."""
+    output = fresh_folder(spark, "export")
+    tables = {name: read_table(spark, folder, name) for name in FILE_NAMES}
+    return read_export(export(tables, f"{output}/files", f"{output}/left-out"), f"{output}/files")

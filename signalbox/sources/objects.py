@@ -7,9 +7,10 @@ Arrow's file systems, which cover local and mounted folders, S3, GCS and HDFS.
 import logging
 import os
 import posixpath
+import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -22,40 +23,52 @@ from signalbox.workspace import checkpointed
 # Tasks carry this module's code with them, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# No folder can be named "" or ".", so such a part of a key is stored behind a "%", as is one that looks like that.
+_UNNAMEABLE_PART = re.compile(r"(?<![^/])(%*\.?)(?![^/])")
+_ESCAPED_PART = re.compile(r"(?<![^/])%(%*\.?)(?![^/])")
+
+
+class Bucket:
+    """A bucket or folder as a task sees it."""
 
-class _Bucket:
     def __init__(self, location: str):
         self._fs, self._root = fs.FileSystem.from_uri(location)
 
     def _path(self, key: str) -> str:
-        if {"", ".", ".."} & set(key.split("/")):
-            raise ValueError("the key has an empty, '.' or '..' part")
-        return f"{self._root.rstrip('/')}/{key}"
+        if ".." in key.split("/"):
+            raise ValueError("a '..' in the key would leave the bucket")
+        return f"{self._root.rstrip('/')}/{_UNNAMEABLE_PART.sub(r'%\1', key)}"
 
     def keys(self) -> list[str]:
         entries = self._fs.get_file_info(fs.FileSelector(self._root, recursive=True))
-        return [posixpath.relpath(entry.path, self._root) for entry in entries if entry.is_file]
+        return [_ESCAPED_PART.sub(r"\1", posixpath.relpath(e.path, self._root)) for e in entries if e.is_file]
+
+    def open(self, key: str) -> pa.NativeFile:
+        return self._fs.open_input_stream(self._path(key), compression=None)
 
     def get(self, key: str) -> bytes:
-        with self._fs.open_input_stream(self._path(key), compression=None) as stream:
+        with self.open(key) as stream:
             return stream.read()
 
     def put(self, key: str, content: bytes) -> None:
+        if self._fs.get_file_info(self._path(key)).size != len(content) or self.get(key) != content:
+            self.write(key, [content])
+
+    def write(self, key: str, parts: Iterable[bytes]) -> None:
         path = self._path(key)
-        if self._fs.get_file_info(path).size == len(content) and self.get(key) == content:
-            return
         # An object store shows an object only once it is complete; a folder needs a rename for that.
         in_folder = self._fs.type_name in ("local", "hdfs")
         target = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}" if in_folder else path
         if in_folder:
             self._fs.create_dir(posixpath.dirname(path))
-        with self._fs.open_output_stream(target, compression=None) as stream:
-            stream.write(content)
+        with self._fs.open_output_stream(target, compression=None, buffer_size=1 << 16) as stream:
+            stream.writelines(parts)
         if in_folder:
             self._fs.move(target, path)
 
 
-def _absolute(location: str) -> str:
+def absolute(location: str) -> str:
+    """The location in a form that means the same to every executor."""
     return location if urlsplit(location).scheme else os.path.abspath(location)
 
 
@@ -65,10 +78,10 @@ def put_objects(objects: DataFrame, location: str) -> DataFrame:
     Returns the other columns and ``error``, which is null for a successful copy. Objects that exist are
     overwritten unless they already hold the same bytes, so a task can safely run twice.
     """
-    location = _absolute(location)
+    location = absolute(location)
     kept = objects.drop("content").schema
 
-    def try_put(bucket: _Bucket, key: str, content: bytes) -> str | None:
+    def try_put(bucket: Bucket, key: str, content: bytes) -> str | None:
         try:
             bucket.put(key, content)
         except (OSError, ValueError) as error:
@@ -76,7 +89,7 @@ def put_objects(objects: DataFrame, location: str) -> DataFrame:
         return None
 
     def put_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket = _Bucket(location)
+        bucket = Bucket(location)
         for batch in batches:
             pairs = zip(batch["object_key"], batch["content"])
             errors = [try_put(bucket, key.as_py(), content.as_py()) for key, content in pairs]
@@ -90,16 +103,16 @@ def put_objects(objects: DataFrame, location: str) -> DataFrame:
 
 def list_objects(spark: SparkSession, location: str) -> DataFrame:
     """The ``object_key`` of everything stored at ``location``, spread over tasks for fetching."""
-    keys = pa.table({"object_key": pa.array(_Bucket(_absolute(location)).keys(), pa.string())})
+    keys = pa.table({"object_key": pa.array(Bucket(absolute(location)).keys(), pa.string())})
     return spark.createDataFrame(keys).repartition(spark.sparkContext.defaultParallelism)
 
 
 def fetch_objects(keys: DataFrame, location: str) -> DataFrame:
     """Add the ``content`` stored under each row's ``object_key``. A task holds one object at a time."""
-    location = _absolute(location)
+    location = absolute(location)
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket = _Bucket(location)
+        bucket = Bucket(location)
         for batch in batches:
             for row, key in enumerate(batch["object_key"].to_pylist()):
                 yield batch.slice(row, 1).append_column("content", pa.array([bucket.get(key)], pa.binary()))

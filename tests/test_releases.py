@@ -10,6 +10,7 @@ from signalbox.jobs import timetables
 from signalbox.operators.releases import ROUTES, STOPS, TIMETABLE_FILES, TimetableFile
 from signalbox.plans import releases
 from signalbox.sources.tables import read_table
+from signalbox.sources.objects import fetch_objects, list_objects
 from tests.support import assert_same_rows, frame, grouped, table_rows, tuples
 
 COLUMNS = {column: type_name for kind in TIMETABLE_FILES for column, type_name in kind.columns.items()}
@@ -154,6 +155,16 @@ def test_upload_overwrites_reports_failures_and_stays_in_its_bucket(spark, tmp_p
     assert not (tmp_path / "escaped").exists()
 
 
+def test_keys_that_no_folder_can_name_are_stored_and_failures_kept(spark, tmp_path):
+    names = ["docs", "docs/a.txt", "sub//b.txt", "sub/b.txt", "sub/%/b.txt", "./c.txt", "c.txt", "end/"]
+    bucket, failures = str(tmp_path / "bucket"), str(tmp_path / "failures")
+    timetables.upload(release(spark, *(("1", name, name.encode()) for name in names)), bucket, failures)
+    ((failed, _, reason),) = tuples(timetables.open_failures(spark, failures).read())
+    assert failed in ("1/docs", "1/docs/a.txt") and reason
+    stored = dict(tuples(fetch_objects(list_objects(spark, bucket), bucket)))
+    assert stored == {f"1/{name}": name.encode() for name in names if f"1/{name}" != failed}
+
+
 def test_stop_changes_between_releases(spark, folder):
     expected = []
     for (feed,), files in grouped(files_of(folder, STOPS), "feed_id").items():
