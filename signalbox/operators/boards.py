@@ -1,17 +1,69 @@
 """Planned departures, corrected by where the trains are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalbox.functions.geo import on_earth, position
+from signalbox.functions.times import epoch_seconds
+from signalbox.operators.delays import with_service_date
 from signalbox.operators.positions import MAX_LIVE_AGE_S
-from signalbox.operators.progress import due_s, snap_to_paths
+from signalbox.operators.progress import advance_m, due_s, snap_to_paths
+from signalbox.operators.sequences import last_per_key
 from signalbox.operators.stations import AT_STOP_M
+from signalbox.operators.tracks import COORDINATES, STILL_WITHIN_M, has_plausible_time
+from signalbox.schemas import ARRIVAL
 
 DATED_TRIP = ["trip_id", "service_date"]
 # How long after its planned start a trip may stay unheard, while its feed reports others.
 CANCELLED_AFTER_S = 300
 
 
+def sightings(reports: DataFrame) -> DataFrame:
+    """Every report that names a dated trip, and whether it is ``placed`` by a train, a time and a position.
+
+    A report without a time, or from a clock that runs fast, counts as made when it arrived.
+    """
+    placed = F.col("train_id").isNotNull() & has_plausible_time() & on_earth(position())
+    made_at = F.least(F.when(has_plausible_time(), F.col("timestamp")), epoch_seconds(F.col("proctime")))
+    named = with_service_date(reports).dropna(subset="trip_id")
+    return named.withColumns({"placed": F.coalesce(placed, F.lit(False)), "timestamp": made_at})
+
+
+def latest_sightings(rows: DataFrame) -> DataFrame:
+    """Per dated trip, the last two sightings that are placed, which give its direction, and two that are not."""
+    newest_first = Window.partitionBy(*DATED_TRIP, "placed").orderBy(F.desc("timestamp"))
+    distinct = last_per_key(rows, [*DATED_TRIP, "placed", "timestamp"], ARRIVAL)
+    return distinct.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= 2).drop("age")
+
+
+def fresh_sightings(rows: DataFrame, now_s: int) -> DataFrame:
+    """The sightings that still say something about the present."""
+    return rows.where(F.col("timestamp") >= now_s - MAX_LIVE_AGE_S)
+
+
+def _progress(trip_positions: DataFrame, day_starts: DataFrame, segments: DataFrame, now_s: int) -> DataFrame:
+    """Each running trip's ``next_call`` and when it was due at its place.
+
+    Where a trip passes the same track more than once, the pass is the one in the direction that the train last
+    moved in, and among those the one planned nearest in time.
+    """
+    in_trip = Window.partitionBy(*DATED_TRIP).orderBy("timestamp")
+    linked = trip_positions.where("placed").withColumns(
+        {"before": F.lag(F.struct(*COORDINATES)).over(in_trip), "is_last": F.lead("timestamp").over(in_trip).isNull()}
+    )
+    latest = fresh_sightings(linked.where("is_last"), now_s).join(day_starts, DATED_TRIP)
+    seen_s = (F.col("timestamp") - F.col("day_start")).alias("seen_s")
+    backwards = F.coalesce(advance_m(position("before")) < -STILL_WITHIN_M, F.lit(False))
+    still_at_start = F.col("along_m") - F.col("from_m") <= AT_STOP_M
+    return snap_to_paths(
+        latest.select(*DATED_TRIP, "train_id", seen_s, "before", *COORDINATES),
+        segments,
+        doubt=F.struct(backwards, due_s().isNull(), F.abs(F.col("seen_s") - due_s())),
+        next_call=F.when(still_at_start, F.col("start.stop_sequence")).otherwise(F.col("end.stop_sequence")),
+        due_s=F.round(due_s()).cast("bigint"),
+    )
+
+
 def expected_departures(departures: DataFrame, trip_positions: DataFrame, segments: DataFrame, now_s: int) -> DataFrame:
     """The departures still to come at ``now_s``, with ``expected_at``, ``delay_s`` and a ``status``.
 
@@ -20,20 +72,14 @@ def expected_departures(departures: DataFrame, trip_positions: DataFrame, segmen
     * ``cancelled``: the trip should be under way but was never heard, although its feed is reporting.
     * ``scheduled``: nothing is known, so the planned time stands.
     """
-    fresh = trip_positions.where(F.col("timestamp") >= now_s - MAX_LIVE_AGE_S)
-    still_at_start = F.col("along_m") - F.col("from_m") <= AT_STOP_M
-    progress = snap_to_paths(
-        fresh.select(*DATED_TRIP, "train_id", "timestamp", "latitude", "longitude"),
-        segments,
-        next_call=F.when(still_at_start, F.col("start.stop_sequence")).otherwise(F.col("end.stop_sequence")),
-        due_s=F.round(due_s()).cast("bigint"),
-    )
-    heard = trip_positions.select(*DATED_TRIP, F.col("timestamp").alias("trip_heard_at"))
+    fresh = fresh_sightings(trip_positions, now_s)
+    progress = _progress(trip_positions, departures.select(*DATED_TRIP, "day_start").distinct(), segments, now_s)
+    heard = trip_positions.groupBy(*DATED_TRIP).agg(F.max("timestamp").alias("trip_heard_at"))
     feeds_heard = departures.join(fresh, DATED_TRIP).groupBy("feed_id").agg(F.max("timestamp").alias("feed_heard_at"))
 
     live = F.col("train_id").isNotNull()
     missing = F.col("trip_heard_at").isNull() & (F.col("feed_heard_at") > F.col("starts_at") + CANCELLED_AFTER_S)
-    lateness = F.greatest(F.col("timestamp") - F.col("day_start") - F.col("due_s"), F.lit(0))
+    lateness = F.greatest(F.col("seen_s") - F.col("due_s"), F.lit(0))
     planned = F.col("planned_at")
     return (
         departures.withColumnRenamed("departs_at", "planned_at")

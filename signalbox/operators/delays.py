@@ -1,8 +1,9 @@
 """Observed running against the timetable. A train is at a call while it has a fix near the call's stop."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions.names import line_of
@@ -124,10 +125,45 @@ def segment_times(runs: DataFrame, stop_times: DataFrame, stops: DataFrame) -> D
     return exact_percentiles(samples, ["feed_id", "from_stop_id", "to_stop_id"], "seconds", percents)
 
 
+def _visits(runs: DataFrame, stops: DataFrame) -> DataFrame:
+    """When each run ``came_at`` a stop: its fixes there whose preceding fix was not."""
+    numbered = runs.withColumn("fix", F.row_number().over(Window.partitionBy(*RUN).orderBy("timestamp")))
+    at_stops = join_stops_within(numbered, stops.select(*STOP, "stop_lat", "stop_lon"), AT_STOP_M)
+    stayed = F.lag("fix").over(Window.partitionBy(*RUN, *STOP).orderBy("fix")).eqNullSafe(F.col("fix") - 1)
+    arrivals = at_stops.withColumn("stayed", stayed).where("NOT stayed")
+    return arrivals.select(*RUN, *STOP, F.col("timestamp").alias("came_at"))
+
+
+def arrivals_in_order(runs: DataFrame, calls: DataFrame, stops: DataFrame) -> DataFrame:
+    """The calls at which each run was seen and when it ``came_at`` them, even if its trip calls at a stop twice.
+
+    The calls at stops that the trip serves once are landmarks. After each landmark that the run was seen at,
+    its first, second and later visits to any other stop are matched with the calls there in turn.
+    """
+    calls = checkpointed(calls.join(calls.groupBy("trip_id", *STOP).count(), ["trip_id", *STOP]))
+    repeated = calls.where(F.col("count") > 1)
+    if repeated.isEmpty():
+        return stays_at_calls(runs, calls, stops).drop("left_at", "count")
+    runs = checkpointed(runs)
+    landmarks = checkpointed(stays_at_calls(runs, calls.where(F.col("count") == 1), stops).drop("left_at"))
+    visits = checkpointed(_visits(runs.join(repeated, "trip_id", "left_semi"), stops))
+    expected = visits.select(*RUN, *STOP).distinct().join(repeated, ["trip_id", *STOP])
+
+    def in_turn(rows: DataFrame, order: str) -> DataFrame:
+        marks = landmarks.select(*RUN, order, F.col("stop_sequence").alias("mark")).join(repeated, "trip_id", "semi")
+        passed = F.coalesce(F.max("mark").over(Window.partitionBy(*RUN).orderBy(order)), F.lit(-math.inf))
+        placed = rows.unionByName(marks, allowMissingColumns=True).withColumn("passed", passed).where("mark IS NULL")
+        turn = F.row_number().over(Window.partitionBy(*RUN, *STOP, "passed").orderBy(order))
+        return placed.withColumn("turn", turn).drop("mark")
+
+    matched = in_turn(visits, "came_at").join(in_turn(expected, "stop_sequence"), [*RUN, *STOP, "passed", "turn"])
+    return landmarks.union(matched.select(*landmarks.columns)).drop("count")
+
+
 def run_delays(runs: DataFrame, stop_times: DataFrame, stops: DataFrame, agencies: DataFrame) -> DataFrame:
     """Each run's ``first`` and ``last`` observed call, with the stop, the time and the delay there."""
     calls = with_call_seconds(stop_times).select("trip_id", "stop_sequence", *STOP, "arrival_s").dropna()
-    seen = stays_at_calls(runs, calls, stops).withColumnRenamed("came_at", "at")
+    seen = arrivals_in_order(runs, calls, stops).withColumnRenamed("came_at", "at")
     delayed = with_zone(with_service_date(seen), agencies).withColumn("delay_s", F.col("at") - _planned("arrival_s"))
     call = F.struct("stop_sequence", *STOP, "at", "delay_s")
     return delayed.groupBy("train_id", "trip_id", "service_date").agg(

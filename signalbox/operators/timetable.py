@@ -135,6 +135,27 @@ def peak_fleet(trips: DataFrame, stop_times: DataFrame, days: DataFrame) -> Data
     )
 
 
+def departure_calls(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """The calls at which a train departs, with their trip's columns. A trip's last call is an arrival only."""
+    calls = with_call_seconds(stop_times).select("trip_id", "stop_sequence", "stop_id", "departure_s").dropna()
+    return calls.join(trips.join(trip_starts(stop_times), "trip_id"), "trip_id").where("stop_sequence < last_call")
+
+
+def with_day_start(rows: DataFrame, agencies: DataFrame) -> DataFrame:
+    """Add ``day_start``, the epoch second from which the times of each row's feed and ``service_date`` count."""
+    day_start = service_day_start(F.col("service_date"), F.col("zone"))
+    return with_zone(rows, agencies).withColumn("day_start", day_start).drop("zone")
+
+
+def as_departures(calls: DataFrame) -> DataFrame:
+    """Departure calls that have a date and its start, with when they depart and when their trip ``starts_at``."""
+    return calls.select(
+        *("feed_id", "stop_id", "trip_id", "service_date", "stop_sequence", "trip_headsign", "day_start"),
+        (F.col("day_start") + F.col("start_s")).alias("starts_at"),
+        (F.col("day_start") + F.col("departure_s")).alias("departs_at"),
+    )
+
+
 def planned_departures(
     trips: DataFrame,
     stop_times: DataFrame,
@@ -144,32 +165,11 @@ def planned_departures(
     from_s: int,
     to_s: int,
 ) -> DataFrame:
-    """Every departure between two epoch seconds, both included, with when its trip ``starts_at``.
-
-    A trip's last call is an arrival only.
-    """
+    """Every departure between two epoch seconds, both included."""
     dates = utc_date(F.lit(from_s - _LATEST_CALL_S - DAY_S)), utc_date(F.lit(to_s + DAY_S))
-    days = with_zone(service_days(calendars, calendar_dates, dates), agencies).select(
-        *SERVICE, "service_date", service_day_start(F.col("service_date"), F.col("zone")).alias("day_start")
-    )
-    calls = with_call_seconds(stop_times).select("trip_id", "stop_sequence", "stop_id", "departure_s")
-    return (
-        calls.join(trips.join(trip_starts(stop_times), "trip_id"), "trip_id")
-        .where(F.col("stop_id").isNotNull() & (F.col("stop_sequence") < F.col("last_call")))
-        .join(days, SERVICE)
-        .select(
-            "feed_id",
-            "stop_id",
-            "trip_id",
-            "service_date",
-            "stop_sequence",
-            "trip_headsign",
-            "day_start",
-            (F.col("day_start") + F.col("start_s")).alias("starts_at"),
-            (F.col("day_start") + F.col("departure_s")).alias("departs_at"),
-        )
-        .where(F.col("departs_at").between(from_s, to_s))
-    )
+    days = with_day_start(service_days(calendars, calendar_dates, dates).select(*SERVICE, "service_date"), agencies)
+    departures = as_departures(departure_calls(trips, stop_times).join(days, SERVICE))
+    return departures.where(F.col("departs_at").between(from_s, to_s))
 
 
 def first_departures(departures: DataFrame, time: str, places: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalbox.operators import delays, timetable, tracks
+from signalbox.operators import connections, delays, timetable, tracks
 from signalbox.plans.scratch import drained_run
 from signalbox.sources.tables import read_table, read_tables, table_path
 from signalbox.sources.topics import FolderTopic
@@ -52,6 +52,11 @@ def segment_travel_times(spark: SparkSession, folder: str) -> DataFrame:
     return delays.segment_times(_runs(spark, folder), *read_tables(spark, folder, "stop_times", "stops"))
 
 
+def connection_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """How often planned changes of train really work, per station and pair of lines."""
+    return connections.reliability(_runs(spark, folder), *read_tables(spark, folder, "trips", "stop_times", "stops"))
+
+
 def knock_on_delays(spark: SparkSession, folder: str) -> DataFrame:
     """One row per incident: the trip on which a delay began, and what it cost the train's later trips."""
     ends = delays.run_delays(_runs(spark, folder), *read_tables(spark, folder, "stop_times", "stops", "agencies"))

@@ -90,3 +90,18 @@ SELECT * EXCLUDE (times), times[(samples + 1) // 2] AS median_s, times[(9 * samp
        times[samples] AS max_s
 FROM gathered
 """
+
+CONNECTION_RELIABILITY = f"""
+WITH {_AT_CALLS},
+ends AS (SELECT trip_id, min(stop_sequence) AS first_call, max(stop_sequence) AS last_call FROM calls GROUP BY ALL),
+visits AS (
+    SELECT trip_id, stop_sequence, start_date, seen.feed_id, stop_id, arrival_s, departure_s, first_call, last_call,
+           {line("trips.route_id")} AS line_id, min(timestamp) AS came_at, max(timestamp) AS left_at
+    FROM at_calls seen JOIN trips USING (trip_id) JOIN ends USING (trip_id) GROUP BY ALL)
+SELECT feed_id, stop_id, a.line_id AS from_line_id, b.line_id AS to_line_id, count(*) AS connections,
+       count(*) FILTER (b.left_at - a.came_at >= 120) AS held, held / connections AS held_share
+FROM visits a JOIN visits b USING (feed_id, stop_id, start_date)
+WHERE a.line_id <> b.line_id AND a.stop_sequence > a.first_call AND b.stop_sequence < b.last_call
+  AND b.departure_s - a.arrival_s BETWEEN 120 AND 900
+GROUP BY feed_id, stop_id, a.line_id, b.line_id
+"""

@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 
 from signalbox.functions.times import HOUR_S
 from signalbox.operators import boards, timetable, tracks
-from signalbox.operators.delays import with_service_date
 from signalbox.operators.messages import parse_reports
 from signalbox.operators.progress import path_segments
-from signalbox.operators.report_audit import report_lag
-from signalbox.operators.sequences import last_per_key
 from signalbox.sources.tables import read_tables
 from signalbox.sources.topics import Start, Topic
 from signalbox.sources.versioned import VersionedTable
 from signalbox.streaming.clock import advanced_clock, clock_seconds
 from signalbox.streaming.runner import StreamSettings, run_batches
-from signalbox.workspace import checkpointed
+from signalbox.workspace import checkpointed, written
 
 BOARDS = (
     "feed_id string, stop_id string, place int, trip_id string, service_date date, stop_sequence int, "
@@ -26,15 +23,9 @@ BOARDS = (
 )
 _TRIP_POSITIONS = (
     "trip_id string, service_date date, train_id string, timestamp bigint, latitude double, longitude double, "
-    "proctime timestamp_ntz, msg_offset bigint, entity_pos int"
+    "placed boolean, msg_offset bigint, entity_pos int"
 )
 
-# A train may be this late and still be shown; a trip is remembered this long after it was last heard.
-_LATEST_S = 2 * HOUR_S
-_REMEMBERED_S = 24 * HOUR_S
-# A report from farther in the future would hide all true ones until that time came.
-_MAX_AHEAD_S = 60
-
 
 @dataclass(frozen=True)
 class Timetable:
@@ -68,35 +59,36 @@ def serve_departure_boards(
 ) -> None:
     """After every batch, replace each station's next ``places`` departures within ``ahead_s``.
 
-    The timetable is expanded once per hour of the stream's clock, not once per batch.
+    The timetable is expanded once per hour of the stream's clock, not once per batch. A trip that is reporting
+    keeps its remaining calls however late it runs, and is forgotten once it is silent and due to have ended.
     """
     spark = plan.trips.sparkSession
     trip_positions = VersionedTable(spark, f"{folder}/trip_positions", _TRIP_POSITIONS)
     table = open_boards(spark, folder)
-    order = ["timestamp", *topic.order, "entity_pos"]
+    calls = written(timetable.departure_calls(plan.trips, plan.stop_times))
+    segments = written(path_segments(plan.stop_times, plan.stops))
 
     @lru_cache(maxsize=1)
-    def plan_for(hour: int) -> tuple[DataFrame, DataFrame]:
-        period = hour * HOUR_S - _LATEST_S, (hour + 1) * HOUR_S + ahead_s
+    def plan_for(hour: int) -> DataFrame:
         tables = plan.trips, plan.stop_times, plan.calendars, plan.calendar_dates, plan.agencies
-        departures = checkpointed(timetable.planned_departures(*tables, *period))
-        # Only a trip that has begun, or is about to, can have a train on its path.
-        imminent = departures.where(F.col("departs_at") < (hour + 2) * HOUR_S).select("trip_id").distinct()
-        calls = plan.stop_times.join(imminent, "trip_id", "left_semi")
-        return departures, checkpointed(path_segments(calls, plan.stops))
+        return checkpointed(timetable.planned_departures(*tables, hour * HOUR_S, (hour + 1) * HOUR_S + ahead_s))
 
     def refresh(messages: DataFrame, _: str) -> None:
         clock = advanced_clock(trip_positions, messages)
         if clock is None:
             return
-        now_s = clock_seconds(clock)
+        now_s, trip = clock_seconds(clock), boards.DATED_TRIP
         reports = parse_reports(messages, ["train_id", "timestamp", *tracks.COORDINATES, *tracks.TRIP_COLUMNS])
-        usable = with_service_date(tracks.plausible_reports(reports).where(report_lag() >= -_MAX_AHEAD_S))
-        known = trip_positions.read().unionByName(usable.dropna(subset="trip_id").select(*trip_positions.columns))
-        recent = known.where(F.col("timestamp") >= now_s - _REMEMBERED_S)
-        trip_positions.replace(last_per_key(recent, boards.DATED_TRIP, order), clock=clock)
-
-        departures, segments = plan_for(now_s // HOUR_S)
+        known = trip_positions.read().union(boards.sightings(reports).select(*trip_positions.columns))
+        latest = checkpointed(boards.latest_sightings(known))
+        dated_calls = timetable.with_day_start(latest.select(*trip).distinct().join(calls, "trip_id"), plan.agencies)
+        of_heard = checkpointed(timetable.as_departures(dated_calls))
+        reporting = boards.fresh_sightings(latest, now_s).select(*trip)
+        unfinished = of_heard.where(F.col("departs_at") >= now_s).select(*trip).union(reporting)
+        trip_positions.replace(latest.join(unfinished, trip, "left_semi"), clock=clock)
+
+        others = plan_for(now_s // HOUR_S).join(reporting, trip, "left_anti")
+        departures = checkpointed(of_heard.join(reporting, trip, "left_semi").unionByName(others))
         expected = boards.expected_departures(departures, trip_positions.read(), segments, now_s)
         table.replace(
             timetable.first_departures(expected.where(F.col("expected_at") <= now_s + ahead_s), "expected_at", places)

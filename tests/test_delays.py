@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from signalbox.operators.timetable import WEEKDAYS
 from signalbox.plans import punctuality
 from signalbox.sources.tables import table_path
@@ -13,12 +15,12 @@ from tests.support import T0, at, grouped, land, nested, records, tuples, write_
 LONGITUDES = {"a": 8.0, "b": 8.1, "c": 8.2}
 
 
-def shuttle(**starts: int) -> dict[str, list]:
-    """Trips from a to c, by name and starting minute of the day."""
+def shuttle(path: str = "abc", **starts: int) -> dict[str, list]:
+    """Trips along the stops of ``path``, by name and starting minute of the day."""
     calls = [
         (trip, "1", number, stop, *[f"{(minute + 10 * number) // 60}:{(minute + 10 * number) % 60:02d}:00"] * 2)
         for trip, minute in starts.items()
-        for number, stop in enumerate(LONGITUDES)
+        for number, stop in enumerate(path)
     ]
     dates = {"start_date": dt.date(2025, 4, 4), "end_date": dt.date(2025, 4, 4)}
     return {
@@ -113,3 +115,50 @@ def test_boards_are_ordered_on_dirty_input(spark, folder):
         assert all(
             row["expected_at"] == row["planned_at"] + (row["delay_s"] or 0) >= row["planned_at"] for row in board
         )
+
+
+def test_a_trip_that_calls_twice_at_a_stop_is_late_where_it_was(spark, tmp_path):
+    seen = {
+        "late": [("a", 0), ("a", 1), ("b", 10), ("c", 20), ("b", 40), ("a", 55), ("a", 56)],
+        "punctual": [("a", 0), ("b", 10), ("c", 20), ("b", 30), ("a", 40)],
+        "picked_up": [("c", 20), ("a", 47)],
+    }
+    sightings = [sighting(trip, trip, 480 + minute, LONGITUDES[stop]) for trip in seen for stop, minute in seen[trip]]
+    reports = [row | {"msg_offset": n, "entity_pos": 0, "proctime": at(T0)} for n, row in enumerate(sightings)]
+    folder = write_tables(tmp_path, vehicle_reports=reports, **shuttle("abcba", **dict.fromkeys(seen, 480)))
+    incidents = punctuality.knock_on_delays(spark, folder)
+    assert tuples(incidents.select("trip_id", "total_delay_s")) == [("late", 900), ("picked_up", 420)]
+
+
+@pytest.mark.parametrize(
+    ("path", "trips", "expected"),
+    [
+        (
+            "abc",
+            {"late": (330, [(515, 8.05)]), "fast_clock": (505, [(517, 8.05)]), "unplaced": (506, [(515, None)])},
+            [("fast_clock", 1, "live", 300), ("late", 1, "live", 10_800), ("unplaced", 1, "scheduled", None)],
+        ),
+        (
+            "abcba",
+            {"returning": (490, [(515, 8.15)]), "late_outbound": (480, [(513, 8.13), (515, 8.15)])},
+            [("late_outbound", 2, "live", 1200), ("late_outbound", 3, "live", 1200), ("returning", 3, "live", 0)],
+        ),
+    ],
+    ids=["any reporting trip is shown", "the pass follows direction and plan"],
+)
+def test_boards_at_one_moment(spark, tmp_path, path, trips, expected):
+    entities = [nested(sighting(trip, trip, *fix)) for trip, (_, fixes) in trips.items() for fix in fixes]
+    plan = shuttle(path, **{trip: start for trip, (start, _) in trips.items()})
+    folder = write_tables(tmp_path, feed_messages=[(1, json.dumps(entities), at(T0 + 60 * 515))], **plan)
+    board = punctuality.live_departure_boards(spark, folder)
+    assert tuples(board.select("trip_id", "stop_sequence", "status", "delay_s")) == expected
+
+
+def test_a_connection_needs_its_change_time_both_as_planned_and_as_run(spark, tmp_path):
+    starts = {"in": 480, "too_soon": 481, "held": 482, "missed": 495, "too_late": 496}
+    at_b = {"in": 505, "too_soon": 510, "held": 507, "missed": 506, "too_late": 510}
+    plan = shuttle(**starts) | {"trips": [(trip, "1", f"1-{trip == 'in'}-x", "daily", "c", 0) for trip in starts]}
+    arrival = {"msg_offset": 0, "proctime": at(T0)}
+    reports = [sighting(trip, trip, at_b[trip], 8.1) | arrival | {"entity_pos": n} for n, trip in enumerate(starts)]
+    found = punctuality.connection_reliability(spark, write_tables(tmp_path, vehicle_reports=reports, **plan))
+    assert tuples(found) == [("1", "b", "1-True", "1-False", 2, 1, 0.5)]
