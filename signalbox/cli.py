@@ -8,14 +8,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalbox.jobs import exports, history, live_table, snapshots, timetables
+from signalbox.jobs import exports, history, live_table, snapshots, timetable_export, timetables
 from signalbox.plans.catalog import QUERIES
 from signalbox.schemas import TABLES
 from signalbox.session import build_session
 from signalbox.sources.keyed import KeyedTable
 from signalbox.sources.raw_files import scan_release, stream_bodies
-from signalbox.sources.tables import read_table, stream_files
-from signalbox.sources.topics import Start, open_topic
+from signalbox.sources.tables import BATCH_BYTES, read_table, stream_files
+from signalbox.sources.topics import Start, Topic, open_topic
 from signalbox.streaming import activity, alerts, archive, boards, live, publish, spells, traffic
 from signalbox.streaming.runner import StreamSettings
 
@@ -27,6 +27,11 @@ def _start(text: str) -> Start:
     return text if text in ("earliest", "latest") else dt.datetime.fromisoformat(text)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, os.path.expandvars(value)
+
+
 # An option is required unless it has a default or is a switch.
 _OPTIONS = {
     "snapshots": {"help": "Parquet files in the shape of feed_snapshots"},
@@ -36,12 +41,22 @@ _OPTIONS = {
     "released-on": {"default": None, "type": dt.date.fromisoformat, "help": "date of a raw release (today)"},
     "tables": {"help": "folder with one <name>.parquet per input table"},
     "topic": {"help": "kafka://host:port/name, or a folder"},
+    "group": {"default": None, "help": "Kafka consumer group"},
+    "client": {
+        "default": [],
+        "action": "append",
+        "type": _setting,
+        "metavar": "KEY=VALUE",
+        "help": "a setting of the Kafka client; may be repeated, and $NAME in a value is read from the environment",
+    },
     "table": {"help": "the live table: a jdbc: URL, or a folder"},
     "destination": {"help": "folder or bucket for the output"},
     "rejected": {"help": "folder for input that is set aside"},
+    "failures": {"default": None, "help": "folder for a table of the copies that failed"},
     "progress": {"help": "folder in which progress is saved; use the same one to resume"},
     "start": {"default": "latest", "type": _start, "help": "latest (default), earliest or a UTC time"},
     "interval": {"default": 30.0, "type": float, "help": "seconds between batches (30)"},
+    "batch-bytes": {"default": BATCH_BYTES, "type": int, "help": "about how much input a batch takes (1 GiB)"},
     "drain": {"action": "store_true", "help": "handle what has arrived, then exit"},
     "by-event-time": {"action": "store_true", "help": "never let a stale report replace a newer position"},
     "strict": {"action": "store_true", "help": "fail on an unreadable number"},
@@ -49,7 +64,8 @@ _OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
     "output": {"default": None, "help": "new Parquet folder for the result; otherwise its first rows are shown"},
 }
-_STREAM = ("progress", "interval", "drain")
+_TOPIC = ("topic", "group", "client")
+_STREAM = ("progress", "interval", "batch-bytes", "drain")
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -67,18 +83,23 @@ def _settings(args: argparse.Namespace) -> StreamSettings:
     return StreamSettings(args.progress, args.drain, args.interval)
 
 
+def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
+    client = dict(args.client) | ({"group.id": args.group} if args.group else {})
+    return open_topic(spark, args.topic, client, getattr(args, "batch_bytes", BATCH_BYTES))
+
+
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(path)
 
 
 def _report_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return stream_files(spark, args.reports, TABLES["vehicle_reports"])
+    return stream_files(spark, args.reports, TABLES["vehicle_reports"], args.batch_bytes)
 
 
 def _snapshot_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.raw_feed:
-        return stream_bodies(spark, args.snapshots, args.raw_feed)
-    return stream_files(spark, args.snapshots, TABLES["feed_snapshots"])
+        return stream_bodies(spark, args.snapshots, args.raw_feed, args.batch_bytes)
+    return stream_files(spark, args.snapshots, TABLES["feed_snapshots"], args.batch_bytes)
 
 
 def _release_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -92,72 +113,77 @@ def _live_table(spark: SparkSession, args: argparse.Namespace) -> KeyedTable:
     return live_table.open_live_table(spark, args.table, login)
 
 
-@_command("snapshots", "raw-feed", "topic", "rejected", *_STREAM)
+@_command("snapshots", "raw-feed", *_TOPIC, "rejected", *_STREAM)
 def publish_feed(spark, args):
     """Publish snapshots to the topic as they land."""
-    publish.publish_snapshots(
-        _snapshot_stream(spark, args), open_topic(spark, args.topic), args.rejected, _settings(args)
-    )
+    polls = _snapshot_stream(spark, args)
+    publish.publish_snapshots(polls, _topic(spark, args), args.rejected, _settings(args), args.raw_feed)
 
 
-@_command("snapshots", "topic", "progress")
+@_command("snapshots", *_TOPIC, "progress")
 def publish_slots(spark, args):
     """Publish the schedule slots that have landed since the last run, and exit."""
-    publish.publish_slots(_read(spark, args.snapshots, "feed_snapshots"), open_topic(spark, args.topic), args.progress)
+    publish.publish_slots(_read(spark, args.snapshots, "feed_snapshots"), _topic(spark, args), args.progress)
 
 
-@_command("topic", "table", "start", "by-event-time", "strict", *_STREAM)
+@_command(*_TOPIC, "table", "start", "by-event-time", "strict", *_STREAM)
 def live_positions(spark, args):
-    """Keep the live table up to date from the topic."""
-    topic, table = open_topic(spark, args.topic), _live_table(spark, args)
+    """Keep the live table up to date from the topic; one that another consumer left is taken over as it is."""
+    topic, table = _topic(spark, args), _live_table(spark, args)
     live.track_live_positions(topic, table, _settings(args), args.start, args.by_event_time, args.strict)
 
 
-@_command("snapshots", "raw-feed", "topic", "rejected", "table", *_STREAM)
+@_command("snapshots", "raw-feed", *_TOPIC, "rejected", "table", *_STREAM)
 def feed_to_live_table(spark, args):
     """Publish snapshots and keep the live table up to date, in one process."""
-    topic, table = open_topic(spark, args.topic), _live_table(spark, args)
-    live.run_feed_to_live_table(_snapshot_stream(spark, args), topic, args.rejected, table, _settings(args))
+    polls, topic, table = _snapshot_stream(spark, args), _topic(spark, args), _live_table(spark, args)
+    live.run_feed_to_live_table(polls, topic, args.rejected, table, _settings(args), args.raw_feed)
 
 
-@_command("topic", "tables", "destination", "start", *_STREAM)
+@_command(*_TOPIC, "tables", "destination", "start", *_STREAM)
 def dashboard(spark, args):
     """Keep the table of running trains and busy lines up to date."""
     routes = read_table(spark, args.tables, "routes")
-    live.serve_dashboard(open_topic(spark, args.topic), routes, args.destination, _settings(args), args.start)
+    live.serve_dashboard(_topic(spark, args), routes, args.destination, _settings(args), args.start)
 
 
-@_command("topic", "tables", "destination", "start", *_STREAM)
+@_command(*_TOPIC, "tables", "destination", "start", *_STREAM)
 def departure_boards(spark, args):
     """Keep every station's departure board up to date."""
-    topic, plan = open_topic(spark, args.topic), boards.Timetable.read(spark, args.tables)
+    topic, plan = _topic(spark, args), boards.Timetable.read(spark, args.tables)
     boards.serve_departure_boards(topic, plan, args.destination, _settings(args), args.start)
 
 
-@_command("topic", "destination", "start", *_STREAM)
+@_command(*_TOPIC, "destination", "start", *_STREAM)
 def archive_topic(spark, args):
     """Archive the topic's messages by date of arrival."""
-    archive.archive_messages(open_topic(spark, args.topic), args.destination, _settings(args), args.start)
+    archive.archive_messages(_topic(spark, args), args.destination, _settings(args), args.start)
 
 
-@_command("topic", "destination", "start", *_STREAM)
+@_command(*_TOPIC, "destination", "start", *_STREAM)
 def archive_reports(spark, args):
     """Archive the topic's entities in the shape of vehicle_reports."""
-    archive.archive_reports(open_topic(spark, args.topic), args.destination, _settings(args), args.start)
+    archive.archive_reports(_topic(spark, args), args.destination, _settings(args), args.start)
+
 
+@_command(*_TOPIC, "destination", "start", *_STREAM)
+def archive_entities(spark, args):
+    """Archive the topic's entities whole, with all their fields."""
+    archive.archive_entities(_topic(spark, args), args.destination, _settings(args), args.start)
 
-@_command("topic", "destination", "start", *_STREAM)
+
+@_command(*_TOPIC, "destination", "start", *_STREAM)
 def topic_traffic(spark, args):
     """Keep counts of what the topic carries per five minutes."""
     table = traffic.open_traffic(spark, args.destination)
-    traffic.track_traffic(open_topic(spark, args.topic), table, _settings(args), args.start)
+    traffic.track_traffic(_topic(spark, args), table, _settings(args), args.start)
 
 
-@_command("topic", "destination", "rejected", "start", *_STREAM)
+@_command(*_TOPIC, "destination", "rejected", "start", *_STREAM)
 def position_history(spark, args):
     """Keep the position history up to date from the topic."""
     table = history.open_history(spark, args.destination)
-    archive.track_history(open_topic(spark, args.topic), table, args.rejected, _settings(args), args.start)
+    archive.track_history(_topic(spark, args), table, args.rejected, _settings(args), args.start)
 
 
 @_command("reports", "tables", "destination", *_STREAM)
@@ -219,22 +245,22 @@ def backfill_history(spark, args):
 
 @_command("reports", "destination", "before")
 def thin_history(spark, args):
-    """Store the fixes of a report archive by date, and thin the older dates."""
+    """Add the fixes of a report archive to those stored by date, and thin the older dates."""
     store = history.open_fix_store(spark, args.destination)
     history.store_fixes(store, _read(spark, args.reports, "vehicle_reports"))
     history.thin(store, args.before)
 
 
-@_command("reports", "topic")
+@_command("reports", *_TOPIC)
 def replay_reports(spark, args):
     """Publish a report archive to a topic again."""
-    snapshots.replay_reports(_read(spark, args.reports, "vehicle_reports"), open_topic(spark, args.topic))
+    snapshots.replay_reports(_read(spark, args.reports, "vehicle_reports"), _topic(spark, args))
 
 
-@_command("source", "raw-feed", "released-on", "destination")
+@_command("source", "raw-feed", "released-on", "destination", "failures")
 def upload_timetables(spark, args):
     """Copy timetable files into a bucket; exits with 1 if any copy failed."""
-    failures = timetables.upload(_release_files(spark, args), args.destination).dropna(subset="error")
+    failures = timetables.upload(_release_files(spark, args), args.destination, args.failures).dropna(subset="error")
     for failure in failures.toLocalIterator():
         print(f"failed: {failure.object_key}: {failure.error}")
     return 0 if failures.isEmpty() else 1
@@ -252,6 +278,13 @@ def publish_timetables(spark, args):
     timetables.publish(_release_files(spark, args), args.destination)
 
 
+@_command("tables", "destination", "rejected")
+def export_timetables(spark, args):
+    """Write each feed's usable timetable as a folder of GTFS files."""
+    tables = {name: read_table(spark, args.tables, name) for name in timetable_export.FILE_NAMES}
+    timetable_export.export(tables, args.destination, args.rejected)
+
+
 @_command("name", "tables", "output")
 def query(spark, args):
     """Run a ready-made query."""

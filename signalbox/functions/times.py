@@ -76,6 +76,11 @@ def epoch_day(seconds: Column) -> Column:
     return F.floor(seconds / DAY_S)
 
 
+def epoch_hour(seconds: Column) -> Column:
+    """Hours since 1970-01-01 00:00."""
+    return F.floor(seconds / HOUR_S)
+
+
 def utc_date(seconds: Column) -> Column:
     """The UTC date of epoch seconds; null outside the years 1 to 9999."""
     return F.when(seconds.between(*_CALENDAR_RANGE), F.date_from_unix_date(epoch_day(seconds).try_cast("int")))

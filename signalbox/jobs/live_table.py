@@ -8,8 +8,9 @@ from signalbox.operators import positions
 from signalbox.retries import with_retries
 from signalbox.schemas import ARRIVAL, POSITIONS, TRACKED_POSITIONS
 from signalbox.sources.folders import no_rows
-from signalbox.sources.jdbc import JdbcKeyedTable
+from signalbox.sources.jdbc import Database, JdbcKeyedTable
 from signalbox.sources.keyed import KeyedTable, ParquetKeyedTable
+from signalbox.sources.versioned import VersionedTable
 from signalbox.workspace import checkpointed
 
 # The name under which dashboards look for the live table in a database.
@@ -18,11 +19,23 @@ DATABASE_TABLE = "live_vehicle_positions"
 _ARCHIVE_KEY = ["train_id", "processing_time"]
 
 
-def open_live_table(spark: SparkSession, location: str, properties: dict[str, str] | None = None) -> KeyedTable:
-    """The live table in the database at a ``jdbc:`` URL, or the one in any other folder."""
+def open_live_table(
+    spark: SparkSession, location: str, properties: dict[str, str] | None = None, tracked: bool = True
+) -> KeyedTable:
+    """The live table in the database at a ``jdbc:`` URL, or the one in any other folder.
+
+    A table that exists is taken as it is, be it one that another consumer left with just the eight columns of
+    a position. A new one also gets three columns for the arrival of each row, if it is to be ``tracked``.
+    """
+
+    def schema_for(stored: list[str]) -> str:
+        return TRACKED_POSITIONS if ("msg_offset" in stored if stored else tracked) else POSITIONS
+
     if location.startswith("jdbc:"):
-        return JdbcKeyedTable(spark, location, DATABASE_TABLE, TRACKED_POSITIONS, ["train_id"], properties)
-    return ParquetKeyedTable(spark, location, TRACKED_POSITIONS, ["train_id"])
+        database = Database(spark, location, properties)
+        return JdbcKeyedTable(database, DATABASE_TABLE, schema_for(database.columns(DATABASE_TABLE)), ["train_id"])
+    stored = VersionedTable(spark, location, POSITIONS).stored_columns()
+    return ParquetKeyedTable(spark, location, schema_for(stored), ["train_id"])
 
 
 def open_archive(spark: SparkSession, path: str) -> KeyedTable:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signalbox.operators.decoding import FAILED_SNAPSHOTS, decode_snapshots, failed_snapshots, snapshot_entities
 from signalbox.operators.messages import report_messages
-from signalbox.sources.topics import BY_OFFSET, Topic
+from signalbox.sources.topics import Topic
 from signalbox.sources.versioned import VersionedTable
 
 
@@ -23,5 +23,5 @@ def decode_archive(snapshots: DataFrame, rejected: str) -> DataFrame:
 def replay_reports(reports: DataFrame, topic: Topic) -> None:
     """Publish one message per offset of a report archive. A folder topic takes the same archive only once."""
     first, last, rows = reports.agg(F.min("msg_offset"), F.max("msg_offset"), F.count("*")).first()
-    topic.create(BY_OFFSET)
+    topic.create()
     topic.publish(f"replay-{first}-{last}-{rows}", report_messages(reports))

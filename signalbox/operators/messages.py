@@ -30,9 +30,10 @@ NUMBER_FIELDS = (*FLOAT_FIELDS, "timestamp")
 _REPORT_TYPES = column_types(REPORTS)
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OMIT_NULLS = {"ignoreNullFields": "true"}
-# Text that may stand for an object, an array or a fraction that the JSON reader has reformatted.
-_DOUBTFUL_TEXT = r"^(?:[\[{]|-?\d++\.\d++(?:E-?\d++)?\z)"
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+# Text that may stand for an object, an array, or a number that the JSON reader has reformatted or put in quotes.
+_DOUBTFUL_TEXT = r"^(?:[\[{\x22]|-?\d++\.\d++(?:E-?\d++)?\z)"
+STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_OR_NUMBER = rf'"({STRING_BODY})"|(-?\d[\d.eE+-]*+)'
 
 
 def _entity_struct(fields: Sequence[str], value: Callable[[str], Column]) -> Column:
@@ -57,6 +58,20 @@ def _read_document(payload: Column, entity: str) -> Column:
     return F.from_json(F.concat(frame, payload, F.lit('],"complete":true}')), schema, _STANDARD_JSON)
 
 
+def _stays_in_frame(payload: Column) -> Column:
+    """Whether the payload leaves its frame's array open, and does not close it to begin a member of its own.
+
+    The few payloads that might are read again in a frame that only a brace can close, and no text closes both.
+    """
+    framed = F.concat(F.lit('{"value":'), payload, F.lit(',"complete":true}'))
+    return ~payload.rlike(r'\]\s*+,\s*+"') | F.from_json(framed, "complete boolean", _STANDARD_JSON)["complete"]
+
+
+def with_quoted_numbers(json: Column) -> Column:
+    """Valid JSON with every number turned into a string, so that no reader respells it."""
+    return F.regexp_replace(json, _STRING_OR_NUMBER, '"$1$2"')
+
+
 def _parsed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column through a generator, past which the optimizer cannot copy it into filters."""
     return rows.withColumn(name, F.explode_outer(F.array(value)))
@@ -68,7 +83,8 @@ def _with_document(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     document = F.col("document")
     single = document["complete"] & (F.coalesce(F.array_size("document.lists"), F.array_size("document.objects")) == 1)
     entities = _entity_list(document)
-    return _parsed_once(messages, "document", _read_document(F.col("payload"), entity)).withColumns(
+    read = F.when(_stays_in_frame(F.col("payload")), _read_document(F.col("payload"), entity))
+    return _parsed_once(messages, "document", read).withColumns(
         {
             "object": F.when(single, F.get(document["objects"], 0)),
             "entities": F.when(single & F.forall(entities, F.isnotnull), entities),
@@ -76,6 +92,11 @@ def _with_document(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def entity_lists(messages: DataFrame) -> DataFrame:
+    """The messages whose payload is an entity list."""
+    return _with_document(messages, ["record_id"]).where(F.col("entities").isNotNull()).select(*messages.columns)
+
+
 def _entity_list(document: Column) -> Column:
     return F.coalesce(F.get(document["lists"], 0), F.get(document["objects"], 0)["content"])
 
@@ -87,19 +108,19 @@ def _exact_entities(fields: Sequence[str]) -> Column:
     The rare message where that could matter is read again, with numbers quoted and types kept.
     """
 
+    def is_doubtful(text: Column, field: str) -> Column:
+        if field in FLOAT_FIELDS:
+            return text.substr(1, 1).isin("{", "[", '"')
+        # The reader also drops the sign of -0, which matters in an id.
+        return text.rlike(_DOUBTFUL_TEXT) | F.lit(field not in NUMBER_FIELDS) & (text == "0")
+
     def doubtful(entity: Column) -> Column:
-        tests = [
-            _leaf(entity, field).substr(1, 1).isin("{", "[")
-            if field in FLOAT_FIELDS
-            else _leaf(entity, field).rlike(_DOUBTFUL_TEXT)
-            for field in fields
-        ]
-        return reduce(or_, tests)
+        return reduce(or_, (is_doubtful(_leaf(entity, field), field) for field in fields))
 
     def scalar_text(value: Column) -> Column:
         return F.when(F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.cast("string"))
 
-    quoted = F.regexp_replace("payload", _STRING_OR_NUMBER, '"$1$2"')
+    quoted = with_quoted_numbers(F.col("payload"))
     typed = _entity_list(_read_document(quoted, entity_schema(fields, lambda _: "variant")))
     careful = F.transform(typed, lambda entity: _entity_struct(fields, lambda f: scalar_text(_leaf(entity, f))))
     return F.when(F.exists("entities", doubtful), careful).otherwise(F.col("entities"))
@@ -168,14 +189,13 @@ def unreadable_numbers(messages: DataFrame) -> DataFrame:
 def snapshot_messages(decoded: DataFrame) -> DataFrame:
     """Add the message for each decoded snapshot; ``kind`` and ``payload`` are null for a failed one.
 
-    The message takes the snapshot's id and fetch time, by which consumers order it.
+    The message takes the snapshot's fetch time. It gets its offset when it is published.
     """
     empty = F.col("entity_count") == 0
     time = heartbeat_text(F.col("fetched_at"))
     heartbeat = F.to_json(F.struct(F.lit(NO_SERVICES).alias("Updates"), time.alias("Time")))
     return decoded.withColumns(
         {
-            "msg_offset": F.col("snapshot_id"),
             "proctime": F.col("fetched_at"),
             "payload": F.when(empty, heartbeat).when(~empty, F.to_json("entities", _OMIT_NULLS)),
             "kind": F.when(empty, "heartbeat").when(~empty, "entities"),

@@ -114,17 +114,21 @@ def newest_per_train(reports: DataFrame) -> DataFrame:
     return newest.select("train_id", "timestamp", "last.*")
 
 
-def stale_reports(reports: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The reports that are older than one of their train that arrived before them, repeats once.
+def with_checked(reports: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add what ``earlier``, a result of :func:`newest_per_train`, says of each report's train.
 
-    ``earlier`` sums up the reports that were checked before, as :func:`newest_per_train` does.
+    ``known`` is its newest timestamp, and the report is ``overtaken`` unless it follows its last arrival.
     """
     remembered = earlier.select("train_id", F.col("timestamp").alias("known"), F.struct(*ARRIVAL).alias("checked_to"))
+    overtaken = F.coalesce(F.struct(*ARRIVAL) <= F.col("checked_to"), F.lit(False))
+    return reports.join(remembered, "train_id", "left").withColumn("overtaken", overtaken).drop("checked_to")
+
+
+def stale_reports(reports: DataFrame) -> DataFrame:
+    """The reports that are older than one of their train that arrived before them, or than ``known``; repeats once."""
     sliced = slice_heavy_keys(reports, ["train_id"], "msg_offset")
     return (
         with_running(sliced, ["train_id"], ARRIVAL, before={"preceding": ("max", F.col("timestamp"))})
-        .join(remembered, "train_id", "left")
-        .where(F.col("checked_to").isNull() | (F.struct(*ARRIVAL) > F.col("checked_to")))
         .select(*ARRIVAL, "train_id", "timestamp", F.greatest("preceding", "known").alias("newest_timestamp"))
         .where(F.col("timestamp") < F.col("newest_timestamp"))
         .distinct()

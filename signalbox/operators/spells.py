@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalbox.functions.times import epoch_day, epoch_seconds, floor_to, interval, utc_date
+from signalbox.functions.times import epoch_day, epoch_hour, epoch_seconds, floor_to, interval
 from signalbox.operators.sequences import merge_spans
 from signalbox.schemas import ARRIVAL
 
@@ -24,14 +24,14 @@ class SpellKind:
 
 
 def extended(spells: DataFrame, moments: DataFrame, kind: SpellKind) -> DataFrame:
-    """``spells`` after adding distinct ``moments`` that they have not counted yet, each with its ``end_date``."""
+    """``spells`` after adding distinct ``moments`` that they have not counted yet, each with its ``end_hour``."""
     pieces = moments.groupBy(*kind.keys, floor_to(F.col("timestamp"), kind.gap_s)).agg(
         F.min("timestamp").alias(kind.start), F.max("timestamp").alias(kind.end), F.count("*").alias("reports")
     )
     columns = [*kind.keys, kind.start, kind.end, "reports"]
     spans = spells.select(*columns).union(pieces.select(*columns))
     merged = merge_spans(spans, kind.keys, kind.start, kind.end, kind.gap_s, reports=F.sum("reports"))
-    return merged.withColumn("end_date", utc_date(F.col(kind.end)))
+    return merged.withColumn("end_hour", epoch_hour(F.col(kind.end)))
 
 
 def session_trips(sessions: DataFrame, known: DataFrame, reports: DataFrame, gap_s: int) -> DataFrame:
@@ -51,7 +51,7 @@ def session_trips(sessions: DataFrame, known: DataFrame, reports: DataFrame, gap
         sightings.withColumn("day", epoch_day(F.col("at")))
         .join(sessions.withColumn("day", F.explode(F.sequence(epoch_day(start), epoch_day(end)))), ["train_id", "day"])
         .where(F.col("at").between(start, end))
-        .select("train_id", "session_start", "trip_id", "end_date")
+        .select("train_id", "session_start", "trip_id", "end_hour")
         .distinct()
     )
 

@@ -1,26 +1,16 @@
 """What the vehicle topic holds beyond its entities: resent messages and changes of format."""
 
-import json
-import sys
-from collections import Counter
-from collections.abc import Iterator
+from functools import reduce
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.functions.times import micros_between
+from signalbox.operators.entities import json_type, marked_entities, shape_of, unmarked
 from signalbox.operators.sequences import slice_heavy_keys, with_running
 from signalbox.schemas import ENTITY_PATHS
 from signalbox.workspace import checkpointed
 
-# Tasks carry this module's code with them, so executors need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null", list: "array"}
-_CENSUS_COLUMNS = ("field_path", "json_type", "occurrences", "first_offset", "last_offset")
-
 
 def resent_messages(messages: DataFrame) -> DataFrame:
     """Every message whose payload was published before, numbered among its copies.
@@ -57,52 +47,26 @@ def resent_messages(messages: DataFrame) -> DataFrame:
 def field_census(messages: DataFrame) -> DataFrame:
     """Every path and JSON type that entities carry, with when it was seen and whether any job reads it.
 
-    The depth of an entity is unknown and SQL expressions cannot recurse, so each task walks its own
-    messages and hands Spark partial counts.
+    Entities are first counted by shape. Each pass then opens one level of the distinct shapes, until no object
+    is left, so the topic is read once however deep its entities are.
     """
-    partial = messages.select("msg_offset", "payload").dropna().mapInArrow(
-        _count_fields, "field_path string, json_type string, occurrences long, first_offset long, last_offset long"
-    )
-    census = partial.groupBy("field_path", "json_type").agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.min("first_offset").alias("first_offset"),
-        F.max("last_offset").alias("last_offset"),
-    )
-    return census.withColumn("consumed", F.col("field_path").isin(*ENTITY_PATHS.values()))
-
-
-def _refuse(constant: str):
-    raise ValueError(f"{constant} is not JSON")
 
+    def totalled(rows: DataFrame, *keys: str) -> DataFrame:
+        folds = {"occurrences": F.sum, "first_offset": F.min, "last_offset": F.max}
+        return rows.groupBy(*keys).agg(*(fold(name).alias(name) for name, fold in folds.items()))
 
-def _entities(payload: str) -> list[dict]:
-    try:
-        document = json.loads(payload, parse_int=float, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return []
-    listed = document.get("content") if isinstance(document, dict) else document
-    return listed if isinstance(listed, list) and all(isinstance(entity, dict) for entity in listed) else []
-
-
-def _typed_paths(entities: list[dict]) -> Iterator[tuple[str, type]]:
-    pending = [("", entity) for entity in entities]
-    while pending:
-        prefix, members = pending.pop()
-        for key, value in members.items():
-            if isinstance(value, dict):
-                pending.append((f"{prefix}{key}.", value))
-            else:
-                yield prefix + key, type(value)
-
-
-def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        seen: dict[tuple[str, type], tuple[int, int, int]] = {}
-        for offset, payload in zip(batch["msg_offset"].to_pylist(), batch["payload"].to_pylist()):
-            for field, count in Counter(_typed_paths(_entities(payload))).items():
-                total, first, last = seen.get(field, (0, offset, offset))
-                seen[field] = (total + count, min(first, offset), max(last, offset))
-        # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
-        rows = [(path.encode(errors="replace").decode(), _JSON_TYPES[kind], *n) for (path, kind), n in seen.items()]
-        if rows:
-            yield pa.record_batch([pa.array(column) for column in zip(*rows)], names=_CENSUS_COLUMNS)
+    offset, seen = F.col("msg_offset"), ["occurrences", "first_offset", "last_offset"]
+    objects = marked_entities(messages).withColumns(
+        {"prefix": F.lit(""), "shape": shape_of(F.col("marked"))} | dict(zip(seen, (F.lit(1), offset, offset)))
+    )
+    levels: list[DataFrame] = []
+    while not levels or not objects.isEmpty():
+        opened = totalled(objects, "prefix", "shape").withColumn("parent", F.sha2("shape", 256))
+        members = opened.select("prefix", "parent", *seen, F.posexplode(F.from_json("shape", "map<string, string>")))
+        # Of a key that an object repeats, the last counts.
+        last = members.groupBy("prefix", "parent", *seen, "key").agg(F.max_by("value", "pos").alias("shape"))
+        named = {"field_path": F.concat("prefix", unmarked(F.col("key"))), "json_type": json_type(F.col("shape"))}
+        levels.append(checkpointed(last.withColumns(named)))
+        objects = levels[-1].where("json_type = 'object'").withColumn("prefix", F.concat("field_path", F.lit(".")))
+    census = totalled(reduce(DataFrame.union, levels).where("json_type != 'object'"), "field_path", "json_type")
+    return census.withColumn("consumed", F.col("field_path").isin(*ENTITY_PATHS.values()))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalbox.jobs import history
 from signalbox.operators import positions, tracks
 from signalbox.plans.scratch import drained_run
-from signalbox.schemas import POSITION_COLUMNS
+from signalbox.schemas import POSITION_COLUMNS, column_types
 from signalbox.sources.tables import read_table, stream_table, table_path
 from signalbox.sources.topics import FolderTopic
 from signalbox.streaming import archive, spells
@@ -38,7 +38,7 @@ def history_thinning(spark: SparkSession, folder: str, full_days: int = 2) -> Da
     history.store_fixes(store, reports)
     if today := reports.agg(F.max("proctime").cast("date")).first()[0]:
         history.thin(store, before=today - dt.timedelta(full_days))
-    return store.read().drop("report_date")
+    return store.read().select(*column_types(history.STORED_FIXES))
 
 
 def live_table_changelog(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,4 +55,4 @@ def train_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each train's spells of duty, as built while its reports arrive."""
     output, settings = drained_run(spark, "sessions")
     spells.track_sessions(stream_table(spark, folder, "vehicle_reports"), output, settings)
-    return spells.open_sessions(spark, output).read().drop("end_date")
+    return spells.open_sessions(spark, output).read().drop("end_hour")

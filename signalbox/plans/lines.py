@@ -25,7 +25,7 @@ def line_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
     output, settings = drained_run(spark, "activity")
     reports = stream_table(spark, folder, "vehicle_reports")
     activity.track_line_activity(reports, read_table(spark, folder, "routes"), output, settings)
-    return activity.open_windows(spark, output).read().drop("window_date")
+    return activity.open_windows(spark, output).read().drop("window_hour")
 
 
 def busy_hours_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,16 @@ def live_positions_stream(spark: SparkSession, folder: str) -> DataFrame:
     return table.read().select(*POSITION_COLUMNS)
 
 
+def live_table_takeover_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight-column live table that another consumer left, kept up to date from the topic with no column added."""
+    output, settings = drained_run(spark, "takeover")
+    left_behind = live_table.open_live_table(spark, f"{output}/table", tracked=False)
+    live_table.fill(left_behind, read_table(spark, folder, "stored_positions"))
+    table = live_table.open_live_table(spark, f"{output}/table")
+    live.track_live_positions(FolderTopic(spark, table_path(folder, "feed_messages")), table, settings, "earliest")
+    return table.read()
+
+
 def feed_to_live_table(spark: SparkSession, folder: str) -> DataFrame:
     """The live table reached from binary snapshots, by publishing them and consuming the topic."""
     output, settings = drained_run(spark, "feed-to-live")

@@ -15,6 +15,11 @@ _RUNNING = f"""{VALID}, running AS (
 
 LIVE_POSITIONS_STREAM = f"WITH {PARSED} SELECT {STORED} FROM {_per_train('placed', LAST_ARRIVAL)}"
 
+LIVE_TABLE_TAKEOVER_STREAM = f"""
+WITH consumed AS ({LIVE_POSITIONS_STREAM})
+FROM consumed UNION ALL FROM stored_positions ANTI JOIN consumed USING (train_id)
+"""
+
 LIVE_DASHBOARD_STREAM = f"""
 WITH {PARSED}, {LINES},
 running AS (

@@ -36,4 +36,4 @@ def stop_visits_stream(spark: SparkSession, folder: str) -> DataFrame:
     spells.track_visits(
         stream_table(spark, folder, "vehicle_reports"), read_table(spark, folder, "stops"), output, settings
     )
-    return spells.open_visits(spark, output).read().drop("end_date")
+    return spells.open_visits(spark, output).read().drop("end_hour")

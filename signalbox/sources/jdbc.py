@@ -26,31 +26,59 @@ def _quoted(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'
 
 
-class JdbcKeyedTable:
-    """``properties`` holds connection settings such as ``user`` and ``password``."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        name: str,
-        schema: str,
-        keys: Sequence[str],
-        properties: dict[str, str] | None = None,
-        connections: int = 8,
-    ):
-        self.keys = list(keys)
+class Database:
+    """Everything that goes over JDBC. ``properties`` holds connection settings such as ``user`` and ``password``."""
+
+    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str] | None = None, connections: int = 8):
         self._spark = spark
         self._url = url
-        self._name = name
-        self._types = column_types(schema)
         self._properties = properties or {}
         self._connections = connections
-        self._create_if_absent()
 
-    def read(self) -> DataFrame:
+    def columns(self, table: str) -> list[str]:
+        """The columns of a table; none if it does not exist."""
+        with self._connect() as connection:
+            exists = connection.getMetaData().getTables(None, connection.getSchema(), table, None).next()
+        return self.read(table).columns if exists else []
+
+    def read(self, table: str) -> DataFrame:
         reader = self._spark.read.option("preferTimestampNTZ", True).option("fetchsize", 10_000)
-        return reader.jdbc(self._url, _quoted(self._name), properties=self._properties).select(*self._types)
+        return reader.jdbc(self._url, _quoted(table), properties=self._properties)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Let the executors insert ``rows``, into a table that is created if absent."""
+        writer = rows.repartition(self._connections).write.option("batchsize", 10_000)
+        writer.jdbc(self._url, _quoted(table), mode="append", properties=self._properties)
+
+    def execute(self, sql: str) -> None:
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            statement.executeUpdate(sql)
+
+    def _connect(self):
+        java = self._spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self._properties.items():
+            properties.setProperty(name, value)
+        return closing(java.sql.DriverManager.getConnection(self._url, properties))
+
+
+class JdbcKeyedTable:
+    """Statements name only the columns of ``schema``, with which the table is created if it is absent."""
+
+    def __init__(self, database: Database, name: str, schema: str, keys: Sequence[str]):
+        self.keys = list(keys)
+        self.columns = list(column_types(schema))
+        self._database = database
+        self._name = name
+        self._types = column_types(schema)
+        stored = database.columns(name)
+        if not stored:
+            self._create()
+        elif missing := [column for column in self.columns if column not in stored]:
+            raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
+
+    def read(self) -> DataFrame:
+        return self._database.read(self._name).select(*self._types)
 
     def upsert(self, rows: DataFrame, guard: Sequence[str] = ()) -> None:
         values = {_quoted(column): self._staged_value(column) for column in self._types}
@@ -81,37 +109,22 @@ class JdbcKeyedTable:
     def _merge(self, rows: DataFrame, actions: str) -> None:
         same_key = " AND ".join(f"t.{_quoted(key)} = {self._staged_value(key)}" for key in self.keys)
         with self._staged(rows) as staging:
-            self._execute(f"MERGE INTO {_quoted(self._name)} t USING {staging} s ON {same_key} {actions}")
+            self._database.execute(f"MERGE INTO {_quoted(self._name)} t USING {staging} s ON {same_key} {actions}")
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        staging = _quoted(f"staging_{uuid.uuid4().hex}")
-        rows.limit(0).write.jdbc(self._url, staging, properties=self._properties)
+        staging = f"staging_{uuid.uuid4().hex}"
+        self._database.append(staging, rows.limit(0))
         try:
-            writer = rows.repartition(self._connections).write.option("batchsize", 10_000)
-            writer.jdbc(self._url, staging, mode="append", properties=self._properties)
-            yield staging
+            self._database.append(staging, rows)
+            yield _quoted(staging)
         finally:
-            self._execute(f"DROP TABLE {staging}")
+            self._database.execute(f"DROP TABLE {_quoted(staging)}")
 
-    def _create_if_absent(self) -> None:
-        with self._connect() as connection:
-            if connection.getMetaData().getTables(None, connection.getSchema(), self._name, None).next():
-                return
+    def _create(self) -> None:
         columns = [
             f"{_quoted(column)} {_SQL_TYPES[kind]}{' NOT NULL' if column in self.keys else ''}"
             for column, kind in self._types.items()
         ]
         primary_key = f"PRIMARY KEY ({', '.join(map(_quoted, self.keys))})"
-        self._execute(f"CREATE TABLE {_quoted(self._name)} ({', '.join([*columns, primary_key])})")
-
-    def _connect(self):
-        java = self._spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self._properties.items():
-            properties.setProperty(name, value)
-        return closing(java.sql.DriverManager.getConnection(self._url, properties))
-
-    def _execute(self, sql: str) -> None:
-        with self._connect() as connection, closing(connection.createStatement()) as statement:
-            statement.executeUpdate(sql)
+        self._database.execute(f"CREATE TABLE {_quoted(self._name)} ({', '.join([*columns, primary_key])})")

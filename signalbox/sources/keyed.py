@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from signalbox.operators.sequences import last_per_key
 from signalbox.sources.versioned import VersionedTable, partition_values
+from signalbox.workspace import cached
 
 
 class KeyedTable(Protocol):
     """What a job needs from its sink. The table is created on first use."""
 
+    columns: list[str]
+
     def read(self) -> DataFrame:
         """The rows as they are now."""
 
@@ -53,46 +56,62 @@ class ParquetKeyedTable(VersionedTable):
         self.replace(self.read().join(keys, self.keys, "left_anti"), clear=self.partitions())
 
 
+class GuardedTable:
+    """Guarded upserts for a table that lacks the guard's columns; a ledger beside it has them.
+
+    The table is given whatever wins in the ledger, so an upsert that stops between the two is simply done again.
+    """
+
+    def __init__(self, table: KeyedTable, ledger: ParquetKeyedTable):
+        self._table, self._ledger = table, ledger
+
+    def upsert(self, rows: DataFrame, guard: Sequence[str] = ()) -> None:
+        with cached(rows):
+            self._ledger.upsert(rows, guard)
+            self._table.upsert(self._ledger.read().join(rows, self._ledger.keys, "left_semi"))
+
+
 class BufferedKeyedTable:
     """A partitioned keyed table that is far larger than its batches.
 
     Late rows make every batch touch several partitions, and rewriting those each time would cost more than
-    all other work. Batches therefore gather in a small table, which reads take into account and which is
-    merged into the large one after ``flush_every`` of them. All upserts must use the same guard.
+    all other work. A batch is therefore only appended to a buffer, which reads take into account and which is
+    merged into the large table after ``flush_every`` of them. All upserts must use the same guard.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition_by: str, flush_every: int = 60
     ):
         self._settled = ParquetKeyedTable(spark, f"{path}/settled", schema, keys, partition_by)
-        self._recent = ParquetKeyedTable(spark, f"{path}/recent", schema, keys)
+        self._recent = VersionedTable(spark, f"{path}/recent", f"{schema}, batch int", "batch")
         self._flush_every = flush_every
+        self.columns = self._settled.columns
 
     def read(self) -> DataFrame:
-        waiting = self._recent.properties()
-        if not waiting.get("batches"):
+        if not self._recent.partitions():
             return self._settled.read()
-        recent = self._recent.read()
-        touched = partition_values(recent, self._settled.partition_by)
-        current = _merged(self._settled.read(touched), recent, self._settled.keys, waiting["order"])
-        return self._settled.read(self._settled.partitions() - touched).union(current)
+        touched = partition_values(self._recent.read(), self._settled.partition_by)
+        return self._settled.read(self._settled.partitions() - touched).union(self._merged_with_buffer(touched))
 
     def upsert(self, rows: DataFrame, guard: Sequence[str] = ()) -> None:
         if not self._settled.exists():
             self._settled.upsert(rows)
             return
-        batches = self._recent.properties().get("batches", 0) + 1
-        self._recent.upsert(rows, guard, batches=batches, order=list(guard))
-        if batches >= self._flush_every:
+        batch = len(self._recent.partitions()) + 1
+        self._recent.replace(rows.withColumn("batch", F.lit(batch)), order=list(guard))
+        if batch >= self._flush_every:
             self.flush()
 
     def flush(self) -> None:
         """Merge the waiting batches into the large table. If interrupted, it is simply done again."""
-        waiting = self._recent.properties()
-        if waiting.get("batches"):
+        if batches := self._recent.partitions():
             recent = self._recent.read()
-            self._settled.upsert(recent, waiting["order"])
-            self._recent.replace(recent.limit(0), batches=0)
+            self._settled.replace(self._merged_with_buffer(partition_values(recent, self._settled.partition_by)))
+            self._recent.replace(recent.limit(0), clear=batches)
+
+    def _merged_with_buffer(self, partitions: set[str]) -> DataFrame:
+        both = self._settled.read(partitions).withColumn("batch", F.lit(0)).union(self._recent.read())
+        return last_per_key(both, self._settled.keys, [*self._recent.properties()["order"], "batch"]).drop("batch")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into."""

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.functions.times import utc_date
+from signalbox.functions.times import epoch_hour
 from signalbox.sources.folders import Folder, no_rows
 
 
@@ -39,8 +39,8 @@ class BatchLog:
         return reader.parquet(f"{self._folder.path}/{batch}")
 
 
-class DailyLog:
-    """Rows filed under the UTC date of their ``timestamp``, so that a lookup reads only its own dates.
+class HourlyLog:
+    """Rows filed under the epoch hour of their ``timestamp``, so that a lookup reads only its own hours.
 
     A replayed append stores its rows again; readers must treat the log as a set.
     """
@@ -51,11 +51,11 @@ class DailyLog:
         self._schema = schema
 
     def append(self, rows: DataFrame) -> None:
-        dated = rows.withColumn("date", utc_date(F.col("timestamp")))
-        dated.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(self._folder.path)
+        filed = rows.withColumn("hour", epoch_hour(F.col("timestamp")))
+        filed.hint("rebalance", "hour").write.mode("append").partitionBy("hour").parquet(self._folder.path)
 
-    def read(self, dates: Iterable[str]) -> DataFrame:
-        names = set(self._folder.names()) & {f"date={date}" for date in dates}
+    def read(self, hours: Iterable[int]) -> DataFrame:
+        names = [name for name in (f"hour={hour}" for hour in hours) if self._folder.has(name)]
         if not names:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*(f"{self._folder.path}/{name}" for name in names))

@@ -6,19 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.functions.times import in_utc
+from signalbox.sources.folders import Folder
 from signalbox.sources.objects import fetch_objects, list_objects
+from signalbox.sources.tables import BATCH_BYTES, file_stream
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def stream_bodies(spark: SparkSession, folder: str, feed_id: str) -> DataFrame:
+def stream_bodies(spark: SparkSession, folder: str, feed_id: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream in the shape of ``feed_snapshots``, from a folder where a poller saves each response body.
 
-    A file's modification time stands for the time of its poll. Spark passes over files of zero bytes.
+    A file's modification time stands for the time of its poll. For files of zero bytes see :func:`empty_bodies`.
     """
-    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True).load(folder)
+    files = file_stream(spark, _BINARY_FILE, batch_bytes, nested=True).format("binaryFile").load(folder)
+    return _as_snapshots(files.withColumn("path", F.col("_metadata.file_path")), feed_id)
+
+
+def empty_bodies(batch: DataFrame, checkpoint: str, batch_id: int, feed_id: str) -> DataFrame:
+    """The snapshots that a batch of :func:`stream_bodies` lacks: those of zero bytes, a feed without trains.
+
+    Spark assigns such files to a batch and lists them in the stream's checkpoint, but its scan gives them no row.
+    """
+    spark = batch.sparkSession
+    log = Folder(spark, f"{checkpoint}/sources/0")
+    name = str(batch_id) if log.has(str(batch_id)) else f"{batch_id}.compact"
+    listed = spark.read.schema("path string, timestamp bigint, batchId bigint").json(f"{log.path}/{name}")
+    files = listed.where(F.col("batchId") == batch_id).withColumns(
+        {"modificationTime": F.timestamp_millis("timestamp"), "content": F.lit(b"")}
+    )
+    return _as_snapshots(files, feed_id).join(batch.select("snapshot_id"), "snapshot_id", "left_anti")
+
+
+def _as_snapshots(files: DataFrame, feed_id: str) -> DataFrame:
     return files.select(
-        F.xxhash64("path").alias("snapshot_id"),
+        F.xxhash64(F.regexp_replace("path", "^[^/]*:/+", "")).alias("snapshot_id"),
         F.lit(feed_id).alias("feed_id"),
         in_utc(F.col("modificationTime")).alias("fetched_at"),
         F.lit(200).alias("http_status"),

@@ -1,10 +1,14 @@
 """The input tables: a folder that holds one ``<name>.parquet`` file or directory per table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from signalbox.schemas import TABLES
 from signalbox.sources.folders import Folder
 
+# A stream takes about this much of a backlog per batch, and saves its progress before it takes more.
+BATCH_BYTES = 1 << 30
+
 
 def table_path(folder: str, name: str) -> str:
     """Where an input table lies."""
@@ -21,21 +25,20 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def file_stream(spark: SparkSession, schema: str, batch_bytes: int, nested: bool) -> DataStreamReader:
+    """A reader that takes every file, however old or large, but only about ``batch_bytes`` at a time."""
+    # By default Spark ignores a file that lands with a modification time a week behind the others.
+    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": batch_bytes, "recursiveFileLookup": nested}
+    return spark.readStream.schema(schema).options(**options)
+
+
 def stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, nested: bool = False
+    spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES, nested: bool = False
 ) -> DataFrame:
     """The Parquet files at ``path``, present and future, as a stream. ``path`` may be a single file."""
-    reader = (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", nested or Folder(spark, path).is_file())
-        # By default Spark ignores a file that lands with a modification time a week behind the others.
-        .option("maxFileAge", "36500d")
-    )
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return file_stream(spark, schema, batch_bytes, nested or Folder(spark, path).is_file()).parquet(path)
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """One input table as a stream with its declared schema."""
-    return stream_files(spark, table_path(folder, name), TABLES[name])
+    return stream_files(spark, table_path(folder, name), TABLES[name], batch_bytes)

@@ -66,6 +66,10 @@ class VersionedTable:
         """Values that were committed together with the rows."""
         return self._current()["properties"]
 
+    def stored_columns(self) -> list[str]:
+        """The columns that the table was last written with; none if it never was."""
+        return self._current().get("columns", [])
+
     def partitions(self) -> set[str]:
         return set(self._current()["folders"])
 
@@ -91,9 +95,8 @@ class VersionedTable:
         if self._current()["version"] != current["version"]:
             raise OSError(f"another writer changed {self._data.path} during this write")
         note = f"{version:012d}.json"
-        self._notes.write_note(
-            note, {"version": version, "folders": folders, "properties": current["properties"] | properties}
-        )
+        state = {"version": version, "columns": self.columns, "folders": folders}
+        self._notes.write_note(note, state | {"properties": current["properties"] | properties})
         self._own_versions.append((note, set(folders.values())))
         self._drop_own_old_versions()
 

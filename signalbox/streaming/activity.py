@@ -1,29 +1,29 @@
 """Sliding counts of trains per line.
 
 Spark cannot count distinct values on a stream, and a watermark would drop late reports. Sightings are
-therefore logged by date, and each batch recounts only the windows that it falls into. A recount gives
+therefore logged by hour, and each batch recounts only the windows that it falls into. A recount gives
 the same numbers however often, and in whatever order, batches are applied.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.functions.times import epoch_seconds, utc_date
+from signalbox.functions.times import HOUR_S, epoch_hour, epoch_seconds
 from signalbox.operators import lines, positions
 from signalbox.schemas import LINE
-from signalbox.sources.logs import DailyLog
+from signalbox.sources.logs import HourlyLog
 from signalbox.sources.versioned import VersionedTable
-from signalbox.streaming.clock import dates_between
+from signalbox.streaming.hours import hourly_ranges, hours_of
 from signalbox.streaming.runner import StreamSettings, run_batches
 from signalbox.workspace import cached
 
-WINDOWS = "feed_id string, line_id string, window_start bigint, trains bigint, reports bigint, window_date date"
+WINDOWS = "feed_id string, line_id string, window_start bigint, trains bigint, reports bigint, window_hour bigint"
 _SIGHTINGS = "feed_id string, line_id string, train_id string, timestamp bigint"
 
 
 def open_windows(spark: SparkSession, folder: str) -> VersionedTable:
     """The window table that :func:`track_line_activity` keeps in ``folder``."""
-    return VersionedTable(spark, f"{folder}/windows", WINDOWS, "window_date")
+    return VersionedTable(spark, f"{folder}/windows", WINDOWS, "window_hour")
 
 
 def track_line_activity(
@@ -37,21 +37,23 @@ def track_line_activity(
 ) -> None:
     """Count the trains and reports whose time is within ``max_skew_s`` of their arrival, per line and window."""
     spark = reports.sparkSession
-    windows, log = open_windows(spark, folder), DailyLog(spark, f"{folder}/sightings", _SIGHTINGS)
+    windows, log = open_windows(spark, folder), HourlyLog(spark, f"{folder}/sightings", _SIGHTINGS)
     timestamp, arrived = F.col("timestamp"), epoch_seconds(F.col("proctime"))
     timely = positions.valid_reports(reports).where(timestamp.between(arrived - max_skew_s, arrived + max_skew_s))
 
     def recount(batch: DataFrame, _: str) -> None:
         with cached(lines.with_line(batch, routes).select(*LINE, "train_id", "timestamp")) as sightings:
-            first, last = sightings.agg(F.min(timestamp), F.max(timestamp)).first()
-            if first is None:
+            ranges = hourly_ranges(sightings).values()
+            if not ranges:
                 return
-            reach = first - length_s, last + length_s
-            nearby = log.read(dates_between(*reach)).where(timestamp.between(*reach))
-            touched = F.col("window_start").between(first - length_s + 1, last)
+            first, last = min(ranges)[0], max(ranges)[1]
+            hours, hour = hours_of(ranges, length_s - 1, 0), epoch_hour(F.col("window_start"))
+            touched = F.col("window_start").between(first - length_s + 1, last) & hour.isin(hours)
+            logged = log.read(hours_of([(h * HOUR_S, (h + 1) * HOUR_S - 1) for h in hours], 0, length_s))
+            nearby = logged.where(timestamp.between(first - length_s, last + length_s))
             counts = lines.window_counts(sightings.unionByName(nearby), length_s, slide_s).where(touched)
-            unchanged = windows.read(dates_between(first - length_s + 1, last)).where(~touched)
-            windows.replace(unchanged.unionByName(counts.withColumn("window_date", utc_date(F.col("window_start")))))
+            unchanged = windows.read(map(str, hours)).where(~touched)
+            windows.replace(unchanged.unionByName(counts.withColumn("window_hour", hour)))
             log.append(sightings)
 
     run_batches(timely.select("route_id", "train_id", "timestamp"), recount, settings)

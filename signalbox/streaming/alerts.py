@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbox.operators import positions, spells
-from signalbox.operators.report_audit import newest_per_train, stale_reports
+from signalbox.operators.report_audit import newest_per_train, stale_reports, with_checked
+from signalbox.operators.sequences import last_per_key
 from signalbox.schemas import ARRIVAL
 from signalbox.sources.logs import BatchLog
 from signalbox.sources.versioned import VersionedTable
 from signalbox.streaming.clock import advanced_clock, clock_time
 from signalbox.streaming.runner import StreamSettings, run_batches
-from signalbox.workspace import cached
+from signalbox.workspace import cached, checkpointed
 
 STALE_REPORTS = (
     "msg_offset bigint, entity_pos int, train_id string, timestamp bigint, newest_timestamp bigint, behind_s bigint"
 )
-_NEWEST = "train_id string, timestamp bigint, msg_offset bigint, entity_pos int"
+_TIMED_REPORTS = "train_id string, timestamp bigint, msg_offset bigint, entity_pos int"
 # One row per period in which a train was heard without a long pause; `silent` says if one followed it.
 _CONTACTS = (
     "train_id string, first_heard_at timestamp_ntz, last_heard_at timestamp_ntz, resumed_at timestamp_ntz, "
@@ -30,22 +31,39 @@ _CONTACTS = (
 
 def read_stale_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Every report flagged so far, with how far it was behind."""
-    return BatchLog(spark, f"{folder}/stale").read(STALE_REPORTS)
+    return last_per_key(BatchLog(spark, f"{folder}/stale").read(STALE_REPORTS), ARRIVAL, ["newest_timestamp"])
 
 
 def flag_stale_reports(reports: DataFrame, folder: str, settings: StreamSettings) -> None:
     """Log each report that is older than one of its train that arrived before it.
 
-    Batches must follow the arrival order; a report at or before its train's last arrival is a repeat.
+    Batches in arrival order need only each train's newest time. A report that lands after later arrivals, and
+    is no repeat, has its train checked again from the start; flags that this changes are logged anew.
     """
     spark = reports.sparkSession
-    stale, newest = BatchLog(spark, f"{folder}/stale"), VersionedTable(spark, f"{folder}/newest", _NEWEST)
+    stale, seen = BatchLog(spark, f"{folder}/stale"), BatchLog(spark, f"{folder}/seen")
+    newest = VersionedTable(spark, f"{folder}/newest", _TIMED_REPORTS)
+
+    def flags_of(batch: DataFrame) -> DataFrame:
+        overtaken, in_order = batch.where("overtaken"), batch.where("NOT overtaken")
+        low, high = overtaken.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        if low is None:
+            return stale_reports(in_order)
+        past = seen.read(_TIMED_REPORTS)
+        unseen = overtaken.join(past.where(F.col("msg_offset").between(low, high)), list(ARRIVAL), "left_anti")
+        trains = checkpointed(unseen.select("train_id").distinct())
+        if trains.isEmpty():
+            return stale_reports(in_order)
+        whole = past.union(batch.select(*past.columns)).join(trains, "train_id", "left_semi")
+        due = in_order.join(trains, "train_id", "left_anti").unionByName(whole, allowMissingColumns=True)
+        return stale_reports(due).join(stale.read(STALE_REPORTS), [*ARRIVAL, "newest_timestamp"], "left_anti")
 
     def flag(batch: DataFrame, name: str) -> None:
-        with cached(batch):
-            before = newest.read()
-            stale.append(name, stale_reports(batch, before))
-            newest.replace(newest_per_train(before.unionByName(batch)))
+        before = newest.read()
+        with cached(with_checked(batch, before)) as checked:
+            stale.append(name, flags_of(checked))
+            seen.append(name, checked.select(*newest.columns))
+            newest.replace(newest_per_train(before.union(checked.select(*newest.columns))))
 
     run_batches(positions.timed_reports(reports).select("train_id", "timestamp", *ARRIVAL), flag, settings)
 

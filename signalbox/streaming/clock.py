@@ -9,7 +9,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalbox.functions.times import DAY_S
 from signalbox.sources.versioned import VersionedTable
 
 
@@ -27,13 +26,3 @@ def clock_time(clock: str | None) -> Column:
 def clock_seconds(clock: str) -> int:
     """The clock cut to whole epoch seconds."""
     return (dt.datetime.fromisoformat(clock) - dt.datetime(1970, 1, 1)) // dt.timedelta(seconds=1)
-
-
-def date_text(epoch_s: int) -> str:
-    """The UTC date of an epoch second, as a partition value."""
-    return (dt.date(1970, 1, 1) + dt.timedelta(epoch_s // DAY_S)).isoformat()
-
-
-def dates_between(first_s: int, last_s: int) -> list[str]:
-    """The partition values of all dates from one epoch second to another."""
-    return [date_text(day * DAY_S) for day in range(first_s // DAY_S, last_s // DAY_S + 1)]

@@ -1,12 +1,16 @@
 """Where each train is now: the live table and the dashboard, kept up to date from the vehicle topic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from signalbox.operators import lines, positions
 from signalbox.operators.messages import parse_reports
 from signalbox.operators.sequences import last_per_key
-from signalbox.sources.keyed import KeyedTable, ParquetKeyedTable
+from signalbox.schemas import ARRIVAL, TRACKED_POSITIONS
+from signalbox.sources.keyed import GuardedTable, KeyedTable, ParquetKeyedTable
 from signalbox.sources.topics import Start, Topic
 from signalbox.sources.versioned import VersionedTable
 from signalbox.streaming.clock import advanced_clock, clock_time
@@ -24,15 +28,16 @@ _LAST_REPORTS = (
 
 
 def _live_table_writer(
-    topic: Topic, table: KeyedTable, settings: StreamSettings, start: Start, by_event_time: bool, strict: bool
+    messages: DataFrame, table: KeyedTable, settings: StreamSettings, order: Sequence[str], strict: bool = False
 ) -> DataStreamWriter:
-    order = [*(["timestamp"] if by_event_time else []), *topic.order, "entity_pos"]
-    reports = parse_reports(topic.subscribe(settings.progress, start), positions.POSITION_FIELDS, strict)
+    if not set(order) <= set(table.columns):
+        ledger = f"{settings.progress}/applied"
+        table = GuardedTable(table, ParquetKeyedTable(messages.sparkSession, ledger, TRACKED_POSITIONS, ["train_id"]))
 
     def upsert(batch: DataFrame, _: str) -> None:
         table.upsert(positions.latest_positions(batch, order), guard=order)
 
-    return batch_writer(reports, upsert, settings)
+    return batch_writer(parse_reports(messages, positions.POSITION_FIELDS, strict), upsert, settings)
 
 
 def track_live_positions(
@@ -45,22 +50,31 @@ def track_live_positions(
 ) -> None:
     """Upsert each train's last position into ``table`` as messages arrive.
 
-    The last arrival wins even if it is stale, unless ``by_event_time`` is set. Rows remember their arrival,
-    so neither a replayed batch nor the order of batches changes the outcome. Bad messages and incomplete
-    entities are passed over; with ``strict``, an unreadable number fails the job.
+    The last arrival wins even if it is stale, unless ``by_event_time`` is set. Arrivals are remembered, so neither
+    a replayed batch nor the order of batches changes the outcome: in the table if it has the columns for that,
+    and otherwise with the job's progress. Bad messages and incomplete entities are passed over; with ``strict``,
+    an unreadable number fails the job.
     """
-    run_streams(settings, _live_table_writer(topic, table, settings, start, by_event_time, strict))
+    messages, order = topic.subscribe(settings.progress, start), positions.EVENT_TIME if by_event_time else ARRIVAL
+    run_streams(settings, _live_table_writer(messages, table, settings, order, strict))
 
 
 def run_feed_to_live_table(
-    snapshots: DataFrame, topic: Topic, rejected: str, table: KeyedTable, settings: StreamSettings
+    snapshots: DataFrame,
+    topic: Topic,
+    rejected: str,
+    table: KeyedTable,
+    settings: StreamSettings,
+    raw_feed: str | None = None,
 ) -> None:
-    """Publish a stream of snapshots and consume the topic into ``table``. Each half saves its own progress."""
-    producer = snapshot_publisher(snapshots, topic, rejected, settings.part("producer"))
-    consumer = _live_table_writer(
-        topic, table, settings.part("consumer"), "earliest", by_event_time=False, strict=False
-    )
-    run_streams(settings, producer, consumer)
+    """Publish a stream of snapshots and consume the topic into ``table``. Each half saves its own progress.
+
+    The last poll wins, by fetch time and then id, even if an earlier one lands and is published after it.
+    """
+    producer = snapshot_publisher(snapshots, topic, rejected, settings.part("producer"), raw_feed)
+    messages = topic.subscribe(settings.part("consumer").progress, "earliest")
+    polls = messages.withColumn("msg_offset", F.coalesce("snapshot_id", "msg_offset"))
+    run_streams(settings, producer, _live_table_writer(polls, table, settings.part("consumer"), ["proctime", *ARRIVAL]))
 
 
 def open_dashboard(spark: SparkSession, folder: str) -> VersionedTable:
@@ -78,12 +92,11 @@ def serve_dashboard(
     spark = routes.sparkSession
     last_reports = ParquetKeyedTable(spark, f"{folder}/last_reports", _LAST_REPORTS, ["train_id"])
     dashboard = open_dashboard(spark, folder)
-    order = [*topic.order, "entity_pos"]
 
     def refresh(messages: DataFrame, _: str) -> None:
         clock = advanced_clock(last_reports, messages)
         reports = parse_reports(messages, ["train_id", "latitude", "longitude", "timestamp", "route_id"])
-        last_reports.upsert(last_per_key(positions.valid_reports(reports), ["train_id"], order), order, clock=clock)
+        last_reports.upsert(last_per_key(positions.valid_reports(reports), ["train_id"], ARRIVAL), ARRIVAL, clock=clock)
         dashboard.replace(lines.dashboard(positions.with_age(last_reports.read(), clock_time(clock)), routes))
 
     run_batches(topic.subscribe(settings.progress, start), refresh, settings)

@@ -13,32 +13,46 @@ from signalbox.operators.sequences import last_per_key
 from signalbox.schemas import MESSAGES, column_types
 from signalbox.sources.folders import Folder
 from signalbox.sources.logs import BatchLog
-from signalbox.sources.topics import BY_TIME, Topic
-from signalbox.streaming.runner import StreamSettings, batch_writer, run_streams
+from signalbox.sources.raw_files import empty_bodies
+from signalbox.sources.topics import Topic, with_offsets
+from signalbox.streaming.runner import StreamSettings, batch_number, batch_writer, run_streams
 from signalbox.workspace import cached
 
+POLL_ORDER = ("proctime", "snapshot_id")
 PUBLISHED = f"{MESSAGES}, snapshot_id bigint, feed_id string, kind string, entity_count int, heartbeat_time string"
 SLOT_RECORDS = (
     "feed_id string, slot_start timestamp_ntz, attempts int, snapshot_id bigint, outcome string, entity_count int"
 )
 
 
-def snapshot_publisher(snapshots: DataFrame, topic: Topic, rejected: str, settings: StreamSettings) -> DataStreamWriter:
+def snapshot_publisher(
+    snapshots: DataFrame, topic: Topic, rejected: str, settings: StreamSettings, raw_feed: str | None = None
+) -> DataStreamWriter:
     """The stream behind :func:`publish_snapshots`, not yet started."""
-    topic.create(BY_TIME)
+    topic.create()
     set_aside = BatchLog(snapshots.sparkSession, rejected)
 
     def publish(batch: DataFrame, name: str) -> None:
         with cached(batch):
-            topic.publish(name, batch.where(F.col("failure").isNull()).select(*column_types(PUBLISHED)))
+            if raw_feed is not None:
+                empty = empty_bodies(batch, settings.checkpoint, batch_number(name), raw_feed)
+                batch = batch.unionByName(snapshot_messages(decode_snapshots(empty)))
+            messages = with_offsets(batch.where(F.col("failure").isNull()), topic, POLL_ORDER)
+            topic.publish(name, messages.select(*column_types(PUBLISHED)))
             set_aside.append(name, failed_snapshots(batch))
 
     return batch_writer(snapshot_messages(decode_snapshots(snapshots)), publish, settings)
 
 
-def publish_snapshots(snapshots: DataFrame, topic: Topic, rejected: str, settings: StreamSettings) -> None:
-    """Publish one JSON message per good snapshot of a stream; log the others, with a reason, in ``rejected``."""
-    run_streams(settings, snapshot_publisher(snapshots, topic, rejected, settings))
+def publish_snapshots(
+    snapshots: DataFrame, topic: Topic, rejected: str, settings: StreamSettings, raw_feed: str | None = None
+) -> None:
+    """Publish one JSON message per good snapshot of a stream; log the others, with a reason, in ``rejected``.
+
+    Offsets rise from batch to batch, and within one by fetch time and id. ``raw_feed`` names the feed if the
+    stream is one of saved response bodies.
+    """
+    run_streams(settings, snapshot_publisher(snapshots, topic, rejected, settings, raw_feed))
 
 
 def publish_slots(snapshots: DataFrame, topic: Topic, ledger: str) -> DataFrame:
@@ -50,7 +64,7 @@ def publish_slots(snapshots: DataFrame, topic: Topic, ledger: str) -> DataFrame:
     """
     spark = snapshots.sparkSession
     runs, sent = BatchLog(spark, f"{ledger}/runs"), Folder(spark, f"{ledger}/sent")
-    schema = f"{SLOT_RECORDS}, {MESSAGES}, run int"
+    schema = f"{SLOT_RECORDS}, payload string, proctime timestamp_ntz, run int"
 
     def current_records() -> DataFrame:
         records = runs.read(schema).select(*column_types(SLOT_RECORDS), "proctime", "run")
@@ -62,8 +76,9 @@ def publish_slots(snapshots: DataFrame, topic: Topic, ledger: str) -> DataFrame:
     decided = slots.slot_attempts(snapshots, recorded).withColumn("run", F.lit(run))
     runs.append(f"run-{run:010d}-{uuid.uuid4().hex}", decided.select(*column_types(schema)))
 
-    topic.create(BY_TIME)
+    topic.create()
     for name in sorted(set(runs.batches()) - set(sent.names())):
-        topic.publish(name, runs.read(schema, name).where(F.col("outcome") != "failed").drop("run"))
+        due = runs.read(schema, name).where(F.col("outcome") != "failed").drop("run")
+        topic.publish(name, with_offsets(due, topic, [*POLL_ORDER, "slot_start"]))
         sent.write_note(name, {})
     return current_records().drop("proctime")

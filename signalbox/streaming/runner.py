@@ -27,6 +27,11 @@ class StreamSettings:
     restarts: int = 3
     restart_delay_s: float = 10
 
+    @property
+    def checkpoint(self) -> str:
+        """The folder of Spark's own record of the stream."""
+        return f"{self.progress}/checkpoint"
+
     def part(self, name: str) -> "StreamSettings":
         """The settings for one of a job's several streams."""
         return replace(self, progress=f"{self.progress}/{name}")
@@ -34,7 +39,7 @@ class StreamSettings:
 
 def stream_writer(stream: DataFrame, settings: StreamSettings) -> DataStreamWriter:
     """A writer with the trigger and checkpoint of ``settings``, and no sink yet."""
-    writer = stream.writeStream.option("checkpointLocation", f"{settings.progress}/checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", settings.checkpoint)
     if settings.drain:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=f"{round(settings.interval_s * 1000)} milliseconds")
@@ -50,6 +55,11 @@ def batch_writer(stream: DataFrame, handle: BatchHandler, settings: StreamSettin
     return stream_writer(stream, settings).foreachBatch(named)
 
 
+def batch_number(name: str) -> int:
+    """Spark's id of the batch that a handler knows by ``name``."""
+    return int(name.split("-")[1])
+
+
 def run_streams(settings: StreamSettings, *writers: DataStreamWriter) -> None:
     """Run streams to their end, restarting after failures.
 

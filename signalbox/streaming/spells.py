@@ -1,8 +1,8 @@
 """Spells of activity, built as reports arrive: a train's sessions of duty and its visits to stations.
 
 A report of any age may extend a spell or join two, which a watermarked session window cannot do. Spells
-are kept in a table instead, partitioned by the date on which they end. A batch rewrites only the dates
-that hold a spell within its reach, which is usually just today.
+are kept in a table instead, partitioned by the hour in which they end. A batch rewrites only the hours
+that hold a spell within its reach, which are usually the last one or two.
 """
 
 from collections.abc import Callable
@@ -10,33 +10,33 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.functions.times import utc_date
+from signalbox.functions.times import HOUR_S
 from signalbox.operators import positions, spells, tracks
 from signalbox.operators.proximity import join_stops_within
 from signalbox.operators.spells import SpellKind
 from signalbox.operators.stations import AT_STOP_M
 from signalbox.schemas import STOP
-from signalbox.sources.logs import DailyLog
+from signalbox.sources.logs import HourlyLog
 from signalbox.sources.versioned import VersionedTable
-from signalbox.streaming.clock import date_text
+from signalbox.streaming.hours import hourly_ranges
 from signalbox.streaming.runner import StreamSettings, run_batches
 from signalbox.workspace import cached
 
-SESSIONS = "train_id string, session_start bigint, session_end bigint, reports bigint, trips bigint, end_date date"
+SESSIONS = "train_id string, session_start bigint, session_end bigint, reports bigint, trips bigint, end_hour bigint"
 VISITS = (
     "train_id string, feed_id string, stop_id string, arrived_at bigint, departed_at bigint, reports bigint, "
-    "end_date date"
+    "end_hour bigint"
 )
-_SESSION_TRIPS = "train_id string, session_start bigint, trip_id string, end_date date"
+_SESSION_TRIPS = "train_id string, session_start bigint, trip_id string, end_hour bigint"
 
-# Given the new spells of some dates and those dates, adds whatever else the table holds of a spell.
+# Given the new spells of some hours and those hours, adds whatever else the table holds of a spell.
 _Completion = Callable[[DataFrame, set[str]], DataFrame]
 
 
 class _SpellStore:
     """A table of spells, and the log of timestamps that it has counted."""
 
-    def __init__(self, table: VersionedTable, seen: DailyLog, kind: SpellKind):
+    def __init__(self, table: VersionedTable, seen: HourlyLog, kind: SpellKind):
         self._table, self._seen, self._kind = table, seen, kind
 
     def absorb(self, marks: DataFrame, batch: str, complete: _Completion = lambda rows, _: rows) -> None:
@@ -47,47 +47,47 @@ class _SpellStore:
         """
         moment = [*self._kind.keys, "timestamp"]
         with cached(marks.select(*moment).distinct()) as moments:
-            date = utc_date(F.col("timestamp")).cast("string")
-            extents = moments.groupBy(date).agg(F.min("timestamp"), F.max("timestamp"))
-            ranges = {day: (low, high) for day, low, high in extents.collect()}
+            ranges = hourly_ranges(moments)
             if not ranges:
                 return
             if self._table.properties().get("batch") != batch:
-                dates = set(ranges) | self._dates_in_reach(list(ranges.values()))
+                hours = set(map(str, ranges)) | self._hours_in_reach(moments, list(ranges.values()))
                 fresh = moments.join(self._seen.read(ranges), moment, "left_anti")
-                with cached(spells.extended(self._table.read(dates), fresh, self._kind)) as extended:
-                    self._table.replace(complete(extended, dates), clear=dates, batch=batch)
+                with cached(spells.extended(self._table.read(hours), fresh, self._kind)) as extended:
+                    self._table.replace(complete(extended, hours), clear=hours, batch=batch)
             self._seen.append(moments)
 
-    def _dates_in_reach(self, ranges: list[tuple[int, int]]) -> set[str]:
-        """The partitions with a spell that one of the ranges of time could extend."""
+    def _hours_in_reach(self, moments: DataFrame, ranges: list[tuple[int, int]]) -> set[str]:
+        """The partitions with a spell of the batch's own keys that one of its ranges of time could extend."""
         gap_s = self._kind.gap_s
-        candidates = {date for date in self._table.partitions() if date >= date_text(min(ranges)[0] - gap_s)}
-        extents = self._table.read(candidates).groupBy("end_date").agg(F.min(self._kind.start), F.max(self._kind.end))
+        candihours = {hour for hour in self._table.partitions() if int(hour) >= (min(ranges)[0] - gap_s) // HOUR_S}
+        begun = self._table.read(candihours).where(F.col(self._kind.start) < max(ranges)[1] + gap_s)
+        own = begun.join(moments, list(self._kind.keys), "left_semi")
+        extents = own.groupBy("end_hour").agg(F.min(self._kind.start), F.max(self._kind.end))
         return {
-            date.isoformat()
-            for date, start, end in extents.collect()
+            str(hour)
+            for hour, start, end in extents.collect()
             if any(low - gap_s < end and start < high + gap_s for low, high in ranges)
         }
 
 
 def open_sessions(spark: SparkSession, folder: str) -> VersionedTable:
     """The table that :func:`track_sessions` keeps in ``folder``."""
-    return VersionedTable(spark, f"{folder}/sessions", SESSIONS, "end_date")
+    return VersionedTable(spark, f"{folder}/sessions", SESSIONS, "end_hour")
 
 
 def track_sessions(reports: DataFrame, folder: str, settings: StreamSettings, gap_s: int = 1800) -> None:
     """Keep one row per session: a train's timestamps that follow each other by less than ``gap_s``."""
     spark = reports.sparkSession
-    seen = DailyLog(spark, f"{folder}/seen", "train_id string, timestamp bigint")
+    seen = HourlyLog(spark, f"{folder}/seen", "train_id string, timestamp bigint")
     kind = SpellKind(("train_id",), "session_start", "session_end", gap_s)
     store = _SpellStore(open_sessions(spark, folder), seen, kind)
-    trips = VersionedTable(spark, f"{folder}/session_trips", _SESSION_TRIPS, "end_date")
+    trips = VersionedTable(spark, f"{folder}/session_trips", _SESSION_TRIPS, "end_hour")
 
     def absorb(batch: DataFrame, name: str) -> None:
-        def count_trips(sessions: DataFrame, dates: set[str]) -> DataFrame:
-            trips.replace(spells.session_trips(sessions, trips.read(dates), batch, gap_s), clear=dates)
-            return spells.with_trip_counts(sessions, trips.read(dates))
+        def count_trips(sessions: DataFrame, hours: set[str]) -> DataFrame:
+            trips.replace(spells.session_trips(sessions, trips.read(hours), batch, gap_s), clear=hours)
+            return spells.with_trip_counts(sessions, trips.read(hours))
 
         store.absorb(batch, name, count_trips)
 
@@ -97,13 +97,13 @@ def track_sessions(reports: DataFrame, folder: str, settings: StreamSettings, ga
 
 def open_visits(spark: SparkSession, folder: str) -> VersionedTable:
     """The table that :func:`track_visits` keeps in ``folder``."""
-    return VersionedTable(spark, f"{folder}/visits", VISITS, "end_date")
+    return VersionedTable(spark, f"{folder}/visits", VISITS, "end_hour")
 
 
 def track_visits(reports: DataFrame, stops: DataFrame, folder: str, settings: StreamSettings, gap_s: int = 600) -> None:
     """Keep one row per visit: a train's timestamps at one stop that follow each other by less than ``gap_s``."""
     spark = reports.sparkSession
-    seen = DailyLog(spark, f"{folder}/seen", "train_id string, feed_id string, stop_id string, timestamp bigint")
+    seen = HourlyLog(spark, f"{folder}/seen", "train_id string, feed_id string, stop_id string, timestamp bigint")
     kind = SpellKind(("train_id", *STOP), "arrived_at", "departed_at", gap_s)
     store = _SpellStore(open_visits(spark, folder), seen, kind)
     plausible = tracks.plausible_reports(reports).select("train_id", "timestamp", *tracks.COORDINATES)

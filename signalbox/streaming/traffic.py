@@ -1,17 +1,17 @@
 """What the topic carries per window of arrival time, to see at once when a producer stalls or sends junk.
 
-Arrival time hardly runs backwards, so unlike report time it suits a watermark, and Spark's own window
-state stays as small as the number of open windows.
+Each batch's counts are added to the stored ones, so a message counts whatever time it bears. The table records
+the batch together with its rows, and a replayed batch is not added twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbox.functions.times import epoch_seconds, in_utc
+from signalbox.functions.times import epoch_seconds, floor_to, from_epoch_seconds
 from signalbox.operators.messages import classify_messages
-from signalbox.sources.keyed import KeyedTable, ParquetKeyedTable
 from signalbox.sources.topics import Start, Topic
-from signalbox.streaming.runner import StreamSettings, batch_writer, run_streams
+from signalbox.sources.versioned import VersionedTable, partition_values
+from signalbox.streaming.runner import StreamSettings, run_batches
 from signalbox.workspace import cached
 
 TRAFFIC = (
@@ -20,40 +20,36 @@ TRAFFIC = (
 )
 
 
-def open_traffic(spark: SparkSession, path: str) -> KeyedTable:
+def open_traffic(spark: SparkSession, path: str) -> VersionedTable:
     """The table of traffic counts, one row per window."""
-    return ParquetKeyedTable(spark, path, TRAFFIC, ["window_start"], "arrival_date")
+    return VersionedTable(spark, path, TRAFFIC, "arrival_date")
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    window = ["window_start", "arrival_date"]
+    return counts.groupBy(*window).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in window))
 
 
 def track_traffic(
-    topic: Topic,
-    table: KeyedTable,
-    settings: StreamSettings,
-    start: Start = "latest",
-    window: str = "5 minutes",
-    lateness: str = "7 days",
+    topic: Topic, table: VersionedTable, settings: StreamSettings, start: Start = "latest", window_s: int = 300
 ) -> None:
-    """Upsert the counts of every window that a batch changes; messages beyond ``lateness`` are not counted."""
-    kind = F.col("kind")
-    counts = (
-        classify_messages(topic.subscribe(settings.progress, start), keep=["payload", "proctime"])
-        .withColumn("arrived", F.timestamp_seconds(epoch_seconds(F.col("proctime"))))
-        .withWatermark("arrived", lateness)
-        .groupBy(F.window("arrived", window))
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_if(kind == "entities").alias("entity_lists"),
-            F.count_if(kind == "heartbeat").alias("heartbeats"),
-            F.count_if(kind.isin("missing", "invalid")).alias("unusable"),
-            F.sum(F.coalesce("entity_count", F.lit(0))).alias("entities"),
-            F.sum(F.coalesce(F.octet_length("payload"), F.lit(0))).alias("size_bytes"),
-        )
-        .withColumn("window_start", in_utc(F.col("window.start")))
-        .withColumn("arrival_date", F.col("window_start").cast("date"))
+    """Count messages by kind, their entities and their bytes as they arrive."""
+    kind, window_start = F.col("kind"), from_epoch_seconds(floor_to(epoch_seconds(F.col("proctime")), window_s))
+    counted = classify_messages(topic.subscribe(settings.progress, start), keep=["payload", "proctime"]).select(
+        window_start.alias("window_start"),
+        F.lit(1).alias("messages"),
+        (kind == "entities").cast("int").alias("entity_lists"),
+        (kind == "heartbeat").cast("int").alias("heartbeats"),
+        kind.isin("missing", "invalid").cast("int").alias("unusable"),
+        F.coalesce("entity_count", F.lit(0)).alias("entities"),
+        F.coalesce(F.octet_length("payload"), F.lit(0)).alias("size_bytes"),
+        window_start.cast("date").alias("arrival_date"),
     )
 
-    def store(changed: DataFrame, _: str) -> None:
-        with cached(changed):
-            table.upsert(changed)
+    def add(batch: DataFrame, name: str) -> None:
+        if table.properties().get("batch") != name:
+            with cached(_totals(batch)) as counts:
+                stored = table.read(partition_values(counts, "arrival_date"))
+                table.replace(_totals(stored.unionByName(counts)), batch=name)
 
-    run_streams(settings, batch_writer(counts, store, settings).outputMode("update"))
+    run_batches(counted, add, settings)

@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
         # No result may depend on the session zone, so tests use an awkward one whose clocks change.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
     }
     session = local_session(4, "4g", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -66,6 +66,7 @@ def test_a_timetable_folder_is_uploaded_and_published(spark, tmp_path):
         "departure-boards --topic {messages} --start earliest --tables {tables} --destination {out} {drained}",
         "archive-topic --topic {messages} --start 2025-04-05T00:00 --destination {out} {drained}",
         "archive-reports --topic {messages} --start earliest --destination {out} {drained}",
+        "archive-entities --topic {messages} --start earliest --destination {out} {drained}",
         "topic-traffic --topic {messages} --start earliest --destination {out} {drained}",
         "position-history --topic {messages} --start earliest --rejected {work}/r --destination {out} {drained}",
         "line-activity --reports {reports} --tables {tables} --destination {out} {drained}",
@@ -78,6 +79,7 @@ def test_a_timetable_folder_is_uploaded_and_published(spark, tmp_path):
         "thin-history --reports {reports} --destination {out} --before 2025-04-05",
         "replay-reports --reports {reports} --topic {out}",
         "load-timetables --source {files} --destination {out}",
+        "export-timetables --tables {tables} --destination {work}/files --rejected {out}",
         "query --name busiest_lines --tables {tables} --output {out}",
     ],
     ids=lambda line: line.split()[0],

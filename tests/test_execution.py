@@ -1,14 +1,18 @@
 """Properties of the physical plans that decide whether a job still works on a large cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from signalbox import workspace
+from signalbox.operators.groups import salted_join
 from signalbox.plans.catalog import QUERIES
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, report, tuples, write_tables
 
 JOINING = [
     "route_enrich",
@@ -22,6 +26,8 @@ JOINING = [
     "train_bunching",
     "trip_progress",
     "arrival_delays",
+    "connection_reliability",
+    "payload_schema_drift",
 ]
 
 
@@ -78,3 +84,36 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_session_removes_its_own_temporary_folder_at_exit(monkeypatch):
+    at_exit = []
+    monkeypatch.setattr(workspace.atexit, "register", lambda action, *args, **_: at_exit.append(lambda: action(*args)))
+    context = SimpleNamespace(master="local[1]", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
+    folder = Path(workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={})))
+    assert folder.is_dir() and len(at_exit) == 1
+    at_exit[0]()
+    assert not folder.exists()
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    state, rows, files = workspace.LoopState(spark), spark.range(3), []
+    for _ in range(3):
+        rows = state.replace(rows.select((F.col("id") + 1).alias("id")))
+        files.append(Path(urlsplit(rows.inputFiles()[0]).path))
+    assert tuples(rows) == [(3,), (4,), (5,)]
+    assert [path.exists() for path in files] == [False, False, True]
+
+
+def test_a_crowded_key_is_joined_exactly_by_many_tasks(spark):
+    rows = spark.range(2010).select((F.col("id") >= 2000).alias("key"), "id")
+    pairs = salted_join(rows, rows.toDF("key", "other"), ["key"], rows_per_salt=50)
+    per_task = [count for _, count in tuples(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 2000**2 + 10**2 and max(per_task) < sum(per_task) / 5
+
+
+def test_trains_crowded_at_one_place_are_counted_exactly(spark, tmp_path):
+    reports = [report(n, f"train {n}", n % 100, "tu"[n % 2]) for n in range(1500)]
+    trips = [(trip, "1", "1-S", "daily", None, 0) for trip in "tu"]
+    folder = write_tables(tmp_path, vehicle_reports=reports, trips=trips)
+    assert_matches_sql(QUERIES["train_bunching"](spark, folder), folder, "train_bunching")

@@ -1,6 +1,8 @@
 """Reading and writing topic messages. The payloads, broken ones included, are made up for these tests."""
 
 import json
+from decimal import Decimal
+from functools import partial
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -9,8 +11,21 @@ from pyspark.errors import PySparkException
 
 from signalbox.operators import messages, positions, topic_audit, views
 from signalbox.plans import topic
-from signalbox.schemas import ENTITY_FIELDS, MESSAGES
-from tests.support import T0, assert_same_rows, at, flattened, frame, grouped, nested, records, sql_records, tuples
+from signalbox.schemas import ARRIVAL, ENTITY_FIELDS, MESSAGES
+from tests.support import (
+    T0,
+    assert_same_rows,
+    at,
+    flattened,
+    frame,
+    grouped,
+    nested,
+    records,
+    sql_records,
+    table_rows,
+    tuples,
+    write_tables,
+)
 
 
 def topic_of(spark, *payloads: str | None):
@@ -167,3 +182,57 @@ def test_the_stages_can_be_queried_in_sql(spark):
     ]
     assert counts == [3, 2, 1]
     assert spark.sql("SELECT latitude FROM processed_positions").first()[0] == 1.000001
+
+
+def test_a_payload_must_be_exactly_one_json_value(spark):
+    forged = [
+        '[{"id":"a"}]],"x":[',
+        '[{"id":"a"}] ] , "complete":true}',
+        '[{}]],"lists":[[{"id":"a"}]',
+        '{"content":[{"id":"a"}]}],"x":[',
+    ]
+    sound = ['{"content":[{"id":"a"}],"x":[]}', '[{"id":"],\\"","x":[[]],"y":1}]']
+    kinds = messages.classify_messages(topic_of(spark, *forged, *sound)).select("msg_offset", "kind")
+    assert [kind for _, kind in tuples(kinds)] == ["invalid"] * 4 + ["entities"] * 2
+    assert messages.parse_reports(topic_of(spark, *forged)).count() == 0
+
+
+def test_numbers_that_the_reader_would_respell_keep_their_text(spark):
+    sent = topic_of(spark, '[{"id":-0}]', '[{"id":1e999}]', '[{"vehicle":{"position":{"latitude":1e999}}}]')
+    parsed = messages.parse_reports(sent).select("msg_offset", "record_id", "latitude")
+    assert tuples(parsed) == [(0, "-0", None), (1, "1e999", None), (2, None, float("inf"))]
+    assert messages.unreadable_numbers(sent).count() == 0
+
+
+def described(entity: dict) -> tuple:
+    def at_path(path: str, kind: type):
+        value = entity
+        for key in path.split("."):
+            value = value.get(key) if isinstance(value, dict) else None
+        return value if isinstance(value, kind) else None
+
+    kind = next((key for key in ("vehicle", "alert") if at_path(key, dict) is not None), "other")
+    cars = at_path("vehicle.multiCarriageDetails", list)
+    status, label = at_path("vehicle.currentStatus", str), at_path("vehicle.vehicle.label", str)
+    effect, deleted = at_path("alert.effect", str), at_path("isDeleted", bool)
+    return kind, status, label, None if cars is None else len(cars), effect, deleted
+
+
+def test_whole_entities_equal_those_of_a_standard_json_parser(spark, folder, tmp_path):
+    payloads = [
+        '[{},{"alert":{"effect":"s\\"\\u00e9\\n"},"vehicle":[],"isDeleted":false},{"isDeleted":"true","Vehicle":{}}]',
+        '{"content":[{"n":[1e999,-0,0.1234567890123456789012,null,{"":"","s":"1"}],"vehicle":{"currentStatus":5}}]}',
+        '[{"vehicle":{"currentStatus":"x"},"vehicle":{"vehicle":{"label":"{","label":"😀"},"multiCarriageDetails":[]}}]',
+        '[{"vehicle":{"vehicle":"v","multiCarriageDetails":[[1,2],null,"]"],"currentStatus":""},"alert":null}]',
+    ]
+    rows = table_rows(folder, "feed_messages")
+    rows += [{"msg_offset": -9 - n, "payload": payload, "proctime": at(T0)} for n, payload in enumerate(payloads)]
+    tables = write_tables(tmp_path, feed_messages=rows)
+    stored, exact = records(topic.whole_entity_stream(spark, tables)), partial(json.loads, parse_float=Decimal)
+    keys = tuples((row["msg_offset"], row["entity_pos"]) for row in stored)
+    assert keys == tuples(topic.parse_vehicles(spark, tables).select(*ARRIVAL))
+    sent = {row["msg_offset"]: row["payload"] for row in rows}
+    for offset, position, _, *fields, entity in map(dict.values, stored):
+        document = exact(sent[offset])
+        expected = (document["content"] if isinstance(document, dict) else document)[position]
+        assert (exact(entity), *fields) == (expected, *described(expected))

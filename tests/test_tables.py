@@ -1,14 +1,14 @@
 """Mutable tables and the jobs that maintain them."""
 
 import datetime as dt
-import uuid
 
+import duckdb
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from signalbox.jobs import exports, history, live_table
-from signalbox.schemas import MESSAGES, POSITION_COLUMNS
+from signalbox.schemas import POSITION_COLUMNS, TRACKED_POSITIONS, column_types
 from signalbox.sources import topics
 from signalbox.sources.keyed import BufferedKeyedTable
 from signalbox.sources.tables import read_table, read_tables
@@ -19,10 +19,42 @@ from tests.support import T0, assert_matches_sql, at, frame, land, message, repo
 SCHEMA = "part string, value int"
 
 
+class StatementRunner:
+    """Stands in for the JDBC connection: DuckDB evaluates the very statements that a database would be sent."""
+
+    def __init__(self, spark):
+        self._spark, self._connection = spark, duckdb.connect()
+
+    def columns(self, table: str) -> list[str]:
+        listing = "SELECT column_name FROM duckdb_columns() WHERE table_name = ? ORDER BY column_index"
+        return [name for (name,) in self._connection.execute(listing, [table]).fetchall()]
+
+    def read(self, table: str):
+        schema = ", ".join(f"{name} {column_types(TRACKED_POSITIONS)[name]}" for name in self.columns(table))
+        return frame(self._spark, schema, self._connection.sql(f'FROM "{table}"').fetchall())
+
+    def append(self, table: str, rows) -> None:
+        self._connection.register("incoming", rows.toArrow())
+        self.execute(f'CREATE TABLE IF NOT EXISTS "{table}" AS FROM incoming LIMIT 0')
+        self.execute(f'INSERT INTO "{table}" FROM incoming')
+
+    def execute(self, sql: str) -> None:
+        try:
+            self._connection.execute(sql)
+        except duckdb.ConstraintException as error:
+            raise PySparkException(str(error)) from error
+
+
+@pytest.fixture
+def database_url(spark, monkeypatch) -> str:
+    runner = StatementRunner(spark)
+    monkeypatch.setattr(live_table, "Database", lambda *_: runner)
+    return "jdbc:postgresql://db.example/rail"
+
+
 @pytest.fixture
-def database(spark):
-    """Derby runs in memory inside Spark's own process, so no server is involved."""
-    return live_table.open_live_table(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+def database(spark, database_url):
+    return live_table.open_live_table(spark, database_url)
 
 
 @pytest.fixture(params=["folder", "database"])
@@ -121,6 +153,20 @@ def test_the_consumer_writes_to_a_database(spark, database, tmp_path, drain):
     assert_matches_sql(database.read().select(*POSITION_COLUMNS), str(tmp_path), "live_positions_stream")
 
 
+@pytest.mark.parametrize("in_database", [False, True])
+def test_an_eight_column_table_is_taken_over_as_it_is(spark, database_url, tmp_path, drain, in_database):
+    location = database_url if in_database else str(tmp_path / "live")
+    left_behind = live_table.open_live_table(spark, location, tracked=False)
+    live_table.fill(left_behind, stored(spark, ("A", T0 + 999), ("quiet", T0)))
+    for landing in ([message(5, "A"), message(6, "B")], [message(4, "A"), message(7, "B")]):
+        land(tmp_path, "feed_messages", landing)
+        topic = topics.open_topic(spark, f"{tmp_path}/feed_messages.parquet")
+        table = live_table.open_live_table(spark, location)
+        live.track_live_positions(topic, table, drain, "earliest")
+    assert live_table.open_live_table(spark, location).read().columns == list(POSITION_COLUMNS)
+    assert tuples(table.read().select("train_id", "longitude")) == [("A", 5.0), ("B", 7.0), ("quiet", 2.0)]
+
+
 def test_a_merge_gives_up_after_three_retries(spark, database, monkeypatch):
     upsert, attempts = database.upsert, []
 
@@ -129,7 +175,7 @@ def test_a_merge_gives_up_after_three_retries(spark, database, monkeypatch):
         upsert(rows.union(rows), guard)
 
     monkeypatch.setattr(database, "upsert", upsert_every_row_twice)
-    with pytest.raises(Py4JJavaError, match="duplicate key"):
+    with pytest.raises(PySparkException, match="duplicate key"):
         live_table.merge_reports(database, frame(spark, "vehicle_reports", [report(0, "A", 0)]), retry_delay_s=0)
     assert (len(attempts), database.read().count()) == (4, 0)
 
@@ -164,6 +210,22 @@ def test_thinning_rewrites_each_old_date_once(spark, odd_folder, tmp_path):
     assert store.read().count() < fixes == store.read().agg(F.sum("stands_for")).first()[0]
 
 
+def test_a_late_fix_joins_the_stored_ones_and_is_counted_once(spark, tmp_path):
+    def store_and_thin(*reports: dict, before: int = 1) -> list[tuple]:
+        history.store_fixes(store, frame(spark, "vehicle_reports", reports))
+        history.thin(store, dt.date(2025, 4, before))
+        return tuples(store.read().selectExpr(f"timestamp - {T0}", "stands_for"))
+
+    store = history.open_fix_store(spark, str(tmp_path))
+    first_day = [report(n, "A", 10 * n) for n in range(100)]
+    store_and_thin(*first_day)
+    assert len(store_and_thin(report(200, "A", 86_400), report(201, "A", 5))) == 102
+    assert store_and_thin(before=5) == [(590, 61), (86_400, 1), (990, 40)]
+    late = [report(300, "A", 7), report(301, "A", 595)]
+    assert store_and_thin(*late, before=5) == [(595, 63), (86_400, 1), (990, 40)]
+    assert store_and_thin(*first_day, *late, before=5) == [(595, 63), (86_400, 1), (990, 40)]
+
+
 def test_a_rollup_replaces_only_its_own_dates(spark, odd_folder, tmp_path):
     reports, routes = read_tables(spark, odd_folder, "vehicle_reports", "routes")
     other_dates = tuples(
@@ -176,24 +238,3 @@ def test_a_rollup_replaces_only_its_own_dates(spark, odd_folder, tmp_path):
         ("line", 1),
         ("total", 1),
     ]
-
-
-def test_messages_survive_the_shape_of_kafka_records(spark):
-    messages = frame(spark, MESSAGES, [(7, '["é"]', at(T0 + 0.000001)), (8, None, at(T0))])
-    records = topics.to_kafka_records(messages).withColumns(
-        {"offset": F.lit(99).cast("bigint"), "timestamp": F.timestamp_seconds(F.lit(5))}
-    )
-    assert tuples(topics.from_kafka_records(records)) == tuples(messages)
-    foreign = records.withColumn("headers", F.when(F.lit(False), F.col("headers")))
-    assert tuples(topics.from_kafka_records(foreign).drop("payload")) == [(99, at(5))] * 2
-
-
-def test_a_kafka_location_becomes_source_options(spark):
-    topic = topics.open_topic(spark, "kafka://a.example:9092,b.example:9092/vehicles")
-    expected = {
-        "kafka.bootstrap.servers": "a.example:9092,b.example:9092",
-        "subscribe": "vehicles",
-        "startingOffsets": "latest",
-    }
-    assert topic.source_options("latest").items() >= expected.items()
-    assert topic.source_options(at(T0))["startingTimestamp"] == f"{T0}000"
