@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,6 +123,12 @@ def places_in(words: Words, known: pa.Array, default: int) -> np.ndarray:
     return pc.index_in(words.vocabulary, known).fill_null(default).to_numpy()[words.ids]
 
 
+def word_hashes(words: Words) -> np.ndarray:
+    """Per word, a hash of its spelling that is the same in every task."""
+    spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.ids]
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one 64-bit hash: the finaliser of SplitMix64 (Steele, Lea and Flood, OOPSLA 2014)."""
     mixed = values.astype(np.uint64)

@@ -9,7 +9,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 from signalbox.llm import batches
 
@@ -31,11 +30,10 @@ class Shingles(NamedTuple):
 def weighted_shingles(texts: pa.Array, width: int) -> Shingles:
     """The windows of ``width`` lower-cased words. A text with fewer words, or none, is a single shingle."""
     words = batches.split_words(texts)
-    spellings = pc.utf8_lower(words.vocabulary).cast(pa.binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    word_hashes = batches.word_hashes(words._replace(vocabulary=pc.utf8_lower(words.vocabulary)))
     # A gap of zeros after each text fills the one window of a short text.
     spaced = np.zeros(len(words.ids) + width * len(texts), np.uint64)
-    spaced[np.arange(len(words.ids)) + width * words.rows] = word_hashes[words.ids]
+    spaced[np.arange(len(words.ids)) + width * words.rows] = word_hashes
     windows = np.maximum(words.counts - width + 1, 1)
     rows = np.repeat(np.arange(len(texts)), windows)
     skipped = words.counts + width - windows

@@ -18,6 +18,9 @@ from signalbox.llm import batches
 from signalbox.llm.columns import whole_text
 from signalbox.workspace import written
 
+_CLASSES = ("toxic", "ordinary")
+# Per class, the texts that use an expression, and a 64-bit sketch of the pairs of words that surround it there.
+_USAGE = "toxic_texts long, toxic_contexts long, ordinary_texts long, ordinary_contexts long"
 _CALIBRATION_BINS_PER_UNIT = 50
 
 
@@ -55,8 +58,7 @@ def fit(documents: DataFrame, labels: DataFrame, training: Training = Training()
     if not n_toxic or not n_ordinary:
         return ToxicityModel([], np.zeros((2, 1)), float(n_toxic > 0), intercept=math.inf if n_toxic else -math.inf)
 
-    usage = batches.map_slices(examples, _word_usage, "word string, toxic_texts long, ordinary_texts long")
-    usage = written(_summed(usage, "word"))
+    usage = written(_merged(batches.map_slices(examples, _word_usage, f"word string, {_USAGE}"), "word"))
     # The greatest evidence that chance is expected to give any of this many words.
     chance = 2 * math.log(usage.count() + 1)
     evidence = _evidence(n_toxic, n_ordinary, training.min_lift)
@@ -64,8 +66,8 @@ def fit(documents: DataFrame, labels: DataFrame, training: Training = Training()
     common = _top_words(usage, F.col("toxic_texts") + F.col("ordinary_texts"), training.context_words)
     words = list(dict.fromkeys(markers + common))
 
-    schema = "previous long, next long, toxic_texts long, ordinary_texts long, toxic long, ordinary long"
-    pairs = _summed(batches.map_slices(examples, partial(_pair_usage, words), schema), "previous", "next")
+    schema = f"previous long, next long, toxic long, ordinary long, {_USAGE}"
+    pairs = _merged(batches.map_slices(examples, partial(_pair_usage, words), schema), "previous", "next")
     of_common_words = (F.least("previous", "next") >= len(markers)) & (F.greatest("previous", "next") < len(words))
     tells = of_common_words & (evidence > chance)
     pairs = pairs.select("previous", "next", "toxic", "ordinary", tells.alias("tells"))
@@ -114,35 +116,54 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return written(texts.join(F.broadcast(written(distinct)), "doc_id").select("text", "toxic"))
 
 
-def _summed(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in keys))
+def _merged(counts: DataFrame, *keys: str) -> DataFrame:
+    folds = {name: F.bit_or if name.endswith("contexts") else F.sum for name in counts.columns if name not in keys}
+    return counts.groupBy(*keys).agg(*(fold(name).alias(name) for name, fold in folds.items()))
 
 
 def _top_words(usage: DataFrame, by: Column, limit: int) -> list[str]:
     return [row.word for row in usage.orderBy(by.desc(), "word").limit(limit).collect()]
 
 
+def _independent_uses(label: str) -> Column:
+    """The texts of a class that use an expression, but no more than its contexts: near copies add no evidence."""
+    contexts = -64 * F.log(1 - F.bit_count(f"{label}_contexts") / 64)
+    return F.least(f"{label}_texts", contexts)
+
+
 def _evidence(n_toxic: int, n_ordinary: int, min_lift: float) -> Column:
-    """The G statistic for the texts that use an expression favouring one class; 0 if they do so only slightly."""
-    toxic, ordinary = F.col("toxic_texts"), F.col("ordinary_texts")
+    """The G statistic for the uses of an expression favouring one class; 0 if they do so only slightly."""
+    toxic, ordinary = map(_independent_uses, _CLASSES)
     rates, pooled = (toxic / n_toxic, ordinary / n_ordinary), (toxic + ordinary) / (n_toxic + n_ordinary)
     terms = [F.when(n > 0, n * F.log(rate / pooled)).otherwise(0) for n, rate in zip((toxic, ordinary), rates)]
     return F.when(F.greatest(*rates) >= min_lift * F.least(*rates), 2 * (terms[0] + terms[1])).otherwise(0)
 
 
-def _by_class(items: np.ndarray, toxic: np.ndarray, n_items: int) -> list[np.ndarray]:
-    return [np.bincount(items[members], minlength=n_items) for members in (toxic, ~toxic)]
+def _classes(batch: pa.RecordBatch, terms: batches.Words) -> dict[str, np.ndarray]:
+    """Per class, which words stand in its texts."""
+    toxic = batch["toxic"].to_numpy(zero_copy_only=False)[terms.rows]
+    return dict(zip(_CLASSES, (toxic, ~toxic)))
 
 
-def _texts_by_class(items: np.ndarray, rows: np.ndarray, toxic: np.ndarray, n_items: int) -> list[np.ndarray]:
-    uses, _ = np.unique(rows << 32 | items, return_counts=True)
-    return _by_class(uses & 0xFFFFFFFF, toxic[uses >> 32], n_items)
+def _usage(batch: pa.RecordBatch, terms: batches.Words, items: np.ndarray, n_items: int, width: int) -> dict:
+    """``items`` numbers the expression of ``width`` words that ends at each word."""
+    places = np.arange(len(items)) + width * (terms.rows + 1)
+    spaced = np.zeros(len(items) + width * (len(batch) + 1), np.uint64)
+    spaced[places] = batches.word_hashes(terms)
+    before, after = spaced[places - width], spaced[places + 1]
+    bits = np.uint64(1) << (batches.scramble(before) + after >> np.uint64(58))
+    usage = {}
+    for label, own in _classes(batch, terms).items():
+        uses, _ = np.unique(terms.rows[own] << 32 | items[own], return_counts=True)
+        usage[f"{label}_texts"] = np.bincount(uses & 0xFFFFFFFF, minlength=n_items)
+        usage[f"{label}_contexts"] = np.zeros(n_items, np.int64)
+        np.bitwise_or.at(usage[f"{label}_contexts"], items[own], bits[own].view(np.int64))
+    return usage
 
 
 def _word_usage(batch: pa.RecordBatch) -> pa.Table:
-    terms, toxic = batches.split_folded_terms(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
-    texts = _texts_by_class(terms.ids, terms.rows, toxic, len(terms.vocabulary))
-    return pa.table([terms.vocabulary, *texts], ["word", "toxic_texts", "ordinary_texts"])
+    terms = batches.split_folded_terms(batch["text"])
+    return pa.table({"word": terms.vocabulary} | _usage(batch, terms, terms.ids, len(terms.vocabulary), width=1))
 
 
 def _bigrams(words: list[str], terms: batches.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -151,12 +172,12 @@ def _bigrams(words: list[str], terms: batches.Words) -> tuple[np.ndarray, np.nda
 
 
 def _pair_usage(words: list[str], batch: pa.RecordBatch) -> pa.Table:
-    terms, toxic = batches.split_folded_terms(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
+    terms = batches.split_folded_terms(batch["text"])
     previous, following = _bigrams(words, terms)
     pairs, which = np.unique(previous << 32 | following, return_inverse=True)
-    counts = _texts_by_class(which, terms.rows, toxic, len(pairs)) + _by_class(which, toxic[terms.rows], len(pairs))
-    names = ["previous", "next", "toxic_texts", "ordinary_texts", "toxic", "ordinary"]
-    return pa.table([pairs >> 32, pairs & 0xFFFFFFFF, *counts], names)
+    counts = {label: np.bincount(which[own], minlength=len(pairs)) for label, own in _classes(batch, terms).items()}
+    usage = _usage(batch, terms, which, len(pairs), width=2)
+    return pa.table({"previous": pairs >> 32, "next": pairs & 0xFFFFFFFF} | counts | usage)
 
 
 def _telling_counts(words: list[str], n_markers: int, pairs: pa.Table) -> tuple[list[str], np.ndarray]:

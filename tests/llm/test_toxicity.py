@@ -42,6 +42,17 @@ def test_a_pair_of_innocent_words_is_learned(spark):
     assert all((scores[n]["score"] >= 0.5) == (n % 4 == 0) for n in range(300, 400))
 
 
+def test_a_crowd_of_toxic_near_copies_taints_none_of_its_other_words(spark):
+    rng = random.Random(4)
+    # "blorg" is a made-up insult.
+    template = f"{prose(rng, 60)} blorg {prose(rng, 60)}"
+    toxic = [f"{template} {n}" for n in range(100)] + [f"{prose(rng, 30)} blorg {prose(rng, 30)}" for _ in range(30)]
+    rows = frame(spark, "documents", enumerate(toxic + [prose(rng, 60) for _ in range(170)]))
+    model = toxicity.fit(rows, frame(spark, "labels", [(n, 1, int(n < len(toxic))) for n in range(300)]))
+    cases = frame(spark, "documents", enumerate([template.replace("blorg", ""), template]))
+    assert tuples(toxicity.score(cases, model).selectExpr("doc_id", "score >= 0.5")) == [(0, False), (1, True)]
+
+
 @pytest.mark.parametrize(
     ("labels", "expected"), [([], 0.0), ([(4, 1, 0), (None, 1, 1), (5, 1, None)], 0.0), ([(4, 1, 1)], 1.0)]
 )
