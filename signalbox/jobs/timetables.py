@@ -17,7 +17,7 @@ from signalbox.workspace import checkpointed
 
 QUARANTINE = (
     "file_id bigint, record_no int, table_name string, feed_id string, released_on date, status string, "
-    "raw_line string"
+    "raw_line string, release_month date"
 )
 ROUTE_VERSIONS = (
     "feed_id string, route_id string, version int, route_short_name string, route_long_name string, "
@@ -46,13 +46,13 @@ def upload(files: DataFrame, bucket: str, failures: str | None = None) -> DataFr
 
 def open_quarantine(spark: SparkSession, destination: str) -> VersionedTable:
     """The records that loads or publications into ``destination`` set aside."""
-    return VersionedTable(spark, f"{destination}/quarantine", QUARANTINE)
+    return VersionedTable(spark, f"{destination}/quarantine", QUARANTINE, "release_month")
 
 
 def open_loaded(spark: SparkSession, destination: str, kind: TimetableFile) -> VersionedTable:
     """The good records of one kind of file, from all releases."""
-    schema = f"{TABLES[kind.table]}, released_on date, file_id bigint, record_no int"
-    return VersionedTable(spark, f"{destination}/{kind.name}", schema)
+    schema = f"{TABLES[kind.table]}, released_on date, file_id bigint, record_no int, release_month date"
+    return VersionedTable(spark, f"{destination}/{kind.name}", schema, "release_month")
 
 
 def load(files: DataFrame, destination: str) -> DataFrame:
@@ -113,8 +113,13 @@ def store_route_versions(files: DataFrame, path: str) -> DataFrame:
 
 
 def _replace_files(table: VersionedTable, rows: DataFrame, files: DataFrame) -> None:
-    others = table.read().join(files.select("file_id"), "file_id", "left_anti")
-    table.replace(others.unionByName(rows.select(*table.columns)))
+    """Only the months in which ``files`` were released are rewritten, and any others that hold their records."""
+    month, ids, months = F.trunc("released_on", "month"), files.select("file_id"), set()
+    if table.exists():
+        holding = table.read().join(ids, "file_id", "left_semi").select("release_month")
+        months = partition_values(holding.union(files.select(month)), "release_month")
+    others = table.read(months).join(ids, "file_id", "left_anti")
+    table.replace(others.unionByName(rows.withColumn("release_month", month).select(*table.columns)), clear=months)
 
 
 def _write_tables(

@@ -14,7 +14,7 @@ class BatchLog:
     """Named batches of rows, each stored once however often it is appended.
 
     A batch is written under a hidden name and then renamed, so neither a reader nor a stream that
-    follows the folder sees half of one.
+    follows the folder sees half of one. A batch without rows leaves nothing behind.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -29,7 +29,10 @@ class BatchLog:
             return
         draft = f"_draft-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._folder.path}/{draft}")
-        self._folder.rename(draft, batch)
+        if self._spark.read.schema(rows.schema).parquet(f"{self._folder.path}/{draft}/part-*").isEmpty():
+            self._folder.remove(draft)
+        else:
+            self._folder.rename(draft, batch)
 
     def read(self, schema: str, batch: str = "") -> DataFrame:
         """All rows, or those of one batch."""

@@ -6,6 +6,8 @@ import hashlib
 import itertools
 import re
 
+from pyspark.sql import functions as F
+
 from signalbox.jobs import timetables
 from signalbox.operators.releases import ROUTES, STOPS, TIMETABLE_FILES, TimetableFile
 from signalbox.plans import releases
@@ -95,6 +97,16 @@ def test_loaded_records_end_in_their_table_or_the_quarantine(spark, odd_folder,
     assert_same_rows(quarantine.select("table_name", "status"), expected)
 
 
+def test_a_new_release_leaves_earlier_months_alone(spark, tmp_path):
+    first = release(spark, ("1", "stops.txt", b"stop_id\na"))
+    stops = timetables.open_loaded(spark, str(tmp_path), STOPS)
+    timetables.load(first, str(tmp_path))
+    files = set(stops.read().inputFiles())
+    later = first.withColumns({"file_id": F.col("file_id") + 1, "released_on": F.add_months("released_on", 1)})
+    timetables.load(later, str(tmp_path))
+    assert files < set(stops.read().inputFiles()) and stops.read().count() == 2
+
+
 def test_the_newest_release_replaces_its_feed(spark, folder):
     def text(value) -> str | None:
         return value.strftime("%Y%m%d") if isinstance(value, dt.date) else None if value is None else str(value)

@@ -218,5 +218,7 @@ def test_publisher_resumes_without_losing_or_repeating(spark, odd_folder, tmp_pa
     for landing in (polls[::2], [], polls[1::2]):
         land(tmp_path, "feed_snapshots", landing)
         publish.publish_snapshots(stream_table(spark, str(tmp_path), "feed_snapshots"), topic, rejected, drain)
-    assert_same_rows(topic.read().select("msg_offset"), [(poll["snapshot_id"],) for poll in polls if poll["feed"]])
+    published = topic.read(publish.PUBLISHED)
+    assert_same_rows(published.select("snapshot_id"), [(poll["snapshot_id"],) for poll in polls if poll["feed"]])
+    assert published.select("msg_offset").distinct().count() == published.count()
     assert BatchLog(spark, rejected).read(FAILED_SNAPSHOTS).count() == sum(poll["feed"] is None for poll in polls)
