@@ -43,6 +43,6 @@ def unusual_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_shape_inference(spark: SparkSession, folder: str) -> DataFrame:
-    """Each line's track as a polyline learned from noisy positions, for the live map to draw."""
+    """Each line's track as one polyline per branch, learned from noisy positions, for the live map to draw."""
     reports, routes, stops = read_tables(spark, folder, "vehicle_reports", "routes", "stops")
     return usual_track.line_shapes(lines.with_line(tracks.run_fixes(reports, "route_id"), routes), stops)
