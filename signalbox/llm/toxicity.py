@@ -1,7 +1,7 @@
 """Toxicity scores from two Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
 Toxic text is scarce, so over a full vocabulary the two models would differ mostly by chance. They therefore
-tell apart only the words that the classes use differently, alone or in a pair. Every other word is one symbol,
+tell apart only the words that toxic texts clearly favour, alone or in a pair. Every other word is one symbol,
 whose spelling both classes draw from the same distribution; that factor cancels in the likelihood ratio.
 """
 
@@ -18,9 +18,8 @@ from signalbox.llm import batches
 from signalbox.llm.columns import whole_text
 from signalbox.workspace import written
 
-_CLASSES = ("toxic", "ordinary")
-# Per class, the texts that use an expression, and a 64-bit sketch of the pairs of words that surround it there.
-_USAGE = "toxic_texts long, toxic_contexts long, ordinary_texts long, ordinary_contexts long"
+# The texts that use an expression, and two 32-bit sketches: of the words before and after it in toxic texts.
+_USAGE = "toxic_texts long, ordinary_texts long, neighbours long"
 _CALIBRATION_BINS_PER_UNIT = 50
 
 
@@ -31,7 +30,7 @@ class Training:
     max_examples: int = 1_000_000  # labelled rows to learn from, chosen by a hash of their id
     marker_words: int = 1500  # the most words that are modelled for their own sake
     context_words: int = 500  # the commonest words, whose pairs are examined as well
-    min_lift: float = 4.0  # how many times commoner in one class an expression must be
+    min_lift: float = 4.0  # how many times commoner in toxic texts an expression must be
     discount: float = 0.75
 
 
@@ -117,7 +116,7 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _merged(counts: DataFrame, *keys: str) -> DataFrame:
-    folds = {name: F.bit_or if name.endswith("contexts") else F.sum for name in counts.columns if name not in keys}
+    folds = {name: F.bit_or if name == "neighbours" else F.sum for name in counts.columns if name not in keys}
     return counts.groupBy(*keys).agg(*(fold(name).alias(name) for name, fold in folds.items()))
 
 
@@ -125,45 +124,44 @@ def _top_words(usage: DataFrame, by: Column, limit: int) -> list[str]:
     return [row.word for row in usage.orderBy(by.desc(), "word").limit(limit).collect()]
 
 
-def _independent_uses(label: str) -> Column:
-    """The texts of a class that use an expression, but no more than its contexts: near copies add no evidence."""
-    contexts = -64 * F.log(1 - F.bit_count(f"{label}_contexts") / 64)
-    return F.least(f"{label}_texts", contexts)
-
-
 def _evidence(n_toxic: int, n_ordinary: int, min_lift: float) -> Column:
-    """The G statistic for the uses of an expression favouring one class; 0 if they do so only slightly."""
-    toxic, ordinary = map(_independent_uses, _CLASSES)
+    """The G statistic for toxic texts favouring an expression; 0 if they do so only slightly.
+
+    Its toxic uses count up to the number of its distinct neighbours, so a crowd of near copies is a single use.
+    """
+    sides = F.shiftrightunsigned("neighbours", 32), F.shiftleft("neighbours", 32)
+    # Linear counting; a full sketch gives null, which sets no limit.
+    toxic = F.least("toxic_texts", *(-32 * F.log(1 - F.bit_count(side) / 32) for side in sides))
+    ordinary = F.col("ordinary_texts")
     rates, pooled = (toxic / n_toxic, ordinary / n_ordinary), (toxic + ordinary) / (n_toxic + n_ordinary)
     terms = [F.when(n > 0, n * F.log(rate / pooled)).otherwise(0) for n, rate in zip((toxic, ordinary), rates)]
-    return F.when(F.greatest(*rates) >= min_lift * F.least(*rates), 2 * (terms[0] + terms[1])).otherwise(0)
+    return F.when(rates[0] >= min_lift * rates[1], 2 * (terms[0] + terms[1])).otherwise(0)
 
 
-def _classes(batch: pa.RecordBatch, terms: batches.Words) -> dict[str, np.ndarray]:
-    """Per class, which words stand in its texts."""
-    toxic = batch["toxic"].to_numpy(zero_copy_only=False)[terms.rows]
-    return dict(zip(_CLASSES, (toxic, ~toxic)))
+def _in_toxic_text(batch: pa.RecordBatch, terms: batches.Words) -> np.ndarray:
+    return batch["toxic"].to_numpy(zero_copy_only=False)[terms.rows]
 
 
-def _usage(batch: pa.RecordBatch, terms: batches.Words, items: np.ndarray, n_items: int, width: int) -> dict:
+def _usage(terms: batches.Words, toxic: np.ndarray, items: np.ndarray, n_items: int, width: int) -> dict:
     """``items`` numbers the expression of ``width`` words that ends at each word."""
+
+    def texts_among(chosen: np.ndarray) -> np.ndarray:
+        uses, _ = np.unique(terms.rows[chosen] << 32 | items[chosen], return_counts=True)
+        return np.bincount(uses & 0xFFFFFFFF, minlength=n_items)
+
     places = np.arange(len(items)) + width * (terms.rows + 1)
-    spaced = np.zeros(len(items) + width * (len(batch) + 1), np.uint64)
+    spaced = np.zeros(len(items) + width * (len(terms.counts) + 1), np.uint64)
     spaced[places] = batches.word_hashes(terms)
-    before, after = spaced[places - width], spaced[places + 1]
-    bits = np.uint64(1) << (batches.scramble(before) + after >> np.uint64(58))
-    usage = {}
-    for label, own in _classes(batch, terms).items():
-        uses, _ = np.unique(terms.rows[own] << 32 | items[own], return_counts=True)
-        usage[f"{label}_texts"] = np.bincount(uses & 0xFFFFFFFF, minlength=n_items)
-        usage[f"{label}_contexts"] = np.zeros(n_items, np.int64)
-        np.bitwise_or.at(usage[f"{label}_contexts"], items[own], bits[own].view(np.int64))
-    return usage
+    before, after = (np.uint64(1) << (spaced[places[toxic] + step] >> np.uint64(59)) for step in (-width, 1))
+    neighbours = np.zeros(n_items, np.int64)
+    np.bitwise_or.at(neighbours, items[toxic], (before << np.uint64(32) | after).view(np.int64))
+    return {"toxic_texts": texts_among(toxic), "ordinary_texts": texts_among(~toxic), "neighbours": neighbours}
 
 
 def _word_usage(batch: pa.RecordBatch) -> pa.Table:
     terms = batches.split_folded_terms(batch["text"])
-    return pa.table({"word": terms.vocabulary} | _usage(batch, terms, terms.ids, len(terms.vocabulary), width=1))
+    usage = _usage(terms, _in_toxic_text(batch, terms), terms.ids, len(terms.vocabulary), width=1)
+    return pa.table({"word": terms.vocabulary} | usage)
 
 
 def _bigrams(words: list[str], terms: batches.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -175,9 +173,10 @@ def _pair_usage(words: list[str], batch: pa.RecordBatch) -> pa.Table:
     terms = batches.split_folded_terms(batch["text"])
     previous, following = _bigrams(words, terms)
     pairs, which = np.unique(previous << 32 | following, return_inverse=True)
-    counts = {label: np.bincount(which[own], minlength=len(pairs)) for label, own in _classes(batch, terms).items()}
-    usage = _usage(batch, terms, which, len(pairs), width=2)
-    return pa.table({"previous": pairs >> 32, "next": pairs & 0xFFFFFFFF} | counts | usage)
+    toxic = _in_toxic_text(batch, terms)
+    of_toxic, of_ordinary = (np.bincount(which[chosen], minlength=len(pairs)) for chosen in (toxic, ~toxic))
+    counts = {"previous": pairs >> 32, "next": pairs & 0xFFFFFFFF, "toxic": of_toxic, "ordinary": of_ordinary}
+    return pa.table(counts | _usage(terms, toxic, which, len(pairs), width=2))
 
 
 def _telling_counts(words: list[str], n_markers: int, pairs: pa.Table) -> tuple[list[str], np.ndarray]:
