@@ -154,6 +154,23 @@ def licence_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        quality_verdicts,
+        toxicity_scores,
+        near_duplicate_classes,
+        archived_pages,
+        embedding_components,
+        source_mix,
+        personal_data,
+        piece_round_trip,
+        document_tokens,
+        licence_findings,
+    )
+}
+
+
 def _base32(sha1: Column) -> Column:
     """Forty hexadecimal digits as 32 of base 32; ten of the one kind are eight of the other."""
     groups = (F.lpad(F.conv(F.substring(sha1, start, 10), 16, 32), 8, "0") for start in range(1, 41, 10))

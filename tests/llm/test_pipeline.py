@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from signalbox.llm import queries
+from signalbox.llm.__main__ import main
 from signalbox.workspace import written
 from tests.llm.corpus import write_corpus
 from tests.llm.test_near_duplicates import brute_force
@@ -16,26 +17,17 @@ from tests.llm.test_pii import certain_spans
 from tests.llm.test_quality import base_measures
 from tests.support import records
 
-QUERIES = [
-    queries.quality_verdicts,
-    queries.toxicity_scores,
-    queries.near_duplicate_classes,
-    queries.archived_pages,
-    queries.embedding_components,
-    queries.source_mix,
-    queries.personal_data,
-    queries.piece_round_trip,
-    queries.document_tokens,
-    queries.licence_findings,
-    corpus_pipeline.run,
-]
 
-
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*queries.QUERIES.values(), corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
+def test_the_command_line_writes_a_result(spark, corpus_folder, documents, tmp_path):
+    main(["licence_findings", "--tables", corpus_folder, "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(documents)
+
+
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_folder, documents):
     docs = queries.read_table(spark, corpus_folder, "documents")
     docs = docs.union(docs.where("doc_id < 20")).withColumns({name: F.lit(7) for name in ("kept", "spans", "copies")})
