@@ -56,10 +56,8 @@ def duplicate_classes(documents: DataFrame, matching: Matching = Matching()) ->
     alone = documents.select("doc_id", F.col("doc_id").cast("long").alias("class_id"))
     classes = relabelled(alone, labels, ["class_id"])
     if not large.isEmpty():
-        crowds = members.join(large, "group", "left_semi").withColumn("label", F.col("node"))
-        crowds = written(relabelled(crowds, labels, ["label"]))
-        across = tiles.with_tiles(crowds.join(candidates, "node"), tiles.tile_plan(crowds, matching.block_bytes))
-        bridges = tiles.by_tile(across).applyInArrow(_verifier(matching), "a long, b long")
+        crowds = members.join(large, "group", "left_semi").withColumn("component", F.col("node"))
+        bridges = _links_across_blocks(written(relabelled(crowds, labels, ["component"])), candidates, matching)
         classes = relabelled(classes, smallest_reachable(bridges), ["class_id"])
     return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
@@ -112,16 +110,49 @@ def _links_within_blocks(members: DataFrame, large: DataFrame, texts: DataFrame,
     own = F.array(F.pmod(F.xxhash64("group", "node"), blocks))
     chosen = F.when(F.col("node") == F.col("group"), F.sequence(F.lit(0), blocks - 1)).otherwise(own)
     dealt = members.join(large, "group", "left").select("group", "node", F.explode(chosen).alias("block"))
-    filled = dealt.join(texts, "node").select("group", "block", F.col("node").alias("label"), "text")
+    filled = dealt.join(texts, "node").select("group", "block", F.col("node").alias("component"), "text")
     return filled.groupBy("group", "block").applyInArrow(_verifier(matching), "a long, b long")
 
 
+def _links_across_blocks(crowds: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """The links between components that large groups still hold, without comparing texts that cannot be linked.
+
+    Shingles that only one text has bound its similarity with any other. That settles a crowd which merely shares
+    a template, as having one component settles a crowd of copies.
+    """
+    spare, private = 1 - matching.threshold + _SINGLE_PRECISION, F.col("private")
+    weighed = _with_private_weight(texts.join(crowds, "node", "left_semi"), matching)
+    members = crowds.join(written(weighed.where(private <= spare)), "node")
+    # No two texts above this weight reach the threshold together, so they all share one label.
+    own_label = F.when(private <= spare / (1 + matching.threshold), F.col("component"))
+    members = members.withColumn("label", F.struct(own_label.alias("component")))
+    dealt = tiles.with_tiles(members, tiles.tile_plan(members, matching.block_bytes))
+    return tiles.by_tile(dealt).applyInArrow(_verifier(matching), "a long, b long")
+
+
+def _with_private_weight(texts: DataFrame, matching: Matching) -> DataFrame:
+    """Add ``private``, the weight of the shingles that none of the other ``texts`` has."""
+
+    def distinct_shingles(batch: pa.RecordBatch) -> pa.Table:
+        shingles = probminhash.weighted_shingles(batch["text"], matching.shingle_words)
+        hashes, first, holders = np.unique(shingles.hashes.view(np.int64), return_index=True, return_counts=True)
+        holder = batch["holder"].take(shingles.rows[first])
+        return pa.table({"shingle": hashes, "holders": holders, "holder": holder, "weight": shingles.weights[first]})
+
+    texts = texts.withColumn("holder", F.xxhash64("node", "text"))
+    seen = batches.map_slices(texts, distinct_shingles, "shingle long, holders long, holder long, weight double")
+    folds = {"holders": F.sum, "holder": F.min, "weight": F.min}
+    totals = seen.groupBy("shingle").agg(*(fold(name).alias(name) for name, fold in folds.items()))
+    private = written(totals.where(F.col("holders") == 1).groupBy("holder").agg(F.sum("weight").alias("private")))
+    return texts.join(private, "holder", "left").fillna(0.0, "private").drop("holder")
+
+
 def _verifier(matching: Matching) -> Callable[[pa.Table], pa.Table]:
     def spanning_links(block: pa.Table) -> pa.Table:
-        """Links between labels that connect whatever the block's similar pairs connect."""
+        """Links between components that connect whatever the block's similar pairs connect."""
         shingles = probminhash.weighted_shingles(block["text"].combine_chunks(), matching.shingle_words)
         possible = np.triu(probminhash.similarity_bounds(shingles) >= matching.threshold - _SINGLE_PRECISION, 1)
-        labels, links = block["label"].to_numpy().copy(), []
+        labels, links = block["component"].to_numpy().copy(), []
         for a in np.flatnonzero(possible.any(axis=1)):
             for b in np.flatnonzero(possible[a] & (labels != labels[a])):
                 if labels[a] == labels[b]:

@@ -1,7 +1,7 @@
 """Exact comparison within groups that are too large for one task.
 
-Members have a ``group``, a ``node`` id, a ``cost`` in memory, and a ``label``; two members with the same label are
-known to be alike. A large group is cut into blocks, and each pair of blocks is a tile for one task. The group's
+Members have a ``group``, a ``node`` id, a ``cost`` in memory, and a ``label``; two members with the same label
+need no comparing. A large group is cut into blocks, and each pair of blocks is a tile for one task. The group's
 commonest label is its core, whose blocks never meet one another. So a crowd of near copies takes work in
 proportion to its size, and no pair with different labels is skipped.
 """

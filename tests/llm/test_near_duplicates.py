@@ -75,6 +75,17 @@ def test_crowds_and_chains_lose_no_link_whatever_the_block_size(spark, block_byt
     assert classes_of(near_duplicates.duplicate_classes(rows, Matching(block_bytes=block_bytes))) == brute_force(texts)
 
 
+def test_texts_that_share_a_template_meet_only_those_they_could_be_linked_with(spark, monkeypatch):
+    rng, plans, plan_of = random.Random(5), [], tiles.tile_plan
+    template = prose(rng, 204)
+    texts = dict(enumerate([*(f"{template} {prose(rng, rng.randint(30, 70))}" for _ in range(200)), template]))
+    monkeypatch.setattr(tiles, "tile_plan", lambda *args: plans.append(plan_of(*args)) or plans[-1])
+    rows = frame(spark, "documents", texts.items())
+    classes = classes_of(near_duplicates.duplicate_classes(rows, Matching(block_bytes=20_000)))
+    assert classes == brute_force(texts) and 50 < len(set(classes.values())) < 150
+    assert plans[0].agg(F.max("other_blocks")).first()[0] == 1
+
+
 def test_a_pair_right_at_the_threshold_is_linked_and_one_below_is_not(spark):
     def text(name: str, n_shingles: int) -> str:
         return " ".join(f"{name}{n}" for n in range(n_shingles + 4))
