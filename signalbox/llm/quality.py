@@ -73,7 +73,8 @@ def fit_references(
     enough = max(min_words, min_share * (words.agg(F.sum("n")).first()[0] or 0))
     totals = dict(words.groupBy("lang").agg(F.sum("n").alias("n")).where(F.col("n") >= enough).collect())
 
-    known = F.coalesce(F.col("lang").isin([lang for lang in totals if lang is not None]), F.lit(None in totals))
+    named = F.col("lang").isin([lang for lang in totals if lang is not None])
+    known = F.when(F.col("lang").isNull(), None in totals).otherwise(named)
     # Spark applies the limit on this rank before the shuffle too, so no task sees a language's vocabulary.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     common = words.where(known).withColumn("rank", rank).where(F.col("rank") <= common_words).drop("rank")

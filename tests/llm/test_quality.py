@@ -79,6 +79,13 @@ def test_without_a_reference_only_the_base_rules_apply(spark):
     assert tuples(judged.select("doc_id", "kept", "char_distance")) == [(1, True, None), (2, False, None)]
 
 
+def test_a_corpus_without_language_labels_is_its_own_reference(spark, clean_rows):
+    rows = [(doc_id, text) for doc_id, text, lang in clean_rows if lang == "en"]
+    shouting = (-1, prose(random.Random(3), 200).upper())
+    judged = quality.judge(frame(spark, "documents", [*rows, shouting]))
+    assert tuples(judged.where("NOT kept").select("doc_id")) == [(-1,)]
+
+
 def test_filtering_keeps_repeated_rows_and_clashing_columns(spark, clean_rows):
     rows = frame(spark, "documents", [*clean_rows, clean_rows[0], (None, clean_rows[1][1]), (99, "short")])
     rows = rows.withColumns({name: F.lit("mine") for name in ("kept", "n_words", "row", "a.b")})
