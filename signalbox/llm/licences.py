@@ -140,10 +140,10 @@ def _document_frequencies(vocabulary: pa.Array, batch: pa.RecordBatch) -> pa.Tab
 
 
 def _agreements(votes: list[tuple[int, int]], anchors: set[int], slack: int) -> Iterator[tuple[int, int]]:
-    """The ranges of starts, chained at most ``slack`` apart, for which every anchor has voted."""
+    """The ranges of starts for which every anchor has voted, if each vote may be ``slack`` words off."""
     first = 0
     for stop in range(1, len(votes) + 1):
-        if stop == len(votes) or votes[stop][0] - votes[stop - 1][0] > slack:
+        if stop == len(votes) or votes[stop][0] - votes[stop - 1][0] > 2 * slack:
             if {place for _, place in votes[first:stop]} == anchors:
-                yield votes[first][0], votes[stop - 1][0]
+                yield votes[first][0] - slack, votes[stop - 1][0] + slack
             first = stop

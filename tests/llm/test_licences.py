@@ -61,6 +61,16 @@ def test_key_phrases_are_mandatory_and_other_words_only_score(spark):
     assert matches[0][2] == 1 > matches[2][2] > 0.5
 
 
+def test_key_phrases_may_shift_whichever_of_them_hold_the_rarest_words(spark):
+    gaps = [(before, between) for before in range(12) for between in range(16)]
+    texts = [f"common {'x ' * before} rare {'x ' * between} rarer" for before, between in gaps]
+    rows = frame(spark, "documents", enumerate([*texts, "common"]))
+    index = licences.build_index(rows, [("made-up", "[common] a b c d [rare] e f [rarer]")])
+    found = licences.scan(rows, index).where(F.size("licences") == 1).select("doc_id")
+    near = [(n,) for n, (before, between) in enumerate(gaps) if abs(before - 4) <= 4 and abs(before + between - 6) <= 4]
+    assert tuples(found) == tuples(near)
+
+
 def test_a_key_phrase_without_words_is_refused(spark):
     with pytest.raises(ValueError, match="no words"):
         licences.build_index(frame(spark, "documents", []), [("empty", "some [--] text")])
