@@ -89,8 +89,8 @@ def _without_exact_copies(texts: DataFrame, matching: Matching) -> tuple[DataFra
     sketches = written(texts.select("node", *sketch))
     by_text = sketches.groupBy("digest").agg(F.min("node").alias("a"), F.max("node").alias("last"))
     repeated = written(by_text.where(F.col("a") < F.col("last")).drop("last"))
-    copies = written(sketches.join(repeated, "digest").select("a", F.col("node").alias("b")).where("a < b"))
-    return sketches.join(copies, F.col("node") == F.col("b"), "left_anti"), copies
+    copies = written(sketches.join(repeated, "digest").select("digest", "a", "node").where("a < node"))
+    return sketches.join(copies, ["node", "digest"], "left_anti"), copies.select("a", F.col("node").alias("b"))
 
 
 def _candidate_groups(sketches: DataFrame) -> DataFrame:

@@ -104,6 +104,12 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert tuples(kept.select("doc_id", "text", "kept")) == [(*row, "mine") for row in expected]
 
 
+def test_rows_with_one_id_are_linked_through_each_of_their_texts(spark):
+    rows = frame(spark, "documents", [(1, "first"), (2, "first"), (2, "second"), (3, "SECOND"), (4, "third")])
+    classes = near_duplicates.duplicate_classes(rows).drop("kept")
+    assert tuples(classes) == [(1, 1), (2, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_signatures_agree_as_often_as_weighted_texts_are_similar():
     rng = random.Random(5)
     texts = [" ".join(rng.choices("abcdefghij", [rng.random() ** 3 for _ in range(10)], k=60)) for _ in range(8)]
