@@ -108,10 +108,10 @@ def split_folded_terms(texts: pa.Array) -> Words:
     return terms._replace(vocabulary=folded.dictionary, ids=folded.indices.to_numpy()[terms.ids])
 
 
-def cut_texts(texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray]) -> Words:
-    """Cut texts into parts that add up to them; ``cuts`` marks each byte that starts a part."""
+def cut_texts(texts: pa.Array, apart: np.ndarray) -> Words:
+    """Cut texts into parts that add up to them, between any two bytes a and b for which ``apart[a, b]`` is set."""
     data, offsets = text_bytes(texts)
-    starts = np.append(cuts(data), True)
+    starts = np.append(apart[np.roll(data, 1), data], True)
     starts[offsets] = True
     edges = np.flatnonzero(starts)
     rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(np.searchsorted(edges, offsets)))

@@ -14,6 +14,7 @@ import math
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -47,15 +48,15 @@ class PieceModel:
         pieces = [(entry.piece.replace(_MARK, " "), entry.score, entry.type) for entry in model.pieces]
         self._ids = {piece: number for number, (piece, _, kind) in enumerate(pieces) if kind == kinds.NORMAL}
         self._scores = {piece: pieces[number][1] for piece, number in self._ids.items()}
-        if spec.model_type not in (spec.UNIGRAM, spec.BPE) or any(" " in piece.lstrip(" ") for piece in self._ids):
-            raise ValueError(f"{path} is not a unigram or BPE model whose pieces stay within words")
+        if spec.model_type not in (spec.UNIGRAM, spec.BPE) or spec.treat_whitespace_as_suffix:
+            raise ValueError(f"{path} is not a unigram or BPE model that marks the starts of words")
         if any(kind in (kinds.USER_DEFINED, kinds.UNUSED) for _, _, kind in pieces):
             raise ValueError(f"{path} has user-defined or unused pieces")
         self._is_bpe = spec.model_type == spec.BPE
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._unknown_id = spec.unk_id
         self._byte_ids = {int(piece[1:-1], 16): n for n, (piece, _, kind) in enumerate(pieces) if kind == kinds.BYTE}
-        self._cuts_lines = bool(self._byte_ids) and not any("\n" in piece for piece in self._ids)
+        self._apart = self._word_boundaries()
 
         surfaces = [piece.encode() if kind == kinds.NORMAL else b"" for piece, _, kind in pieces]
         added = b" " if model.normalizer_spec.add_dummy_prefix else b""
@@ -68,7 +69,7 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         marked = pa.array((self._normalize(text.as_py()).replace(_MARK, " ") for text in texts), pa.large_string())
-        words = batches.cut_texts(marked, self._word_starts)
+        words = batches.cut_texts(marked, self._apart)
         order = pc.sort_indices(words.vocabulary).to_numpy()
         encoded = self._encode_sorted(words.vocabulary.take(order).to_pylist()).take(np.argsort(order)[words.ids])
         return pa.ListArray.from_arrays(encoded.offsets.take(np.append(0, np.cumsum(words.counts))), encoded.values)
@@ -88,9 +89,15 @@ class PieceModel:
     def _normalize(self):
         return sentencepiece.SentencePieceProcessor(model_proto=self._definition).normalize
 
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        before = np.roll(data, 1)
-        return (data == 0x20) & (before != 0x20) | (before == 0x0A) & self._cuts_lines
+    def _word_boundaries(self) -> np.ndarray:
+        """Which two adjacent bytes no piece joins: a word ends at a space, and mostly at punctuation too."""
+        apart = np.zeros((256, 256), bool)
+        # Without byte pieces a run of unknown characters is one piece, so a word starts only with a known one.
+        known = [byte for byte in range(0x80) if chr(byte) in self._ids]
+        apart[:, [*range(0x80), *range(0xC0, 0x100)] if self._byte_ids else known] = True
+        for pair in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
+            apart[pair] = False
+        return apart
 
     def _encode_sorted(self, words: list[str]) -> pa.ListArray:
         """Walk the trie of ``words``, keeping the best path to every node from the root to the present one.

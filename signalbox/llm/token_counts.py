@@ -47,7 +47,7 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> pa.Array:
         if self._apart is None:
             return pa.array(self._lengths(texts))
-        words = batches.cut_texts(texts, lambda data: self._apart[np.roll(data, 1), data])
+        words = batches.cut_texts(texts, self._apart)
         totals = np.bincount(words.rows, self._lengths(words.vocabulary)[words.ids], len(texts))
         return pa.array(totals.astype(np.int64))
 
