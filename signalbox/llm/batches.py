@@ -44,6 +44,8 @@ def text_udf(
         for texts in batches:
             for part in slices(pc.binary_length(texts), slice_bytes):
                 yield function(texts[part])
+                # Arrow would otherwise keep its freed buffers, also while the worker idles between stages.
+                pa.default_memory_pool().release_unused()
 
     # Unless told that it may not, the optimizer copies the call into every filter on its result.
     return F.arrow_udf(evaluate, schema).asNondeterministic()

@@ -12,7 +12,7 @@ gives the very ids of the sentencepiece library.
 
 import math
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -32,8 +32,8 @@ from signalbox.llm.columns import whole_text
 _MARK = "▁"
 # What the library takes off the lowest score for a character that a unigram model lacks.
 _UNKNOWN_PENALTY = 10
-# Words share more prefixes in a larger slice.
-_SLICE_BYTES = 12 << 20
+# Words share more prefixes in a larger slice, but a task needs about ten times its bytes.
+_SLICE_BYTES = 8 << 20
 _DECODE_SLICE_IDS = 1 << 20
 _REMEMBERED_PAIRS = 1 << 18
 
@@ -68,10 +68,11 @@ class PieceModel:
         self._surfaces = pa.array(surfaces + openings)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        marked = pa.array((self._normalize(text.as_py()).replace(_MARK, " ") for text in texts), pa.large_string())
-        words = batches.cut_texts(marked, self._apart)
+        marked = (self._normalize(text.as_py()).replace(_MARK, " ") for text in texts)
+        words = batches.cut_texts(pa.array(marked, pa.large_string(), size=len(texts)), self._apart)
         order = pc.sort_indices(words.vocabulary).to_numpy()
-        encoded = self._encode_sorted(words.vocabulary.take(order).to_pylist()).take(np.argsort(order)[words.ids])
+        segmented = self._encode_sorted(words.vocabulary.take(order).to_numpy(zero_copy_only=False))
+        encoded = segmented.take(np.argsort(order).astype(np.int32)[words.ids])
         return pa.ListArray.from_arrays(encoded.offsets.take(np.append(0, np.cumsum(words.counts))), encoded.values)
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
@@ -99,7 +100,7 @@ class PieceModel:
             apart[pair] = False
         return apart
 
-    def _encode_sorted(self, words: list[str]) -> pa.ListArray:
+    def _encode_sorted(self, words: Iterable[str]) -> pa.ListArray:
         """Walk the trie of ``words``, keeping the best path to every node from the root to the present one.
 
         At depth n, ``forward`` has that path's score or, for BPE, its last piece; ``paths`` has its ids, as a
