@@ -97,10 +97,15 @@ def cyclic_mix(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def mixed(documents: DataFrame, copies: DataFrame) -> DataFrame:
-    """The rows of ``documents``, each as many times as :func:`draw_copies` decided, with no column added."""
+    """The rows of ``documents``, each as many times as :func:`draw_copies` decided, with no column added.
+
+    Rows are dealt out by id, which interleaves the sources and keeps partitions even however one grows or shrinks.
+    """
     rows = documents.select("doc_id", "source", F.struct("*").alias("row"))
     taken = copies.where(F.col("copies") > 0).select(F.col("doc_id").alias("id"), F.col("source").alias("of"), "copies")
-    joined = rows.join(taken, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of")))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of"))
+    # Hashing each partition's small decisions spares sorting its texts.
+    joined = rows.join(taken.hint("shuffle_hash"), same)
     return joined.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
