@@ -125,7 +125,7 @@ def _token_boundaries(definition: dict) -> np.ndarray | None:
     apart[np.ix_(letters, [byte for byte in range(128) if byte not in letters])] = True
     apart[np.ix_(range(0x21, 0x7F), list(string.whitespace.encode()))] = True
     # No white space character ends in one of these continuation bytes.
-    apart[np.ix_([*range(0xA1, 0xA8), *range(0xAA, 0xC0)], list(string.whitespace.encode()))] = True
+    apart[np.ix_([*range(0xA1, 0xA8), *range(0xAA, 0xAF), *range(0xB0, 0xC0)], list(string.whitespace.encode()))] = True
     for special in specials:
         for pair in pairwise(special["content"].encode()):
             apart[pair] = False
