@@ -11,9 +11,10 @@ gives the very ids of the sentencepiece library.
 """
 
 import math
+import sys
 from array import array
-from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -57,6 +58,7 @@ class PieceModel:
         self._unknown_id = spec.unk_id
         self._byte_ids = {int(piece[1:-1], 16): n for n, (piece, _, kind) in enumerate(pieces) if kind == kinds.BYTE}
         self._apart = self._word_boundaries()
+        self._pairs = 0
 
         surfaces = [piece.encode() if kind == kinds.NORMAL else b"" for piece, _, kind in pieces]
         added = b" " if model.normalizer_spec.add_dummy_prefix else b""
@@ -106,7 +108,7 @@ class PieceModel:
         At depth n, ``forward`` has that path's score or, for BPE, its last piece; ``paths`` has its ids, as a
         chain that it shares with its prefixes; and ``reach`` says where the longest unfinished piece starts.
         """
-        best_step, root = (self._bpe_stepper(), "") if self._is_bpe else (self._unigram_step, 0.0)
+        best_step, root = (self._bpe_step, "") if self._is_bpe else (self._unigram_step, 0.0)
         forward, paths, reach, previous = [root], [None], [0], ""
         known, prefixes = self._ids, self._prefixes
         backwards, ends = array("i"), array("i", [0])
@@ -151,17 +153,25 @@ class PieceModel:
                 best = (start, forward[start] + score)
         return best
 
-    def _bpe_stepper(self) -> Callable[[str, int, int, list[str]], tuple[int, str]]:
-        known, follows = self._ids, lru_cache(_REMEMBERED_PAIRS)(self._survives_merging)
-
-        def step(word: str, earliest: int, end: int, forward: list[str]) -> tuple[int, str]:
-            """Exactly one path to each prefix is possible, so the first one found is the best."""
-            for start in range(earliest, end - 1):
-                if (piece := word[start:end]) in known and follows(forward[start], piece):
+    def _bpe_step(self, word: str, earliest: int, end: int, forward: list[str]) -> tuple[int, str]:
+        """Exactly one path to each prefix is possible, so the first one found is the best."""
+        for start in range(earliest, end - 1):
+            follows = self._follows.get(piece := word[start:end])
+            if follows is not None:
+                possible = follows.get(forward[start])
+                if possible is None:
+                    possible = self._survives_merging(forward[start], piece)
+                    if self._pairs < _REMEMBERED_PAIRS:
+                        follows[sys.intern(forward[start])] = possible
+                        self._pairs += 1
+                if possible:
                     return start, piece
-            return end - 1, word[end - 1]
+        return end - 1, word[end - 1]
 
-        return step
+    @cached_property
+    def _follows(self) -> dict[str, dict[str, bool]]:
+        """Per piece, whether it can follow each piece that this task has tried so far."""
+        return {piece: {} for piece in self._ids}
 
     @cached_property
     def _prefixes(self) -> set[str]:
