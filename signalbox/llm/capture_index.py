@@ -6,7 +6,6 @@ and the place of every block. A lookup finds its shards and then its blocks by b
 """
 
 import itertools
-import json
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
