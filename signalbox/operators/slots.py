@@ -34,7 +34,8 @@ def _in_new_slots(snapshots: DataFrame, recorded: DataFrame) -> DataFrame:
 
 def _in_retry_minutes(snapshots: DataFrame, attempted: DataFrame) -> DataFrame:
     """The snapshots that could serve as the retry of a slot whose only attempt failed, with that slot."""
-    waiting = attempted.where((F.col("outcome") == "failed") & (F.col("attempts") == 1))
+    failed = attempted.where((F.col("outcome") == "failed") & (F.col("attempts") == 1))
+    waiting = failed.join(attempted.where(F.col("attempts") == 2), SLOT, "left_anti")
     due = waiting.select(*SLOT, (F.col("proctime") + interval(RETRY_AFTER_S)).alias("due"))
     # The retry minute overlaps two clock minutes, which makes the range an equi-join.
     minutes = due.withColumn("minute", F.explode(F.array(_minute("due"), _minute("due") + 1)))
@@ -55,7 +56,7 @@ def slot_attempts(snapshots: DataFrame, recorded: DataFrame) -> DataFrame:
     """The last attempt, with its ``outcome`` and message, of each UTC slot where it is not ``recorded`` yet.
 
     The first attempt is the slot's earliest snapshot. If it is not good, the one retry is the feed's
-    earliest snapshot in the minute that begins five minutes later.
+    earliest snapshot in the minute that begins five minutes later. ``recorded`` may hold both attempts of a slot.
     """
     first = checkpointed(_attempt(_in_new_slots(snapshots, recorded), 1))
     attempted = recorded.unionByName(first.select(*recorded.columns))

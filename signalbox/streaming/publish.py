@@ -64,21 +64,17 @@ def publish_slots(snapshots: DataFrame, topic: Topic, ledger: str) -> DataFrame:
     """
     spark = snapshots.sparkSession
     runs, sent = BatchLog(spark, f"{ledger}/runs"), Folder(spark, f"{ledger}/sent")
-    schema = f"{SLOT_RECORDS}, payload string, proctime timestamp_ntz, run int"
+    schema = f"{SLOT_RECORDS}, payload string, proctime timestamp_ntz"
 
-    def current_records() -> DataFrame:
-        records = runs.read(schema).select(*column_types(SLOT_RECORDS), "proctime", "run")
-        return last_per_key(records, slots.SLOT, ["run"]).drop("run")
-
-    run, recorded = len(runs.batches()) + 1, current_records()
+    run, recorded = len(runs.batches()) + 1, runs.read(schema).drop("payload")
     if run > 1:
         snapshots = slots.still_needed(snapshots, recorded)
-    decided = slots.slot_attempts(snapshots, recorded).withColumn("run", F.lit(run))
+    decided = slots.slot_attempts(snapshots, recorded)
     runs.append(f"run-{run:010d}-{uuid.uuid4().hex}", decided.select(*column_types(schema)))
 
     topic.create()
     for name in sorted(set(runs.batches()) - set(sent.names())):
-        due = runs.read(schema, name).where(F.col("outcome") != "failed").drop("run")
+        due = runs.read(schema, name).where(F.col("outcome") != "failed")
         topic.publish(name, with_offsets(due, topic, [*POLL_ORDER, "slot_start"]))
         sent.write_note(name, {})
-    return current_records().drop("proctime")
+    return last_per_key(runs.read(SLOT_RECORDS), slots.SLOT, ["attempts"])
