@@ -9,7 +9,7 @@ import pytest
 from signalbox.jobs import exports
 from signalbox.operators import simplify, stations, tracks
 from signalbox.operators.components import connected_components
-from signalbox.operators.progress import path_segments, snap_to_paths
+from signalbox.operators.progress import CALLS_PER_SLICE, first_passes, path_segments, snap_to_paths
 from signalbox.operators.proximity import join_stops_within
 from signalbox.plans import live, movement
 from signalbox.plans.shared_sql import RUNS
@@ -58,6 +58,15 @@ def test_a_position_on_an_out_and_back_path_is_placed_on_the_way_out(spark):
     assert placed.where("along_m <= path_m / 2").count() == 58
 
 
+def test_a_very_long_trip_costs_no_trip_its_repeated_segments(spark):
+    stops = frame(spark, "stops", [("a", "1", None, 47.31, 8.52), ("b", "1", None, 47.37, 8.61)])
+    routes = {"short": "bab", "shuttle": "ab" * CALLS_PER_SLICE}
+    calls = [(trip, "1", n, stop, None, None) for trip, route in routes.items() for n, stop in enumerate(route)]
+    segments = path_segments(frame(spark, "stop_times", calls), stops)
+    assert tuples(segments.groupBy("trip_id").count()) == [("short", 2), ("shuttle", 2 * CALLS_PER_SLICE - 1)]
+    assert tuples(first_passes(segments).select("trip_id", "from_m")) == [("short", 0), ("shuttle", 0)]
+
+
 def douglas_peucker(points: list[complex], low: int, high: int) -> set[int]:
     def offset(index: int) -> float:
         along, to = points[high] - points[low], points[index] - points[low]

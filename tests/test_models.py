@@ -16,7 +16,18 @@ from signalbox.plans import models
 from signalbox.plans.shared_sql import FIXES, LINES, RUNS, ZONES, wall_clock
 from signalbox.schemas import RUN
 from signalbox.sources.tables import read_tables
-from tests.support import T0, assert_same_rows, at, great_circle_m, grouped, records, seconds, sql_records, write_tables
+from tests.support import (
+    T0,
+    assert_same_rows,
+    at,
+    frame,
+    great_circle_m,
+    grouped,
+    records,
+    seconds,
+    sql_records,
+    write_tables,
+)
 
 HOUR = dt.timedelta(hours=1)
 
@@ -88,6 +99,16 @@ def test_remaining_time_never_uses_later_fixes(spark, sample_folder):
     assert_same_rows(full.where(so_far).drop("actual_s"), cut.drop("actual_s"))
 
 
+def test_remaining_time_tells_the_hours_of_a_run_apart_beyond_its_first_day(spark):
+    hours, cutoff = (0, 25, 30, 40), T0 + 50 * 3600
+    starts = {f"past-{n}": T0 for n in range(5)} | {"new": cutoff}
+    schema = "train_id string, timestamp bigint, trip_id string, start_date string, latitude double, longitude double"
+    fixes = [(train, start + h * 3600, "t", "20250403", 1.0, 2.0) for train, start in starts.items() for h in hours]
+    no_timetable = frame(spark, "stop_times", []), frame(spark, "stops", [])
+    estimates = remaining_time.held_out_estimates(frame(spark, schema, fixes), *no_timetable, F.lit(cutoff))
+    assert_same_rows(estimates.select("train_id", "predicted_s"), [("new", (40 - h) * 3600.0) for h in hours])
+
+
 def test_lines_are_inferred_from_positions(spark, folder, sample_folder):
     cutoff, runs = seconds(archive_span(folder)[1]) - 86_400, runs_of(folder)
     labels = {
