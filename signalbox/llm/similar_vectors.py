@@ -3,6 +3,9 @@
 On the unit sphere a cosine threshold is a Euclidean radius. Each table buckets the vectors by a few quantised
 Gaussian projections, and tasks compute the exact cosines of a bucket, a bounded tile at a time. Pairs never
 become rows: a tile gives each vector's number of links, and one link that keeps its component together.
+
+Most vectors share their buckets only by chance. Tiles are therefore first filled with 16-byte sign sketches
+(Charikar, STOC 2002), and a whole vector is sent only to those where its sketch was close to another.
 """
 
 import math
@@ -23,6 +26,9 @@ _SLICE_COMPONENTS = 1 << 18
 _WIDTH_IN_RADII = 4
 _MIN_RADIUS = 1e-3
 _MIN_PROJECTIONS = 4
+_SKETCH_BITS = 128
+# The part of the miss rate that sketches may use up; the tables get the rest.
+_SKETCH_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -43,7 +49,17 @@ class Search:
         """The tables, and projections per table, that keep ``miss_rate`` and ``bucket_size`` for so many vectors."""
         near, far = (_collision_rate(_WIDTH_IN_RADII * self.radius / apart) for apart in (self.radius, math.sqrt(2)))
         projections = max(_MIN_PROJECTIONS, math.ceil(math.log(self.bucket_size / max(vectors, 1), far)))
-        return math.ceil(math.log(self.miss_rate, 1 - near**projections)), projections
+        return math.ceil(math.log((1 - _SKETCH_SHARE) * self.miss_rate, 1 - near**projections)), projections
+
+    @property
+    def max_flips(self) -> int:
+        """In how many bits two sketches may differ. Each bit does so on its own, as often as their angle over pi."""
+        rate, tail = math.acos(self.min_cosine) / math.pi, 0.0
+        for flips in range(_SKETCH_BITS, 0, -1):
+            tail += math.comb(_SKETCH_BITS, flips) * rate**flips * (1 - rate) ** (_SKETCH_BITS - flips)
+            if tail > _SKETCH_SHARE * self.miss_rate:
+                return flips
+        return 0
 
 
 def linked_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
@@ -59,12 +75,12 @@ def linked_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFram
     by_id = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
     vectors = written(by_id.agg(F.max(vector).alias("embedding")))
     distinct = vectors.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    hashed = written(distinct.withColumn("buckets", _buckets(search, *search.shape(vectors.count()))(vector)))
+    hashes = {"buckets": _buckets(search, *search.shape(vectors.count()))(vector), "sketch": _sketch(search)(vector)}
+    hashed = written(distinct.withColumns(hashes))
 
     points, plan = _with_balls(hashed, search)
-    members = points.select("*", F.posexplode("buckets").alias("table", "group"))
-    members = members.withColumn("buckets", F.slice("buckets", 1, F.col("table"))).drop("table")
-    compared = tiles.by_tile(tiles.with_tiles(members, plan)).applyInArrow(_comparer(search), "a long, b long, n long")
+    candidates = _candidates(points, plan, search)
+    compared = tiles.by_tile(candidates).applyInArrow(_comparer(search), "a long, b long, n long")
     balls = written(points.groupBy("label").agg(F.sum("copies").alias("vectors")).where(F.col("vectors") > 1))
     in_balls = points.join(balls, "label").select("node", "label", F.col("vectors") - 1)
     found = written(compared.union(in_balls))
@@ -97,24 +113,40 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _vector_udf(function: Callable[[np.ndarray], np.ndarray], width: int) -> Callable[[Column], Column]:
+    """A column function that gives ``function`` unit vectors of one length and expects ``width`` integers for each."""
+
+    def evaluate(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for array in arrays:
+            for part in batches.slices(pc.list_value_length(array), _SLICE_COMPONENTS):
+                lengths = pc.list_value_length(array[part]).to_numpy()
+                keys = np.empty((len(lengths), width), np.int64)
+                for length in np.unique(lengths):
+                    keys[lengths == length] = function(_unit_rows(array[part].filter(lengths == length)))
+                yield batches.list_array(np.full(len(keys), width), keys.ravel())
+
+    return F.arrow_udf(evaluate, "array<long>")
+
+
 def _buckets(search: Search, n_tables: int, n_projections: int) -> Callable[[Column], Column]:
-    def of_one_length(vectors: pa.Array, length: int) -> np.ndarray:
+    def buckets(units: np.ndarray) -> np.ndarray:
+        length = units.shape[1]
         random = np.random.default_rng([search.seed, length])
         directions = random.standard_normal((length, n_tables * n_projections)) / (_WIDTH_IN_RADII * search.radius)
-        cells = np.floor(_unit_rows(vectors) @ directions + random.random(n_tables * n_projections)).astype(np.int64)
+        cells = np.floor(units @ directions + random.random(n_tables * n_projections)).astype(np.int64)
         salted = batches.scramble(cells + random.integers(1 << 62, size=n_tables * n_projections))
         return batches.hash_tuples(salted.reshape(-1, n_tables, n_projections)).view(np.int64)
 
-    def buckets(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for array in arrays:
-            for part in batches.slices(pc.list_value_length(array), _SLICE_COMPONENTS):
-                lengths = pc.list_value_length(array[part]).to_numpy()
-                keys = np.empty((len(lengths), n_tables), np.int64)
-                for length in np.unique(lengths):
-                    keys[lengths == length] = of_one_length(array[part].filter(lengths == length), length)
-                yield batches.list_array(np.full(len(keys), n_tables), keys.ravel())
+    return _vector_udf(buckets, n_tables)
+
 
-    return F.arrow_udf(buckets, "array<long>")
+def _sketch(search: Search) -> Callable[[Column], Column]:
+    def signs(units: np.ndarray) -> np.ndarray:
+        length = units.shape[1]
+        planes = np.random.default_rng([search.seed, length, _SKETCH_BITS]).standard_normal((length, _SKETCH_BITS))
+        return np.packbits(units @ planes > 0, axis=1).view(np.int64)
+
+    return _vector_udf(signs, _SKETCH_BITS // 64)
 
 
 def _with_balls(hashed: DataFrame, search: Search) -> tuple[DataFrame, DataFrame]:
@@ -145,17 +177,41 @@ def _cosine(a: str, b: str) -> Column:
     return F.try_divide(dot(a, b), F.sqrt(dot(a, a)) * F.sqrt(dot(b, b)))
 
 
+def _candidates(points: DataFrame, plan: DataFrame, search: Search) -> DataFrame:
+    """Each vector in those of its tiles where it may have a link, with its ``buckets`` in the earlier tables."""
+    sketches = tiles.with_tiles(points.select("node", "label", "sketch", F.explode("buckets").alias("group")), plan)
+    places = tiles.by_tile(sketches).applyInArrow(_screener(search), sketches.drop("label", "sketch").schema)
+    earlier = F.slice("buckets", 1, F.array_position("buckets", F.col("group")).cast("int") - 1)
+    return written(places).join(points.drop("sketch"), "node").withColumn("buckets", earlier)
+
+
+def _close_pairs(tile: pa.Table, rows: np.ndarray, min_product: float) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the tile's pairs with different labels whose ``rows`` have at least this inner product."""
+    labels, blocks = tile["label"].to_numpy(), tile["block"].to_numpy()
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    a, b = np.nonzero(rows[left] @ rows[right].T >= min_product)
+    a, b = left[a], right[b]
+    new = (labels[a] != labels[b]) & ((a < b) | (low != high))
+    return a[new], b[new]
+
+
+def _screener(search: Search) -> Callable[[pa.Table], pa.Table]:
+    min_agreement = _SKETCH_BITS - 2 * search.max_flips
+
+    def screen(tile: pa.Table) -> pa.Table:
+        signs = 2 * np.unpackbits(_matrix(tile["sketch"]).view(np.uint8), axis=1).astype(np.float32) - 1
+        partners = np.bincount(np.concatenate(_close_pairs(tile, signs, min_agreement)), minlength=len(tile))
+        return tile.drop_columns(["label", "sketch"]).filter(partners > 0)
+
+    return screen
+
+
 def _comparer(search: Search) -> Callable[[pa.Table], pa.Table]:
     def compare(tile: pa.Table) -> pa.Table:
         """Per linked vector ``a``: its ``n`` links that no earlier table holds, and a vector ``b`` they reach."""
-        nodes, labels, copies, blocks = (tile[name].to_numpy() for name in ("node", "label", "copies", "block"))
-        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-        left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        units = _unit_rows(tile["embedding"])
-        a, b = np.nonzero(units[left] @ units[right].T >= search.min_cosine)
-        a, b = left[a], right[b]
-        new = (labels[a] != labels[b]) & ((a < b) | (low != high))
-        a, b = a[new], b[new]
+        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        a, b = _close_pairs(tile, _unit_rows(tile["embedding"]), search.min_cosine)
         for earlier in _matrix(tile["buckets"]).T if len(a) else ():
             new = earlier[a] != earlier[b]
             a, b = a[new], b[new]

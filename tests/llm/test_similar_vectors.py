@@ -1,12 +1,13 @@
 """Near-duplicate embeddings against brute force."""
 
 import math
+from functools import reduce
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from signalbox.llm import queries
+from signalbox.llm import queries, tiles
 from signalbox.llm.similar_vectors import Search, linked_vectors
 from tests.llm.corpus import by_id, components, frame, write_corpus
 from tests.support import table_rows, tuples
@@ -55,6 +56,24 @@ def test_recall_at_the_threshold_holds_for_any_number_of_projections(spark, buck
     assert max(links) == 1 and np.mean(links) >= 0.99
 
 
+def test_only_vectors_with_a_close_sketch_are_sent_to_their_buckets(spark, monkeypatch):
+    rng, grouped, by_tile = np.random.default_rng(3), [], tiles.by_tile
+    vectors = list(rng.standard_normal((600, 256)))
+    vectors += [turned(rng, vector, 0.96) for vector in vectors[:10]]
+    monkeypatch.setattr(tiles, "by_tile", lambda rows: grouped.append(rows) or by_tile(rows))
+    rows = frame(spark, "embeddings", [(n, list(vector)) for n, vector in enumerate(vectors)])
+    assert tuples(linked_vectors(rows)) == brute_force(vectors)
+    (whole,) = (rows for rows in grouped if "embedding" in rows.columns)
+    assert {row.node for row in whole.select("node").collect()} == {*range(10), *range(600, 610)}
+
+
+@pytest.mark.parametrize("min_cosine", [0.5, 0.95, 0.999, 1])
+def test_sketches_use_at_most_a_tenth_of_the_miss_rate(min_cosine):
+    allowed, rate = Search(min_cosine=min_cosine, miss_rate=0.01).max_flips, math.acos(min_cosine) / math.pi
+    chances = reduce(np.convolve, [[1 - rate, rate]] * 128)
+    assert chances[allowed + 1 :].sum() <= 0.001 < chances[allowed:].sum()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(odd), (20, [1e-30, 0.0]), (21, [3e38, -0.0]), (21, [3e38, 0.0]), (22, [1.0]), (None, [1.0])]
