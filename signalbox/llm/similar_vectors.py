@@ -69,14 +69,10 @@ def linked_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFram
     null or non-finite components link with nothing, and vectors of different lengths not with each other. Rows
     with the same id are one vector, the greatest usable one. A row with a null id has no links and is kept.
     """
-    vector = F.col("embedding")
-    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    usable = embeddings.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0))
-    by_id = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    vectors = written(by_id.agg(F.max(vector).alias("embedding")))
+    vector, vectors = F.col("embedding"), _usable_vectors(embeddings)
     distinct = vectors.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    hashes = {"buckets": _buckets(search, *search.shape(vectors.count()))(vector), "sketch": _sketch(search)(vector)}
-    hashed = written(distinct.withColumns(hashes))
+    buckets = _buckets(search, *search.shape(embeddings.count()))
+    hashed = written(distinct.withColumns({"buckets": buckets(vector), "sketch": _sketch(search)(vector)}))
 
     points, plan = _with_balls(hashed, search)
     candidates = _candidates(points, plan, search)
@@ -97,6 +93,17 @@ def linked_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFram
     )
 
 
+def _usable_vectors(embeddings: DataFrame) -> DataFrame:
+    """The greatest usable ``embedding`` of each ``vec_id``. Only those of repeated ids are shuffled to find it."""
+    vector = F.col("embedding")
+    rows = embeddings.select(F.col("vec_id").cast("long"), vector).dropna(subset="vec_id")
+    repeated = written(rows.groupBy("vec_id").count().where(F.col("count") > 1))
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
+    usable = rows.where(finite & F.exists(vector, lambda x: x != 0))
+    greatest = usable.join(repeated, "vec_id", "left_semi").groupBy("vec_id").agg(F.max(vector).alias("embedding"))
+    return usable.join(repeated, "vec_id", "left_anti").union(written(greatest))
+
+
 def _collision_rate(ratio: float) -> float:
     """How often one projection puts two points in the same cell, given the cell's width over their distance."""
     return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
