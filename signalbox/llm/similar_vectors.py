@@ -30,6 +30,8 @@ _SKETCH_BITS = 128
 # The part of the miss rate that sketches may use up; the tables get the rest.
 _SKETCH_SHARE = 0.1
 
+_Pairs = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Search:
@@ -76,7 +78,7 @@ def linked_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFram
 
     points, plan = _with_balls(hashed, search)
     candidates = _candidates(points, plan, search)
-    compared = tiles.by_tile(candidates).applyInArrow(_comparer(search), "a long, b long, n long")
+    compared = tiles.map_tiles(candidates, _comparer(search), "a long, b long, n long")
     balls = written(points.groupBy("label").agg(F.sum("copies").alias("vectors")).where(F.col("vectors") > 1))
     in_balls = points.join(balls, "label").select("node", "label", F.col("vectors") - 1)
     found = written(compared.union(in_balls))
@@ -109,12 +111,12 @@ def _collision_rate(ratio: float) -> float:
     return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _matrix(lists: pa.Array) -> np.ndarray:
     values = pc.list_flatten(lists).to_numpy()
     return values.reshape(len(lists), len(values) // len(lists))
 
 
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _unit_rows(vectors: pa.Array) -> np.ndarray:
     matrix = _matrix(vectors).astype(np.float64)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -187,43 +189,54 @@ def _cosine(a: str, b: str) -> Column:
 def _candidates(points: DataFrame, plan: DataFrame, search: Search) -> DataFrame:
     """Each vector in those of its tiles where it may have a link, with its ``buckets`` in the earlier tables."""
     sketches = tiles.with_tiles(points.select("node", "label", "sketch", F.explode("buckets").alias("group")), plan)
-    places = tiles.by_tile(sketches).applyInArrow(_screener(search), sketches.drop("label", "sketch").schema)
+    places = tiles.map_tiles(sketches, _screener(search), sketches.drop("label", "sketch").schema)
     earlier = F.slice("buckets", 1, F.array_position("buckets", F.col("group")).cast("int") - 1)
     return written(places).join(points.drop("sketch"), "node").withColumn("buckets", earlier)
 
 
-def _close_pairs(tile: pa.Table, rows: np.ndarray, min_product: float) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the tile's pairs with different labels whose ``rows`` have at least this inner product."""
-    labels, blocks = tile["label"].to_numpy(), tile["block"].to_numpy()
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    a, b = np.nonzero(rows[left] @ rows[right].T >= min_product)
-    a, b = left[a], right[b]
-    new = (labels[a] != labels[b]) & ((a < b) | (low != high))
-    return a[new], b[new]
+def _pair_finder(batch: pa.RecordBatch, min_product: float) -> Callable[[slice, np.ndarray], _Pairs]:
+    labels, blocks, lows, highs = (batch[name].to_numpy() for name in ("label", "block", "low", "high"))
+
+    def close_pairs(tile: slice, rows: np.ndarray) -> _Pairs:
+        """The places in a tile of the pairs with different labels whose ``rows`` have at least the inner product."""
+        low, high = lows[tile.start], highs[tile.start]
+        left, right = np.flatnonzero(blocks[tile] == low), np.flatnonzero(blocks[tile] == high)
+        a, b = np.divmod(np.flatnonzero(rows[left] @ rows[right].T >= min_product), len(right))
+        a, b = left[a], right[b]
+        new = (labels[tile][a] != labels[tile][b]) & ((a < b) | (low != high))
+        return a[new], b[new]
+
+    return close_pairs
 
 
-def _screener(search: Search) -> Callable[[pa.Table], pa.Table]:
+def _screener(search: Search) -> Callable[[pa.RecordBatch, list[slice]], pa.RecordBatch]:
     min_agreement = _SKETCH_BITS - 2 * search.max_flips
 
-    def screen(tile: pa.Table) -> pa.Table:
-        signs = 2 * np.unpackbits(_matrix(tile["sketch"]).view(np.uint8), axis=1).astype(np.float32) - 1
-        partners = np.bincount(np.concatenate(_close_pairs(tile, signs, min_agreement)), minlength=len(tile))
-        return tile.drop_columns(["label", "sketch"]).filter(partners > 0)
+    def screen(batch: pa.RecordBatch, places: list[slice]) -> pa.RecordBatch:
+        signs = 2 * np.unpackbits(_matrix(batch["sketch"]).view(np.uint8), axis=1).astype(np.float32) - 1
+        close_pairs, partnered = _pair_finder(batch, min_agreement), np.zeros(len(batch), bool)
+        for tile in places:
+            partnered[tile][np.concatenate(close_pairs(tile, signs[tile]))] = True
+        return batch.drop_columns(["label", "sketch"]).filter(partnered)
 
     return screen
 
 
-def _comparer(search: Search) -> Callable[[pa.Table], pa.Table]:
-    def compare(tile: pa.Table) -> pa.Table:
+def _comparer(search: Search) -> Callable[[pa.RecordBatch, list[slice]], pa.RecordBatch]:
+    def compare(batch: pa.RecordBatch, places: list[slice]) -> pa.RecordBatch:
         """Per linked vector ``a``: its ``n`` links that no earlier table holds, and a vector ``b`` they reach."""
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        a, b = _close_pairs(tile, _unit_rows(tile["embedding"]), search.min_cosine)
-        for earlier in _matrix(tile["buckets"]).T if len(a) else ():
-            new = earlier[a] != earlier[b]
-            a, b = a[new], b[new]
-        links = (np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))).astype(np.int64)
-        linked, roots = np.flatnonzero(links), lowest_connected(len(nodes), a, b)
-        return pa.table({"a": nodes[linked], "b": nodes[roots[linked]], "n": links[linked]})
+        nodes, copies, vectors = batch["node"].to_numpy(), batch["copies"].to_numpy(), batch["embedding"]
+        close_pairs = _pair_finder(batch, search.min_cosine)
+        links, roots = np.zeros(len(batch), np.int64), nodes.copy()
+        for tile in places:
+            a, b = close_pairs(tile, _unit_rows(vectors[tile]))
+            for earlier in _matrix(batch["buckets"][tile]).T if len(a) else ():
+                new = earlier[a] != earlier[b]
+                a, b = a[new], b[new]
+            if len(a):
+                size, weights = tile.stop - tile.start, copies[tile]
+                links[tile] = np.bincount(a, weights[b], size) + np.bincount(b, weights[a], size)
+                roots[tile] = nodes[tile][lowest_connected(size, a, b)]
+        return pa.record_batch({"a": nodes, "b": roots, "n": links}).filter(links > 0)
 
     return compare

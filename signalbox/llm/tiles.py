@@ -6,11 +6,18 @@ commonest label is its core, whose blocks never meet one another. So a crowd of
 proportion to its size, and no pair with different labels is skipped.
 """
 
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from signalbox.workspace import written
 
+_TILE = ("group", "low", "high")
+
 
 def tile_plan(members: DataFrame, block_cost: int) -> DataFrame:
     """For each group of ``members``, its core's label and the blocks that the core and the other members fill."""
@@ -44,4 +51,37 @@ def with_tiles(members: DataFrame, plan: DataFrame) -> DataFrame:
 
 def by_tile(rows: DataFrame) -> GroupedData:
     """The rows of :func:`with_tiles`, grouped for ``applyInArrow``."""
-    return rows.groupBy("group", "low", "high")
+    return rows.groupBy(*_TILE)
+
+
+def map_tiles(
+    rows: DataFrame, function: Callable[[pa.RecordBatch, list[slice]], pa.RecordBatch], schema: StructType | str
+) -> DataFrame:
+    """Give ``function`` batches of whole tiles, with the places of those that have two rows or more.
+
+    Where most tiles are tiny, this spares the trip between the JVM and Python that :func:`by_tile` makes for each.
+    A task holds one Arrow batch and one tile at most.
+    """
+
+    def evaluate(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_tiles(parts):
+            edges = np.append(_tile_starts(batch), len(batch))
+            yield function(batch, [slice(*edges[i : i + 2].tolist()) for i in np.flatnonzero(np.diff(edges) > 1)])
+
+    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(evaluate, schema)
+
+
+def whole_tiles(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by tile anew, so that no tile lies in two of them."""
+    unfinished: list[pa.RecordBatch] = []
+    for part in filter(len, parts):
+        batch = pa.concat_batches([*unfinished, part])
+        if last := int(_tile_starts(batch)[-1]):
+            yield batch[:last]
+        unfinished = [batch[last:]]
+    yield from unfinished
+
+
+def _tile_starts(batch: pa.RecordBatch) -> np.ndarray:
+    keys = np.column_stack([batch[name].to_numpy() for name in _TILE])
+    return np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))

@@ -57,10 +57,10 @@ def test_recall_at_the_threshold_holds_for_any_number_of_projections(spark, buck
 
 
 def test_only_vectors_with_a_close_sketch_are_sent_to_their_buckets(spark, monkeypatch):
-    rng, grouped, by_tile = np.random.default_rng(3), [], tiles.by_tile
+    rng, grouped, map_tiles = np.random.default_rng(3), [], tiles.map_tiles
     vectors = list(rng.standard_normal((600, 256)))
     vectors += [turned(rng, vector, 0.96) for vector in vectors[:10]]
-    monkeypatch.setattr(tiles, "by_tile", lambda rows: grouped.append(rows) or by_tile(rows))
+    monkeypatch.setattr(tiles, "map_tiles", lambda rows, *rest: grouped.append(rows) or map_tiles(rows, *rest))
     rows = frame(spark, "embeddings", [(n, list(vector)) for n, vector in enumerate(vectors)])
     assert tuples(linked_vectors(rows)) == brute_force(vectors)
     (whole,) = (rows for rows in grouped if "embedding" in rows.columns)
