@@ -87,8 +87,8 @@ def count_tokens(documents: DataFrame, counter: TokenCounter, cache_folder: str)
 
     Content is normalised only in ways that cannot change a count: null is the empty text, which has no tokens,
     and malformed bytes are U+FFFD. Of the texts that the cache lacks, one copy each is encoded and appended.
-    Texts are fetched by id, so a text with many copies makes no task larger; they are not shuffled at all if
-    the misses are few enough for Spark to broadcast. Null and repeated ids give a row each.
+    Texts are fetched by id, so a text with many copies makes no task larger; only missed texts are shuffled if
+    their keys are few enough for Spark to broadcast. Null and repeated ids give a row each.
     """
     cache = CountCache(documents.sparkSession, cache_folder, counter)
     texts = documents.select("doc_id", whole_text().alias("text")).withColumn("digest", content_digest(F.col("text")))
