@@ -60,8 +60,8 @@ class _SpellStore:
     def _hours_in_reach(self, moments: DataFrame, ranges: list[tuple[int, int]]) -> set[str]:
         """The partitions with a spell of the batch's own keys that one of its ranges of time could extend."""
         gap_s = self._kind.gap_s
-        candihours = {hour for hour in self._table.partitions() if int(hour) >= (min(ranges)[0] - gap_s) // HOUR_S}
-        begun = self._table.read(candihours).where(F.col(self._kind.start) < max(ranges)[1] + gap_s)
+        candidates = {hour for hour in self._table.partitions() if int(hour) >= (min(ranges)[0] - gap_s) // HOUR_S}
+        begun = self._table.read(candidates).where(F.col(self._kind.start) < max(ranges)[1] + gap_s)
         own = begun.join(moments, list(self._kind.keys), "left_semi")
         extents = own.groupBy("end_hour").agg(F.min(self._kind.start), F.max(self._kind.end))
         return {
