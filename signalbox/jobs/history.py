@@ -13,7 +13,7 @@ from signalbox.sources.keyed import BufferedKeyedTable
 from signalbox.sources.versioned import VersionedTable, partition_values
 
 # Only a backfill sees every report of a key, so `arrivals` is null in rows written by the stream.
-HISTORY = f"{TRACKED_POSITIONS}, report_date date, arrivals bigint"
+HISTORY = f"{TRACKED_POSITIONS}, report_date date, report_hour int, arrivals bigint"
 STORED_FIXES = (
     "train_id string, timestamp bigint, latitude double, longitude double, trip_id string, tier string, "
     "stands_for bigint"
@@ -23,8 +23,11 @@ FIX_STORE = f"{STORED_FIXES}, dropped_s array<int>, msg_offset bigint, entity_po
 
 
 def open_history(spark: SparkSession, path: str) -> BufferedKeyedTable:
-    """Every reported position, one row per train and timestamp; the stream and the backfill share it."""
-    return BufferedKeyedTable(spark, path, HISTORY, ["timestamp", "train_id"], "report_date")
+    """Every reported position, one row per train and timestamp; the stream and the backfill share it.
+
+    Each date is divided into hours, so that merging a late report rewrites its hour and not its day.
+    """
+    return BufferedKeyedTable(spark, path, HISTORY, ["timestamp", "train_id"], ["report_date", "report_hour"])
 
 
 def open_fix_store(spark: SparkSession, path: str) -> VersionedTable:
@@ -33,8 +36,10 @@ def open_fix_store(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def backfill(history: BufferedKeyedTable, reports: DataFrame) -> None:
-    """Rebuild the dates that ``reports`` cover and leave all others as they are."""
-    history.replace(positions.position_history(reports))
+    """Rebuild the dates that ``reports`` cover, all hours of them, and leave other dates as they are."""
+    timed = positions.dated(positions.timed_reports(reports))
+    dates = partition_values(timed, "report_date") if history.exists() else ()
+    history.replace(positions.position_history(reports), (f"{date}/{hour}" for date in dates for hour in range(24)))
 
 
 def store_fixes(store: VersionedTable, reports: DataFrame) -> None:

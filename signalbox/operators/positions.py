@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalbox.functions.times import DAY_S, cut_to_millis, epoch_seconds, floor_to, utc_date
+from signalbox.functions.times import DAY_S, cut_to_millis, epoch_hour, epoch_seconds, floor_to, utc_date
 from signalbox.operators.sequences import last_per_key, slice_heavy_keys, with_running
 from signalbox.schemas import ARRIVAL, POSITION_COLUMNS
 
@@ -109,14 +109,21 @@ def timed_reports(reports: DataFrame) -> DataFrame:
     return valid_reports(reports).where(F.col("timestamp").isNotNull())
 
 
+def dated(reports: DataFrame) -> DataFrame:
+    """Add the UTC ``report_date`` and ``report_hour``, from 0 to 23, at which each position was measured."""
+    measured = F.col("timestamp")
+    hour = F.pmod(epoch_hour(measured), F.lit(24)).cast("int")
+    return reports.withColumns({"report_date": utc_date(measured), "report_hour": hour})
+
+
 def position_history(reports: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
-    """The last arrival per train and timestamp, with its ``report_date`` and the number of ``arrivals``.
+    """The last arrival per train and timestamp, with its date and hour and the number of ``arrivals``.
 
     A frozen unit can repeat one timestamp without end, so arrivals are counted and never collected.
     """
     distinct = timed_reports(reports).select(*_TRACKED).distinct()
     last = last_per_key(distinct, ["timestamp", "train_id"], order, arrivals=F.count("*"))
-    return as_stored(last).withColumn("report_date", utc_date(F.col("timestamp")))
+    return dated(as_stored(last))
 
 
 def dropped_timestamps() -> Column:

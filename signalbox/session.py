@@ -33,6 +33,8 @@ def local_session(cores: int, memory: str = "8g", settings: dict[str, str] | Non
         "spark.ui.showConsoleProgress": "false",
         # Every sort claims at least one page, and the default is sized for partitions of gigabytes.
         "spark.buffer.pageSize": "2m",
+        # A local disk lists a thousand hourly partitions faster than Spark can start a job that does.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
         # Lets the sessions of streaming queries share generated code with this one.
         "spark.sql.artifact.isolation.enabled": "false",
     }

@@ -1,6 +1,6 @@
 """Tables with one row per key, changed by upserts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,14 +41,14 @@ class ParquetKeyedTable(VersionedTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition_by: str | None = None
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition_by: str | Sequence[str] = ()
     ):
         super().__init__(spark, path, schema, partition_by)
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, guard: Sequence[str] = (), **properties) -> None:
         if self.exists():
-            touched = partition_values(rows, self.partition_by) if self.partition_by else None
+            touched = partition_values(rows, *self.partition_by) if self.partition_by else None
             rows = _merged(self.read(touched), rows, self.keys, guard)
         self.replace(rows, **properties)
 
@@ -80,21 +80,30 @@ class BufferedKeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition_by: str, flush_every: int = 60
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        partition_by: str | Sequence[str],
+        flush_every: int = 60,
     ):
         self._settled = ParquetKeyedTable(spark, f"{path}/settled", schema, keys, partition_by)
         self._recent = VersionedTable(spark, f"{path}/recent", f"{schema}, batch int", "batch")
         self._flush_every = flush_every
         self.columns = self._settled.columns
 
+    def exists(self) -> bool:
+        return self._settled.exists()
+
     def read(self) -> DataFrame:
         if not self._recent.partitions():
             return self._settled.read()
-        touched = partition_values(self._recent.read(), self._settled.partition_by)
+        touched = partition_values(self._recent.read(), *self._settled.partition_by)
         return self._settled.read(self._settled.partitions() - touched).union(self._merged_with_buffer(touched))
 
     def upsert(self, rows: DataFrame, guard: Sequence[str] = ()) -> None:
-        if not self._settled.exists():
+        if not self.exists():
             self._settled.upsert(rows)
             return
         batch = len(self._recent.partitions()) + 1
@@ -106,17 +115,17 @@ class BufferedKeyedTable:
         """Merge the waiting batches into the large table. If interrupted, it is simply done again."""
         if batches := self._recent.partitions():
             recent = self._recent.read()
-            self._settled.replace(self._merged_with_buffer(partition_values(recent, self._settled.partition_by)))
+            self._settled.replace(self._merged_with_buffer(partition_values(recent, *self._settled.partition_by)))
             self._recent.replace(recent.limit(0), clear=batches)
 
     def _merged_with_buffer(self, partitions: set[str]) -> DataFrame:
         both = self._settled.read(partitions).withColumn("batch", F.lit(0)).union(self._recent.read())
         return last_per_key(both, self._settled.keys, [*self._recent.properties()["order"], "batch"]).drop("batch")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into."""
+    def replace(self, rows: DataFrame, clear: Iterable[str] = ()) -> None:
+        """Replace the partitions that ``rows`` fall into, and empty any others named in ``clear``."""
         self.flush()
-        self._settled.replace(rows)
+        self._settled.replace(rows, clear)
 
     def delete(self, keys: DataFrame) -> None:
         self.flush()

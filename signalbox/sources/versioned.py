@@ -20,9 +20,15 @@ from signalbox.sources.folders import Folder, no_rows
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def partition_values(rows: DataFrame, column: str) -> set[str]:
-    """The partitions that ``rows`` fall into, as the text by which a table knows them."""
-    return {value or "" for (value,) in rows.select(F.col(column).cast("string")).distinct().collect()}
+def partition_values(rows: DataFrame, *columns: str) -> set[str]:
+    """The partitions that ``rows`` fall into, as a table knows them: the columns' values, joined by slashes."""
+    found = rows.select(*(F.col(column).cast("string") for column in columns)).distinct().collect()
+    return {"/".join(value or "" for value in values) for values in found}
+
+
+def _folder_value(name: str) -> str:
+    value = unquote(name.split("=", 1)[1])
+    return "" if value == _NO_VALUE else value
 
 
 class VersionedTable:
@@ -40,12 +46,12 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        partition_by: str | None = None,
+        partition_by: str | Sequence[str] | None = None,
         spread_by: Sequence[str] = (),
         keep_versions: int = 10,
     ):
         self.columns = list(column_types(schema))
-        self.partition_by = partition_by
+        self.partition_by = [partition_by] if isinstance(partition_by, str) else list(partition_by or ())
         self._spark = spark
         self._schema = schema
         self._data = Folder(spark, path)
@@ -81,8 +87,8 @@ class VersionedTable:
             return no_rows(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._data.path)
         rows = reader.parquet(*(f"{self._data.path}/{folders[value]}" for value in sorted(wanted)))
-        if column_types(self._schema).get(self.partition_by) == "string":
-            rows = rows.fillna("", self.partition_by)
+        if texts := [column for column in self.partition_by if column_types(self._schema)[column] == "string"]:
+            rows = rows.fillna("", texts)
         return rows.select(*self.columns)
 
     def replace(self, rows: DataFrame, clear: Iterable[str] = (), **properties) -> None:
@@ -101,21 +107,18 @@ class VersionedTable:
         self._drop_own_old_versions()
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
-        path = f"{self._data.path}/{folder}"
-        if self.partition_by is None:
-            rows.write.parquet(path)
-            folders = {"": folder}
-        else:
-            self._arranged(rows).write.partitionBy(self.partition_by).parquet(path)
-            values = {name: unquote(name.split("=", 1)[1]) for name in self._data.names(folder)}
-            folders = {"" if value == _NO_VALUE else value: f"{folder}/{name}" for name, value in values.items()}
-        self._own_folders |= {folder, *folders.values()}
-        return folders
+        writer = self._arranged(rows).write.partitionBy(*self.partition_by) if self.partition_by else rows.write
+        writer.parquet(f"{self._data.path}/{folder}")
+        leaves = [folder]
+        for _ in self.partition_by:
+            leaves = [f"{parent}/{name}" for parent in leaves for name in self._data.names(parent)]
+        self._own_folders |= {folder, *leaves}
+        return {"/".join(map(_folder_value, leaf.split("/")[1:])): leaf for leaf in leaves}
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         if self._spread_by:
             return rows.repartitionByRange(self._spark.sparkContext.defaultParallelism, *self._spread_by)
-        return rows.hint("rebalance", self.partition_by)
+        return rows.hint("rebalance", *self.partition_by)
 
     def _drop_own_old_versions(self) -> None:
         if len(self._own_versions) <= self._keep_versions:

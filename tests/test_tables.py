@@ -8,7 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from signalbox.jobs import exports, history, live_table
-from signalbox.schemas import POSITION_COLUMNS, TRACKED_POSITIONS, column_types
+from signalbox.operators import positions
+from signalbox.schemas import ARRIVAL, POSITION_COLUMNS, TRACKED_POSITIONS, column_types
 from signalbox.sources import topics
 from signalbox.sources.keyed import BufferedKeyedTable
 from signalbox.sources.tables import read_table, read_tables
@@ -199,6 +200,30 @@ def test_a_backfill_replaces_only_its_own_dates(spark, tmp_path):
     assert tuples(table.read().select("train_id")) == [("today",), ("yesterday",)]
 
 
+def test_a_backfill_empties_the_hours_of_its_dates_that_it_has_no_report_for(spark, tmp_path):
+    def undated(offset: int, train: str, hour: int) -> dict:
+        return report(offset, train, 0) | {"timestamp": 10**15 + 3600 * hour}
+
+    table = history.open_history(spark, str(tmp_path))
+    first = [report(1, "yesterday", -1), report(2, "evening", 23 * 3600), undated(3, "no date", 0)]
+    history.backfill(table, frame(spark, "vehicle_reports", first))
+    table.upsert(positions.position_history(frame(spark, "vehicle_reports", [report(4, "buffered", 7200)])), ARRIVAL)
+    history.backfill(table, frame(spark, "vehicle_reports", [report(5, "today", 5), undated(6, "still none", 1)]))
+    assert tuples(table.read().select("train_id")) == [("still none",), ("today",), ("yesterday",)]
+
+
+def test_merging_late_reports_rewrites_only_their_hours(spark, tmp_path):
+    table = history.open_history(spark, str(tmp_path))
+    history.backfill(table, frame(spark, "vehicle_reports", [report(n, "A", 1800 * n) for n in range(48)]))
+    before = set(table.read().inputFiles())
+    late = frame(spark, "vehicle_reports", [report(98, "A", 43_200), report(99, "A", 43_260)])
+    table.upsert(positions.position_history(late), ARRIVAL)
+    table.flush()
+    rewritten = spark.read.parquet(*set(table.read().inputFiles()) - before)
+    assert tuples(rewritten.select("msg_offset")) == [(25,), (98,), (99,)]
+    assert table.read().count() == 49
+
+
 def test_thinning_rewrites_each_old_date_once(spark, odd_folder, tmp_path):
     store = history.open_fix_store(spark, str(tmp_path))
     history.store_fixes(store, read_table(spark, odd_folder, "vehicle_reports"))
