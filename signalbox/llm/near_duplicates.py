@@ -63,11 +63,18 @@ def duplicate_classes(documents: DataFrame, matching: Matching = Matching()) ->
 
 
 def drop_near_duplicates(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """One row of each class, that with the smallest ``doc_id``, with all its columns. Rows without an id stay."""
-    dropped = written(duplicate_classes(documents, matching).where(~F.col("kept")).select("doc_id"))
-    named = F.col("doc_id").isNotNull()
-    kept = documents.where(named).join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return documents.where(~named).unionByName(kept)
+    """One row of each class, that with the smallest ``doc_id``, with all its columns. Rows without an id stay.
+
+    Of several rows with that id, one with the greatest text stays. Only such rows are grouped to choose it.
+    """
+    named, kept = F.col("doc_id").isNotNull(), F.col("kept")
+    verdicts = duplicate_classes(documents, matching).where(named).groupBy("doc_id", "kept").count()
+    affected = written(verdicts.where(~kept | (F.col("count") > 1)).drop("count"))
+    single = documents.where(named).join(affected.select("doc_id"), "doc_id", "left_anti")
+    rows = documents.select("doc_id", whole_text().alias("text"), F.struct("*").alias("row"))
+    repeated = rows.join(written(affected.where(kept)), "doc_id", "left_semi")
+    chosen = repeated.groupBy("doc_id").agg(F.max_by("row", "text").alias("row")).select("row.*")
+    return documents.where(~named).unionByName(single).unionByName(chosen)
 
 
 def _band_hashes(matching: Matching) -> Callable[[Column], Column]:

@@ -141,3 +141,13 @@ def test_components_are_the_same_when_links_fill_many_tasks(spark):
     links += list(zip(nodes[550::2], nodes[551::2]))
     labels = smallest_reachable(spark.createDataFrame([*links, (999, 999)], "a long, b long"), links_per_task=60)
     assert dict(tuples(labels)) == components(nodes, links)
+
+
+def test_the_greatest_text_of_a_repeated_id_stays_whatever_the_order(spark):
+    rows = [(1, "a"), (1, "b"), (2, "d"), (2, "c"), (3, None), (3, None), (4, "b"), (4, "z"), (5, "e"), (None, "a")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    clashing = documents.selectExpr("map(1, 2) AS row", "text", "doc_id", "false AS kept", "0 AS count")
+    kept = near_duplicates.drop_near_duplicates(clashing)
+    assert kept.columns == clashing.columns
+    found = [(row.doc_id, row.text) for row in kept.orderBy("doc_id").collect()]
+    assert found == [(None, "a"), (1, "b"), (2, "d"), (3, None), (5, "e")]
