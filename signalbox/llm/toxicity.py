@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalbox.llm import batches
+from signalbox.llm import batches, near_duplicates
 from signalbox.llm.columns import whole_text
 from signalbox.workspace import written
 
-# The texts that use an expression, and two 32-bit sketches: of the words before and after it in toxic texts.
-_USAGE = "toxic_texts long, ordinary_texts long, neighbours long"
+# The texts that use an expression.
+_USAGE = "toxic_texts long, ordinary_texts long"
 _CALIBRATION_BINS_PER_UNIT = 50
 
 
@@ -48,8 +48,9 @@ class ToxicityModel:
 def fit(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    Copies of a text count once, as toxic if any of them is. Null ids and labels are ignored. Without
-    examples of both classes the model gives every text the same score, which is 0 if none is toxic.
+    Copies of a text count once, as toxic if any of them is, and so do near copies with the same label. Null ids
+    and labels are ignored. Without examples of both classes the model gives every text the same score, which is 0
+    if none is toxic.
     """
     examples = _examples(documents, labels, training.max_examples)
     sizes = dict(examples.groupBy("toxic").count().collect())
@@ -103,21 +104,23 @@ def kneser_ney(counts: np.ndarray, discount: float) -> np.ndarray:
 
 
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """The distinct texts of at most ``limit`` labelled rows. Only ids are shuffled or broadcast."""
+    """The distinct texts of at most ``limit`` labelled rows, one per near-duplicate class and label."""
     toxic = F.col("toxic").cast("int")
     usable = labels.where(F.col("doc_id").isNotNull() & toxic.isin(0, 1)).select("doc_id", (toxic == 1).alias("toxic"))
     # Thinning by hash first keeps the rows that meet in the final, single task near the limit.
     thinned = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(usable.count(), 1))) < limit)
     sample = written(thinned.orderBy(F.hash("doc_id"), "doc_id", "toxic").limit(limit))
     texts = documents.select("doc_id", whole_text().alias("text"))
-    copies = texts.join(F.broadcast(sample), "doc_id").groupBy(F.xxhash64("text"))
-    distinct = copies.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")).select("doc_id", "toxic")
-    return written(texts.join(F.broadcast(written(distinct)), "doc_id").select("text", "toxic"))
+    distinct = texts.join(F.broadcast(sample), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    distinct = written(distinct.withColumn("doc_id", F.xxhash64("text")))
+    classes = near_duplicates.duplicate_classes(distinct).join(distinct.drop("text"), "doc_id")
+    # A near copy may differ by just the insult, so each label of a class keeps a text of its own.
+    chosen = written(classes.groupBy("class_id", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
+    return written(distinct.join(chosen, "doc_id", "left_semi").select("text", "toxic"))
 
 
 def _merged(counts: DataFrame, *keys: str) -> DataFrame:
-    folds = {name: F.bit_or if name == "neighbours" else F.sum for name in counts.columns if name not in keys}
-    return counts.groupBy(*keys).agg(*(fold(name).alias(name) for name, fold in folds.items()))
+    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in keys))
 
 
 def _top_words(usage: DataFrame, by: Column, limit: int) -> list[str]:
@@ -125,14 +128,8 @@ def _top_words(usage: DataFrame, by: Column, limit: int) -> list[str]:
 
 
 def _evidence(n_toxic: int, n_ordinary: int, min_lift: float) -> Column:
-    """The G statistic for toxic texts favouring an expression; 0 if they do so only slightly.
-
-    Its toxic uses count up to the number of its distinct neighbours, so a crowd of near copies is a single use.
-    """
-    sides = F.shiftrightunsigned("neighbours", 32), F.shiftleft("neighbours", 32)
-    # Linear counting; a full sketch gives null, which sets no limit.
-    toxic = F.least("toxic_texts", *(-32 * F.log(1 - F.bit_count(side) / 32) for side in sides))
-    ordinary = F.col("ordinary_texts")
+    """The G statistic for toxic texts favouring an expression; 0 if they do so only slightly."""
+    toxic, ordinary = F.col("toxic_texts"), F.col("ordinary_texts")
     rates, pooled = (toxic / n_toxic, ordinary / n_ordinary), (toxic + ordinary) / (n_toxic + n_ordinary)
     terms = [F.when(n > 0, n * F.log(rate / pooled)).otherwise(0) for n, rate in zip((toxic, ordinary), rates)]
     return F.when(rates[0] >= min_lift * rates[1], 2 * (terms[0] + terms[1])).otherwise(0)
@@ -142,25 +139,19 @@ def _in_toxic_text(batch: pa.RecordBatch, terms: batches.Words) -> np.ndarray:
     return batch["toxic"].to_numpy(zero_copy_only=False)[terms.rows]
 
 
-def _usage(terms: batches.Words, toxic: np.ndarray, items: np.ndarray, n_items: int, width: int) -> dict:
-    """``items`` numbers the expression of ``width`` words that ends at each word."""
+def _usage(terms: batches.Words, toxic: np.ndarray, items: np.ndarray, n_items: int) -> dict:
+    """``items`` numbers the expression that ends at each word."""
 
     def texts_among(chosen: np.ndarray) -> np.ndarray:
         uses, _ = np.unique(terms.rows[chosen] << 32 | items[chosen], return_counts=True)
         return np.bincount(uses & 0xFFFFFFFF, minlength=n_items)
 
-    places = np.arange(len(items)) + width * (terms.rows + 1)
-    spaced = np.zeros(len(items) + width * (len(terms.counts) + 1), np.uint64)
-    spaced[places] = batches.word_hashes(terms)
-    before, after = (np.uint64(1) << (spaced[places[toxic] + step] >> np.uint64(59)) for step in (-width, 1))
-    neighbours = np.zeros(n_items, np.int64)
-    np.bitwise_or.at(neighbours, items[toxic], (before << np.uint64(32) | after).view(np.int64))
-    return {"toxic_texts": texts_among(toxic), "ordinary_texts": texts_among(~toxic), "neighbours": neighbours}
+    return {"toxic_texts": texts_among(toxic), "ordinary_texts": texts_among(~toxic)}
 
 
 def _word_usage(batch: pa.RecordBatch) -> pa.Table:
     terms = batches.split_folded_terms(batch["text"])
-    usage = _usage(terms, _in_toxic_text(batch, terms), terms.ids, len(terms.vocabulary), width=1)
+    usage = _usage(terms, _in_toxic_text(batch, terms), terms.ids, len(terms.vocabulary))
     return pa.table({"word": terms.vocabulary} | usage)
 
 
@@ -176,7 +167,7 @@ def _pair_usage(words: list[str], batch: pa.RecordBatch) -> pa.Table:
     toxic = _in_toxic_text(batch, terms)
     of_toxic, of_ordinary = (np.bincount(which[chosen], minlength=len(pairs)) for chosen in (toxic, ~toxic))
     counts = {"previous": pairs >> 32, "next": pairs & 0xFFFFFFFF, "toxic": of_toxic, "ordinary": of_ordinary}
-    return pa.table(counts | _usage(terms, toxic, which, len(pairs), width=2))
+    return pa.table(counts | _usage(terms, toxic, which, len(pairs)))
 
 
 def _telling_counts(words: list[str], n_markers: int, pairs: pa.Table) -> tuple[list[str], np.ndarray]:

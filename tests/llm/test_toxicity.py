@@ -53,6 +53,16 @@ def test_a_crowd_of_toxic_near_copies_taints_none_of_its_other_words(spark):
     assert tuples(toxicity.score(cases, model).selectExpr("doc_id", "score >= 0.5")) == [(0, False), (1, True)]
 
 
+def test_a_fixed_phrase_in_many_different_texts_is_learned(spark):
+    rng = random.Random(5)
+    # A made-up insult whose words occur nowhere else.
+    texts = [f"{prose(rng, 20)} {'zorp blag fnord' if n % 4 == 0 else ''} {prose(rng, 20)}" for n in range(400)]
+    rows = frame(spark, "documents", enumerate(texts))
+    model = toxicity.fit(rows, frame(spark, "labels", [(n, 1, int(n % 4 == 0)) for n in range(300)]))
+    scores = by_id(toxicity.score(rows, model))
+    assert [n for n in range(300, 400) if scores[n]["score"] >= 0.5] == list(range(300, 400, 4))
+
+
 @pytest.mark.parametrize(
     ("labels", "expected"), [([], 0.0), ([(4, 1, 0), (None, 1, 1), (5, 1, None)], 0.0), ([(4, 1, 1)], 1.0)]
 )
