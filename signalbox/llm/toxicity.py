@@ -1,13 +1,16 @@
 """Toxicity scores from two Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
-Toxic text is scarce, so over a full vocabulary the two models would differ mostly by chance. They therefore
-tell apart only the words that toxic texts clearly favour, alone or in a pair. Every other word is one symbol,
-whose spelling both classes draw from the same distribution; that factor cancels in the likelihood ratio.
+Both models cover every word and pair of the examples. They are tables, to which texts are joined by 64-bit hashes.
+
+Toxic text is scarce, so for most expressions the two models differ only by chance, and in a plain sum that noise
+drowns the few words that matter. The score therefore weights each expression's likelihood ratio by the probability
+that toxic texts really favour it. That weight grows with every toxic example that uses it, from the first on.
 """
 
 import math
+import uuid
 from dataclasses import dataclass, replace
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,190 +19,245 @@ from pyspark.sql import functions as F
 
 from signalbox.llm import batches, near_duplicates
 from signalbox.llm.columns import whole_text
+from signalbox.sources.folders import no_rows
 from signalbox.workspace import written
 
-# The texts that use an expression.
-_USAGE = "toxic_texts long, ordinary_texts long"
+_CLASSES = ("toxic", "ordinary")
+# An expression is a previous and a next word. A word alone follows _ANY, and a text starts and ends with _EDGE.
+_ANY, _EDGE = -1, -2
+_COUNTS = "previous long, next long, toxic long, ordinary long, toxic_texts long, ordinary_texts long"
+_RATIOS = "expression long, log_ratio float, gain float, toxic_texts long, ordinary_texts long"
+# Sums of multiples of a power of two are exact, and so the same in any order.
+_GRID = 2.0**-26
 _CALIBRATION_BINS_PER_UNIT = 50
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. The first three values bound what is broadcast, whatever the size of the corpus."""
+    """How a model is fitted."""
 
-    max_examples: int = 1_000_000  # labelled rows to learn from, chosen by a hash of their id
-    marker_words: int = 1500  # the most words that are modelled for their own sake
-    context_words: int = 500  # the commonest words, whose pairs are examined as well
-    min_lift: float = 4.0  # how many times commoner in toxic texts an expression must be
+    min_lift: float = 4.0  # a much used expression has half its weight if about so many times commoner in toxic texts
+    prior_odds: float = 1e-4  # that toxic texts favour an expression, before any use of it is seen
     discount: float = 0.75
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Symbols are the places in ``words``, then one for any other word, then one for the start of a text."""
+    """A text's log-likelihood ratio is the sum of ``log_ratio`` over its words and pairs, plus ``unseen`` per word.
+
+    The ``gain`` of a word is its ratio out of context, and that of a pair is what the context adds to it.
+    """
 
-    words: list[str]
-    log_ratios: np.ndarray  # log P(next | previous, toxic) - log P(next | previous, ordinary)
+    ratios: DataFrame
+    unseen: float  # the log ratio of a word that no example has
     prior: float
+    training: Training
     slope: float = 0.0
     intercept: float = 0.0
 
 
+class Smoothed(NamedTuple):
+    """Bigram models in backoff form. Each table has one column per class."""
+
+    pairs: DataFrame  # P(next | previous), with its <class>_word and <class>_backoff from the next two tables
+    words: DataFrame  # P(next), to which an unseen pair backs off
+    backoffs: DataFrame  # the share of P(next) that an unseen pair gets after ``previous``
+    unseen: dict[str, float]  # P(next) of a word that no example has
+
+
 def fit(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
+    """Learn from the ``text`` of all documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     Copies of a text count once, as toxic if any of them is, and so do near copies with the same label. Null ids
     and labels are ignored. Without examples of both classes the model gives every text the same score, which is 0
     if none is toxic.
     """
-    examples = _examples(documents, labels, training.max_examples)
+    examples = _examples(documents, labels)
     sizes = dict(examples.groupBy("toxic").count().collect())
     n_toxic, n_ordinary = sizes.get(True, 0), sizes.get(False, 0)
     if not n_toxic or not n_ordinary:
-        return ToxicityModel([], np.zeros((2, 1)), float(n_toxic > 0), intercept=math.inf if n_toxic else -math.inf)
-
-    usage = written(_merged(batches.map_slices(examples, _word_usage, f"word string, {_USAGE}"), "word"))
-    # The greatest evidence that chance is expected to give any of this many words.
-    chance = 2 * math.log(usage.count() + 1)
-    evidence = _evidence(n_toxic, n_ordinary, training.min_lift)
-    markers = _top_words(usage.where(evidence > chance), evidence, training.marker_words)
-    common = _top_words(usage, F.col("toxic_texts") + F.col("ordinary_texts"), training.context_words)
-    words = list(dict.fromkeys(markers + common))
-
-    schema = f"previous long, next long, toxic long, ordinary long, {_USAGE}"
-    pairs = _merged(batches.map_slices(examples, partial(_pair_usage, words), schema), "previous", "next")
-    of_common_words = (F.least("previous", "next") >= len(markers)) & (F.greatest("previous", "next") < len(words))
-    tells = of_common_words & (evidence > chance)
-    pairs = pairs.select("previous", "next", "toxic", "ordinary", tells.alias("tells"))
-    words, counts = _telling_counts(words, len(markers), pairs.toArrow())
-    toxic, ordinary = np.log(kneser_ney(counts, training.discount))
-    model = ToxicityModel(words, (toxic - ordinary).astype(np.float32), prior=n_toxic / (n_toxic + n_ordinary))
-    return _calibrated(model, examples)
+        nothing = no_rows(documents.sparkSession, _RATIOS)
+        return ToxicityModel(nothing, 0.0, float(n_toxic > 0), training, intercept=math.inf if n_toxic else -math.inf)
+
+    counts = batches.map_slices(examples, _counts, _COUNTS)
+    counts = written(counts.groupBy("previous", "next").agg(*(F.sum(name).alias(name) for name in counts.columns[2:])))
+    alone = F.col("previous") == _ANY
+    smoothed = kneser_ney(counts.where(~alone), training.discount)
+    unseen = math.log(smoothed.unseen["toxic"] / smoothed.unseen["ordinary"])
+    ratios = written(_ratios(smoothed, counts.where(alone), unseen))
+    return _calibrated(ToxicityModel(ratios, unseen, n_toxic / (n_toxic + n_ordinary), training), examples)
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``log_ratio``, the toxic minus the ordinary log-likelihood per word, and ``score``, from 0 to 1.
 
-    Only ``text`` is read, row by row and without a shuffle. A text without words has a null ratio and the
-    share of toxic examples as its score.
+    The score follows the weighted ratio, so it may order texts differently. Only ``text`` is read. A text without
+    words has a null ratio and the share of toxic examples as its score.
     """
-    logit = model.slope * _spread(F.col("log_ratio")) + model.intercept
-    rated = documents.withColumn("log_ratio", _log_ratio(model))
-    return rated.withColumn("score", F.coalesce(1 / (1 + F.exp(-logit)), F.lit(model.prior)))
+    means = _per_word(documents, model, log_ratio=F.col("log_ratio"), evidence=_evidence(model))
+    logit = model.slope * _spread(means["evidence"], means["words"]) + model.intercept
+    # Hashing before the join lets a caller that drops the text shuffle none of it.
+    others = documents.drop("log_ratio", "score").alias("documents")
+    hashed = others.select("*", F.xxhash64(whole_text()).alias(key := f"text_{uuid.uuid4().hex}"))
+    return hashed.join(means, F.col(key) == means["text_hash"], "left").select(
+        "documents.*",
+        (means["log_ratio"] + model.unseen).alias("log_ratio"),
+        F.coalesce(1 / (1 + F.exp(-logit)), F.lit(model.prior)).alias("score"),
+    )
 
 
-def kneser_ney(counts: np.ndarray, discount: float) -> np.ndarray:
-    """P(next | previous) per class, from bigram counts indexed by class, previous and next symbol.
+def kneser_ney(pairs: DataFrame, discount: float) -> Smoothed:
+    """Turn the ``toxic`` and ``ordinary`` count of each ``previous`` and ``next`` word into probabilities.
 
     A class's bigrams back off to its own continuation counts, those to the continuation counts that all
-    classes share, and those to the uniform distribution.
+    classes share, and those to the uniform distribution over the words seen and one for all others.
     """
 
-    def interpolated(seen: np.ndarray, backoff: np.ndarray | float) -> np.ndarray:
-        kept = np.maximum(seen - discount, 0) / np.maximum(seen.sum(axis=-1, keepdims=True), 1)
-        return kept + (1 - kept.sum(axis=-1, keepdims=True)) * backoff
-
-    shared = interpolated(counts.any(axis=0).sum(axis=0), 1 / counts.shape[-1])
-    return interpolated(counts, interpolated((counts > 0).sum(axis=1, keepdims=True), shared))
-
-
-def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """The distinct texts of at most ``limit`` labelled rows, one per near-duplicate class and label."""
+    def interpolated(seen: Column, level: str, backoff: Column) -> Column:
+        kept = F.greatest(seen - discount, F.lit(0)) + discount * F.col(f"{level}_kinds") * backoff
+        return F.coalesce(F.try_divide(kept, F.col(f"{level}_total")), backoff)
+
+    def totals(*levels: str) -> list[Column]:
+        sums = [F.sum(level).alias(f"{level}_total") for level in levels]
+        return sums + [F.count_if(F.col(level) > 0).alias(f"{level}_kinds") for level in levels]
+
+    uses = {name: F.col(name) for name in _CLASSES} | {"shared": F.greatest(*_CLASSES)}
+    continuations = written(pairs.groupBy("next").agg(*(F.count_if(n > 0).alias(name) for name, n in uses.items())))
+    overall = {name: F.lit(n or 0) for name, n in continuations.agg(*totals(*uses)).first().asDict().items()}
+
+    def out_of_context(words: DataFrame) -> DataFrame:
+        shared = interpolated(F.col("shared"), "shared", 1 / (F.col("shared_kinds") + 1))
+        own = (interpolated(F.col(name), name, shared).alias(name) for name in _CLASSES)
+        return words.withColumns(overall).select("next", *own)
+
+    words = out_of_context(continuations)
+    never = pairs.sparkSession.range(1).select(*(F.lit(0).alias(name) for name in continuations.columns))
+    contexts = written(pairs.groupBy("previous").agg(*totals(*_CLASSES)))
+    lower = words.withColumnsRenamed({name: f"{name}_word" for name in _CLASSES})
+    chances = {name: interpolated(F.col(name), name, F.col(f"{name}_word")) for name in _CLASSES}
+    backoffs = {name: interpolated(F.lit(0), name, F.lit(1.0)) for name in _CLASSES}
+    chances |= {f"{name}_backoff": share for name, share in backoffs.items()}
+    return Smoothed(
+        pairs.join(contexts, "previous").join(lower, "next").withColumns(chances),
+        words,
+        contexts.withColumns(backoffs).select("previous", *_CLASSES),
+        out_of_context(never).drop("next").first().asDict(),
+    )
+
+
+def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled texts, one per near-duplicate class and label."""
     toxic = F.col("toxic").cast("int")
     usable = labels.where(F.col("doc_id").isNotNull() & toxic.isin(0, 1)).select("doc_id", (toxic == 1).alias("toxic"))
-    # Thinning by hash first keeps the rows that meet in the final, single task near the limit.
-    thinned = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(usable.count(), 1))) < limit)
-    sample = written(thinned.orderBy(F.hash("doc_id"), "doc_id", "toxic").limit(limit))
     texts = documents.select("doc_id", whole_text().alias("text"))
-    distinct = texts.join(F.broadcast(sample), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    distinct = texts.join(usable, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
     distinct = written(distinct.withColumn("doc_id", F.xxhash64("text")))
-    classes = near_duplicates.duplicate_classes(distinct).join(distinct.drop("text"), "doc_id")
+    classes = written(near_duplicates.duplicate_classes(distinct).join(distinct.drop("text"), "doc_id"))
     # A near copy may differ by just the insult, so each label of a class keeps a text of its own.
-    chosen = written(classes.groupBy("class_id", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
-    return written(distinct.join(chosen, "doc_id", "left_semi").select("text", "toxic"))
-
-
-def _merged(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in keys))
-
-
-def _top_words(usage: DataFrame, by: Column, limit: int) -> list[str]:
-    return [row.word for row in usage.orderBy(by.desc(), "word").limit(limit).collect()]
-
-
-def _evidence(n_toxic: int, n_ordinary: int, min_lift: float) -> Column:
-    """The G statistic for toxic texts favouring an expression; 0 if they do so only slightly."""
-    toxic, ordinary = F.col("toxic_texts"), F.col("ordinary_texts")
-    rates, pooled = (toxic / n_toxic, ordinary / n_ordinary), (toxic + ordinary) / (n_toxic + n_ordinary)
-    terms = [F.when(n > 0, n * F.log(rate / pooled)).otherwise(0) for n, rate in zip((toxic, ordinary), rates)]
-    return F.when(rates[0] >= min_lift * rates[1], 2 * (terms[0] + terms[1])).otherwise(0)
-
-
-def _in_toxic_text(batch: pa.RecordBatch, terms: batches.Words) -> np.ndarray:
-    return batch["toxic"].to_numpy(zero_copy_only=False)[terms.rows]
-
-
-def _usage(terms: batches.Words, toxic: np.ndarray, items: np.ndarray, n_items: int) -> dict:
-    """``items`` numbers the expression that ends at each word."""
-
-    def texts_among(chosen: np.ndarray) -> np.ndarray:
-        uses, _ = np.unique(terms.rows[chosen] << 32 | items[chosen], return_counts=True)
-        return np.bincount(uses & 0xFFFFFFFF, minlength=n_items)
-
-    return {"toxic_texts": texts_among(toxic), "ordinary_texts": texts_among(~toxic)}
-
-
-def _word_usage(batch: pa.RecordBatch) -> pa.Table:
-    terms = batches.split_folded_terms(batch["text"])
-    usage = _usage(terms, _in_toxic_text(batch, terms), terms.ids, len(terms.vocabulary))
-    return pa.table({"word": terms.vocabulary} | usage)
-
-
-def _bigrams(words: list[str], terms: batches.Words) -> tuple[np.ndarray, np.ndarray]:
-    symbols = batches.places_in(terms, pa.array(words, pa.string()), len(words)).astype(np.int64)
-    return np.where(np.diff(terms.rows, prepend=-1) > 0, len(words) + 1, np.roll(symbols, 1)), symbols
-
-
-def _pair_usage(words: list[str], batch: pa.RecordBatch) -> pa.Table:
-    terms = batches.split_folded_terms(batch["text"])
-    previous, following = _bigrams(words, terms)
-    pairs, which = np.unique(previous << 32 | following, return_inverse=True)
-    toxic = _in_toxic_text(batch, terms)
-    of_toxic, of_ordinary = (np.bincount(which[chosen], minlength=len(pairs)) for chosen in (toxic, ~toxic))
-    counts = {"previous": pairs >> 32, "next": pairs & 0xFFFFFFFF, "toxic": of_toxic, "ordinary": of_ordinary}
-    return pa.table(counts | _usage(terms, toxic, which, len(pairs)))
-
-
-def _telling_counts(words: list[str], n_markers: int, pairs: pa.Table) -> tuple[list[str], np.ndarray]:
-    """Keep the markers and the words of telling pairs, and count the others as the one other symbol."""
-    previous, following, toxic, ordinary, tells = (column.to_numpy() for column in pairs.columns)
-    kept = np.unique(np.concatenate([np.arange(n_markers), previous[tells], following[tells]]))
-    symbol = np.full(len(words) + 2, len(kept))
-    symbol[kept], symbol[-1] = np.arange(len(kept)), len(kept) + 1
-    counts = np.zeros((2, len(kept) + 2, len(kept) + 1))
-    for table, seen in zip(counts, (toxic, ordinary)):
-        np.add.at(table, (symbol[previous], symbol[following]), seen)
-    return [words[place] for place in kept], counts
-
+    chosen = classes.groupBy("class_id", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    spare = written(classes.select("doc_id").join(chosen, "doc_id", "left_anti"))
+    return distinct.join(spare, "doc_id", "left_anti").select("text", "toxic")
+
+
+def _uses(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """The distinct expressions of ``texts``; then, per use and in that order, its expression's place and its text."""
+    terms = batches.split_folded_terms(texts)
+    n_words = len(terms.vocabulary)
+    hashes = np.append(batches.word_hashes(terms._replace(ids=np.arange(n_words))).view(np.int64), [_ANY, _EDGE])
+    words, anything, edge = terms.ids.astype(np.int64), n_words, n_words + 1
+    first = np.diff(terms.rows, prepend=-1) > 0
+    last = np.roll(first, -1)
+    pairs = np.where(first, edge, np.roll(words, 1)) << 32 | words
+    starts, ends = np.full(first.sum(), anything << 32 | edge), words[last] << 32 | edge
+    items = np.concatenate([pairs, anything << 32 | words, starts, ends])
+    rows = np.concatenate([terms.rows, terms.rows, terms.rows[first], terms.rows[last]])
+    order = np.argsort(items, kind="stable")
+    new = np.diff(items[order], prepend=-1) > 0
+    distinct = items[order[new]]
+    return {"previous": hashes[distinct >> 32], "next": hashes[distinct & 0xFFFFFFFF]}, np.cumsum(new) - 1, rows[order]
+
+
+def _counts(batch: pa.RecordBatch) -> pa.Table:
+    columns, places, rows = _uses(batch["text"])
+    toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
+    first_in_text = np.diff(places << 32 | rows, prepend=-1) > 0
+    for suffix, counted in (("", True), ("_texts", first_in_text)):
+        for name, own in zip(_CLASSES, (toxic, ~toxic)):
+            columns[name + suffix] = np.bincount(places[own & counted], minlength=len(columns["next"]))
+    return pa.table(columns).filter(columns["next"] != _EDGE)
+
+
+def _postings(batch: pa.RecordBatch) -> pa.Table:
+    """One row per expression of a slice, however common it is, with the text of each of its uses."""
+    columns, places, rows = _uses(batch["text"])
+    return pa.table(columns | {"texts": batches.list_array(np.bincount(places), batch["text_hash"].take(rows))})
+
+
+def _ratios(smoothed: Smoothed, unigrams: DataFrame, unseen: float) -> DataFrame:
+    """A word is charged as if the pair after it were unseen; a known pair, or the end of the text, refunds that."""
+
+    def entries(rows: DataFrame, previous: Column, following: Column, log_ratio: Column, gain: Column) -> DataFrame:
+        return rows.select(
+            F.xxhash64(previous.cast("long"), following.cast("long")).alias("expression"),
+            log_ratio.cast("float").alias("log_ratio"),
+            gain.cast("float").alias("gain"),
+            *(F.coalesce(f"{name}_texts", F.lit(0)).alias(f"{name}_texts") for name in _CLASSES),
+        )
+
+    ratio, word, backoff = _log_ratio(), F.col("next"), F.coalesce("backoff", F.lit(0))
+    backoffs = smoothed.backoffs.select(F.col("previous").alias("next"), ratio.alias("backoff"))
+    words = smoothed.words.join(unigrams.drop(*_CLASSES), "next").join(backoffs, "next", "full")
+    added = ratio - _log_ratio("_word")
+    return (
+        entries(words, F.lit(_ANY), word, F.coalesce(ratio - unseen, F.lit(0)) + backoff, ratio)
+        .union(entries(words, word, F.lit(_EDGE), -backoff, F.lit(0)))
+        .union(entries(smoothed.pairs, F.col("previous"), word, added - _log_ratio("_backoff"), added))
+    )
+
+
+def _log_ratio(suffix: str = "") -> Column:
+    return F.log(F.col(f"toxic{suffix}") / F.col(f"ordinary{suffix}"))
+
+
+def _evidence(model: ToxicityModel, without: str | None = None) -> Column:
+    """An expression's gain times the posterior probability that toxic texts favour it.
+
+    Either they use it as often as ordinary texts or ``min_lift`` squared times as often, so that ``min_lift`` lies
+    midway. One text of the class ``without`` is left out, for an example must not vouch for its own expressions.
+    """
+    toxic, ordinary = (F.col(f"{name}_texts") - int(name == without) for name in _CLASSES)
+    lift = model.training.min_lift**2
+    log_odds = toxic * math.log(lift) - (toxic + ordinary) * math.log1p(model.prior * (lift - 1))
+    return F.col("gain") / (1 + F.exp(-log_odds) / model.training.prior_odds)
 
-def _log_ratio(model: ToxicityModel) -> Column:
-    def per_word(texts: pa.Array) -> pa.Array:
-        terms = batches.split_folded_terms(texts)
-        totals = np.bincount(terms.rows, model.log_ratios[_bigrams(model.words, terms)], len(texts))
-        return pa.array(totals / np.maximum(terms.counts, 1), mask=terms.counts == 0)
 
-    return batches.text_udf(per_word, "double")(whole_text())
+def _per_word(documents: DataFrame, model: ToxicityModel, **terms: Column) -> DataFrame:
+    """Per ``text_hash`` of a text with ``words``, their number and each term's sum over the text divided by it."""
+    texts = documents.select(whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    postings = batches.map_slices(texts, _postings, "previous long, next long, texts array<long>")
+    is_word = ((F.col("previous") == _ANY) & (F.col("next") != _EDGE)).alias("is_word")
+    postings = postings.select(F.xxhash64("previous", "next").alias("expression"), is_word, "texts")
+    rounded = (F.coalesce(F.rint(term / _GRID) * _GRID, F.lit(0)).alias(name) for name, term in terms.items())
+    is_start = (F.col("expression") == F.xxhash64(F.lit(_ANY).cast("long"), F.lit(_EDGE).cast("long"))).alias("start")
+    rated = postings.join(model.ratios, "expression", "left").select("texts", "is_word", is_start, *rounded)
+    uses = rated.select(F.explode("texts").alias("text_hash"), "is_word", "start", *terms)
+    words, copies = F.count_if("is_word"), F.count_if("start")
+    means = ((F.sum(name) / words).alias(name) for name in terms)
+    return written(uses.groupBy("text_hash").agg((words / copies).alias("words"), *means))
 
 
-def _spread(log_ratio: Column) -> Column:
-    """Linear up to a nat per hundred words and logarithmic beyond, so that short texts do not sway the fit."""
-    return F.asinh(100 * log_ratio)
+def _spread(mean: Column, words: Column) -> Column:
+    """Chance moves a mean by the inverse root of the length; allow for that, and let no outlier sway the fit."""
+    return F.asinh(10 * mean * F.sqrt(words))
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """Platt scaling, by Newton steps on a histogram of the examples' ratios."""
-    rated = examples.select("toxic", F.round(_spread(_log_ratio(model)) * _CALIBRATION_BINS_PER_UNIT).alias("bin"))
-    histogram = sorted(rated.where(F.col("bin").isNotNull()).groupBy("bin", "toxic").count().collect())
+    """Platt scaling, by Newton steps on a histogram of the examples' weighted ratios."""
+    means = _per_word(examples, model, **{f"if_{name}": _evidence(model, without=name) for name in _CLASSES})
+    evidence = F.when(F.col("toxic"), F.col("if_toxic")).otherwise(F.col("if_ordinary"))
+    rated = examples.select("toxic", F.xxhash64("text").alias("text_hash")).join(means, "text_hash")
+    rated = rated.withColumn("bin", F.round(_spread(evidence, F.col("words")) * _CALIBRATION_BINS_PER_UNIT))
+    histogram = sorted(rated.groupBy("bin", "toxic").count().collect())
     bins, toxic, weights = np.array(histogram, float).reshape(-1, 3).T
     inputs = np.column_stack([bins / _CALIBRATION_BINS_PER_UNIT, np.ones(len(bins))])
     # The unit penalty keeps the coefficients finite where the classes separate perfectly.

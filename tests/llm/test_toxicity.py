@@ -2,6 +2,9 @@
 
 import os
 import random
+import re
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -63,6 +66,44 @@ def test_a_fixed_phrase_in_many_different_texts_is_learned(spark):
     assert [n for n in range(300, 400) if scores[n]["score"] >= 0.5] == list(range(300, 400, 4))
 
 
+def test_a_word_of_few_toxic_examples_raises_the_score(spark):
+    rng = random.Random(6)
+    # Made-up insults: a common one, and two that only four examples and one example use.
+    insults = ["blorg"] * 30 + ["snarp"] * 4 + ["quib"] + [""] * 265
+    rows = frame(spark, "documents", enumerate(f"{prose(rng, 20)} {insult} {prose(rng, 20)}" for insult in insults))
+    model = toxicity.fit(rows, frame(spark, "labels", [(n, 1, int(bool(insult))) for n, insult in enumerate(insults)]))
+    cases = frame(spark, "documents", enumerate(f"the {word} of it" for word in ("unseen", "quib", "snarp")))
+    unseen, once, four_times = (score for _, score in tuples(toxicity.score(cases, model).select("doc_id", "score")))
+    assert unseen < once < 0.5 <= four_times
+
+
+def test_ratios_are_those_of_the_whole_vocabulary(spark):
+    rng = random.Random(7)
+    texts = [re.findall("[a-z]+", prose(rng, rng.randint(1, 150))) for _ in range(120)]
+    pairs = [Counter(pair for text in texts[label:100:2] for pair in pairwise(["^", *text])) for label in (0, 1)]
+    shared = Counter(word for _, word in pairs[0] | pairs[1])
+    own = [Counter(word for _, word in seen) for seen in pairs]
+    following = defaultdict(Counter)
+    for label, seen in enumerate(pairs):
+        for (previous, word), count in seen.items():
+            following[label, previous][word] = count
+
+    def log_chance(label: int, previous: str, word: str) -> float:
+        chance = 1 / (len(shared) + 1)
+        for seen in filter(None, (shared, own[label], following[label, previous])):
+            chance = (max(seen[word] - 0.75, 0) + 0.75 * len(seen) * chance) / seen.total()
+        return np.log(chance)
+
+    texts.append(texts[-1])
+    rows = frame(spark, "documents", enumerate(map(" ".join, texts)))
+    model = toxicity.fit(rows, frame(spark, "labels", [(n, 1, n % 2) for n in range(100)]))
+    scores = by_id(toxicity.score(rows, model))
+    assert len(shared) > 2000
+    for n in range(90, len(texts)):
+        expected = np.mean([log_chance(1, *pair) - log_chance(0, *pair) for pair in pairwise(["^", *texts[n]])])
+        assert scores[n]["log_ratio"] == pytest.approx(expected, abs=1e-6)
+
+
 @pytest.mark.parametrize(
     ("labels", "expected"), [([], 0.0), ([(4, 1, 0), (None, 1, 1), (5, 1, None)], 0.0), ([(4, 1, 1)], 1.0)]
 )
@@ -79,7 +120,7 @@ def test_examples_without_words_give_a_model(spark):
     assert tuples(toxicity.score(rows, model).select("score")) == [(0.5,)] * 3
 
 
-def test_smoothing_follows_the_formula():
+def test_smoothing_follows_the_formula(spark):
     counts, discount = np.random.default_rng(0).poisson(0.7, (2, 6, 5)).astype(float), 0.75
     counts[0, 2] = counts[:, :, 4] = 0
 
@@ -88,7 +129,11 @@ def test_smoothing_follows_the_formula():
             return backoff
         return (max(seen[word] - discount, 0) + discount * np.count_nonzero(seen) * backoff) / sum(seen)
 
-    chances = toxicity.kneser_ney(counts, discount)
+    pairs = [(*pair, *map(int, counts[:, *pair])) for pair in np.ndindex(6, 5)]
+    pairs = spark.createDataFrame(pairs, "previous long, next long, toxic long, ordinary long")
+    chances = np.zeros_like(counts)
+    for row in toxicity.kneser_ney(pairs, discount).pairs.collect():
+        chances[:, row.previous, row.next] = row.toxic, row.ordinary
     for (label, previous, word), chance in np.ndenumerate(chances):
         shared = smooth([np.count_nonzero(counts.sum(axis=0)[:, w]) for w in range(5)], word, 1 / 5)
         own = smooth([np.count_nonzero(counts[label, :, w]) for w in range(5)], word, shared)
