@@ -1,6 +1,8 @@
 """The position history, partitioned by the UTC date on which a position was measured."""
 
 import datetime as dt
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +10,8 @@ from pyspark.sql import functions as F
 from signalbox.functions.times import utc_date
 from signalbox.operators import positions, tracks
 from signalbox.operators.sequences import last_per_key
-from signalbox.schemas import ARRIVAL, TRACKED_POSITIONS
-from signalbox.sources.keyed import BufferedKeyedTable
+from signalbox.schemas import ARRIVAL, TRACKED_POSITIONS, column_types
+from signalbox.sources.folders import Folder, no_rows
 from signalbox.sources.versioned import VersionedTable, partition_values
 
 # Only a backfill sees every report of a key, so `arrivals` is null in rows written by the stream.
@@ -22,12 +24,52 @@ STORED_FIXES = (
 FIX_STORE = f"{STORED_FIXES}, dropped_s array<int>, msg_offset bigint, entity_pos int, report_date date"
 
 
-def open_history(spark: SparkSession, path: str) -> BufferedKeyedTable:
-    """Every reported position, one row per train and timestamp; the stream and the backfill share it.
+class PositionHistory:
+    """Plain Parquet, partitioned by date and hour, that is only ever added to. Reading picks each key's last row.
 
-    Each date is divided into hours, so that merging a late report rewrites its hour and not its day.
+    Rows are filed under the number of the latest backfill, which hides all earlier rows of the dates that it covers.
     """
-    return BufferedKeyedTable(spark, path, HISTORY, ["timestamp", "train_id"], ["report_date", "report_hour"])
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.columns = list(column_types(HISTORY))
+        self._spark = spark
+        self._folder = Folder(spark, path)
+
+    def read(self) -> DataFrame:
+        if not self._folder.names():
+            return no_rows(self._spark, HISTORY)
+        rows = self._spark.read.schema(f"{HISTORY}, backfill int, streamed int").parquet(self._folder.path)
+        rebuilt = rows.where("streamed = 0").groupBy("report_date").agg(F.max("backfill")).toDF("date", "latest")
+        hidden = F.col("report_date").eqNullSafe(F.col("date")) & (F.col("backfill") < F.col("latest"))
+        current = rows.join(F.broadcast(rebuilt), hidden, "left_anti")
+        # The timestamp determines date and hour; as keys they let a filter on them skip folders.
+        keys = ["timestamp", "train_id", "report_date", "report_hour"]
+        return last_per_key(current, keys, [*ARRIVAL, "backfill", "streamed"]).select(*self.columns)
+
+    def upsert(self, rows: DataFrame, guard: Sequence[str] = ARRIVAL) -> None:
+        """Add ``rows``, which replace earlier arrivals of their keys. Adding them again changes no result."""
+        if list(guard) != list(ARRIVAL):
+            raise ValueError("the history is kept in order of arrival")
+        self._append(rows, f"backfill={self._latest_backfill()}", streamed=1)
+
+    def replace_dates(self, rows: DataFrame) -> None:
+        """Let ``rows`` replace all rows of their dates. They appear together, by one rename."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self._append(rows, draft, streamed=0)
+        self._folder.rename(draft, f"backfill={self._latest_backfill() + 1}")
+
+    def _latest_backfill(self) -> int:
+        return max((int(name.removeprefix("backfill=")) for name in self._folder.names()), default=0)
+
+    def _append(self, rows: DataFrame, name: str, streamed: int) -> None:
+        hourly = rows.select(*self.columns).hint("rebalance", "report_date", "report_hour")
+        writer = hourly.withColumn("streamed", F.lit(streamed)).write.mode("append")
+        writer.partitionBy("streamed", "report_date", "report_hour").parquet(f"{self._folder.path}/{name}")
+
+
+def open_history(spark: SparkSession, path: str) -> PositionHistory:
+    """Every reported position, one row per train and timestamp; the stream and the backfill share it."""
+    return PositionHistory(spark, path)
 
 
 def open_fix_store(spark: SparkSession, path: str) -> VersionedTable:
@@ -35,11 +77,9 @@ def open_fix_store(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, FIX_STORE, "report_date")
 
 
-def backfill(history: BufferedKeyedTable, reports: DataFrame) -> None:
+def backfill(history: PositionHistory, reports: DataFrame) -> None:
     """Rebuild the dates that ``reports`` cover, all hours of them, and leave other dates as they are."""
-    timed = positions.dated(positions.timed_reports(reports))
-    dates = partition_values(timed, "report_date") if history.exists() else ()
-    history.replace(positions.position_history(reports), (f"{date}/{hour}" for date in dates for hour in range(24)))
+    history.replace_dates(positions.position_history(reports))
 
 
 def store_fixes(store: VersionedTable, reports: DataFrame) -> None:

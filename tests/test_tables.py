@@ -11,7 +11,6 @@ from signalbox.jobs import exports, history, live_table
 from signalbox.operators import positions
 from signalbox.schemas import ARRIVAL, POSITION_COLUMNS, TRACKED_POSITIONS, column_types
 from signalbox.sources import topics
-from signalbox.sources.keyed import BufferedKeyedTable
 from signalbox.sources.tables import read_table, read_tables
 from signalbox.sources.versioned import VersionedTable
 from signalbox.streaming import live
@@ -105,19 +104,21 @@ def test_only_the_writers_own_old_versions_are_removed(spark, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path)).select("part", "value")) == [("a", 0), ("a", 3), ("a", 4), ("b", 1)]
 
 
-def test_buffered_batches_are_read_at_once_but_merged_together(spark, tmp_path):
-    table = BufferedKeyedTable(spark, str(tmp_path), SCHEMA, ["part"], "part", flush_every=2)
-    batches = [[("a", 5), ("b", 5), ("c", 5)], [("a", 4), ("b", 6)], [("b", 2), ("d", 1)], [("d", 3)]]
-    highest, rewrites = {}, []
+def test_history_batches_are_read_at_once_and_stay_plain_parquet(spark, tmp_path):
+    table = history.open_history(spark, str(tmp_path))
+    batches = [[("a", 5), ("b", 5), ("c", 5)], [("a", 4), ("b", 6)], [("b", 2), ("d", 1)], [("d", 3)], [("d", 3)]]
+    highest = {}
     for batch in batches:
-        table.upsert(frame(spark, SCHEMA, batch), guard=["value"])
+        reports = frame(spark, "vehicle_reports", [report(offset, train, 0) for train, offset in batch])
+        table.upsert(positions.position_history(reports), ARRIVAL)
         highest |= {key: max(value, highest.get(key, value)) for key, value in batch}
-        assert tuples(table.read()) == sorted(highest.items())
-        rewrites.append(len(list(tmp_path.glob("settled/commit=*"))))
-    assert rewrites == [1, 1, 2, 2]
-    table.replace(frame(spark, SCHEMA, [("d", 0)]))
-    table.delete(frame(spark, "part string", [("a",)]))
-    assert tuples(table.read()) == [("b", 6), ("c", 5), ("d", 0)]
+        assert tuples(table.read().select("train_id", "msg_offset")) == sorted(highest.items())
+    assert not list(tmp_path.rglob("*.json"))
+    appended = spark.read.parquet(str(tmp_path)).select("train_id", "msg_offset")
+    assert tuples(appended) == sorted(row for batch in batches for row in batch)
+    history.backfill(table, frame(spark, "vehicle_reports", [report(0, "c", 0), report(0, "d", 0)]))
+    table.upsert(positions.position_history(frame(spark, "vehicle_reports", [report(1, "c", 0)])), ARRIVAL)
+    assert tuples(table.read().select("train_id", "msg_offset")) == [("c", 1), ("d", 0)]
 
 
 @pytest.mark.parametrize("guarded", [False, True])
@@ -212,15 +213,15 @@ def test_a_backfill_empties_the_hours_of_its_dates_that_it_has_no_report_for(spa
     assert tuples(table.read().select("train_id")) == [("still none",), ("today",), ("yesterday",)]
 
 
-def test_merging_late_reports_rewrites_only_their_hours(spark, tmp_path):
+def test_merging_late_reports_rewrites_nothing(spark, tmp_path):
     table = history.open_history(spark, str(tmp_path))
     history.backfill(table, frame(spark, "vehicle_reports", [report(n, "A", 1800 * n) for n in range(48)]))
     before = set(table.read().inputFiles())
     late = frame(spark, "vehicle_reports", [report(98, "A", 43_200), report(99, "A", 43_260)])
     table.upsert(positions.position_history(late), ARRIVAL)
-    table.flush()
-    rewritten = spark.read.parquet(*set(table.read().inputFiles()) - before)
-    assert tuples(rewritten.select("msg_offset")) == [(25,), (98,), (99,)]
+    after = set(table.read().inputFiles())
+    assert before < after
+    assert tuples(spark.read.parquet(*after - before).select("msg_offset")) == [(98,), (99,)]
     assert table.read().count() == 49
 
 
