@@ -36,7 +36,7 @@ def export(tables: Mapping[str, DataFrame], destination: str, left_out: str) ->
     """Write all seven files, ``<feed>/<name>``, for each feed with a usable trip; return their ``object_key``.
 
     Files that exist are replaced, and a feed id is URL-encoded to make its prefix. Rows that are not exported go
-    to the table ``left_out``.
+    to the table ``left_out``. Each key comes with the byte ``ranges`` by which :func:`read_export` reads the file.
     """
     records = written(reduce(DataFrame.union, (_as_records(*table) for table in with_reasons(tables).items())))
     open_left_out(records.sparkSession, left_out).replace(records.where("reason IS NOT NULL"))

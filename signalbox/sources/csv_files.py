@@ -3,53 +3,91 @@
 import io
 import itertools
 import sys
+import uuid
 from collections.abc import Iterable, Iterator
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from signalbox.sources.objects import Bucket, absolute
-from signalbox.workspace import checkpointed
+from signalbox.workspace import checkpointed, fresh_folder
 
 # Tasks carry this module's code with them, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LINE_END = b"\r\n"
 _RECORDS_PER_BATCH = 10_000
+_COPY_BYTES = 8 << 20
+_RANGES = pa.list_(pa.struct([("start", pa.int64()), ("size", pa.int64())]))
 
 
 def write_csv_files(records: DataFrame, location: str) -> DataFrame:
-    """Store each ``record`` in the file ``object_key``, the one that ``is_header`` first, and return the keys.
+    """Store each ``record`` in the file ``object_key``, the one that ``is_header`` first. A file is replaced whole.
 
-    A file is replaced as a whole. Being one object, it is written by one task.
+    All tasks sort and encode parts, in the shared folder, and one task per file only strings their bytes together.
+    Returns each ``object_key`` with the byte ``ranges`` of its parts, each of which holds whole records.
     """
     location, tasks = absolute(location), records.sparkSession.sparkContext.defaultParallelism
+    scratch = absolute(fresh_folder(records.sparkSession, "csv-parts"))
+
+    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = Bucket(scratch)
+        for (key, place), own in itertools.groupby(_rows(batches, "object_key", "place", "record"), itemgetter(0, 1)):
+            name = uuid.uuid4().hex
+            parts.write(name, (record.encode() + _LINE_END for _, _, record in own))
+            yield pa.record_batch([[key], [place], [name]], ["object_key", "place", "part"])
+
+    def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, parts = Bucket(location), Bucket(scratch)
+        for key, own in itertools.groupby(_rows(batches, "object_key", "part"), itemgetter(0)):
+            names = [name for _, name in own]
+            bucket.write(key, (block for name in names for block in _blocks(parts, name)))
+            sizes = [parts.size(name) for name in names]
+            ranges = [{"start": end - size, "size": size} for end, size in zip(itertools.accumulate(sizes), sizes)]
+            yield pa.record_batch([[key], pa.array([ranges], _RANGES)], ["object_key", "ranges"])
+
+    order = ["object_key", ~records.is_header, "record"]
+    ordered = records.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    placed = ordered.withColumn("place", F.spark_partition_id())
+    stored = checkpointed(placed.mapInArrow(write_parts, "object_key string, place long, part string"))
+    by_file = stored.repartition(tasks, "object_key").sortWithinPartitions("object_key", "place")
+    schema = "object_key string, ranges array<struct<start: long, size: long>>"
+    return checkpointed(by_file.mapInArrow(concatenate, schema))
+
+
+def read_csv_files(files: DataFrame, location: str) -> DataFrame:
+    """The text of each ``record`` after the header of each ``object_key``, line ends within quotes included.
+
+    ``files`` is what :func:`write_csv_files` returned. The ranges of a file are read by different tasks.
+    """
+    location, tasks = absolute(location), files.sparkSession.sparkContext.defaultParallelism
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = Bucket(location)
-        rows = (row for batch in batches for row in zip(batch["object_key"].to_pylist(), batch["record"].to_pylist()))
-        for key, own in itertools.groupby(rows, itemgetter(0)):
-            bucket.write(key, (record.encode() + _LINE_END for _, record in own))
-            yield pa.record_batch([[key]], ["object_key"])
+        for key, start, size in _rows(batches, "object_key", "start", "size"):
+            with io.BufferedReader(bucket.open_range(key, start, size)) as lines:
+                body = itertools.islice(_records(lines), 0 if start else 1, None)
+                for records in itertools.batched(body, _RECORDS_PER_BATCH):
+                    yield pa.record_batch([pa.repeat(key, len(records)), pa.array(records)], ["object_key", "record"])
 
-    ordered = records.repartition(tasks, "object_key").sortWithinPartitions("object_key", ~records.is_header, "record")
-    return checkpointed(ordered.mapInArrow(write, "object_key string"))
+    ranges = files.select("object_key", F.posexplode("ranges").alias("place", "range"))
+    task = F.pmod(F.hash("object_key").cast("long") + F.col("place"), F.lit(tasks)).cast("int")
+    dealt = ranges.repartitionById(tasks, task).select("object_key", "range.*")
+    return dealt.mapInArrow(read, "object_key string, record string")
 
 
-def read_csv_files(keys: DataFrame, location: str) -> DataFrame:
-    """The text of each ``record`` after the header of each ``object_key``, line ends within quotes included."""
-    location = absolute(location)
+def _rows(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(batch[column].to_pylist() for column in columns))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket = Bucket(location)
-        for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
-            with io.BufferedReader(bucket.open(key)) as lines:
-                for records in itertools.batched(itertools.islice(_records(lines), 1, None), _RECORDS_PER_BATCH):
-                    yield pa.record_batch([pa.repeat(key, len(records)), pa.array(records)], ["object_key", "record"])
 
-    return keys.mapInArrow(read, "object_key string, record string")
+def _blocks(bucket: Bucket, key: str) -> Iterator[bytes]:
+    with bucket.open(key) as stream:
+        while block := stream.read(_COPY_BYTES):
+            yield block
 
 
 def _records(lines: Iterable[bytes]) -> Iterator[str]:

@@ -46,6 +46,12 @@ class Bucket:
     def open(self, key: str) -> pa.NativeFile:
         return self._fs.open_input_stream(self._path(key), compression=None)
 
+    def open_range(self, key: str, start: int, size: int) -> pa.NativeFile:
+        return self._fs.open_input_file(self._path(key)).get_stream(start, size)
+
+    def size(self, key: str) -> int | None:
+        return self._fs.get_file_info(self._path(key)).size
+
     def get(self, key: str) -> bytes:
         with self.open(key) as stream:
             return stream.read()

@@ -5,8 +5,11 @@ import datetime as dt
 import io
 import re
 
+from pyspark.sql import functions as F
+
 from signalbox.jobs.timetable_export import FILE_NAMES, export, open_left_out, read_export
 from signalbox.plans import releases
+from signalbox.sources.csv_files import read_csv_files, write_csv_files
 from signalbox.sources.tables import read_table
 from tests.support import grouped, records, table_rows, tuples, write_tables
 
@@ -82,3 +85,14 @@ def test_files_are_plain_csv_and_a_rerun_replaces_them(spark, tmp_path):
         ("trips.txt", "times_fall", 1),
         ("trips.txt", "too_few_calls", 1),
     ]
+
+
+def test_one_large_file_is_shared_among_tasks_and_stays_in_order(spark, tmp_path):
+    lines = [f'"{n:05}","Zürich ""HB"",\r\n{n}"' for n in range(6000)]
+    rows = [("feed/calls.txt", line == "id,name", line) for line in [*reversed(lines), "id,name"]]
+    rows = spark.createDataFrame(rows, "object_key string, is_header boolean, record string")
+    files = write_csv_files(rows, str(tmp_path))
+    assert (tmp_path / "feed/calls.txt").read_bytes() == "\r\n".join(["id,name", *lines, ""]).encode()
+    found = records(read_csv_files(files, str(tmp_path)).withColumn("task", F.spark_partition_id()))
+    assert sorted(row["record"] for row in found) == lines
+    assert max(map(len, grouped(found, "task").values())) < len(lines) / 2
