@@ -1,8 +1,8 @@
 """SentencePiece encoding by Viterbi search over a trie of words, and decoding.
 
-No piece reaches from one word into the next, so a task segments each distinct word of a slice once. Sorted, the
-words are the depth-first order of their trie, and a word inherits the forward table of the prefix that it shares
-with the word before it. Texts stay where they lie: nothing is shuffled.
+No piece reaches from one word into the next, so a worker segments only those words of a slice that it has not met
+lately. Sorted, the words are the depth-first order of their trie, and a word inherits the forward table of the
+prefix that it shares with the word before it. Texts stay where they lie: nothing is shuffled.
 
 A unigram model scores a path by the sum of its pieces' log probabilities. The scores of a BPE model are merge
 ranks, which do not add up. But a sequence of pieces is the BPE encoding exactly if every two neighbours are the
@@ -12,9 +12,10 @@ gives the very ids of the sentencepiece library.
 
 import math
 import sys
+import uuid
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -37,12 +38,14 @@ _UNKNOWN_PENALTY = 10
 _SLICE_BYTES = 8 << 20
 _DECODE_SLICE_IDS = 1 << 20
 _REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_WORD_BYTES = 16 << 20
 
 
 class PieceModel:
     """A unigram or BPE model file. Its content travels with the tasks, so executors do not need the file."""
 
     def __init__(self, path: str):
+        self._identity = uuid.uuid4()
         self._definition = Path(path).read_bytes()
         model = sentencepiece_model_pb2.ModelProto.FromString(self._definition)
         kinds, spec = model.SentencePiece, model.trainer_spec
@@ -59,23 +62,31 @@ class PieceModel:
         self._byte_ids = {int(piece[1:-1], 16): n for n, (piece, _, kind) in enumerate(pieces) if kind == kinds.BYTE}
         self._apart = self._word_boundaries()
         self._pairs = 0
+        self._recent = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int32()))})
+        normalizer = model.normalizer_spec
+        self._rewrites_text = bool(normalizer.precompiled_charsmap) or normalizer.remove_extra_whitespaces
+        self._opening = " " if normalizer.add_dummy_prefix else ""
 
         surfaces = [piece.encode() if kind == kinds.NORMAL else b"" for piece, _, kind in pieces]
-        added = b" " if model.normalizer_spec.add_dummy_prefix else b""
-        openings = [surface.removeprefix(added) for surface in surfaces]
+        openings = [surface.removeprefix(self._opening.encode()) for surface in surfaces]
         for byte, number in self._byte_ids.items():
             surfaces[number] = openings[number] = bytes([byte])
         surfaces[spec.unk_id] = openings[spec.unk_id] = spec.unk_surface.encode()
         # The bytes of every id, and then again as the first piece of a text.
         self._surfaces = pa.array(surfaces + openings)
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, PieceModel) and self._identity == other._identity
+
+    def __hash__(self) -> int:
+        return hash(self._identity)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        marked = (self._normalize(text.as_py()).replace(_MARK, " ") for text in texts)
-        words = batches.cut_texts(pa.array(marked, pa.large_string(), size=len(texts)), self._apart)
-        order = pc.sort_indices(words.vocabulary).to_numpy()
-        segmented = self._encode_sorted(words.vocabulary.take(order).to_numpy(zero_copy_only=False))
-        encoded = segmented.take(np.argsort(order).astype(np.int32)[words.ids])
-        return pa.ListArray.from_arrays(encoded.offsets.take(np.append(0, np.cumsum(words.counts))), encoded.values)
+        distinct = texts.dictionary_encode()
+        words = batches.cut_texts(self._normalized(distinct.dictionary), self._apart)
+        encoded = self._encode_words(words.vocabulary).take(words.ids)
+        offsets = encoded.offsets.take(np.append(0, np.cumsum(words.counts)))
+        return pa.ListArray.from_arrays(offsets, encoded.values).take(distinct.indices)
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
         n_ids = len(self._surfaces) // 2
@@ -92,6 +103,32 @@ class PieceModel:
     def _normalize(self):
         return sentencepiece.SentencePieceProcessor(model_proto=self._definition).normalize
 
+    def _normalized(self, texts: pa.Array) -> pa.Array:
+        if self._rewrites_text:
+            texts = pa.array((self._normalize(text.as_py()) for text in texts), pa.large_string(), size=len(texts))
+        else:
+            opening, nothing = pa.scalar(self._opening, texts.type), pa.scalar("", texts.type)
+            texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, nothing), nothing, opening), texts, nothing)
+        return pc.replace_substring(texts, _MARK, " ")
+
+    def _encode_words(self, vocabulary: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Those used longest ago are forgotten, and segmented again if they return."""
+        places = pc.index_in(self._recent["word"], vocabulary).fill_null(-1).to_numpy()
+        sources = np.full(len(vocabulary), -1)
+        sources[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(sources < 0)
+        new = new[pc.sort_indices(vocabulary.take(new)).to_numpy()]
+        sources[new] = len(places) + np.arange(len(new))
+        segmented = self._encode_sorted(vocabulary.take(new).to_numpy(zero_copy_only=False))
+        ids = pa.concat_arrays([self._recent["ids"], segmented]).take(sources)
+
+        used = pa.record_batch({"word": vocabulary, "ids": ids})
+        recent = pa.Table.from_batches([used, self._recent.filter(places < 0)])
+        sizes = pc.binary_length(recent["word"]).to_numpy() + 4 * (pc.list_value_length(recent["ids"]).to_numpy() + 2)
+        recent = recent.slice(0, np.searchsorted(np.cumsum(sizes), _REMEMBERED_WORD_BYTES))
+        self._recent = pa.record_batch([column.combine_chunks() for column in recent.columns], recent.column_names)
+        return ids
+
     def _word_boundaries(self) -> np.ndarray:
         """Which two adjacent bytes no piece joins: a word ends at a space, and mostly at punctuation too."""
         apart = np.zeros((256, 256), bool)
@@ -170,7 +207,7 @@ class PieceModel:
 
     @cached_property
     def _follows(self) -> dict[str, dict[str, bool]]:
-        """Per piece, whether it can follow each piece that this task has tried so far."""
+        """Per piece, whether it can follow each piece that this worker has tried so far."""
         return {piece: {} for piece in self._ids}
 
     @cached_property
@@ -193,12 +230,19 @@ class PieceModel:
         return parts[-1] == right
 
 
+@lru_cache(maxsize=1)
+def _first_copy(model: PieceModel) -> PieceModel:
+    """Every task brings a copy of the model. A worker stays with its first, which remembers words and pairs."""
+    return model
+
+
 def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``token_ids``, the pieces of each row's whole ``text``, without begin or end tokens.
 
     A null or empty text has no pieces, and repeated rows stay repeated.
     """
-    return documents.withColumn("token_ids", batches.text_udf(model.encode, "array<int>", _SLICE_BYTES)(whole_text()))
+    token_ids = batches.text_udf(lambda texts: _first_copy(model).encode(texts), "array<int>", _SLICE_BYTES)
+    return documents.withColumn("token_ids", token_ids(whole_text()))
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:

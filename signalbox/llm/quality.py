@@ -7,9 +7,11 @@ text is ever shuffled.
 import unicodedata
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,13 +147,17 @@ def _histograms(rows: np.ndarray, bins: np.ndarray, n_rows: int, n_bins: int) ->
 
 
 def _class_histograms(texts: pa.Array) -> np.ndarray:
-    strings = texts.to_pylist()
-    points = np.frombuffer("".join(strings).encode("utf-32-le"), np.int32)
+    """Only characters beyond ASCII are decoded. Each counts at its first byte; the others get a spare class."""
+    data, offsets = batches.text_bytes(texts)
+    points = np.frombuffer(data[data >= 0x80].tobytes().decode().encode("utf-32-le"), np.int32)
     present = np.flatnonzero(np.bincount(points))
     classes = np.zeros(present.max(initial=0) + 1, np.uint8)
     classes[present] = [_char_class(chr(point)) for point in present]
-    rows = np.repeat(np.arange(len(strings), dtype=np.int32), [len(string) for string in strings])
-    return _histograms(rows, classes[points], len(strings), _N_CLASSES)
+    of_byte = bytes(_char_class(chr(byte)) if byte < 0x80 else _N_CLASSES for byte in range(256))
+    classed = np.frombuffer(bytearray(data).translate(of_byte), np.uint8)
+    classed[data >= 0xC0] = classes[points]
+    counts = [np.bincount(classed[start:stop], minlength=_N_CLASSES + 1) for start, stop in pairwise(offsets.tolist())]
+    return np.array(counts, np.int64).reshape(-1, _N_CLASSES + 1)[:, :_N_CLASSES]
 
 
 def _repeated_words(words: batches.Words) -> np.ndarray:
@@ -159,9 +165,10 @@ def _repeated_words(words: batches.Words) -> np.ndarray:
     # Hashing each word with its row keeps the windows of different texts apart.
     windows = batches.hash_windows(batches.scramble((words.rows + 1) << 32 | words.ids), REPEAT_WINDOW)
     starts = np.flatnonzero(np.arange(len(windows)) + REPEAT_WINDOW <= np.cumsum(words.counts)[words.rows])
-    _, which, times = np.unique(windows[starts], return_inverse=True, return_counts=True)
+    ordered = np.sort(windows[starts])
+    again = pc.is_in(windows[starts], pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
     covered = np.zeros(len(windows), bool)
-    covered[starts[times[which] > 1, None] + np.arange(REPEAT_WINDOW)] = True
+    covered[starts[again.to_numpy(zero_copy_only=False), None] + np.arange(REPEAT_WINDOW)] = True
     return np.bincount(words.rows[covered], minlength=len(words.counts))
 
 

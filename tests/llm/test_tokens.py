@@ -1,5 +1,7 @@
 """SentencePiece encoding and cached token counts, against the tokenizer libraries themselves."""
 
+import pickle
+
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -51,6 +53,41 @@ def test_any_texts_encode_and_decode_as_in_the_library(model, library, texts):
     assert model.decode(ids).to_pylist() == [library.decode(own) for own in ids.to_pylist()]
 
 
+def test_a_word_is_segmented_once_however_many_slices_hold_it(library, monkeypatch):
+    model, walked = pieces.PieceModel(PIECE_FILE), []
+    walk = model._encode_sorted
+    monkeypatch.setattr(model, "_encode_sorted", lambda words: walked.extend(words) or walk(words))
+    for texts in (["slow trains wait"], ["fast trains pass", "", "fast trains pass"], ["slow trains pass"]):
+        assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert sorted(walked) == [" fast", " pass", " slow", " trains", " wait"]
+
+
+def test_the_tasks_of_a_worker_share_one_copy_of_a_model(model):
+    sent = pickle.dumps(pieces.PieceModel(PIECE_FILE))
+    assert pieces._first_copy(pickle.loads(sent)) is pieces._first_copy(pickle.loads(sent))
+    assert pieces._first_copy(model) is model
+
+
+def test_words_beyond_a_workers_memory_are_forgotten_without_changing_ids(library, monkeypatch):
+    monkeypatch.setattr(pieces, "_REMEMBERED_WORD_BYTES", 60)
+    model = pieces.PieceModel(PIECE_FILE)
+    for text in ["slow trains wait at red signals", "ab" * 100, "fast trains pass green signals"] * 2:
+        assert model.encode(pa.array([text])).to_pylist() == [library.encode(text)]
+        assert model._recent.nbytes <= 64
+
+
+@pytest.mark.parametrize("setting", ["add_dummy_prefix", "remove_extra_whitespaces"])
+def test_other_normalizer_settings_encode_as_in_the_library(tmp_path, setting):
+    with open(PIECE_FILE, "rb") as file:
+        definition = sentencepiece_model_pb2.ModelProto.FromString(file.read())
+    setattr(definition.normalizer_spec, setting, not getattr(definition.normalizer_spec, setting))
+    path = tmp_path / "other.model"
+    path.write_bytes(definition.SerializeToString())
+    texts = ["", " ", "  slow   trains ", "a▁b\x00c\n"]
+    expected = sentencepiece.SentencePieceProcessor(model_file=str(path)).encode(texts)
+    assert pieces.PieceModel(str(path)).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_a_unigram_model_gets_the_best_path(documents, tmp_path):
     """The same pieces, read as a unigram model whose probabilities fall with their rank."""
     with open(PIECE_FILE, "rb") as file:
