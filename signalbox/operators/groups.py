@@ -1,8 +1,9 @@
 """Ranks, quantiles, joins and size checks that never bring a whole group into one task."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalbox.workspace import checkpointed, written
@@ -10,6 +11,32 @@ from signalbox.workspace import checkpointed, written
 ROWS_PER_SALT = 500
 _MAX_TASK_FACTOR = 16
 
+ROWS_PER_TASK = 500_000
+_PROBES_PER_TASK = 500
+
+
+def task_count(spark: SparkSession, rows: float, rows_per_task: int) -> int:
+    """Enough tasks for about ``rows_per_task`` in each or fewer, and equally many for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(rows / rows_per_task / cores), 1)
+
+
+def reduce_in_parts(rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``reduce(rows)`` in tasks that do not grow with the input; ``reduce`` must treat each key's rows alone.
+
+    Where groups are small, reducing before the shuffle saves nothing but holds a whole input split in memory. So
+    rows are dealt out first, and all aggregates of ``reduce`` share that shuffle. Only keys too crowded for one
+    task are reduced where they lie. Scans ``rows`` at once to estimate sizes, which no result depends on.
+    """
+    key, share = F.xxhash64(*keys), min(_PROBES_PER_TASK / ROWS_PER_TASK, 1.0)
+    sizes = rows.select(key.alias("key")).sample(share, seed=0).groupBy("key").agg((F.count("*") / share).alias("size"))
+    total, crowded = sizes.agg(F.sum("size"), F.collect_list(F.when(sizes["size"] > ROWS_PER_TASK, sizes.key))).first()
+    tasks = task_count(rows.sparkSession, total or 0, ROWS_PER_TASK)
+    if not crowded:
+        return reduce(rows.repartition(tasks, *keys))
+    is_crowded = key.isin(crowded)
+    return reduce(rows.where(~is_crowded).repartition(tasks, *keys)).union(reduce(rows.where(is_crowded)))
+
 
 def count_ranks(rows: DataFrame, groups: Sequence[str], count: str, name: str) -> DataFrame:
     """For each distinct ``count`` in a group, 1 plus the number of its rows with a greater one.

@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.functions.geo import METRES_PER_DEGREE, Point, nearest_on_segment, position
+from signalbox.operators.groups import task_count
 from signalbox.operators.proximity import located
-from signalbox.operators.sequences import slice_heavy_keys, with_running
+from signalbox.operators.sequences import SLICE, slice_heavy_keys, with_running
 from signalbox.operators.timetable import with_call_seconds
 from signalbox.schemas import STOP
 
 CALLS_PER_SLICE = 1000
+# Spark sizes tasks by shuffled bytes, but in the sorts that make it a segment a call takes about 30 times as many.
+CALLS_PER_TASK = 100_000
 
 # A position is compared only with the segments that come within reach of its cell.
 _CELL_HEIGHT_M = 10_000
@@ -61,6 +64,8 @@ def path_segments(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     points = calls.join(located(stops), list(STOP)).withColumnsRenamed(
         {"stop_lat": "latitude", "stop_lon": "longitude"}
     )
+    tasks = task_count(stop_times.sparkSession, stop_times.count(), CALLS_PER_TASK)
+    points = points.repartition(tasks, *(key for key in ("trip_id", SLICE) if key in points.columns))
     return segments_between(points, "trip_id", "stop_sequence", ["arrival_s", "departure_s"])
 
 
@@ -128,6 +133,7 @@ def snap_to_paths(
         .join(indexed, [key, *cell])
         .where(x.between(F.col("west_x") - reach, F.col("east_x") + reach))
         .withColumns({"from_west": share, "offset_m": offset})
+        .where(F.col("offset_m") <= within_m)
         .withColumn("share", F.when(F.col("eastbound"), F.col("from_west")).otherwise(1 - F.col("from_west")))
         .withColumn("along_m", F.col("from_m") + F.col("share") * F.col("length_m"))
         .withColumns(details)
@@ -135,4 +141,4 @@ def snap_to_paths(
     kept = [column for column in positions.columns if column not in ("latitude", "longitude")]
     ranking = ["offset_m"] if doubt is None else ["offset_m", doubt.alias("doubt")]
     nearest = candidates.groupBy(*kept).agg(F.min(F.struct(*ranking, "along_m", "path_m", *details)).alias("best"))
-    return nearest.select(*kept, "best.*").where(F.col("offset_m") <= within_m).drop("offset_m", "doubt")
+    return nearest.select(*kept, "best.*").drop("offset_m", "doubt")

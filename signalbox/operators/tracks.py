@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalbox.functions.geo import compass_point, distance_m, initial_bearing, on_earth, position, speed_kmh
-from signalbox.functions.times import ceil_to, epoch_day, floor_to
+from signalbox.functions.times import ceil_to, epoch_day, epoch_hour, floor_to
+from signalbox.operators.groups import reduce_in_parts
 from signalbox.operators.sequences import SLICE, last_per_key, stretches, with_neighbours, with_recent_previous
 from signalbox.schemas import ARRIVAL, RUN
 
@@ -35,7 +36,10 @@ def plausible_reports(reports: DataFrame) -> DataFrame:
 def fixes(reports: DataFrame, *columns: str) -> DataFrame:
     """``train_id``, ``timestamp``, coordinates and ``columns`` of every fix."""
     candidates = plausible_reports(reports).select("train_id", "timestamp", *COORDINATES, *columns, *ARRIVAL)
-    return last_per_key(candidates, ["timestamp", "train_id"], ARRIVAL).drop(*ARRIVAL)
+    # Keeping a train's hour together lets later steps reduce runs before they shuffle, and compresses well.
+    hourly, part = candidates.withColumn("hour", epoch_hour(F.col("timestamp"))), ["train_id", "hour"]
+    last = reduce_in_parts(hourly, part, lambda rows: last_per_key(rows, [*part, "timestamp"], ARRIVAL))
+    return last.drop("hour", *ARRIVAL)
 
 
 def run_fixes(reports: DataFrame, *columns: str) -> DataFrame:
