@@ -2,11 +2,14 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalbox.jobs import snapshots
 from signalbox.operators import groups, progress, tracks
+from signalbox.sources.topics import FolderTopic
 from tests.support import T0, frame, report, tuples
 
 ROWS_PER_TASK = 100
@@ -62,3 +65,11 @@ def test_the_last_arrival_of_a_frozen_unit_is_its_only_fix(spark, small_tasks):
     rows = [report(n, "frozen", 0, f"trip {n}") for n in range(500)] + [report(500, "moving", 7)]
     found = tracks.fixes(frame(spark, "vehicle_reports", rows), "trip_id")
     assert tuples(found) == [("frozen", T0, 1.0, 2.0, "trip 499"), ("moving", T0 + 7, 1.0, 2.0, "t")]
+
+
+def test_messages_are_rebuilt_in_small_tasks_and_stored_compactly(spark, small_tasks, reports, tmp_path):
+    snapshots.replay_reports(reports, FolderTopic(spark, str(tmp_path)))
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
+    assert sum(file.num_rows for file in files) == 2000
+    assert max(file.num_rows for file in files) <= 2 * ROWS_PER_TASK
+    assert {file.row_group(0).column(3).compression for file in files} == {"ZSTD"}
