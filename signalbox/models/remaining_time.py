@@ -23,13 +23,12 @@ def _features(runs: DataFrame, stop_times: DataFrame, stops: DataFrame) -> DataF
     runs = checkpointed(runs)
     bounds = runs.groupBy(*RUN).agg(F.min("timestamp").alias("began_at"), F.max("timestamp").alias("ended_at"))
     trip_ends = with_call_seconds(stop_times).groupBy("trip_id").agg(F.max("arrival_s").alias("end_s"))
-    snapped = snap_to_paths(
-        runs.drop("start_date"),
-        first_passes(path_segments(stop_times, stops)).join(trip_ends, "trip_id"),
-        planned_s=F.round(F.col("end_s") - due_s()),
+    # At a stop two segments match equally and the smaller detail counts: negated, that is the departure.
+    snapped = snap_to_paths(runs, first_passes(path_segments(stop_times, stops)), keep_far=True, less_due_s=-due_s())
+    planned = F.round(F.col("end_s") + F.col("less_due_s"))
+    return snapped.join(bounds.join(trip_ends, "trip_id", "left"), list(RUN)).select(
+        *RUN, "timestamp", F.when(planned >= 0, planned).alias("planned_s"), "began_at", "ended_at"
     )
-    planned = snapped.where(F.col("planned_s") >= 0).select("timestamp", "train_id", "planned_s")
-    return runs.join(planned, ["timestamp", "train_id"], "left").join(bounds, list(RUN)).drop("latitude", "longitude")
 
 
 def held_out_estimates(runs: DataFrame, stop_times: DataFrame, stops: DataFrame, cutoff_s: Column) -> DataFrame:

@@ -112,13 +112,14 @@ def snap_to_paths(
     key: str = "trip_id",
     within_m: float = 1000,
     doubt: Column | None = None,
+    keep_far: bool = False,
     **details: Column,
 ) -> DataFrame:
     """Replace the coordinates of distinct positions by ``along_m`` and ``path_m`` on their key's path.
 
-    Positions farther than ``within_m`` from it are left out. Of equally near points that with the least ``doubt``
-    counts, and then the earliest. ``details`` add columns computed from the matched segment and ``share``,
-    how much of it lies behind.
+    Positions farther than ``within_m`` from it are left out or, with ``keep_far``, get a segment of nulls. Of
+    equally near points that with the least ``doubt`` counts, and then the earliest. ``details`` add columns
+    computed from the matched segment and ``share``, how much of it lies behind.
     """
     # Measuring from the western end gives an out-and-back pair of segments exactly the same distance.
     west, east, reach = F.least("head", "tail"), F.greatest("head", "tail"), within_m + 1
@@ -128,12 +129,13 @@ def snap_to_paths(
     x, y = _in_plane(position())["x"], METRES_PER_DEGREE * F.col("latitude")
     cell = {"cell_row": _cell_row(y), "cell_column": _cell_column(F.col("longitude"))}
     share, offset = nearest_on_segment((x, y), (F.col("west_x"), F.col("west_y")), (F.col("east_x"), F.col("east_y")))
+    renamed = {name: f"path_side_{name}" for name in (key, *cell)}
+    same_cell = [F.col(name) == F.col(other) for name, other in renamed.items()]
+    near = x.between(F.col("west_x") - reach, F.col("east_x") + reach) & (offset <= within_m)
     candidates = (
         positions.withColumns(cell)
-        .join(indexed, [key, *cell])
-        .where(x.between(F.col("west_x") - reach, F.col("east_x") + reach))
+        .join(indexed.withColumnsRenamed(renamed), [*same_cell, near], "left" if keep_far else "inner")
         .withColumns({"from_west": share, "offset_m": offset})
-        .where(F.col("offset_m") <= within_m)
         .withColumn("share", F.when(F.col("eastbound"), F.col("from_west")).otherwise(1 - F.col("from_west")))
         .withColumn("along_m", F.col("from_m") + F.col("share") * F.col("length_m"))
         .withColumns(details)

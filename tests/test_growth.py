@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.jobs import snapshots
+from signalbox.models import remaining_time
 from signalbox.operators import groups, progress, tracks
 from signalbox.sources.topics import FolderTopic
 from tests.support import T0, frame, report, tuples
@@ -73,3 +74,14 @@ def test_messages_are_rebuilt_in_small_tasks_and_stored_compactly(spark, small_t
     assert sum(file.num_rows for file in files) == 2000
     assert max(file.num_rows for file in files) <= 2 * ROWS_PER_TASK
     assert {file.row_group(0).column(3).compression for file in files} == {"ZSTD"}
+
+
+def test_fixes_off_their_path_are_kept_without_joining_them_back(spark, plan_of):
+    stops = frame(spark, "stops", [(stop, "1", None, 1.0, 2.0 + n / 50) for n, stop in enumerate("abc")])
+    times = [("8:00:00", "8:00:00"), ("8:05:00", "8:06:00"), ("8:10:00", "8:10:00")]
+    calls = frame(spark, "stop_times", [("t", "1", n, stop, *times[n]) for n, stop in enumerate("abc")])
+    places = [("t", 2.0), ("t", 2.01), ("t", 2.02), ("t", 3.0), ("unplanned", 2.0)]
+    rows = [report(n, "A", n, trip) | {"longitude": x, "start_date": "20250404"} for n, (trip, x) in enumerate(places)]
+    features = remaining_time._features(tracks.run_fixes(frame(spark, "vehicle_reports", rows)), calls, stops)
+    assert not re.search(r"Join \[timestamp", plan_of(features))
+    assert [planned for _, planned in tuples(features.select("timestamp", "planned_s"))] == [600, 450, 240, None, None]
