@@ -44,7 +44,13 @@ class PositionHistory:
         current = rows.join(F.broadcast(rebuilt), hidden, "left_anti")
         # The timestamp determines date and hour; as keys they let a filter on them skip folders.
         keys = ["timestamp", "train_id", "report_date", "report_hour"]
-        return last_per_key(current, keys, [*ARRIVAL, "backfill", "streamed"]).select(*self.columns)
+        # A backfill holds each key once, so only the hours that were added to since need reducing.
+        added = current.where("streamed = 1").select("report_date", "report_hour").distinct().toDF("date", "hour")
+        touched = F.col("report_date").eqNullSafe(F.col("date")) & F.col("report_hour").eqNullSafe(F.col("hour"))
+        settled = current.where("streamed = 0").join(F.broadcast(added), touched, "left_anti")
+        contested = current.join(F.broadcast(added), touched, "left_semi")
+        merged = last_per_key(contested, keys, [*ARRIVAL, "backfill", "streamed"])
+        return settled.unionByName(merged).select(*self.columns)
 
     def upsert(self, rows: DataFrame, guard: Sequence[str] = ARRIVAL) -> None:
         """Add ``rows``, which replace earlier arrivals of their keys. Adding them again changes no result."""
@@ -53,7 +59,7 @@ class PositionHistory:
         self._append(rows, f"backfill={self._latest_backfill()}", streamed=1)
 
     def replace_dates(self, rows: DataFrame) -> None:
-        """Let ``rows`` replace all rows of their dates. They appear together, by one rename."""
+        """Let ``rows``, one per key, replace all rows of their dates. They appear together, by one rename."""
         draft = f"_draft-{uuid.uuid4().hex}"
         self._append(rows, draft, streamed=0)
         self._folder.rename(draft, f"backfill={self._latest_backfill() + 1}")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalbox.functions.times import DAY_S, cut_to_millis, epoch_hour, epoch_seconds, floor_to, utc_date
+from signalbox.operators.groups import reduce_in_parts
 from signalbox.operators.sequences import last_per_key, slice_heavy_keys, with_running
 from signalbox.schemas import ARRIVAL, POSITION_COLUMNS
 
@@ -121,8 +122,8 @@ def position_history(reports: DataFrame, order: Sequence[str] = ARRIVAL) -> Data
 
     A frozen unit can repeat one timestamp without end, so arrivals are counted and never collected.
     """
-    distinct = timed_reports(reports).select(*_TRACKED).distinct()
-    last = last_per_key(distinct, ["timestamp", "train_id"], order, arrivals=F.count("*"))
+    timed, key = timed_reports(reports).select(*_TRACKED), ["timestamp", "train_id"]
+    last = reduce_in_parts(timed, key, lambda rows: last_per_key(rows.distinct(), key, order, arrivals=F.count("*")))
     return dated(as_stored(last))
 
 

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalbox.jobs import snapshots
+from signalbox.jobs import history, snapshots
 from signalbox.models import remaining_time
-from signalbox.operators import groups, progress, tracks
+from signalbox.operators import groups, positions, progress, tracks
 from signalbox.sources.topics import FolderTopic
 from tests.support import T0, frame, report, tuples
 
@@ -85,3 +85,13 @@ def test_fixes_off_their_path_are_kept_without_joining_them_back(spark, plan_of)
     features = remaining_time._features(tracks.run_fixes(frame(spark, "vehicle_reports", rows)), calls, stops)
     assert not re.search(r"Join \[timestamp", plan_of(features))
     assert [planned for _, planned in tuples(features.select("timestamp", "planned_s"))] == [600, 450, 240, None, None]
+
+
+def test_a_backfill_is_reduced_in_one_shuffle_and_not_again_when_read(spark, plan_of, tmp_path):
+    archive = frame(spark, "vehicle_reports", [report(n, "A", n // 2) for n in range(4)] * 2)
+    assert len(shuffle_sizes(plan_of(positions.position_history(archive)))) == 1
+    table = history.open_history(spark, str(tmp_path))
+    history.backfill(table, archive)
+    stored = table.read().select("msg_offset", "arrivals")
+    assert tuples(stored.collect()) == [(1, 2), (3, 2)]
+    assert "max_by" not in plan_of(stored).split("== Initial Plan ==")[0]
