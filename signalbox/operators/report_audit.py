@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from signalbox.functions.geo import at_origin, on_earth, position
 from signalbox.functions.names import line_of
 from signalbox.functions.times import epoch_seconds
+from signalbox.operators.groups import reduce_in_parts
 from signalbox.operators.positions import valid_reports
 from signalbox.operators.sequences import slice_heavy_keys, with_running
 from signalbox.schemas import ARRIVAL
@@ -47,12 +48,14 @@ def daily_quality(reports: DataFrame, late_after_s: int = 600) -> DataFrame:
 
 def id_conflicts(reports: DataFrame) -> DataFrame:
     """Train ids seen on several trips in one message, or in several places at one time."""
-    valid = valid_reports(reports)
+    valid, message, moment = valid_reports(reports), ["train_id", "msg_offset"], ["train_id", "timestamp"]
+
+    def per_message(rows: DataFrame) -> DataFrame:
+        per_trip = rows.distinct().groupBy(*message, "trip_id").count()
+        return per_trip.groupBy(*message).agg(F.sum("count").alias("reports"), F.count("trip_id").alias("trips"))
+
     by_message = (
-        valid.select("train_id", *ARRIVAL, "trip_id")
-        .distinct()
-        .groupBy("train_id", "msg_offset")
-        .agg(F.count("*").alias("reports"), F.count_distinct("trip_id").alias("trips"))
+        reduce_in_parts(valid.select("train_id", *ARRIVAL, "trip_id"), message, per_message)
         .groupBy("train_id")
         .agg(
             F.sum("reports").alias("reports"),
@@ -61,10 +64,9 @@ def id_conflicts(reports: DataFrame) -> DataFrame:
         )
     )
     moved = (F.min("latitude") != F.max("latitude")) | (F.min("longitude") != F.max("longitude"))
+    timed = valid.where(F.col("timestamp").isNotNull()).select(*moment, "latitude", "longitude")
     by_time = (
-        valid.where(F.col("timestamp").isNotNull())
-        .groupBy("train_id", "timestamp")
-        .agg(moved.alias("moved"))
+        reduce_in_parts(timed, moment, lambda rows: rows.groupBy(*moment).agg(moved.alias("moved")))
         .where("moved")
         .groupBy("train_id")
         .agg(F.count("*").alias("clashing_times"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from signalbox.jobs import history, snapshots
 from signalbox.models import remaining_time
-from signalbox.operators import groups, positions, progress, tracks
+from signalbox.operators import groups, positions, progress, report_audit, tracks
 from signalbox.sources.topics import FolderTopic
 from tests.support import T0, frame, report, tuples
 
@@ -95,3 +95,9 @@ def test_a_backfill_is_reduced_in_one_shuffle_and_not_again_when_read(spark, pla
     stored = table.read().select("msg_offset", "arrivals")
     assert tuples(stored.collect()) == [(1, 2), (3, 2)]
     assert "max_by" not in plan_of(stored).split("== Initial Plan ==")[0]
+
+
+def test_id_conflicts_aggregate_reports_only_in_small_tasks(small_tasks, reports, plan_of):
+    plan = plan_of(report_audit.id_conflicts(reports))
+    of_reports = "\n".join(re.findall(r"Exchange hashpartitioning.*(?:msg_offset|timestamp).*", plan))
+    assert shuffle_sizes(of_reports) == [2000 // ROWS_PER_TASK] * 2
