@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from signalbox.functions.names import line_of
 from signalbox.functions.schedule import is_weekend
 from signalbox.functions.times import HOUR_S, floor_to, from_epoch_seconds, local_time, utc_date
-from signalbox.operators.groups import count_ranks
+from signalbox.operators.groups import count_ranks, reduce_in_parts
 from signalbox.operators.positions import valid_reports
 from signalbox.operators.sequences import with_neighbours
 from signalbox.operators.timetable import with_zone
@@ -118,8 +118,9 @@ def window_counts(sightings: DataFrame, length_s: int, slide_s: int) -> DataFram
     """
     if length_s % slide_s:
         raise ValueError("the slide must divide the window length")
-    distinct = sightings.select(*LINE, "train_id", "timestamp").distinct()
-    per_train = distinct.groupBy(*LINE, floor_to(F.col("timestamp"), slide_s).alias("window_start"), "train_id").count()
+    window, start = [*LINE, "window_start"], floor_to(F.col("timestamp"), slide_s)
+    placed = sightings.select(*LINE, start.alias("window_start"), "train_id", "timestamp")
+    per_train = reduce_in_parts(placed, window, lambda rows: rows.distinct().groupBy(*window, "train_id").count())
     if length_s > slide_s:
         starts = F.sequence(F.col("window_start") - (length_s - slide_s), "window_start", F.lit(slide_s))
         copies = per_train.withColumn("window_start", F.explode(starts))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from signalbox.jobs import history, snapshots
 from signalbox.models import remaining_time
-from signalbox.operators import groups, positions, progress, report_audit, tracks
+from signalbox.operators import groups, lines, positions, progress, report_audit, tracks
 from signalbox.sources.topics import FolderTopic
 from tests.support import T0, frame, report, tuples
 
@@ -101,3 +101,9 @@ def test_id_conflicts_aggregate_reports_only_in_small_tasks(small_tasks, reports
     plan = plan_of(report_audit.id_conflicts(reports))
     of_reports = "\n".join(re.findall(r"Exchange hashpartitioning.*(?:msg_offset|timestamp).*", plan))
     assert shuffle_sizes(of_reports) == [2000 // ROWS_PER_TASK] * 2
+
+
+def test_line_windows_are_counted_in_small_tasks(small_tasks, reports, plan_of):
+    counts = lines.window_counts(reports.withColumns({"feed_id": F.lit("1"), "line_id": F.col("route_id")}), 900, 900)
+    assert shuffle_sizes(plan_of(counts))[-1] == 2000 // ROWS_PER_TASK
+    assert tuples(counts.groupBy("trains", "reports").count()) == [(1, 2, 1000)]
