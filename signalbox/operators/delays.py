@@ -15,7 +15,7 @@ from signalbox.operators.sequences import last_per_key, with_neighbours, with_ru
 from signalbox.operators.stations import AT_STOP_M
 from signalbox.operators.timetable import SERVICE, trip_starts, with_adjacent_calls, with_call_seconds, with_zone
 from signalbox.schemas import ARRIVAL, RUN, STOP
-from signalbox.workspace import checkpointed
+from signalbox.workspace import checkpointed, written
 
 LATE_FROM_S = 300
 
@@ -140,12 +140,12 @@ def arrivals_in_order(runs: DataFrame, calls: DataFrame, stops: DataFrame) -> Da
     The calls at stops that the trip serves once are landmarks. After each landmark that the run was seen at,
     its first, second and later visits to any other stop are matched with the calls there in turn.
     """
-    calls = checkpointed(calls.join(calls.groupBy("trip_id", *STOP).count(), ["trip_id", *STOP]))
-    repeated = calls.where(F.col("count") > 1)
-    if repeated.isEmpty():
-        return stays_at_calls(runs, calls, stops).drop("left_at", "count")
-    runs = checkpointed(runs)
-    landmarks = checkpointed(stays_at_calls(runs, calls.where(F.col("count") == 1), stops).drop("left_at"))
+    served = ["trip_id", *STOP]
+    again = written(calls.groupBy(*served).count().where(F.col("count") > 1).drop("count"))
+    if again.isEmpty():
+        return stays_at_calls(runs, calls, stops).drop("left_at")
+    runs, repeated = checkpointed(runs), written(calls.join(again, served, "left_semi"))
+    landmarks = checkpointed(stays_at_calls(runs, calls.join(again, served, "left_anti"), stops).drop("left_at"))
     visits = checkpointed(_visits(runs.join(repeated, "trip_id", "left_semi"), stops))
     expected = visits.select(*RUN, *STOP).distinct().join(repeated, ["trip_id", *STOP])
 
@@ -157,7 +157,7 @@ def arrivals_in_order(runs: DataFrame, calls: DataFrame, stops: DataFrame) -> Da
         return placed.withColumn("turn", turn).drop("mark")
 
     matched = in_turn(visits, "came_at").join(in_turn(expected, "stop_sequence"), [*RUN, *STOP, "passed", "turn"])
-    return landmarks.union(matched.select(*landmarks.columns)).drop("count")
+    return landmarks.union(matched.select(*landmarks.columns))
 
 
 def run_delays(runs: DataFrame, stop_times: DataFrame, stops: DataFrame, agencies: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from signalbox.jobs import history, snapshots
 from signalbox.models import remaining_time
-from signalbox.operators import groups, lines, positions, progress, report_audit, tracks
+from signalbox.operators import delays, groups, lines, positions, progress, report_audit, tracks
+from signalbox.sources.tables import read_tables
 from signalbox.sources.topics import FolderTopic
-from tests.support import T0, frame, report, tuples
+from tests.support import T0, frame, report, tuples, write_tables
 
 ROWS_PER_TASK = 100
 
@@ -107,3 +108,14 @@ def test_line_windows_are_counted_in_small_tasks(small_tasks, reports, plan_of):
     counts = lines.window_counts(reports.withColumns({"feed_id": F.lit("1"), "line_id": F.col("route_id")}), 900, 900)
     assert shuffle_sizes(plan_of(counts))[-1] == 2000 // ROWS_PER_TASK
     assert tuples(counts.groupBy("trains", "reports").count()) == [(1, 2, 1000)]
+
+
+def test_calls_are_not_copied_to_learn_that_no_stop_is_served_twice(spark, tmp_path):
+    calls = [("t", "1", n, stop, "8:00:00", "8:00:00") for n, stop in enumerate("ab")]
+    stops = [("a", "1", None, 1.0, 2.0), ("b", "1", None, 1.0, 2.1)]
+    rows = [report(0, "A", 5) | {"start_date": "20250404"}]
+    folder = write_tables(tmp_path, vehicle_reports=rows, stop_times=calls, stops=stops)
+    archive, stop_times, places = read_tables(spark, folder, "vehicle_reports", "stop_times", "stops")
+    seen = delays.arrivals_in_order(tracks.run_fixes(archive), stop_times, places)
+    assert set(stop_times.inputFiles()) <= set(seen.inputFiles())
+    assert tuples(seen.select("stop_id", "came_at")) == [("a", T0 + 5)]
