@@ -14,6 +14,10 @@ from signalbox.operators.proximity import with_cells_in_reach, with_own_cell
 from signalbox.operators.tracks import STILL_WITHIN_M, with_steps
 from signalbox.workspace import checkpointed
 
+# Few trains of one line and direction share a cell, so cells can be wide and few fixes need a copy in the next.
+_BUNCH_EDGE_IN_RADII = 24
+_BUNCH_PERIOD_IN_GAPS = 8
+
 
 def geojson_tiles(positions: DataFrame, zoom: int = 10) -> DataFrame:
     """One GeoJSON FeatureCollection of trains per map tile.
@@ -105,14 +109,14 @@ def bunched_trips(track: DataFrame, trips: DataFrame, within_s: int = 60, within
     Fixes meet only inside a small cell of space and time, never across their whole line, and a crowded cell
     is spread over many tasks.
     """
-    service, period_s = ["line_id", "direction_id"], 4 * max(within_s, 1)
+    service, period_s = ["line_id", "direction_id"], _BUNCH_PERIOD_IN_GAPS * max(within_s, 1)
     fix = F.struct("timestamp", "train_id", "trip_id", "latitude", "longitude")
     on_line = checkpointed(track.join(directed_trips(trips), "trip_id"))
     period, last_period = F.floor(F.col("timestamp") / period_s), F.floor((F.col("timestamp") + within_s) / period_s)
-    earlier = with_cells_in_reach(on_line, position(), within_m).select(
+    earlier = with_cells_in_reach(on_line, position(), within_m, _BUNCH_EDGE_IN_RADII).select(
         *service, "cell", F.explode(F.sequence(period, last_period)).alias("period"), fix.alias("a")
     )
-    later = with_own_cell(on_line, position(), within_m).select(
+    later = with_own_cell(on_line, position(), within_m, _BUNCH_EDGE_IN_RADII).select(
         *service, "cell", period.alias("period"), fix.alias("b")
     )
     a, b = F.col("a"), F.col("b")

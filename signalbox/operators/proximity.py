@@ -28,14 +28,16 @@ def cube_at(point: Point, edge_m: float) -> Column:
     return _cube_id(*(F.floor(axis / edge_m) for axis in cartesian(point)))
 
 
-def with_own_cell(rows: DataFrame, point: Point, radius_m: float) -> DataFrame:
+def with_own_cell(rows: DataFrame, point: Point, radius_m: float, edge_in_radii: int = _EDGE_IN_RADII) -> DataFrame:
     """Add ``cell``, the one cube that holds the row's point."""
-    return rows.withColumn("cell", cube_at(point, _EDGE_IN_RADII * radius_m))
+    return rows.withColumn("cell", cube_at(point, edge_in_radii * radius_m))
 
 
-def with_cells_in_reach(rows: DataFrame, point: Point, radius_m: float) -> DataFrame:
+def with_cells_in_reach(
+    rows: DataFrame, point: Point, radius_m: float, edge_in_radii: int = _EDGE_IN_RADII
+) -> DataFrame:
     """Copy each row into every ``cell``, at most eight, that comes within ``radius_m`` of its point."""
-    edge, reach = _EDGE_IN_RADII * radius_m, radius_m + _MARGIN_M
+    edge, reach = edge_in_radii * radius_m, radius_m + _MARGIN_M
     axes = dict(zip(("axis_x", "axis_y", "axis_z"), cartesian(point)))
     ends = [(F.floor((F.col(axis) - reach) / edge), F.floor((F.col(axis) + reach) / edge)) for axis in axes]
     cells = F.array_distinct(F.array(*itertools.starmap(_cube_id, itertools.product(*ends))))

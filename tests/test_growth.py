@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from signalbox.jobs import history, snapshots
 from signalbox.models import remaining_time
-from signalbox.operators import delays, groups, lines, positions, progress, report_audit, tracks
+from signalbox.operators import delays, groups, lines, maps, positions, progress, report_audit, tracks
 from signalbox.sources.tables import read_tables
 from signalbox.sources.topics import FolderTopic
 from tests.support import T0, frame, report, tuples, write_tables
@@ -119,3 +119,22 @@ def test_calls_are_not_copied_to_learn_that_no_stop_is_served_twice(spark, tmp_p
     seen = delays.arrivals_in_order(tracks.run_fixes(archive), stop_times, places)
     assert set(stop_times.inputFiles()) <= set(seen.inputFiles())
     assert tuples(seen.select("stop_id", "came_at")) == [("a", T0 + 5)]
+
+
+def test_bunching_copies_few_fixes_and_finds_pairs_across_cell_edges(spark, monkeypatch):
+    copies = []
+
+    def counting_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        copies.append(left.count() / right.count())
+        return groups.salted_join(left, right, keys)
+
+    monkeypatch.setattr(maps, "salted_join", counting_join)
+    rows = [
+        (train, T0 + 131 * n + 60 * behind, 45 + n / 900 + behind / 250, 9 + n / 700, train)
+        for n in range(1000)
+        for behind, train in enumerate("tu")
+    ]
+    track = frame(spark, "train_id string, timestamp bigint, latitude double, longitude double, trip_id string", rows)
+    found = maps.bunched_trips(track, frame(spark, "trips", [(trip, "1", "1-S", "daily", None, 0) for trip in "tu"]))
+    assert found.agg(F.sum("close_pairs")).first()[0] == 1000
+    assert copies[0] < 1.7
