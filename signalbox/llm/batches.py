@@ -17,6 +17,7 @@ _ROW_BYTES = 64
 # Lower-cases A-Z and blanks every other ASCII character that is not a letter or digit.
 _TERM_BYTES = bytes(ord(chr(b).lower() if chr(b).isalnum() else " ") if b < 128 else b for b in range(256))
 _WIDE_PUNCTUATION = "¡¿«»‹›‘’‚“”„…–—·、。，！？"
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -131,6 +132,34 @@ def word_hashes(words: Words) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.ids]
 
 
+def folded_term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Per word of :func:`split_folded_terms`, a hash and its text. Building no vocabulary makes this much faster."""
+    data, offsets = text_bytes(texts)
+    data, offsets = text_bytes(pc.utf8_lower(_strings(data.tobytes().translate(_TERM_BYTES), offsets)))
+    after_gap = np.append(True, data == ord(" "))
+    after_gap[offsets] = True
+    starts = np.flatnonzero(after_gap[:-1] & (data != ord(" ")))
+    terms = pc.utf8_trim(_strings(data, np.append(starts, len(data))), _WIDE_PUNCTUATION + " ")
+    return _hash_strings(terms), np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
+
+
+def _hash_strings(strings: pa.Array) -> np.ndarray:
+    """Hash strings without zero bytes, eight bytes at a time."""
+    data, offsets = text_bytes(strings)
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+    def mixed(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return scramble(~(eights[starts] & _LOW_BYTES.take(stops - starts, mode="clip")))
+
+    hashes, long = mixed(offsets[:-1], offsets[1:]), np.flatnonzero(np.diff(offsets) > 8)
+    further = (offsets[long + 1] - offsets[long] - 1) // 8
+    owners, firsts = np.repeat(long, further), np.cumsum(further) - further
+    steps = 8 * (np.arange(1, len(owners) + 1) - np.repeat(firsts, further))
+    tails = scramble(mixed(offsets[owners] + steps, offsets[owners + 1]) + steps.view(np.uint64))
+    hashes[long] += np.add.reduceat(tails, firsts)
+    return hashes
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one 64-bit hash: the finaliser of SplitMix64 (Steele, Lea and Flood, OOPSLA 2014)."""
     mixed = values.astype(np.uint64)

@@ -1,6 +1,7 @@
 """Toxicity scores from two Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
 Both models cover every word and pair of the examples. They are tables, to which texts are joined by 64-bit hashes.
+Those words and pairs take several times the space of the texts, so they are counted and joined in passes.
 
 Toxic text is scarce, so for most expressions the two models differ only by chance, and in a plain sum that noise
 drowns the few words that matter. The score therefore weights each expression's likelihood ratio by the probability
@@ -9,7 +10,10 @@ that toxic texts really favour it. That weight grows with every toxic example th
 
 import math
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -17,16 +21,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalbox.llm import batches, near_duplicates
+from signalbox.llm import batches, near_duplicates, shards
 from signalbox.llm.columns import whole_text
 from signalbox.sources.folders import no_rows
-from signalbox.workspace import written
+from signalbox.workspace import StoredParts, short_lived_shuffles, written
 
 _CLASSES = ("toxic", "ordinary")
 # An expression is a previous and a next word. A word alone follows _ANY, and a text starts and ends with _EDGE.
 _ANY, _EDGE = -1, -2
 _COUNTS = "previous long, next long, toxic long, ordinary long, toxic_texts long, ordinary_texts long"
 _RATIOS = "expression long, log_ratio float, gain float, toxic_texts long, ordinary_texts long"
+_RATIO_BYTES = 12
 # Sums of multiples of a power of two are exact, and so the same in any order.
 _GRID = 2.0**-26
 _CALIBRATION_BINS_PER_UNIT = 50
@@ -65,6 +70,17 @@ class Smoothed(NamedTuple):
     unseen: dict[str, float]  # P(next) of a word that no example has
 
 
+class _Uses(NamedTuple):
+    """Three arrays per distinct expression, by ascending key; then three per expression and text that uses it."""
+
+    keys: np.ndarray
+    previous: np.ndarray
+    next: np.ndarray
+    places: np.ndarray  # of the expression, ascending
+    rows: np.ndarray  # of the text
+    times: np.ndarray
+
+
 def fit(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the ``text`` of all documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
@@ -72,20 +88,11 @@ def fit(documents: DataFrame, labels: DataFrame, training: Training = Training()
     and labels are ignored. Without examples of both classes the model gives every text the same score, which is 0
     if none is toxic.
     """
-    examples = _examples(documents, labels)
-    sizes = dict(examples.groupBy("toxic").count().collect())
-    n_toxic, n_ordinary = sizes.get(True, 0), sizes.get(False, 0)
-    if not n_toxic or not n_ordinary:
-        nothing = no_rows(documents.sparkSession, _RATIOS)
-        return ToxicityModel(nothing, 0.0, float(n_toxic > 0), training, intercept=math.inf if n_toxic else -math.inf)
-
-    counts = batches.map_slices(examples, _counts, _COUNTS)
-    counts = written(counts.groupBy("previous", "next").agg(*(F.sum(name).alias(name) for name in counts.columns[2:])))
-    alone = F.col("previous") == _ANY
-    smoothed = kneser_ney(counts.where(~alone), training.discount)
-    unseen = math.log(smoothed.unseen["toxic"] / smoothed.unseen["ordinary"])
-    ratios = written(_ratios(smoothed, counts.where(alone), unseen))
-    return _calibrated(ToxicityModel(ratios, unseen, n_toxic / (n_toxic + n_ordinary), training), examples)
+    with short_lived_shuffles(documents.sparkSession):
+        examples = _examples(documents, labels)
+        model = _fitted(examples.rows.drop("part"), training)
+    examples.remove()
+    return model
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -137,68 +144,120 @@ def kneser_ney(pairs: DataFrame, discount: float) -> Smoothed:
     chances = {name: interpolated(F.col(name), name, F.col(f"{name}_word")) for name in _CLASSES}
     backoffs = {name: interpolated(F.lit(0), name, F.lit(1.0)) for name in _CLASSES}
     chances |= {f"{name}_backoff": share for name, share in backoffs.items()}
+    joined = pairs.join(contexts.hint("shuffle_hash"), "previous").join(lower.hint("shuffle_hash"), "next")
     return Smoothed(
-        pairs.join(contexts, "previous").join(lower, "next").withColumns(chances),
+        joined.withColumns(chances),
         words,
         contexts.withColumns(backoffs).select("previous", *_CLASSES),
         out_of_context(never).drop("next").first().asDict(),
     )
 
 
-def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled texts, one per near-duplicate class and label."""
-    toxic = F.col("toxic").cast("int")
+def _labelled_texts(documents: DataFrame, labels: DataFrame) -> StoredParts:
+    """Each distinct labelled ``text``, whether any copy of it is ``toxic``, and its hash as ``doc_id``."""
+    spark, toxic, text_hash = documents.sparkSession, F.col("toxic").cast("int"), F.xxhash64("text")
     usable = labels.where(F.col("doc_id").isNotNull() & toxic.isin(0, 1)).select("doc_id", (toxic == 1).alias("toxic"))
     texts = documents.select("doc_id", whole_text().alias("text"))
-    distinct = texts.join(usable, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
-    distinct = written(distinct.withColumn("doc_id", F.xxhash64("text")))
+    joined = (texts.where(step.holds(text_hash)).join(usable, "doc_id") for step in shards.passes(spark, _bytes(texts)))
+    distinct = (part.groupBy("text").agg(F.max("toxic").alias("toxic")) for part in joined)
+    return StoredParts(spark, (part.withColumn("doc_id", text_hash) for part in distinct))
+
+
+def _examples(documents: DataFrame, labels: DataFrame) -> StoredParts:
+    """The labelled texts, one per near-duplicate class and label."""
+    labelled = _labelled_texts(documents, labels)
+    distinct = labelled.rows.drop("part")
     classes = written(near_duplicates.duplicate_classes(distinct).join(distinct.drop("text"), "doc_id"))
     # A near copy may differ by just the insult, so each label of a class keeps a text of its own.
     chosen = classes.groupBy("class_id", "toxic").agg(F.min("doc_id").alias("doc_id"))
     spare = written(classes.select("doc_id").join(chosen, "doc_id", "left_anti"))
-    return distinct.join(spare, "doc_id", "left_anti").select("text", "toxic")
+    examples = StoredParts(documents.sparkSession, [distinct.join(spare, "doc_id", "left_anti").drop("doc_id")])
+    labelled.remove()
+    return examples
 
 
-def _uses(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
-    """The distinct expressions of ``texts``; then, per use and in that order, its expression's place and its text."""
-    terms = batches.split_folded_terms(texts)
-    n_words = len(terms.vocabulary)
-    hashes = np.append(batches.word_hashes(terms._replace(ids=np.arange(n_words))).view(np.int64), [_ANY, _EDGE])
-    words, anything, edge = terms.ids.astype(np.int64), n_words, n_words + 1
-    first = np.diff(terms.rows, prepend=-1) > 0
+def _fitted(examples: DataFrame, training: Training) -> ToxicityModel:
+    spark, sizes = examples.sparkSession, dict(examples.groupBy("toxic").count().collect())
+    n_toxic, n_ordinary = sizes.get(True, 0), sizes.get(False, 0)
+    if not n_toxic or not n_ordinary:
+        nothing = no_rows(spark, _RATIOS)
+        return ToxicityModel(nothing, 0.0, float(n_toxic > 0), training, intercept=math.inf if n_toxic else -math.inf)
+
+    size = _bytes(examples)
+    counts = StoredParts(spark, (_counts(examples, step) for step in shards.passes(spark, size)))
+    alone = F.col("previous") == _ANY
+    smoothed = kneser_ney(counts.rows.where(~alone), training.discount)
+    unseen = math.log(smoothed.unseen["toxic"] / smoothed.unseen["ordinary"])
+    # Smoothing a part shuffles about three times as much as counting it, so it takes up to three passes of its own.
+    steps = shards.passes(spark, 3 * min(size, shards.PASS_BYTES))
+    ratios = StoredParts(spark, _ratios(smoothed, counts, unseen, steps)).rows.drop("part")
+    return _calibrated(ToxicityModel(ratios, unseen, n_toxic / (n_toxic + n_ordinary), training), examples)
+
+
+def _bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def _expression(previous: Column | np.ndarray | int, following: Column | np.ndarray | int) -> Column | np.ndarray | int:
+    """One hash from those of two words, the same in a table and inside a task."""
+    if isinstance(previous, Column):
+        return F.shiftleft(previous.cast("long"), 1).bitwiseXOR(following.cast("long"))
+    return previous << 1 ^ following
+
+
+def _occurrences(texts: pa.Array, step: shards.Pass) -> Iterator[list[np.ndarray]]:
+    """Runs of the previous word, the next word and the text of every use of an expression of the pass."""
+    hashes, owners = batches.folded_term_hashes(texts)
+    words, first = hashes.view(np.int64), np.diff(owners, prepend=-1) > 0
     last = np.roll(first, -1)
-    pairs = np.where(first, edge, np.roll(words, 1)) << 32 | words
-    starts, ends = np.full(first.sum(), anything << 32 | edge), words[last] << 32 | edge
-    items = np.concatenate([pairs, anything << 32 | words, starts, ends])
-    rows = np.concatenate([terms.rows, terms.rows, terms.rows[first], terms.rows[last]])
-    order = np.argsort(items, kind="stable")
-    new = np.diff(items[order], prepend=-1) > 0
-    distinct = items[order[new]]
-    return {"previous": hashes[distinct >> 32], "next": hashes[distinct & 0xFFFFFFFF]}, np.cumsum(new) - 1, rows[order]
+    pairs = np.where(first, _EDGE, np.roll(words, 1)), words, owners
+    for kind in (pairs, (_ANY, words, owners), (_ANY, _EDGE, owners[first]), (words[last], _EDGE, owners[last])):
+        keys, *columns = np.broadcast_arrays(_expression(*kind[:2]), *kind)
+        held = np.flatnonzero(step.holds(keys))
+        yield [column[held] for column in columns]
+
+
+def _uses(texts: pa.Array, step: shards.Pass) -> _Uses:
+    previous, following, rows = map(np.concatenate, zip(*_occurrences(texts, step)))
+    keys, places = np.unique(_expression(previous, following), return_inverse=True)
+    one_use = np.empty(len(keys), np.int64)
+    one_use[places] = np.arange(len(places))
+    cells, times = np.unique(places << 32 | rows, return_counts=True)
+    return _Uses(keys, previous[one_use], following[one_use], cells >> 32, cells & 0xFFFFFFFF, times)
 
 
-def _counts(batch: pa.RecordBatch) -> pa.Table:
-    columns, places, rows = _uses(batch["text"])
-    toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
-    first_in_text = np.diff(places << 32 | rows, prepend=-1) > 0
-    for suffix, counted in (("", True), ("_texts", first_in_text)):
-        for name, own in zip(_CLASSES, (toxic, ~toxic)):
-            columns[name + suffix] = np.bincount(places[own & counted], minlength=len(columns["next"]))
-    return pa.table(columns).filter(columns["next"] != _EDGE)
+def _counts(examples: DataFrame, step: shards.Pass) -> DataFrame:
+    """Per expression of the pass and class, the number of its uses and that of the texts that use it."""
 
+    def count(batch: pa.RecordBatch) -> pa.Table:
+        uses = _uses(batch["text"], step)
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[uses.rows]
+        columns = {"previous": uses.previous, "next": uses.next}
+        for suffix, times in (("", uses.times), ("_texts", 1)):
+            for name, own in zip(_CLASSES, (toxic, ~toxic)):
+                columns[name + suffix] = np.bincount(uses.places, own * times).astype(np.int64)
+        counted = uses.next != _EDGE
+        return step.packed(uses.keys[counted], pa.table(columns).filter(counted))
 
-def _postings(batch: pa.RecordBatch) -> pa.Table:
-    """One row per expression of a slice, however common it is, with the text of each of its uses."""
-    columns, places, rows = _uses(batch["text"])
-    return pa.table(columns | {"texts": batches.list_array(np.bincount(places), batch["text_hash"].take(rows))})
+    def add_up(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(shards.unpacked(blocks)):
+            names = parts[0].column_names
+            groups = pa.concat_tables(parts).group_by(names[:2], use_threads=False)
+            totals = groups.aggregate([(name, "sum") for name in names[2:]]).rename_columns(names)
+            yield from totals.sort_by("previous").to_batches(1 << 16)
 
+    return step.gathered(batches.map_slices(examples, count, shards.BLOCKS)).mapInArrow(add_up, _COUNTS)
 
-def _ratios(smoothed: Smoothed, unigrams: DataFrame, unseen: float) -> DataFrame:
-    """A word is charged as if the pair after it were unseen; a known pair, or the end of the text, refunds that."""
+
+def _ratios(smoothed: Smoothed, counts: StoredParts, unseen: float, steps: list[shards.Pass]) -> Iterator[DataFrame]:
+    """The ratios of the words, then those of the pairs in each part of ``counts``, which they replace.
+
+    A word is charged as if the pair after it were unseen; a known pair, or the end of the text, refunds that.
+    """
 
     def entries(rows: DataFrame, previous: Column, following: Column, log_ratio: Column, gain: Column) -> DataFrame:
         return rows.select(
-            F.xxhash64(previous.cast("long"), following.cast("long")).alias("expression"),
+            _expression(previous, following).alias("expression"),
             log_ratio.cast("float").alias("log_ratio"),
             gain.cast("float").alias("gain"),
             *(F.coalesce(f"{name}_texts", F.lit(0)).alias(f"{name}_texts") for name in _CLASSES),
@@ -206,13 +265,15 @@ def _ratios(smoothed: Smoothed, unigrams: DataFrame, unseen: float) -> DataFrame
 
     ratio, word, backoff = _log_ratio(), F.col("next"), F.coalesce("backoff", F.lit(0))
     backoffs = smoothed.backoffs.select(F.col("previous").alias("next"), ratio.alias("backoff"))
+    unigrams = counts.rows.where(F.col("previous") == _ANY)
     words = smoothed.words.join(unigrams.drop(*_CLASSES), "next").join(backoffs, "next", "full")
+    charges = entries(words, F.lit(_ANY), word, F.coalesce(ratio - unseen, F.lit(0)) + backoff, ratio)
+    yield charges.union(entries(words, word, F.lit(_EDGE), -backoff, F.lit(0)))
     added = ratio - _log_ratio("_word")
-    return (
-        entries(words, F.lit(_ANY), word, F.coalesce(ratio - unseen, F.lit(0)) + backoff, ratio)
-        .union(entries(words, word, F.lit(_EDGE), -backoff, F.lit(0)))
-        .union(entries(smoothed.pairs, F.col("previous"), word, added - _log_ratio("_backoff"), added))
-    )
+    for part in counts.drain():
+        for step in steps:
+            pairs = smoothed.pairs.where((F.col("part") == part) & step.holds(word))
+            yield entries(pairs, F.col("previous"), word, added - _log_ratio("_backoff"), added)
 
 
 def _log_ratio(suffix: str = "") -> Column:
@@ -233,17 +294,70 @@ def _evidence(model: ToxicityModel, without: str | None = None) -> Column:
 
 def _per_word(documents: DataFrame, model: ToxicityModel, **terms: Column) -> DataFrame:
     """Per ``text_hash`` of a text with ``words``, their number and each term's sum over the text divided by it."""
+    spark, key, names = documents.sparkSession, F.col("expression"), list(terms)
     texts = documents.select(whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    postings = batches.map_slices(texts, _postings, "previous long, next long, texts array<long>")
-    is_word = ((F.col("previous") == _ANY) & (F.col("next") != _EDGE)).alias("is_word")
-    postings = postings.select(F.xxhash64("previous", "next").alias("expression"), is_word, "texts")
-    rounded = (F.coalesce(F.rint(term / _GRID) * _GRID, F.lit(0)).alias(name) for name, term in terms.items())
-    is_start = (F.col("expression") == F.xxhash64(F.lit(_ANY).cast("long"), F.lit(_EDGE).cast("long"))).alias("start")
-    rated = postings.join(model.ratios, "expression", "left").select("texts", "is_word", is_start, *rounded)
-    uses = rated.select(F.explode("texts").alias("text_hash"), "is_word", "start", *terms)
-    words, copies = F.count_if("is_word"), F.count_if("start")
-    means = ((F.sum(name) / words).alias(name) for name in terms)
-    return written(uses.groupBy("text_hash").agg((words / copies).alias("words"), *means))
+    rounded = [F.coalesce(F.rint(term / _GRID) * _GRID, F.lit(0)).alias(name) for name, term in terms.items()]
+    summed = ["words", "copies", *names]
+    schema = ", ".join(["text_hash long", *(f"{name} double" for name in summed)])
+
+    def sums(step: shards.Pass) -> DataFrame:
+        rates = model.ratios.where(step.holds(key)).select(key.alias("key"), *rounded)
+        rates = rates.mapInArrow(partial(_packed_rates, step), shards.BLOCKS)
+        postings = batches.map_slices(texts, partial(_postings, step), shards.BLOCKS)
+        blocks = rates.withColumn("turn", F.lit(0)).union(postings.withColumn("turn", F.lit(1)))
+        rated = step.gathered(blocks).sortWithinPartitions("turn").mapInArrow(partial(_rated, names), schema)
+        return rated.groupBy("text_hash").agg(*(F.sum(name).alias(name) for name in summed))
+
+    size, words = _bytes(texts) + _RATIO_BYTES * model.ratios.count(), F.sum("words")
+    means = ((F.sum(name) / words).alias(name) for name in names)
+    with short_lived_shuffles(spark):
+        parts = StoredParts(spark, map(sums, shards.passes(spark, size)))
+        per_text = written(parts.rows.groupBy("text_hash").agg((words / F.sum("copies")).alias("words"), *means))
+    parts.remove()
+    return per_text
+
+
+def _packed_rates(step: shards.Pass, rates: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for several in batched(rates, 32):
+        rows = pa.Table.from_batches(several)
+        rows = rows.take(np.argsort(rows["key"].to_numpy()))
+        yield from step.packed(rows["key"].to_numpy(), rows).to_batches()
+
+
+def _postings(step: shards.Pass, batch: pa.RecordBatch) -> pa.Table:
+    """Blocks with one row per expression of a slice, however common it is: the texts that use it, and how often."""
+    uses = _uses(batch["text"], step)
+    lists = partial(batches.list_array, np.bincount(uses.places))
+    columns = {"key": uses.keys, "is_word": (uses.previous == _ANY) & (uses.next != _EDGE)}
+    columns |= {"texts": lists(batch["text_hash"].take(uses.rows)), "times": lists(uses.times)}
+    return step.packed(uses.keys, pa.table(columns))
+
+
+def _rated(names: list[str], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's sums within one shard. Its rates come first and are held; its postings pass by block by block."""
+    keys, rates = np.empty(0, np.int64), dict.fromkeys(names, np.empty(0))
+    for are_postings, tables in groupby(shards.unpacked(blocks), lambda rows: "texts" in rows.column_names):
+        if are_postings:
+            yield from (_text_sums(postings, keys, rates) for postings in tables)
+        else:
+            rows = pa.concat_tables(tables)
+            rows = rows.take(np.argsort(rows["key"].to_numpy()))
+            keys, rates = rows["key"].to_numpy(), {name: rows[name].to_numpy() for name in names}
+
+
+def _text_sums(postings: pa.Table, keys: np.ndarray, rates: dict[str, np.ndarray]) -> pa.RecordBatch:
+    wanted, texts = postings["key"].to_numpy(), postings["texts"].combine_chunks()
+    found = np.searchsorted(keys, wanted)
+    known = found < len(keys)
+    known[known] = keys[found[known]] == wanted[known]
+    values = {"words": postings["is_word"].to_numpy(), "copies": wanted == _expression(_ANY, _EDGE)}
+    for name, rate in rates.items():
+        values[name] = np.zeros(len(wanted))
+        values[name][known] = rate[found[known]]
+    users, places = texts.flatten().dictionary_encode(), texts.value_parent_indices().to_numpy()
+    rows, times = users.indices.to_numpy(), postings["times"].combine_chunks().flatten().to_numpy()
+    sums = {name: np.bincount(rows, value[places] * times) for name, value in values.items()}
+    return pa.record_batch({"text_hash": users.dictionary} | sums)
 
 
 def _spread(mean: Column, words: Column) -> Column:

@@ -7,10 +7,13 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from signalbox.llm import queries, toxicity
+from signalbox.llm import batches, queries, shards, toxicity
+from signalbox.workspace import SHUFFLE_CLEANUP_SETTING
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, is_held_out, prose, write_corpus
 from tests.support import table_rows, tuples
 
@@ -139,3 +142,38 @@ def test_smoothing_follows_the_formula(spark):
         own = smooth([np.count_nonzero(counts[label, :, w]) for w in range(5)], word, shared)
         assert chance == pytest.approx(smooth(list(counts[label, previous]), word, own))
     assert chances.min() > 0 and chances.sum(axis=2) == pytest.approx(1)
+
+
+def test_passes_change_no_score_and_leave_neither_examples_nor_counts_behind(spark, monkeypatch, tmp_path):
+    rng = random.Random(8)
+    # "blorg" is a made-up insult.
+    texts = [f"{prose(rng, 30)} {'blorg' if n % 4 == 0 else ''}" for n in range(80)]
+    rows = frame(spark, "documents", enumerate([*texts, *texts[:3], *ODD_TEXTS]))
+    labels = frame(spark, "labels", [(n, 1, int(n % 4 == 0)) for n in range(60)])
+    at_once = by_id(toxicity.score(rows, toxicity.fit(rows, labels)))
+
+    monkeypatch.setattr(shards, "PASS_BYTES", 1)
+    monkeypatch.setattr(shards, "MAX_PASSES", 2)
+    monkeypatch.setattr("signalbox.workspace.shared_folder", lambda _: str(tmp_path))
+    assert by_id(toxicity.score(rows, toxicity.fit(rows, labels))) == at_once
+    stored = [set(pq.read_schema(path).names) for path in tmp_path.rglob("*.parquet")]
+    assert stored and not any({"text", "toxic"} <= columns or {"previous", "next"} <= columns for columns in stored)
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_every_key_is_in_one_block_and_takes_less_than_its_own_size(spark):
+    steps = shards.passes(spark, 10**9)
+    drawn = np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)
+    keys = np.sort(np.append(drawn, [edge for step in steps for edge in (step.low, step.high)]))
+    blocks = pa.concat_tables(step.packed(held := keys[step.holds(keys)], pa.table({"key": held})) for step in steps)
+    assert np.array_equal(pa.concat_tables(shards.unpacked(blocks.to_batches()))["key"], keys)
+    assert len(blocks) == sum(step.shards for step in steps) and blocks.nbytes < keys.nbytes
+
+
+@pytest.mark.parametrize("texts", [[""], [" ", "?"], ["a", "b", "", " a"], [text or "" for text in ODD_TEXTS]])
+def test_words_have_the_same_hash_exactly_if_they_fold_alike(texts):
+    spellings = "«ÉTÉ» été — … İx ix 12345678 123456789 12345678abcdefgh87654321 1234567887654321abcdefgh a—b"
+    for array in (pa.array(texts), pa.array(["skipped", *texts, spellings])[1:]):
+        terms, (hashes, rows) = batches.split_folded_terms(array), batches.folded_term_hashes(array)
+        assert np.array_equal(rows, terms.rows)
+        assert len(set(zip(hashes, terms.ids))) == len(set(hashes)) == len(set(terms.ids))
