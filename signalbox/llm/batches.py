@@ -52,12 +52,14 @@ def text_udf(
     return F.arrow_udf(evaluate, schema).asNondeterministic()
 
 
-def map_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
+def map_slices(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.Table], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Replace each bounded slice of ``rows``, which have a ``text``, by the table that ``function`` makes of it."""
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(pc.binary_length(batch["text"]), SLICE_BYTES):
+            for part in slices(pc.binary_length(batch["text"]), slice_bytes):
                 yield from function(batch[part]).to_batches()
 
     return rows.mapInArrow(evaluate, schema)

@@ -5,18 +5,25 @@ compressed blocks, since a Spark row of its own would cost each several times it
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from signalbox.operators.groups import task_count
 
 BLOCKS = "shard int, block binary"
+REQUESTS = f"{BLOCKS}, sender long, notes array<binary>"
+RUNS = "low long, high long, block binary"
 PASS_BYTES = 128 << 20
 SHARD_BYTES = 16 << 20
 # Every pass reads the input again, so beyond this number only the shards multiply.
@@ -34,12 +41,15 @@ class Pass(NamedTuple):
         """Whether each key belongs to this pass."""
         return (keys >= self.low) & (keys <= self.high)
 
+    def lows(self) -> list[int]:
+        """The smallest key of each shard."""
+        return [self.low + (self.high - self.low) * shard // self.shards for shard in range(self.shards)]
+
     def packed(self, keys: np.ndarray, rows: pa.Table) -> pa.Table:
         """Inside a task: one block per shard of ``rows``, whose ``keys`` ascend and belong to this pass."""
-        lows = [self.low + (self.high - self.low) * shard // self.shards for shard in range(self.shards)]
-        bounds = np.append(np.searchsorted(keys, lows), len(keys))
+        bounds = np.append(np.searchsorted(keys, self.lows()), len(keys))
         filled = np.flatnonzero(np.diff(bounds))
-        blocks = [_block(rows[bounds[shard] : bounds[shard + 1]]) for shard in filled]
+        blocks = [to_block(rows[bounds[shard] : bounds[shard + 1]]) for shard in filled]
         return pa.table({"shard": filled.astype(np.int32), "block": pa.array(blocks, pa.binary())})
 
     def gathered(self, blocks: DataFrame) -> DataFrame:
@@ -47,33 +57,150 @@ class Pass(NamedTuple):
         return blocks.repartitionById(self.shards, "shard")
 
 
-def passes(spark: SparkSession, size: int) -> list[Pass]:
-    """Passes that hold every key once, for an input of about ``size`` bytes."""
-    count = min(max(math.ceil(size / PASS_BYTES), 1), MAX_PASSES)
+class Lookup:
+    """Keys are sent to their shards of a stored table, and their values come back to the sender.
+
+    What is shuffled thus follows the number of keys, whatever the number of shards. The table is not shuffled: it
+    is Parquet files of :func:`run` rows, and a shard reads those that reach into its range.
+    """
+
+    def __init__(self, runs: DataFrame, size: int, columns: dict[str, Callable[[pa.Table], np.ndarray]]):
+        """Answer with ``columns`` of each key's row, in enough shards for a table and requests of ``size`` bytes."""
+        (self.layout,) = passes(runs.sparkSession, size, most=1)
+        ranges = runs.select(F.input_file_name().alias("file"), "low", "high")
+        files = [tuple(row) for row in ranges.groupBy("file").agg(F.min("low"), F.max("high")).collect()]
+        self._reply = partial(_replies, self.layout, files, columns)
+
+    def answered(self, sent: DataFrame, finish: Callable[..., pa.Table], schema: str | StructType) -> DataFrame:
+        """Per sender of :func:`requests`, ``finish`` of one row per key, null for an unknown one, and of its notes."""
+
+        def finished(replies: pa.Table) -> pa.Table:
+            values = pa.concat_tables(map(from_block, replies.sort_by("shard")["block"]))
+            return finish(values, *map(from_block, replies["notes"].combine_chunks().flatten()))
+
+        replies = self.layout.gathered(sent).mapInArrow(self._reply, REQUESTS)
+        return replies.groupBy("sender").applyInArrow(finished, schema)
+
+
+def requests(layout: Pass, sender: int, keys: np.ndarray, notes: list[bytes]) -> pa.Table:
+    """Inside a task: ask for ascending ``keys``. The blocks ``notes`` come back with their values.
+
+    No two senders may have the same number, and a task that is run again must repeat its requests.
+    """
+    blocks = layout.packed(keys, pa.table({"key": keys}))
+    carrier = zlib.crc32(str(sender).encode()) % max(len(blocks), 1)
+    carried = pa.array([notes if number == carrier else [] for number in range(len(blocks))], pa.list_(pa.binary()))
+    return blocks.append_column("sender", pa.array(np.full(len(blocks), sender))).append_column("notes", carried)
+
+
+def passes(spark: SparkSession, size: int, most: int = MAX_PASSES) -> list[Pass]:
+    """At ``most`` so many passes that hold every key once, for an input of about ``size`` bytes."""
+    count = min(max(math.ceil(size / PASS_BYTES), 1), most, MAX_PASSES)
     edges = [(n << 64) // count - (1 << 63) for n in range(count + 1)]
     return [Pass(low, stop - 1, task_count(spark, size / count, SHARD_BYTES)) for low, stop in pairwise(edges)]
 
 
+def tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Inside a task: Spark's small batches, joined into tables that are worth a block."""
+    return map(pa.Table.from_batches, batched(batches, 32))
+
+
+def run(rows: pa.Table) -> pa.Table:
+    """Inside a task: ``rows``, if there are any, as one block with the ``low`` and ``high`` end of their ``key``."""
+    keys = rows["key"].to_numpy() if len(rows) else np.zeros(1, np.int64)
+    return pa.table({"low": [keys.min()], "high": [keys.max()], "block": [to_block(rows)]})[: len(rows)]
+
+
+def in_runs(rows: DataFrame, size: int) -> DataFrame:
+    """``rows`` of about ``size`` bytes as runs whose keys do not overlap."""
+    (layout,) = passes(rows.sparkSession, size, most=1)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in map(_by_key, tables(batches)):
+            yield from layout.packed(table["key"].to_numpy(), table).to_batches()
+
+    def merge(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(unpacked(blocks)):
+            yield from run(_by_key(pa.concat_tables(parts))).to_batches()
+
+    return layout.gathered(rows.mapInArrow(pack, BLOCKS)).mapInArrow(merge, RUNS)
+
+
 def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Inside a task: the rows of one block after another."""
     for batch in batches:
-        for block in batch["block"]:
-            yield pq.ParquetFile(pa.BufferReader(block.as_buffer())).read(use_threads=False)
+        yield from map(from_block, batch["block"])
+
 
+def ascending(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``. Sorting the high bits together with the places is faster and leaves little to mend."""
+    low = (1 << len(keys).bit_length()) - 1
+    order = keys & ~low
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= low
+    return order[np.argsort(keys[order], kind="stable")]
 
-def _block(rows: pa.Table) -> bytes:
-    """A column named ``key`` ascends and is stored as differences."""
-    reals = [field.name for field in rows.schema if pa.types.is_floating(field.type)]
-    encodings = dict.fromkeys(reals, "BYTE_STREAM_SPLIT") | {"key": "DELTA_BINARY_PACKED"}
-    leaves = [f"{field.name}.list.element" if pa.types.is_list(field.type) else field.name for field in rows.schema]
+
+def to_block(rows: pa.Table) -> bytes:
+    """A column named ``key`` is stored as differences, which are small if it ascends."""
+    kinds = zip(rows.column_names, rows.schema.types)
+    numbers = [name for name, kind in kinds if pa.types.is_integer(kind) or pa.types.is_floating(kind)]
+    fields = [field.with_nullable(column.null_count > 0) for field, column in zip(rows.schema, rows.columns)]
     sink = pa.BufferOutputStream()
     pq.write_table(
-        rows,
+        pa.table(rows.columns, schema=pa.schema(fields)),
         sink,
         compression="zstd",
-        use_dictionary=[leaf for leaf in leaves if leaf not in encodings],
-        column_encoding=encodings,
+        use_dictionary=False,
+        column_encoding=dict.fromkeys(numbers, "BYTE_STREAM_SPLIT") | {"key": "DELTA_BINARY_PACKED"},
         write_statistics=False,
         store_schema=False,
     )
     return sink.getvalue().to_pybytes()
+
+
+def from_block(block: pa.BinaryScalar) -> pa.Table:
+    """The rows that :func:`to_block` was given."""
+    rows = pq.ParquetFile(pa.BufferReader(block.as_buffer())).read(use_threads=False)
+    return pa.table(rows.columns, rows.column_names)
+
+
+def _by_key(rows: pa.Table) -> pa.Table:
+    return rows.take(np.argsort(rows["key"].to_numpy(), kind="stable"))
+
+
+def _stored_between(files: list[tuple[str, int, int]], low: int, high: int) -> Iterator[pa.Table]:
+    for uri in (uri for uri, first, last in files if first <= high and last >= low):
+        filesystem, path = FileSystem.from_uri(uri)
+        with pq.ParquetFile(path, filesystem=filesystem) as file:
+            runs = file.read(use_threads=False)
+        for first, last, block in zip(runs["low"].to_pylist(), runs["high"].to_pylist(), runs["block"]):
+            if first <= high and last >= low:
+                rows = from_block(block)
+                yield rows.filter(Pass(low, high, 1).holds(rows["key"].to_numpy()))
+
+
+def _replies(
+    layout: Pass, files: list[tuple[str, int, int]], columns: dict[str, Callable], asked: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One shard's requests, each with the values of its keys in their place. They pass by batch by batch."""
+    edges = [*layout.lows(), layout.high + 1]
+
+    @lru_cache(maxsize=1)
+    def held(shard: int) -> tuple[np.ndarray, pa.Table]:
+        parts = [pa.table({"key": np.empty(0, np.int64)} | dict.fromkeys(columns, np.empty(0)))]
+        for rows in _stored_between(files, edges[shard], edges[shard + 1] - 1):
+            parts.append(pa.table({"key": rows["key"]} | {name: column(rows) for name, column in columns.items()}))
+        table = _by_key(pa.concat_tables(parts))
+        return table["key"].to_numpy(), table.drop_columns("key")
+
+    def reply(shard: int, block: pa.BinaryScalar) -> bytes:
+        (keys, values), wanted = held(shard), from_block(block)["key"].to_numpy()
+        places = np.searchsorted(keys, wanted)
+        unknown = keys.take(places, mode="clip") != wanted if len(keys) else np.ones(len(wanted), bool)
+        return to_block(values.take(pa.array(places, mask=unknown)))
+
+    for batch in asked:
+        blocks = pa.array(map(reply, batch["shard"].to_pylist(), batch["block"]), pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("block"), "block", blocks)

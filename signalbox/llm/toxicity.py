@@ -1,7 +1,8 @@
 """Toxicity scores from two Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
 Both models cover every word and pair of the examples. They are tables, to which texts are joined by 64-bit hashes.
-Those words and pairs take several times the space of the texts, so they are counted and joined in passes.
+Those words and pairs take several times the space of the texts, so they are counted and joined in passes, and
+are stored and shuffled in blocks of many at a time.
 
 Toxic text is scarce, so for most expressions the two models differ only by chance, and in a plain sum that noise
 drowns the few words that matter. The score therefore weights each expression's likelihood ratio by the probability
@@ -10,16 +11,18 @@ that toxic texts really favour it. That weight grows with every toxic example th
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched, groupby
+from itertools import chain
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from signalbox.llm import batches, near_duplicates, shards
 from signalbox.llm.columns import whole_text
@@ -29,9 +32,17 @@ from signalbox.workspace import StoredParts, short_lived_shuffles, written
 _CLASSES = ("toxic", "ordinary")
 # An expression is a previous and a next word. A word alone follows _ANY, and a text starts and ends with _EDGE.
 _ANY, _EDGE = -1, -2
-_COUNTS = "previous long, next long, toxic long, ordinary long, toxic_texts long, ordinary_texts long"
-_RATIOS = "expression long, log_ratio float, gain float, toxic_texts long, ordinary_texts long"
-_RATIO_BYTES = 12
+_TEXTS = [f"{name}_texts" for name in _CLASSES]
+_FOLLOWERS = [f"{name}_{what}" for name in _CLASSES for what in ("total", "kinds")]
+_CONTINUATIONS = [*_CLASSES, "shared"]
+_WORD_VALUES = [*_FOLLOWERS, *(f"{name}_word" for name in _CLASSES)]
+_CHANCES = ("", "_word", "_backoff")
+# A chunk of counts is two blocks: its distinct words, and its pairs, which name a word by its place among those.
+_CHUNKS = "words binary, pairs binary"
+_CHUNK_ROWS = 1 << 19
+_SLICE_BYTES = 5 << 20
+# The space that a word takes with its counts in a task: in bytes, and as a multiple of what it takes in a block.
+_WORD_BYTES, _WORD_GROWTH = 56, 4
 # Sums of multiples of a power of two are exact, and so the same in any order.
 _GRID = 2.0**-26
 _CALIBRATION_BINS_PER_UNIT = 50
@@ -53,7 +64,7 @@ class ToxicityModel:
     The ``gain`` of a word is its ratio out of context, and that of a pair is what the context adds to it.
     """
 
-    ratios: DataFrame
+    ratios: DataFrame  # stored runs of each expression's key, log_ratio, gain, toxic_texts and ordinary_texts
     unseen: float  # the log ratio of a word that no example has
     prior: float
     training: Training
@@ -70,17 +81,6 @@ class Smoothed(NamedTuple):
     unseen: dict[str, float]  # P(next) of a word that no example has
 
 
-class _Uses(NamedTuple):
-    """Three arrays per distinct expression, by ascending key; then three per expression and text that uses it."""
-
-    keys: np.ndarray
-    previous: np.ndarray
-    next: np.ndarray
-    places: np.ndarray  # of the expression, ascending
-    rows: np.ndarray  # of the text
-    times: np.ndarray
-
-
 def fit(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the ``text`` of all documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
@@ -101,7 +101,7 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     The score follows the weighted ratio, so it may order texts differently. Only ``text`` is read. A text without
     words has a null ratio and the share of toxic examples as its score.
     """
-    means = _per_word(documents, model, log_ratio=F.col("log_ratio"), evidence=_evidence(model))
+    means = _per_word(documents, model, log_ratio=itemgetter("log_ratio"), evidence=_evidence(model))
     logit = model.slope * _spread(means["evidence"], means["words"]) + model.intercept
     # Hashing before the join lets a caller that drops the text shuffle none of it.
     others = documents.drop("log_ratio", "score").alias("documents")
@@ -119,37 +119,23 @@ def kneser_ney(pairs: DataFrame, discount: float) -> Smoothed:
     A class's bigrams back off to its own continuation counts, those to the continuation counts that all
     classes share, and those to the uniform distribution over the words seen and one for all others.
     """
+    columns = pairs.columns
+
+    def chunked(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_chunk, shards.tables(rows))
 
-    def interpolated(seen: Column, level: str, backoff: Column) -> Column:
-        kept = F.greatest(seen - discount, F.lit(0)) + discount * F.col(f"{level}_kinds") * backoff
-        return F.coalesce(F.try_divide(kept, F.col(f"{level}_total")), backoff)
-
-    def totals(*levels: str) -> list[Column]:
-        sums = [F.sum(level).alias(f"{level}_total") for level in levels]
-        return sums + [F.count_if(F.col(level) > 0).alias(f"{level}_kinds") for level in levels]
-
-    uses = {name: F.col(name) for name in _CLASSES} | {"shared": F.greatest(*_CLASSES)}
-    continuations = written(pairs.groupBy("next").agg(*(F.count_if(n > 0).alias(name) for name, n in uses.items())))
-    overall = {name: F.lit(n or 0) for name, n in continuations.agg(*totals(*uses)).first().asDict().items()}
-
-    def out_of_context(words: DataFrame) -> DataFrame:
-        shared = interpolated(F.col("shared"), "shared", 1 / (F.col("shared_kinds") + 1))
-        own = (interpolated(F.col(name), name, shared).alias(name) for name in _CLASSES)
-        return words.withColumns(overall).select("next", *own)
-
-    words = out_of_context(continuations)
-    never = pairs.sparkSession.range(1).select(*(F.lit(0).alias(name) for name in continuations.columns))
-    contexts = written(pairs.groupBy("previous").agg(*totals(*_CLASSES)))
-    lower = words.withColumnsRenamed({name: f"{name}_word" for name in _CLASSES})
-    chances = {name: interpolated(F.col(name), name, F.col(f"{name}_word")) for name in _CLASSES}
-    backoffs = {name: interpolated(F.lit(0), name, F.lit(1.0)) for name in _CLASSES}
-    chances |= {f"{name}_backoff": share for name, share in backoffs.items()}
-    joined = pairs.join(contexts.hint("shuffle_hash"), "previous").join(lower.hint("shuffle_hash"), "next")
+    def smoothed(counts: pa.Table, words: pa.Table) -> pa.Table:
+        return pa.table({name: counts[name] for name in columns} | _chances(counts, words, discount))
+
+    chunks = written(_numbered(pairs.mapInArrow(chunked, _CHUNKS)))
+    words, unseen = _vocabulary(written(_word_counts(chunks)), discount)
+    chances = {name + suffix: F.lit(0.0) for suffix in _CHANCES for name in _CLASSES}
+    schema = pairs.withColumns(chances | {name: F.col(name).cast("long") for name in ("previous", "next")}).schema
     return Smoothed(
-        joined.withColumns(chances),
-        words,
-        contexts.withColumns(backoffs).select("previous", *_CLASSES),
-        out_of_context(never).drop("next").first().asDict(),
+        _with_words(chunks, _word_lookup(written(_word_runs(words))), smoothed, schema),
+        words.where("is_next > 0").selectExpr("key AS next", *(f"{name}_word AS {name}" for name in _CLASSES)),
+        words.where("is_previous > 0").selectExpr("key AS previous", *(f"{c}_backoff AS {c}" for c in _CLASSES)),
+        unseen,
     )
 
 
@@ -158,7 +144,9 @@ def _labelled_texts(documents: DataFrame, labels: DataFrame) -> StoredParts:
     spark, toxic, text_hash = documents.sparkSession, F.col("toxic").cast("int"), F.xxhash64("text")
     usable = labels.where(F.col("doc_id").isNotNull() & toxic.isin(0, 1)).select("doc_id", (toxic == 1).alias("toxic"))
     texts = documents.select("doc_id", whole_text().alias("text"))
-    joined = (texts.where(step.holds(text_hash)).join(usable, "doc_id") for step in shards.passes(spark, _bytes(texts)))
+    # Texts take much less space than their expressions, so fewer passes do.
+    steps = shards.passes(spark, _bytes(documents), most=3)
+    joined = (texts.where(step.holds(text_hash)).join(usable, "doc_id") for step in steps)
     distinct = (part.groupBy("text").agg(F.max("toxic").alias("toxic")) for part in joined)
     return StoredParts(spark, (part.withColumn("doc_id", text_hash) for part in distinct))
 
@@ -180,22 +168,26 @@ def _fitted(examples: DataFrame, training: Training) -> ToxicityModel:
     spark, sizes = examples.sparkSession, dict(examples.groupBy("toxic").count().collect())
     n_toxic, n_ordinary = sizes.get(True, 0), sizes.get(False, 0)
     if not n_toxic or not n_ordinary:
-        nothing = no_rows(spark, _RATIOS)
+        nothing = no_rows(spark, shards.RUNS)
         return ToxicityModel(nothing, 0.0, float(n_toxic > 0), training, intercept=math.inf if n_toxic else -math.inf)
 
     size = _bytes(examples)
     counts = StoredParts(spark, (_counts(examples, step) for step in shards.passes(spark, size)))
-    alone = F.col("previous") == _ANY
-    smoothed = kneser_ney(counts.rows.where(~alone), training.discount)
-    unseen = math.log(smoothed.unseen["toxic"] / smoothed.unseen["ordinary"])
-    # Smoothing a part shuffles about three times as much as counting it, so it takes up to three passes of its own.
-    steps = shards.passes(spark, 3 * min(size, shards.PASS_BYTES))
-    ratios = StoredParts(spark, _ratios(smoothed, counts, unseen, steps)).rows.drop("part")
+    word_counts = StoredParts(spark, [_word_counts(counts.rows)])
+    words, never = _vocabulary(word_counts.rows, training.discount)
+    unseen = math.log(never["toxic"] / never["ordinary"])
+    # While a part is smoothed, its counts and its ratios both take space, so it gets up to two passes of its own.
+    n_steps = len(shards.passes(spark, 2 * min(size, shards.PASS_BYTES)))
+    word_runs = StoredParts(spark, [_word_runs(words)])
+    pairs = _pair_ratios(counts, _word_lookup(word_runs.rows), training.discount, n_steps)
+    ratios = StoredParts(spark, chain([_word_ratios(words, unseen)], pairs), rows_per_file=1).rows.drop("part")
+    word_counts.remove()
+    word_runs.remove()
     return _calibrated(ToxicityModel(ratios, unseen, n_toxic / (n_toxic + n_ordinary), training), examples)
 
 
-def _bytes(texts: DataFrame) -> int:
-    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def _bytes(rows: DataFrame, column: str = "text") -> int:
+    return rows.agg(F.sum(F.octet_length(column))).first()[0] or 0
 
 
 def _expression(previous: Column | np.ndarray | int, following: Column | np.ndarray | int) -> Column | np.ndarray | int:
@@ -205,159 +197,263 @@ def _expression(previous: Column | np.ndarray | int, following: Column | np.ndar
     return previous << 1 ^ following
 
 
-def _occurrences(texts: pa.Array, step: shards.Pass) -> Iterator[list[np.ndarray]]:
-    """Runs of the previous word, the next word and the text of every use of an expression of the pass."""
-    hashes, owners = batches.folded_term_hashes(texts)
-    words, first = hashes.view(np.int64), np.diff(owners, prepend=-1) > 0
+def _occurrences(words: np.ndarray, owners: np.ndarray) -> list[tuple[np.ndarray | int, ...]]:
+    """Runs of the previous word, the next word and the text of every use; an expression's uses are in one run."""
+    first = _changes(owners)
     last = np.roll(first, -1)
     pairs = np.where(first, _EDGE, np.roll(words, 1)), words, owners
-    for kind in (pairs, (_ANY, words, owners), (_ANY, _EDGE, owners[first]), (words[last], _EDGE, owners[last])):
-        keys, *columns = np.broadcast_arrays(_expression(*kind[:2]), *kind)
-        held = np.flatnonzero(step.holds(keys))
-        yield [column[held] for column in columns]
+    return [pairs, (_ANY, words, owners), (_ANY, _EDGE, owners[first]), (words[last], _EDGE, owners[last])]
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, owners = batches.folded_term_hashes(texts)
+    return hashes.view(np.int64), owners.astype(np.int32)
 
 
-def _uses(texts: pa.Array, step: shards.Pass) -> _Uses:
-    previous, following, rows = map(np.concatenate, zip(*_occurrences(texts, step)))
-    keys, places = np.unique(_expression(previous, following), return_inverse=True)
-    one_use = np.empty(len(keys), np.int64)
-    one_use[places] = np.arange(len(places))
-    cells, times = np.unique(places << 32 | rows, return_counts=True)
-    return _Uses(keys, previous[one_use], following[one_use], cells >> 32, cells & 0xFFFFFFFF, times)
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value begins a run of equal ones."""
+    return np.append(True, values[1:] != values[:-1])[: len(values)]
 
 
 def _counts(examples: DataFrame, step: shards.Pass) -> DataFrame:
-    """Per expression of the pass and class, the number of its uses and that of the texts that use it."""
+    """In chunks, per expression of the pass and class: the number of its uses and that of the texts that use it."""
 
     def count(batch: pa.RecordBatch) -> pa.Table:
-        uses = _uses(batch["text"], step)
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[uses.rows]
-        columns = {"previous": uses.previous, "next": uses.next}
-        for suffix, times in (("", uses.times), ("_texts", 1)):
+        kinds = (np.broadcast_arrays(*kind) for kind in _occurrences(*_words(batch["text"])))
+        previous, following, rows = map(np.concatenate, zip(*kinds))
+        keys = _expression(previous, following)
+        held = np.flatnonzero(step.holds(keys) & (following != _EDGE))
+        held = held[shards.ascending(keys[held])]
+        keys, rows = keys[held], rows[held]
+        starts, first_use = np.flatnonzero(_changes(keys)), _changes(keys) | _changes(rows)
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
+        columns = {"previous": previous[held[starts]], "next": following[held[starts]]}
+        for suffix, counted in (("", True), ("_texts", first_use)):
             for name, own in zip(_CLASSES, (toxic, ~toxic)):
-                columns[name + suffix] = np.bincount(uses.places, own * times).astype(np.int64)
-        counted = uses.next != _EDGE
-        return step.packed(uses.keys[counted], pa.table(columns).filter(counted))
+                columns[name + suffix] = _run_sums(own & counted, starts).astype(np.int32)
+        return step.packed(keys[starts], pa.table(columns))
 
     def add_up(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := list(shards.unpacked(blocks)):
-            names = parts[0].column_names
-            groups = pa.concat_tables(parts).group_by(names[:2], use_threads=False)
-            totals = groups.aggregate([(name, "sum") for name in names[2:]]).rename_columns(names)
-            yield from totals.sort_by("previous").to_batches(1 << 16)
+            rows = pa.concat_tables(parts)
+            keys = _expression(rows["previous"].to_numpy(), rows["next"].to_numpy())
+            yield from map(_chunk, _totals(rows, keys, ["previous", "next"]).to_batches(_CHUNK_ROWS))
 
-    return step.gathered(batches.map_slices(examples, count, shards.BLOCKS)).mapInArrow(add_up, _COUNTS)
+    return _numbered(step.gathered(batches.map_slices(examples, count, shards.BLOCKS)).mapInArrow(add_up, _CHUNKS))
 
 
-def _ratios(smoothed: Smoothed, counts: StoredParts, unseen: float, steps: list[shards.Pass]) -> Iterator[DataFrame]:
-    """The ratios of the words, then those of the pairs in each part of ``counts``, which they replace.
+def _run_sums(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(counts, starts, dtype=np.int64)
 
-    A word is charged as if the pair after it were unseen; a known pair, or the end of the text, refunds that.
-    """
 
-    def entries(rows: DataFrame, previous: Column, following: Column, log_ratio: Column, gain: Column) -> DataFrame:
-        return rows.select(
-            _expression(previous, following).alias("expression"),
-            log_ratio.cast("float").alias("log_ratio"),
-            gain.cast("float").alias("gain"),
-            *(F.coalesce(f"{name}_texts", F.lit(0)).alias(f"{name}_texts") for name in _CLASSES),
-        )
-
-    ratio, word, backoff = _log_ratio(), F.col("next"), F.coalesce("backoff", F.lit(0))
-    backoffs = smoothed.backoffs.select(F.col("previous").alias("next"), ratio.alias("backoff"))
-    unigrams = counts.rows.where(F.col("previous") == _ANY)
-    words = smoothed.words.join(unigrams.drop(*_CLASSES), "next").join(backoffs, "next", "full")
-    charges = entries(words, F.lit(_ANY), word, F.coalesce(ratio - unseen, F.lit(0)) + backoff, ratio)
-    yield charges.union(entries(words, word, F.lit(_EDGE), -backoff, F.lit(0)))
-    added = ratio - _log_ratio("_word")
-    for part in counts.drain():
-        for step in steps:
-            pairs = smoothed.pairs.where((F.col("part") == part) & step.holds(word))
-            yield entries(pairs, F.col("previous"), word, added - _log_ratio("_backoff"), added)
+def _totals(rows: pa.Table, keys: np.ndarray, names: list[str]) -> pa.Table:
+    """By ascending key: the columns ``names``, which it stands for, and the sums of the others."""
+    order = shards.ascending(keys)
+    starts = np.flatnonzero(_changes(keys[order]))
+    sums = {name: _run_sums(rows[name].to_numpy()[order], starts) for name in rows.drop_columns(names).column_names}
+    return pa.table({name: rows[name].to_numpy()[order[starts]] for name in names} | sums)
+
+
+def _chunk(counts: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
+    words = np.concatenate([counts["previous"].to_numpy(), counts["next"].to_numpy()], dtype=np.int64)
+    order, places = shards.ascending(words), np.empty(len(words), np.int32)
+    first = _changes(words := words[order])
+    places[order] = np.cumsum(first) - 1
+    pairs = dict(zip(counts.column_names, counts.columns)) | dict(zip(("previous", "next"), np.split(places, 2)))
+    blocks = {"words": {"key": words[first]}, "pairs": pairs}
+    return pa.record_batch({name: [shards.to_block(pa.table(columns))] for name, columns in blocks.items()})
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("number", F.monotonically_increasing_id())
+
+
+def _word_counts(chunks: DataFrame) -> DataFrame:
+    """Per ``key`` of a word: how many kinds of words precede it, what follows it, and how many texts use it."""
+    (step,) = shards.passes(chunks.sparkSession, _WORD_GROWTH * _bytes(chunks, "words"), most=1)
+    names = ["key", "is_previous", "is_next", *_CONTINUATIONS, *_FOLLOWERS, *_TEXTS]
+
+    def count(words: pa.BinaryScalar, pairs: pa.BinaryScalar) -> pa.Table:
+        keys, rows = shards.from_block(words)["key"].to_numpy(), shards.from_block(pairs)
+        previous, following = (rows[name].to_numpy().astype(np.intp) for name in ("previous", "next"))
+        paired = keys[previous] != _ANY
+        uses = {name: rows[name].to_numpy() * paired for name in _CLASSES}
+        sums = {"is_previous": (previous, paired), "is_next": (following, paired)}
+        sums["shared"] = following, sum(uses.values()) > 0
+        for (name, n), texts in zip(uses.items(), _TEXTS):
+            sums |= {name: (following, n > 0), f"{name}_total": (previous, n), f"{name}_kinds": (previous, n > 0)}
+            sums[texts] = following, ~paired * (rows[texts].to_numpy() if texts in rows.column_names else 0)
+        columns = {name: np.bincount(*sums[name], len(keys)).astype(np.int64) for name in names[1:]}
+        return step.packed(keys, pa.table({"key": keys} | columns))
+
+    def count_all(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for blocks in map(count, batch["words"], batch["pairs"]):
+                yield from blocks.to_batches()
+
+    def add_up(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(shards.unpacked(blocks)):
+            rows = pa.concat_tables(parts)
+            yield from _totals(rows, rows["key"].to_numpy(), ["key"]).to_batches(1 << 16)
+
+    blocks = step.gathered(chunks.mapInArrow(count_all, shards.BLOCKS))
+    return blocks.mapInArrow(add_up, ", ".join(f"{name} long" for name in names)).where(F.col("key") != _ANY)
+
+
+def _vocabulary(counts: DataFrame, discount: float) -> tuple[DataFrame, dict[str, float]]:
+    """The words' counts with ``<class>_word`` and ``<class>_backoff``, and the probabilities of an unseen word."""
+    totals = [F.sum(level).alias(f"{level}_total") for level in _CONTINUATIONS]
+    kinds = [F.count_if(F.col(level) > 0).alias(f"{level}_kinds") for level in _CONTINUATIONS]
+    overall = {name: F.lit(n or 0) for name, n in counts.agg(*totals, *kinds).first().asDict().items()}
+
+    def interpolated(seen: Column, level: str, backoff: Column, of: Callable[[str], Column] = overall.get) -> Column:
+        kept = F.greatest(seen - discount, F.lit(0)) + discount * of(f"{level}_kinds") * backoff
+        return F.coalesce(F.try_divide(kept, of(f"{level}_total")), backoff)
+
+    shared = interpolated(F.col("shared"), "shared", 1 / (overall["shared_kinds"] + 1))
+    own = {name: interpolated(F.col(name), name, shared) for name in _CLASSES}
+    chances = {f"{name}_word": own[name] for name in _CLASSES}
+    chances |= {f"{name}_backoff": interpolated(F.lit(0), name, F.lit(1.0), F.col) for name in _CLASSES}
+    never = counts.sparkSession.range(1).select(*(F.lit(0).alias(name) for name in _CONTINUATIONS))
+    return counts.withColumns(chances), never.select(*(own[name].alias(name) for name in _CLASSES)).first().asDict()
+
 
+def _word_runs(words: DataFrame) -> DataFrame:
+    columns = (F.col(name).cast("double") for name in _WORD_VALUES)
+    return shards.in_runs(words.select("key", *columns), _WORD_BYTES * words.count())
 
-def _log_ratio(suffix: str = "") -> Column:
-    return F.log(F.col(f"toxic{suffix}") / F.col(f"ordinary{suffix}"))
 
+def _word_lookup(runs: DataFrame) -> shards.Lookup:
+    return shards.Lookup(runs, _WORD_GROWTH * _bytes(runs, "block"), {name: itemgetter(name) for name in _WORD_VALUES})
 
-def _evidence(model: ToxicityModel, without: str | None = None) -> Column:
+
+def _with_words(
+    chunks: DataFrame, table: shards.Lookup, finish: Callable[[pa.Table, pa.Table], pa.Table], schema: str | StructType
+) -> DataFrame:
+    """Per chunk, ``finish`` of its pairs and of its words with their ``key`` and the columns of ``table``."""
+    layout = table.layout
+
+    def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for number, words, pairs in zip(batch["number"].to_pylist(), batch["words"], batch["pairs"]):
+                keys = shards.from_block(words)["key"].to_numpy()
+                yield from shards.requests(layout, number, keys, [words.as_py(), pairs.as_py()]).to_batches()
+
+    def finished(values: pa.Table, words: pa.Table, pairs: pa.Table) -> pa.Table:
+        return finish(pairs, values.append_column("key", words["key"]))
+
+    return table.answered(chunks.mapInArrow(ask, shards.REQUESTS), finished, schema)
+
+
+def _chances(pairs: pa.Table, words: pa.Table, discount: float) -> dict[str, np.ndarray]:
+    """The hashes of each pair's words, and per class P(next | previous), P(next) and the backoff of ``previous``."""
+    previous, following = (pairs[name].to_numpy().astype(np.intp) for name in ("previous", "next"))
+    known = {name: words[name].to_numpy() for name in words.column_names}
+    chances = {"previous": known["key"][previous], "next": known["key"][following]}
+    for name in _CLASSES:
+        total, spared = known[f"{name}_total"][previous], discount * known[f"{name}_kinds"][previous]
+        word = chances[f"{name}_word"] = known[f"{name}_word"][following]
+        kept = np.maximum(pairs[name].to_numpy() - discount, 0) + spared * word
+        chances[name] = np.divide(kept, total, out=word.copy(), where=total > 0)
+        chances[f"{name}_backoff"] = np.divide(spared, total, out=np.ones(len(total)), where=total > 0)
+    return chances
+
+
+def _word_ratios(words: DataFrame, unseen: float) -> DataFrame:
+    """A word is charged as if the pair after it were unseen; a known pair, or the end of the text, refunds that."""
+
+    def entries(previous: Column, following: Column, log_ratio: Column, gain: Column) -> DataFrame:
+        key = _expression(previous, following).alias("key")
+        return words.select(key, log_ratio.cast("float").alias("log_ratio"), gain.cast("float").alias("gain"), *_TEXTS)
+
+    ratio, backoff = (F.log(F.col(f"toxic_{kind}") / F.col(f"ordinary_{kind}")) for kind in ("word", "backoff"))
+    ratio, word = F.when(F.col("is_next") > 0, ratio), F.col("key")
+    charges = entries(F.lit(_ANY), word, F.coalesce(ratio - unseen, F.lit(0)) + backoff, F.coalesce(ratio, F.lit(0)))
+    return shards.in_runs(charges.union(entries(word, F.lit(_EDGE), -backoff, F.lit(0))), _WORD_BYTES * words.count())
+
+
+def _pair_ratios(counts: StoredParts, table: shards.Lookup, discount: float, n_steps: int) -> Iterator[DataFrame]:
+    """The ratios of the pairs in each part of ``counts``, which they replace."""
+
+    def ratios(pairs: pa.Table, words: pa.Table) -> pa.Table:
+        chances = _chances(pairs, words, discount)
+        ratio, word, backoff = (np.log(chances[f"toxic{kind}"] / chances[f"ordinary{kind}"]) for kind in _CHANCES)
+        added, keys = ratio - word, _expression(chances["previous"], chances["next"])
+        columns = {"key": keys, "log_ratio": (added - backoff).astype(np.float32), "gain": added.astype(np.float32)}
+        columns |= {name: pairs[name] for name in _TEXTS}
+        return shards.run(pa.table(columns).filter(chances["previous"] != _ANY))
+
+    for part in counts.drain():
+        for step in range(n_steps):
+            chunks = counts.rows.where((F.col("part") == part) & (F.col("number") % n_steps == step))
+            yield _with_words(chunks, table, ratios, shards.RUNS)
+
+
+def _evidence(model: ToxicityModel, without: str | None = None) -> Callable[[pa.Table], np.ndarray]:
     """An expression's gain times the posterior probability that toxic texts favour it.
 
     Either they use it as often as ordinary texts or ``min_lift`` squared times as often, so that ``min_lift`` lies
     midway. One text of the class ``without`` is left out, for an example must not vouch for its own expressions.
     """
-    toxic, ordinary = (F.col(f"{name}_texts") - int(name == without) for name in _CLASSES)
-    lift = model.training.min_lift**2
-    log_odds = toxic * math.log(lift) - (toxic + ordinary) * math.log1p(model.prior * (lift - 1))
-    return F.col("gain") / (1 + F.exp(-log_odds) / model.training.prior_odds)
-
-
-def _per_word(documents: DataFrame, model: ToxicityModel, **terms: Column) -> DataFrame:
-    """Per ``text_hash`` of a text with ``words``, their number and each term's sum over the text divided by it."""
-    spark, key, names = documents.sparkSession, F.col("expression"), list(terms)
-    texts = documents.select(whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    rounded = [F.coalesce(F.rint(term / _GRID) * _GRID, F.lit(0)).alias(name) for name, term in terms.items()]
-    summed = ["words", "copies", *names]
-    schema = ", ".join(["text_hash long", *(f"{name} double" for name in summed)])
-
-    def sums(step: shards.Pass) -> DataFrame:
-        rates = model.ratios.where(step.holds(key)).select(key.alias("key"), *rounded)
-        rates = rates.mapInArrow(partial(_packed_rates, step), shards.BLOCKS)
-        postings = batches.map_slices(texts, partial(_postings, step), shards.BLOCKS)
-        blocks = rates.withColumn("turn", F.lit(0)).union(postings.withColumn("turn", F.lit(1)))
-        rated = step.gathered(blocks).sortWithinPartitions("turn").mapInArrow(partial(_rated, names), schema)
-        return rated.groupBy("text_hash").agg(*(F.sum(name).alias(name) for name in summed))
-
-    size, words = _bytes(texts) + _RATIO_BYTES * model.ratios.count(), F.sum("words")
-    means = ((F.sum(name) / words).alias(name) for name in names)
+    lift, prior, prior_odds = model.training.min_lift**2, model.prior, model.training.prior_odds
+
+    def evidence(ratios: pa.Table) -> np.ndarray:
+        toxic, ordinary = (ratios[f"{name}_texts"].to_numpy() - int(name == without) for name in _CLASSES)
+        log_odds = toxic * math.log(lift) - (toxic + ordinary) * math.log1p(prior * (lift - 1))
+        with np.errstate(over="ignore"):
+            return ratios["gain"].to_numpy() / (1 + np.exp(-log_odds) / prior_odds)
+
+    return evidence
+
+
+def _per_word(documents: DataFrame, model: ToxicityModel, **terms: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """Per ``text_hash`` of a text with ``words``, their number and each term's sum over the text divided by it.
+
+    A pass takes a share of the texts. The rates come back to a text's slice, so it is split once and summed once.
+    """
+    spark, rates = documents.sparkSession, {name: partial(_on_grid, term) for name, term in terms.items()}
+    schema = ", ".join(["text_hash long", *(f"{name} double" for name in ("words", *terms))])
+    steps = shards.passes(spark, size := _bytes(documents))
+    table = shards.Lookup(model.ratios, max(size // len(steps), _bytes(model.ratios, "block")), rates)
+
+    def means(step: shards.Pass) -> DataFrame:
+        texts = documents.where(step.holds(F.xxhash64("text"))).select(whole_text().alias("text"))
+        # In a fixed order, a task that is run again cuts the same slices and gives them the same numbers.
+        texts = _numbered(texts.withColumn("text_hash", F.xxhash64("text")).sortWithinPartitions("text_hash"))
+        sent = batches.map_slices(texts, partial(_requests, table.layout), shards.REQUESTS, _SLICE_BYTES)
+        return table.answered(sent, _text_means, schema)
+
     with short_lived_shuffles(spark):
-        parts = StoredParts(spark, map(sums, shards.passes(spark, size)))
-        per_text = written(parts.rows.groupBy("text_hash").agg((words / F.sum("copies")).alias("words"), *means))
+        parts = StoredParts(spark, map(means, steps))
+        per_text = written(parts.rows.drop("part").dropDuplicates(["text_hash"]))
     parts.remove()
     return per_text
 
 
-def _packed_rates(step: shards.Pass, rates: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for several in batched(rates, 32):
-        rows = pa.Table.from_batches(several)
-        rows = rows.take(np.argsort(rows["key"].to_numpy()))
-        yield from step.packed(rows["key"].to_numpy(), rows).to_batches()
-
-
-def _postings(step: shards.Pass, batch: pa.RecordBatch) -> pa.Table:
-    """Blocks with one row per expression of a slice, however common it is: the texts that use it, and how often."""
-    uses = _uses(batch["text"], step)
-    lists = partial(batches.list_array, np.bincount(uses.places))
-    columns = {"key": uses.keys, "is_word": (uses.previous == _ANY) & (uses.next != _EDGE)}
-    columns |= {"texts": lists(batch["text_hash"].take(uses.rows)), "times": lists(uses.times)}
-    return step.packed(uses.keys, pa.table(columns))
-
-
-def _rated(names: list[str], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's sums within one shard. Its rates come first and are held; its postings pass by block by block."""
-    keys, rates = np.empty(0, np.int64), dict.fromkeys(names, np.empty(0))
-    for are_postings, tables in groupby(shards.unpacked(blocks), lambda rows: "texts" in rows.column_names):
-        if are_postings:
-            yield from (_text_sums(postings, keys, rates) for postings in tables)
-        else:
-            rows = pa.concat_tables(tables)
-            rows = rows.take(np.argsort(rows["key"].to_numpy()))
-            keys, rates = rows["key"].to_numpy(), {name: rows[name].to_numpy() for name in names}
-
-
-def _text_sums(postings: pa.Table, keys: np.ndarray, rates: dict[str, np.ndarray]) -> pa.RecordBatch:
-    wanted, texts = postings["key"].to_numpy(), postings["texts"].combine_chunks()
-    found = np.searchsorted(keys, wanted)
-    known = found < len(keys)
-    known[known] = keys[found[known]] == wanted[known]
-    values = {"words": postings["is_word"].to_numpy(), "copies": wanted == _expression(_ANY, _EDGE)}
-    for name, rate in rates.items():
-        values[name] = np.zeros(len(wanted))
-        values[name][known] = rate[found[known]]
-    users, places = texts.flatten().dictionary_encode(), texts.value_parent_indices().to_numpy()
-    rows, times = users.indices.to_numpy(), postings["times"].combine_chunks().flatten().to_numpy()
-    sums = {name: np.bincount(rows, value[places] * times) for name, value in values.items()}
-    return pa.record_batch({"text_hash": users.dictionary} | sums)
+def _on_grid(term: Callable[[pa.Table], np.ndarray], ratios: pa.Table) -> np.ndarray:
+    return np.rint(np.asarray(term(ratios), float) / _GRID) * _GRID
+
+
+def _requests(layout: shards.Pass, batch: pa.RecordBatch) -> pa.Table:
+    """Ask for each expression of a slice once, however common it is. The notes say which texts use it."""
+    words, owners = _words(batch["text"])
+    kinds = [np.broadcast_arrays(_expression(*kind), rows) for *kind, rows in _occurrences(words, owners)]
+    keys, rows = map(np.concatenate, zip(*kinds))
+    order = shards.ascending(keys)
+    first = _changes(keys := keys[order])
+    texts = {"text_hash": batch["text_hash"], "words": np.bincount(owners, minlength=len(batch)).astype(float)}
+    notes = [shards.to_block(pa.table(note)) for note in (texts, {"row": rows[order], "first": first})]
+    return shards.requests(layout, batch["number"][0].as_py(), keys[np.flatnonzero(first)], notes)
+
+
+def _text_means(rates: pa.Table, texts: pa.Table, uses: pa.Table) -> pa.Table:
+    """The ``texts`` of a slice that have words, with the mean per word of each of their expressions' ``rates``."""
+    rows, places = uses["row"].to_numpy().astype(np.intp), np.cumsum(uses["first"].to_numpy()) - 1
+    words = texts["words"].to_numpy()
+    for name in rates.column_names:
+        sums = np.bincount(rows, rates[name].fill_null(0).to_numpy()[places], len(texts))
+        texts = texts.append_column(name, pa.array(sums / np.maximum(words, 1)))
+    return texts.filter(words > 0)
 
 
 def _spread(mean: Column, words: Column) -> Column:

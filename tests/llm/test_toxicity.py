@@ -161,6 +161,43 @@ def test_passes_change_no_score_and_leave_neither_examples_nor_counts_behind(spa
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
 
 
+def test_a_text_is_split_and_summed_once_however_many_shards_and_passes(spark, monkeypatch):
+    rng = random.Random(9)
+    # "blorg" is a made-up insult.
+    texts = [f"{prose(rng, 40)} {'blorg' if n % 4 == 0 else ''}" for n in range(1000)]
+    rows = frame(spark, "documents", enumerate(texts))
+    model = toxicity.fit(rows, frame(spark, "labels", [(n, 1, int(n % 4 == 0)) for n in range(60)]))
+    at_once = by_id(toxicity.score(rows, model))
+    split, made = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    map_in_arrow = type(rows).mapInArrow
+
+    def counted(parts, total):
+        for part in parts:
+            total.add(len(part))
+            yield part
+
+    def counting(source, function, schema):
+        has_text = "text" in source.columns
+        return map_in_arrow(
+            source, lambda parts: counted(function(counted(parts, split) if has_text else parts), made), schema
+        )
+
+    monkeypatch.setattr(type(rows), "mapInArrow", counting)
+    monkeypatch.setattr(shards, "task_count", lambda *_: 12)
+    monkeypatch.setattr(shards, "PASS_BYTES", 1)
+    monkeypatch.setattr(shards, "MAX_PASSES", 2)
+    assert by_id(toxicity.score(rows, model)) == at_once
+    assert made.value <= len(texts)
+    assert split.value == len(texts)
+
+
+def test_keys_that_differ_only_in_their_low_bits_are_sorted_stably():
+    rng = np.random.default_rng(0)
+    keys = rng.choice([-(2**63), -8, 0, 2**63 - 8], 1000) + rng.integers(0, 8, 1000)
+    for some in (keys[:0], keys[:1], keys):
+        assert np.array_equal(shards.ascending(some), np.argsort(some, kind="stable"))
+
+
 def test_every_key_is_in_one_block_and_takes_less_than_its_own_size(spark):
     steps = shards.passes(spark, 10**9)
     drawn = np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)
