@@ -87,12 +87,23 @@ def requests(layout: Pass, sender: int, keys: np.ndarray, notes: list[bytes]) ->
 
     No two senders may have the same number, and a task that is run again must repeat its requests.
     """
-    blocks = layout.packed(keys, pa.table({"key": keys}))
+    blocks = layout.packed(keys, wanted := pa.table({"key": keys}))
+    if not len(keys):
+        # The notes still need a block to travel with.
+        blocks = pa.table({"shard": [sender % layout.shards], "block": [to_block(wanted)]}, schema=blocks.schema)
     carrier = zlib.crc32(str(sender).encode()) % max(len(blocks), 1)
     carried = pa.array([notes if number == carrier else [] for number in range(len(blocks))], pa.list_(pa.binary()))
     return blocks.append_column("sender", pa.array(np.full(len(blocks), sender))).append_column("notes", carried)
 
 
+def values_of(table: pa.Table, wanted: np.ndarray) -> pa.Table:
+    """Inside a task: per ``wanted`` key, the other columns of ``table``, whose ``key`` ascends; null if unknown."""
+    keys = table["key"].to_numpy()
+    places = np.searchsorted(keys, wanted)
+    unknown = keys.take(places, mode="clip") != wanted if len(keys) else np.ones(len(wanted), bool)
+    return table.drop_columns("key").take(pa.array(places, mask=unknown))
+
+
 def passes(spark: SparkSession, size: int, most: int = MAX_PASSES) -> list[Pass]:
     """At ``most`` so many passes that hold every key once, for an input of about ``size`` bytes."""
     count = min(max(math.ceil(size / PASS_BYTES), 1), most, MAX_PASSES)
@@ -188,18 +199,14 @@ def _replies(
     edges = [*layout.lows(), layout.high + 1]
 
     @lru_cache(maxsize=1)
-    def held(shard: int) -> tuple[np.ndarray, pa.Table]:
+    def held(shard: int) -> pa.Table:
         parts = [pa.table({"key": np.empty(0, np.int64)} | dict.fromkeys(columns, np.empty(0)))]
         for rows in _stored_between(files, edges[shard], edges[shard + 1] - 1):
             parts.append(pa.table({"key": rows["key"]} | {name: column(rows) for name, column in columns.items()}))
-        table = _by_key(pa.concat_tables(parts))
-        return table["key"].to_numpy(), table.drop_columns("key")
+        return _by_key(pa.concat_tables(parts))
 
     def reply(shard: int, block: pa.BinaryScalar) -> bytes:
-        (keys, values), wanted = held(shard), from_block(block)["key"].to_numpy()
-        places = np.searchsorted(keys, wanted)
-        unknown = keys.take(places, mode="clip") != wanted if len(keys) else np.ones(len(wanted), bool)
-        return to_block(values.take(pa.array(places, mask=unknown)))
+        return to_block(values_of(held(shard), from_block(block)["key"].to_numpy()))
 
     for batch in asked:
         blocks = pa.array(map(reply, batch["shard"].to_pylist(), batch["block"]), pa.binary())

@@ -2,7 +2,7 @@
 
 Both models cover every word and pair of the examples. They are tables, to which texts are joined by 64-bit hashes.
 Those words and pairs take several times the space of the texts, so they are counted and joined in passes, and
-are stored and shuffled in blocks of many at a time.
+are stored and shuffled in blocks of many at a time. A fixed number of the commonest is broadcast for scoring.
 
 Toxic text is scarce, so for most expressions the two models differ only by chance, and in a plain sum that noise
 drowns the few words that matter. The score therefore weights each expression's likelihood ratio by the probability
@@ -20,7 +20,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +30,9 @@ from signalbox.llm.columns import whole_text
 from signalbox.sources.folders import no_rows
 from signalbox.workspace import StoredParts, short_lived_shuffles, written
 
+# With a key and two rates each, so many expressions stay below Spark's usual limit of 10 MB for a broadcast.
+MAX_COMMON = 400_000
+
 _CLASSES = ("toxic", "ordinary")
 # An expression is a previous and a next word. A word alone follows _ANY, and a text starts and ends with _EDGE.
 _ANY, _EDGE = -1, -2
@@ -37,6 +41,7 @@ _FOLLOWERS = [f"{name}_{what}" for name in _CLASSES for what in ("total", "kinds
 _CONTINUATIONS = [*_CLASSES, "shared"]
 _WORD_VALUES = [*_FOLLOWERS, *(f"{name}_word" for name in _CLASSES)]
 _CHANCES = ("", "_word", "_backoff")
+_RATIOS = "key long, log_ratio float, gain float, toxic_texts long, ordinary_texts long"
 # A chunk of counts is two blocks: its distinct words, and its pairs, which name a word by its place among those.
 _CHUNKS = "words binary, pairs binary"
 _CHUNK_ROWS = 1 << 19
@@ -65,6 +70,7 @@ class ToxicityModel:
     """
 
     ratios: DataFrame  # stored runs of each expression's key, log_ratio, gain, toxic_texts and ordinary_texts
+    common: pa.Table  # the rows of ``ratios`` that most examples use, by ascending key; no score depends on which
     unseen: float  # the log ratio of a word that no example has
     prior: float
     training: Training
@@ -168,8 +174,8 @@ def _fitted(examples: DataFrame, training: Training) -> ToxicityModel:
     spark, sizes = examples.sparkSession, dict(examples.groupBy("toxic").count().collect())
     n_toxic, n_ordinary = sizes.get(True, 0), sizes.get(False, 0)
     if not n_toxic or not n_ordinary:
-        nothing = no_rows(spark, shards.RUNS)
-        return ToxicityModel(nothing, 0.0, float(n_toxic > 0), training, intercept=math.inf if n_toxic else -math.inf)
+        nothing, intercept = no_rows(spark, shards.RUNS), math.inf if n_toxic else -math.inf
+        return ToxicityModel(nothing, _commonest(nothing), 0.0, float(n_toxic > 0), training, intercept=intercept)
 
     size = _bytes(examples)
     counts = StoredParts(spark, (_counts(examples, step) for step in shards.passes(spark, size)))
@@ -183,7 +189,8 @@ def _fitted(examples: DataFrame, training: Training) -> ToxicityModel:
     ratios = StoredParts(spark, chain([_word_ratios(words, unseen)], pairs), rows_per_file=1).rows.drop("part")
     word_counts.remove()
     word_runs.remove()
-    return _calibrated(ToxicityModel(ratios, unseen, n_toxic / (n_toxic + n_ordinary), training), examples)
+    model = ToxicityModel(ratios, _commonest(ratios), unseen, n_toxic / (n_toxic + n_ordinary), training)
+    return _calibrated(model, examples)
 
 
 def _bytes(rows: DataFrame, column: str = "text") -> int:
@@ -389,6 +396,29 @@ def _pair_ratios(counts: StoredParts, table: shards.Lookup, discount: float, n_s
             yield _with_words(chunks, table, ratios, shards.RUNS)
 
 
+def _commonest(ratios: DataFrame) -> pa.Table:
+    """The expressions that most examples use, at most ``MAX_COMMON``."""
+
+    def levels(rows: pa.Table) -> np.ndarray:
+        """The number of texts in steps of one percent, of which there are a few thousand at most. Keys break ties."""
+        texts = sum(rows[name].to_numpy() for name in _TEXTS) + rows["key"].to_numpy() % 100 / 100
+        return (100 * np.log1p(texts)).astype(np.int64)
+
+    def histogram(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in shards.unpacked(runs):
+            yield pa.record_batch(list(np.unique(levels(rows), return_counts=True)), ["level", "size"])
+
+    sizes = ratios.mapInArrow(histogram, "level long, size long").groupBy("level").agg(F.sum("size").alias("size"))
+    ranked = sizes.withColumn("reached", F.sum("size").over(Window.orderBy(F.desc("level"))))
+    too_low = ranked.where(F.col("reached") > MAX_COMMON).agg(F.coalesce(F.max("level"), F.lit(-1))).first()[0]
+
+    def common(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in shards.unpacked(runs):
+            yield from rows.filter(levels(rows) > too_low).to_batches()
+
+    return ratios.mapInArrow(common, _RATIOS).toArrow().sort_by("key")
+
+
 def _evidence(model: ToxicityModel, without: str | None = None) -> Callable[[pa.Table], np.ndarray]:
     """An expression's gain times the posterior probability that toxic texts favour it.
 
@@ -415,18 +445,21 @@ def _per_word(documents: DataFrame, model: ToxicityModel, **terms: Callable[[pa.
     schema = ", ".join(["text_hash long", *(f"{name} double" for name in ("words", *terms))])
     steps = shards.passes(spark, size := _bytes(documents))
     table = shards.Lookup(model.ratios, max(size // len(steps), _bytes(model.ratios, "block")), rates)
+    common_rates = {name: rate(model.common) for name, rate in rates.items()}
+    common = spark.sparkContext.broadcast(pa.table({"key": model.common["key"]} | common_rates))
 
     def means(step: shards.Pass) -> DataFrame:
         texts = documents.where(step.holds(F.xxhash64("text"))).select(whole_text().alias("text"))
         # In a fixed order, a task that is run again cuts the same slices and gives them the same numbers.
         texts = _numbered(texts.withColumn("text_hash", F.xxhash64("text")).sortWithinPartitions("text_hash"))
-        sent = batches.map_slices(texts, partial(_requests, table.layout), shards.REQUESTS, _SLICE_BYTES)
+        sent = batches.map_slices(texts, partial(_requests, table.layout, common), shards.REQUESTS, _SLICE_BYTES)
         return table.answered(sent, _text_means, schema)
 
     with short_lived_shuffles(spark):
         parts = StoredParts(spark, map(means, steps))
         per_text = written(parts.rows.drop("part").dropDuplicates(["text_hash"]))
     parts.remove()
+    common.destroy()
     return per_text
 
 
@@ -434,26 +467,49 @@ def _on_grid(term: Callable[[pa.Table], np.ndarray], ratios: pa.Table) -> np.nda
     return np.rint(np.asarray(term(ratios), float) / _GRID) * _GRID
 
 
-def _requests(layout: shards.Pass, batch: pa.RecordBatch) -> pa.Table:
-    """Ask for each expression of a slice once, however common it is. The notes say which texts use it."""
-    words, owners = _words(batch["text"])
+def _uses(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The expression and the text of every use, and each text's number of words."""
+    words, owners = _words(texts)
     kinds = [np.broadcast_arrays(_expression(*kind), rows) for *kind, rows in _occurrences(words, owners)]
-    keys, rows = map(np.concatenate, zip(*kinds))
+    return *map(np.concatenate, zip(*kinds)), np.bincount(owners, minlength=len(texts)).astype(float)
+
+
+def _distinct_uses(texts: pa.Array) -> tuple[np.ndarray, pa.Table, np.ndarray]:
+    """Like :func:`_uses`, but with ascending distinct expressions. A use has its ``row`` and may be their ``first``."""
+    keys, rows, words = _uses(texts)
     order = shards.ascending(keys)
     first = _changes(keys := keys[order])
-    texts = {"text_hash": batch["text_hash"], "words": np.bincount(owners, minlength=len(batch)).astype(float)}
-    notes = [shards.to_block(pa.table(note)) for note in (texts, {"row": rows[order], "first": first})]
-    return shards.requests(layout, batch["number"][0].as_py(), keys[np.flatnonzero(first)], notes)
+    return keys[np.flatnonzero(first)], pa.table({"row": rows[order], "first": first}), words
+
+
+def _places(uses: pa.Table) -> np.ndarray:
+    """Per use, the place of its expression among the distinct ones."""
+    return np.cumsum(uses["first"].to_numpy()) - 1
+
+
+def _text_sums(rates: pa.Table, uses: pa.Table, n_texts: int) -> dict[str, np.ndarray]:
+    rows, places = uses["row"].to_numpy().astype(np.intp), _places(uses)
+    return {c: np.bincount(rows, rates[c].fill_null(0).to_numpy()[places], n_texts) for c in rates.column_names}
+
+
+def _requests(layout: shards.Pass, common: Broadcast, batch: pa.RecordBatch) -> pa.Table:
+    """Sum the rates of a slice's ``common`` expressions, and ask for each other one once.
+
+    The notes hold those sums and say which texts use the others.
+    """
+    keys, uses, words = _distinct_uses(batch["text"])
+    rates = shards.values_of(common.value, keys)
+    rare = rates[0].is_null().to_numpy()
+    texts = pa.table({"text_hash": batch["text_hash"], "words": words} | _text_sums(rates, uses, len(batch)))
+    notes = [shards.to_block(note) for note in (texts, uses.filter(rare[_places(uses)]))]
+    return shards.requests(layout, batch["number"][0].as_py(), keys[rare], notes)
 
 
 def _text_means(rates: pa.Table, texts: pa.Table, uses: pa.Table) -> pa.Table:
-    """The ``texts`` of a slice that have words, with the mean per word of each of their expressions' ``rates``."""
-    rows, places = uses["row"].to_numpy().astype(np.intp), np.cumsum(uses["first"].to_numpy()) - 1
-    words = texts["words"].to_numpy()
-    for name in rates.column_names:
-        sums = np.bincount(rows, rates[name].fill_null(0).to_numpy()[places], len(texts))
-        texts = texts.append_column(name, pa.array(sums / np.maximum(words, 1)))
-    return texts.filter(words > 0)
+    """The ``texts`` of a slice that have words, their sums completed by the ``rates`` asked for and taken per word."""
+    words, sums = texts["words"].to_numpy(), _text_sums(rates, uses, len(texts))
+    means = {name: (texts[name].to_numpy() + rest) / np.maximum(words, 1) for name, rest in sums.items()}
+    return pa.table({"text_hash": texts["text_hash"], "words": words} | means).filter(words > 0)
 
 
 def _spread(mean: Column, words: Column) -> Column:

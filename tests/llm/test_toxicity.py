@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalbox.llm import batches, queries, shards, toxicity
+from signalbox.sources.folders import no_rows
 from signalbox.workspace import SHUFFLE_CLEANUP_SETTING
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, is_held_out, prose, write_corpus
 from tests.support import table_rows, tuples
@@ -191,6 +193,39 @@ def test_a_text_is_split_and_summed_once_however_many_shards_and_passes(spark, m
     assert split.value == len(texts)
 
 
+def test_common_expressions_are_bounded_are_not_asked_for_and_change_no_score(spark, monkeypatch):
+    rng = random.Random(10)
+    # "blorg" is a made-up insult.
+    texts = [f"{prose(rng, 40)} {'blorg' if n % 4 == 0 else ''}" for n in range(80)]
+    odd = [(0, texts[0]), (1, "one id with two texts"), (None, texts[2]), (None, None)]
+    rows = frame(spark, "documents", [*enumerate([*texts, *ODD_TEXTS]), *odd])
+    labels = frame(spark, "labels", [*((n, 1, int(n % 4 == 0)) for n in range(70)), (None, 1, 1), (71, 1, None)])
+    asked, requests = spark.sparkContext.accumulator(0), toxicity._requests
+
+    def counted(*arguments):
+        blocks = requests(*arguments)
+        asked.add(sum(map(len, shards.unpacked(blocks.to_batches()))))
+        return blocks
+
+    monkeypatch.setattr(toxicity, "_requests", counted)
+    scores, keys = [], []
+    for most in (0, 200, 100_000):
+        monkeypatch.setattr(toxicity, "MAX_COMMON", most)
+        model, before = toxicity.fit(rows, labels), asked.value
+        assert len(model.common) <= most
+        scores.append(Counter(toxicity.score(rows, model).collect()))
+        keys.append(asked.value - before)
+    assert scores[0] == scores[1] == scores[2]
+    assert keys[0] > keys[1] > keys[2] == 0
+
+
+def test_notes_come_back_to_a_sender_that_asks_for_nothing(spark):
+    table = shards.Lookup(no_rows(spark, shards.RUNS), 0, {"rate": itemgetter("rate")})
+    sent = shards.requests(table.layout, 7, np.empty(0, np.int64), [shards.to_block(pa.table({"note": [1, 2]}))])
+    answered = table.answered(spark.createDataFrame(sent, shards.REQUESTS), lambda _, note: note, "note long")
+    assert tuples(answered) == [(1,), (2,)]
+
+
 def test_keys_that_differ_only_in_their_low_bits_are_sorted_stably():
     rng = np.random.default_rng(0)
     keys = rng.choice([-(2**63), -8, 0, 2**63 - 8], 1000) + rng.integers(0, 8, 1000)
