@@ -14,6 +14,7 @@ from signalbox.operators.proximity import located
 from signalbox.operators.sequences import SLICE, slice_heavy_keys, with_running
 from signalbox.operators.timetable import with_call_seconds
 from signalbox.schemas import STOP
+from signalbox.session import split_skewed_joins
 
 CALLS_PER_SLICE = 1000
 # Spark sizes tasks by shuffled bytes, but in the sorts that make it a segment a call takes about 30 times as many.
@@ -119,8 +120,11 @@ def snap_to_paths(
 
     Positions farther than ``within_m`` from it are left out or, with ``keep_far``, get a segment of nulls. Of
     equally near points that with the least ``doubt`` counts, and then the earliest. ``details`` add columns
-    computed from the matched segment and ``share``, how much of it lies behind.
+    computed from the matched segment and ``share``, how much of it lies behind. Positions must differ in more than
+    their coordinates.
     """
+    # The aggregate below shares the join's partitions, and by default Spark would then leave a crowded cell whole.
+    split_skewed_joins(positions.sparkSession)
     # Measuring from the western end gives an out-and-back pair of segments exactly the same distance.
     west, east, reach = F.least("head", "tail"), F.greatest("head", "tail"), within_m + 1
     ends = {"west_x": west["x"], "west_y": west["y"], "east_x": east["x"], "east_y": east["y"]}
@@ -130,17 +134,18 @@ def snap_to_paths(
     cell = {"cell_row": _cell_row(y), "cell_column": _cell_column(F.col("longitude"))}
     share, offset = nearest_on_segment((x, y), (F.col("west_x"), F.col("west_y")), (F.col("east_x"), F.col("east_y")))
     renamed = {name: f"path_side_{name}" for name in (key, *cell)}
-    same_cell = [F.col(name) == F.col(other) for name, other in renamed.items()]
+    same_cell = [value == F.col(renamed[name]) for name, value in ({key: F.col(key)} | cell).items()]
     near = x.between(F.col("west_x") - reach, F.col("east_x") + reach) & (offset <= within_m)
     candidates = (
-        positions.withColumns(cell)
-        .join(indexed.withColumnsRenamed(renamed), [*same_cell, near], "left" if keep_far else "inner")
-        .withColumns({"from_west": share, "offset_m": offset})
+        positions.join(indexed.withColumnsRenamed(renamed), [*same_cell, near], "left" if keep_far else "inner")
+        .withColumns(cell | {"from_west": share, "offset_m": offset})
         .withColumn("share", F.when(F.col("eastbound"), F.col("from_west")).otherwise(1 - F.col("from_west")))
         .withColumn("along_m", F.col("from_m") + F.col("share") * F.col("length_m"))
         .withColumns(details)
     )
     kept = [column for column in positions.columns if column not in ("latitude", "longitude")]
     ranking = ["offset_m"] if doubt is None else ["offset_m", doubt.alias("doubt")]
-    nearest = candidates.groupBy(*kept).agg(F.min(F.struct(*ranking, "along_m", "path_m", *details)).alias("best"))
+    best = F.min(F.struct(*ranking, "along_m", "path_m", *details))
+    # A position lies in one cell, so naming the cell changes no group but lets Spark reduce them where they are joined.
+    nearest = candidates.groupBy(*kept, *cell).agg(best.alias("best"))
     return nearest.select(*kept, "best.*").drop("offset_m", "doubt")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from signalbox.jobs import history, snapshots
 from signalbox.models import remaining_time
 from signalbox.operators import delays, groups, lines, maps, positions, progress, report_audit, tracks
+from signalbox.plans import movement
 from signalbox.sources.tables import read_tables
 from signalbox.sources.topics import FolderTopic
 from tests.support import T0, frame, report, tuples, write_tables
@@ -88,6 +89,41 @@ def test_fixes_off_their_path_are_kept_without_joining_them_back(spark, plan_of)
     assert [planned for _, planned in tuples(features.select("timestamp", "planned_s"))] == [600, 450, 240, None, None]
 
 
+@pytest.fixture
+def plain_session(spark):
+    """A session as a caller might bring it, with a timetable too large to broadcast."""
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def northbound_tables(folder, rows: list[dict]) -> str:
+    """``rows`` as reports, and the trip "t" through three cells, from latitude 1.0 to 1.2."""
+    stops = [(stop, "1", None, 1.0 + n / 10, 2.0) for n, stop in enumerate("abc")]
+    calls = [("t", "1", n, stop, None, None) for n, stop in enumerate(["a", "b", None, "c"])]
+    return write_tables(folder, vehicle_reports=rows, stop_times=calls, stops=stops)
+
+
+def test_snapped_fixes_are_not_shuffled_again(plain_session, plan_of, tmp_path):
+    places = [("t", 1.0), ("t", 1.1), ("t", 1.15), ("t", 1.205), ("t", 1.5), ("t", None), (None, 1.1), ("u", 1.1)]
+    rows = [report(n, "A", n, trip) | {"latitude": y} for n, (trip, y) in enumerate(places)]
+    rows += [*rows, report(20, None, 0), report(21, "A", 0) | {"latitude": 1.19}]
+    placed = movement.trip_progress(plain_session, northbound_tables(tmp_path, rows))
+    assert "Exchange" not in plan_of(placed).split("Join")[0]
+    found = tuples(placed.select("timestamp", F.round(F.col("along_m") / 111_195, 6)))
+    assert found == [(T0, 0.19), (T0 + 1, 0.1), (T0 + 2, 0.15), (T0 + 3, 0.2)]
+
+
+def test_a_crowded_cell_is_snapped_in_several_tasks(plain_session, plan_of, tmp_path):
+    plain_session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    plain_session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = [report(n, f"train {n}", n) | {"latitude": 1.1} for n in range(2000)]
+    placed = movement.trip_progress(plain_session, northbound_tables(tmp_path, rows))
+    assert [row.along_m for row in placed.collect()] == pytest.approx([11_119.5] * 2000)
+    assert "skew=true" in plan_of(placed)
+
+
 def test_a_backfill_is_reduced_in_one_shuffle_and_not_again_when_read(spark, plan_of, tmp_path):
     archive = frame(spark, "vehicle_reports", [report(n, "A", n // 2) for n in range(4)] * 2)
     assert len(shuffle_sizes(plan_of(positions.position_history(archive)))) == 1
