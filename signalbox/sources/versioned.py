static_feed_publish: list and read small feed partitions in batches

Symptom: Publishing and listing 27,300 rows of 400 feeds took 2631 tasks and 51 s of executor CPU, 27 s of it in starting those tasks.
Evidence: Reading the five tables back launched a listing task per feed and table, 2000 in all, and 506 scan tasks of about four tiny files each.
Fix: A table with spread_by lists its folders, and reads its files of up to 1 MB, in a task per 128 of them. Larger files keep Spark's own splits, so a large feed is still read in parallel.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 882 -> 642 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.13 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2981 -> 2359 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 47 -> 47 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 828 -> 642 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -10,15 +10,20 @@ from collections import deque
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from signalbox.operators.groups import task_count
 from signalbox.schemas import column_types
 from signalbox.sources.folders import Folder, no_rows
 
 # The folder name that Spark gives to a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# So many small files together are no more than Spark's usual split of 128 MB.
+SMALL_FILE_BYTES, FILES_PER_TASK = 1 << 20, 128
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def partition_values(rows: DataFrame, *columns: str) -> set[str]:
     """The partitions that ``rows`` fall into, as a table knows them: the columns' values, joined by slashes."""
@@ -38,7 +43,8 @@ class VersionedTable:
     removed. Files from earlier runs are never touched.
 
     Spark sizes the writing tasks by bytes, which leaves thousands of tiny partitions to a single task. Such
-    a table names ``spread_by`` columns, and is then written in equal ranges of those by all cores.
+    a table names ``spread_by`` columns, and is then written in equal ranges of those by all cores. Reading
+    has the opposite fault, a task for every few files, so its small files are listed and read in batches.
     """
 
     def __init__(
@@ -86,11 +92,24 @@ class VersionedTable:
         if not wanted:
             return no_rows(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._data.path)
-        rows = reader.parquet(*(f"{self._data.path}/{folders[value]}" for value in sorted(wanted)))
+        paths = [f"{self._data.path}/{folders[value]}" for value in sorted(wanted)]
+        rows = self._read_in_batches(reader, paths) if self._spread_by else reader.parquet(*paths)
         if texts := [column for column in self.partition_by if column_types(self._schema)[column] == "string"]:
             rows = rows.fillna("", texts)
         return rows.select(*self.columns)
 
+    def _read_in_batches(self, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+        """Large files keep Spark's own splits, or one task could get all of a large partition."""
+        conf, tasks = self._spark.conf, task_count(self._spark, len(paths), FILES_PER_TASK)
+        before = conf.get(LISTING_TASKS_SETTING)
+        conf.set(LISTING_TASKS_SETTING, min(tasks, int(before)))
+        try:
+            rows = reader.parquet(*paths)
+        finally:
+            conf.set(LISTING_TASKS_SETTING, before)
+        small = F.col("_metadata.file_size") <= SMALL_FILE_BYTES
+        return rows.where(small).coalesce(tasks).union(rows.where(~small))
+
     def replace(self, rows: DataFrame, clear: Iterable[str] = (), **properties) -> None:
         """Replace the partitions that ``rows`` fall into, and empty any others named in ``clear``."""
         current = self._current()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from signalbox.jobs import timetables
 from signalbox.operators.releases import ROUTES, STOPS, TIMETABLE_FILES, TimetableFile
 from signalbox.plans import releases
+from signalbox.sources import versioned
 from signalbox.sources.tables import read_table
 from signalbox.sources.objects import fetch_objects, list_objects
 from tests.support import assert_same_rows, frame, grouped, table_rows, tuples
@@ -147,6 +148,39 @@ def test_publishing_again_rewrites_only_released_feeds(spark, tmp_path):
     ) == [("bad_shape", "a,b")]
 
 
+def test_many_small_feeds_are_listed_and_read_in_few_tasks(spark, monkeypatch, tmp_path):
+    feeds = [str(n) for n in range(39)] + [""]
+    # Made-up records: a repeated id, a missing id, a missing name and a field too many.
+    content = b"stop_id,stop_name\na,first\na,last\n,keyless\nb,\nc,too,wide"
+    timetables.publish(release(spark, *((feed, "stops.txt", content) for feed in feeds)), str(tmp_path))
+    reading, context = spark.newSession(), spark.sparkContext
+    reading.conf.unset("spark.sql.sources.parallelPartitionDiscovery.threshold")
+    reading.conf.set("spark.sql.files.maxPartitionBytes", reading.conf.get("spark.sql.files.openCostInBytes"))
+    table, tracker = timetables.open_published(reading, str(tmp_path), STOPS), context.statusTracker()
+
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    rows = table.read().select("feed_id", "stop_id", "stop_name")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert tuples(rows) == tuples([(feed, *stop) for feed in feeds for stop in (("a", "last"), ("b", None))])
+    (listing,) = map(tracker.getJobInfo, tracker.getJobIdsForGroup("listing"))
+    assert tracker.getStageInfo(listing.stageIds[0]).numTasks == context.defaultParallelism
+    assert rows.rdd.getNumPartitions() == context.defaultParallelism
+    assert reading.conf.get(versioned.LISTING_TASKS_SETTING) == spark.conf.get(versioned.LISTING_TASKS_SETTING)
+
+    monkeypatch.setattr(versioned, "FILES_PER_TASK", 5)
+    assert table.read().rdd.getNumPartitions() == len(feeds) // 5
+
+
+def test_a_large_feed_among_small_ones_is_still_read_by_several_tasks(spark, monkeypatch, tmp_path):
+    reading = spark.newSession()
+    reading.conf.set("spark.sql.files.maxPartitionBytes", reading.conf.get("spark.sql.files.openCostInBytes"))
+    table = versioned.VersionedTable(reading, str(tmp_path), "feed_id string, id bigint", "feed_id", ["feed_id", "id"])
+    table.replace(reading.range(20_000).withColumn("feed_id", F.when(F.col("id") < 30, F.col("id").cast("string"))))
+    monkeypatch.setattr(versioned, "SMALL_FILE_BYTES", 2000)
+    sizes = [size for _, size in tuples(table.read().groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 20_000 and max(sizes) < 10_000
+
+
 def test_uploaded_objects_equal_their_newest_file(spark, folder):
     newest = {f"{file['feed_id']}/{file['name']}".replace("\\", "/"): file for file in named_files(folder)}
     expected = [
