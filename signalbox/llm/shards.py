@@ -71,14 +71,21 @@ class Lookup:
         files = [tuple(row) for row in ranges.groupBy("file").agg(F.min("low"), F.max("high")).collect()]
         self._reply = partial(_replies, self.layout, files, columns)
 
-    def answered(self, sent: DataFrame, finish: Callable[..., pa.Table], schema: str | StructType) -> DataFrame:
-        """Per sender of :func:`requests`, ``finish`` of one row per key, null for an unknown one, and of its notes."""
+    def answered(
+        self, sent: DataFrame, finish: Callable[..., pa.Table], schema: str | StructType, notes: DataFrame | None = None
+    ) -> DataFrame:
+        """Per sender of :func:`requests`, ``finish`` of one row per key, null for an unknown one, and of its notes.
+
+        Notes that are stored need not travel through the shards: pass them as rows of ``sender`` and ``notes``.
+        """
 
         def finished(replies: pa.Table) -> pa.Table:
-            values = pa.concat_tables(map(from_block, replies.sort_by("shard")["block"]))
+            values = pa.concat_tables(map(from_block, replies.sort_by("shard")["block"].drop_null()))
             return finish(values, *map(from_block, replies["notes"].combine_chunks().flatten()))
 
         replies = self.layout.gathered(sent).mapInArrow(self._reply, REQUESTS)
+        if notes is not None:
+            replies = replies.unionByName(notes, allowMissingColumns=True)
         return replies.groupBy("sender").applyInArrow(finished, schema)
 
 

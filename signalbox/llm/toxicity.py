@@ -342,14 +342,14 @@ def _with_words(
 
     def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            for number, words, pairs in zip(batch["number"].to_pylist(), batch["words"], batch["pairs"]):
-                keys = shards.from_block(words)["key"].to_numpy()
-                yield from shards.requests(layout, number, keys, [words.as_py(), pairs.as_py()]).to_batches()
+            for number, words in zip(batch["number"].to_pylist(), batch["words"]):
+                yield from shards.requests(layout, number, shards.from_block(words)["key"].to_numpy(), []).to_batches()
 
     def finished(values: pa.Table, words: pa.Table, pairs: pa.Table) -> pa.Table:
         return finish(pairs, values.append_column("key", words["key"]))
 
-    return table.answered(chunks.mapInArrow(ask, shards.REQUESTS), finished, schema)
+    notes = chunks.select(F.col("number").alias("sender"), F.array("words", "pairs").alias("notes"))
+    return table.answered(chunks.select("number", "words").mapInArrow(ask, shards.REQUESTS), finished, schema, notes)
 
 
 def _chances(pairs: pa.Table, words: pa.Table, discount: float) -> dict[str, np.ndarray]:

@@ -226,6 +226,20 @@ def test_notes_come_back_to_a_sender_that_asks_for_nothing(spark):
     assert tuples(answered) == [(1,), (2,)]
 
 
+def test_counts_do_not_travel_through_the_shards_of_their_words(spark, monkeypatch):
+    carried, answered = [], shards.Lookup.answered
+
+    def watched(table, sent, *others):
+        monkeypatch.undo()
+        carried.append(sent.agg(F.sum(F.size("notes"))).first()[0])
+        return answered(table, sent, *others)
+
+    monkeypatch.setattr(shards.Lookup, "answered", watched)
+    pairs = spark.createDataFrame([(1, 2, 3, 0), (2, 1, 0, 1)], "previous long, next long, toxic long, ordinary long")
+    assert tuples(toxicity.kneser_ney(pairs, 0.75).pairs.select("previous", "next")) == [(1, 2), (2, 1)]
+    assert carried == [0]
+
+
 def test_keys_that_differ_only_in_their_low_bits_are_sorted_stably():
     rng = np.random.default_rng(0)
     keys = rng.choice([-(2**63), -8, 0, 2**63 - 8], 1000) + rng.integers(0, 8, 1000)
