@@ -6,7 +6,7 @@ compressed blocks, since a Spark row of its own would cost each several times it
 
 import math
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import lru_cache, partial
 from itertools import batched, pairwise
 from typing import NamedTuple
@@ -45,11 +45,11 @@ class Pass(NamedTuple):
         """The smallest key of each shard."""
         return [self.low + (self.high - self.low) * shard // self.shards for shard in range(self.shards)]
 
-    def packed(self, keys: np.ndarray, rows: pa.Table) -> pa.Table:
+    def packed(self, keys: np.ndarray, rows: pa.Table, repeating: Collection[str] = ()) -> pa.Table:
         """Inside a task: one block per shard of ``rows``, whose ``keys`` ascend and belong to this pass."""
         bounds = np.append(np.searchsorted(keys, self.lows()), len(keys))
         filled = np.flatnonzero(np.diff(bounds))
-        blocks = [to_block(rows[bounds[shard] : bounds[shard + 1]]) for shard in filled]
+        blocks = [to_block(rows[bounds[shard] : bounds[shard + 1]], repeating) for shard in filled]
         return pa.table({"shard": filled.astype(np.int32), "block": pa.array(blocks, pa.binary())})
 
     def gathered(self, blocks: DataFrame) -> DataFrame:
@@ -64,12 +64,18 @@ class Lookup:
     is Parquet files of :func:`run` rows, and a shard reads those that reach into its range.
     """
 
-    def __init__(self, runs: DataFrame, size: int, columns: dict[str, Callable[[pa.Table], np.ndarray]]):
+    def __init__(
+        self,
+        runs: DataFrame,
+        size: int,
+        columns: dict[str, Callable[[pa.Table], np.ndarray]],
+        repeating: Collection[str] = (),
+    ):
         """Answer with ``columns`` of each key's row, in enough shards for a table and requests of ``size`` bytes."""
         (self.layout,) = passes(runs.sparkSession, size, most=1)
         ranges = runs.select(F.input_file_name().alias("file"), "low", "high")
         files = [tuple(row) for row in ranges.groupBy("file").agg(F.min("low"), F.max("high")).collect()]
-        self._reply = partial(_replies, self.layout, files, columns)
+        self._reply = partial(_replies, self.layout, files, columns, repeating)
 
     def answered(
         self, sent: DataFrame, finish: Callable[..., pa.Table], schema: str | StructType, notes: DataFrame | None = None
@@ -160,9 +166,12 @@ def ascending(keys: np.ndarray) -> np.ndarray:
     return order[np.argsort(keys[order], kind="stable")]
 
 
-def to_block(rows: pa.Table) -> bytes:
-    """A column named ``key`` is stored as differences, which are small if it ascends."""
-    kinds = zip(rows.column_names, rows.schema.types)
+def to_block(rows: pa.Table, repeating: Collection[str] = ()) -> bytes:
+    """A column named ``key`` is stored as differences, which are small if it ascends.
+
+    Other numbers are split into their bytes, except in ``repeating`` columns, where that would hide equal values.
+    """
+    kinds = ((field.name, field.type) for field in rows.schema if field.name not in repeating)
     numbers = [name for name, kind in kinds if pa.types.is_integer(kind) or pa.types.is_floating(kind)]
     fields = [field.with_nullable(column.null_count > 0) for field, column in zip(rows.schema, rows.columns)]
     sink = pa.BufferOutputStream()
@@ -200,7 +209,11 @@ def _stored_between(files: list[tuple[str, int, int]], low: int, high: int) -> I
 
 
 def _replies(
-    layout: Pass, files: list[tuple[str, int, int]], columns: dict[str, Callable], asked: Iterator[pa.RecordBatch]
+    layout: Pass,
+    files: list[tuple[str, int, int]],
+    columns: dict[str, Callable],
+    repeating: Collection[str],
+    asked: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """One shard's requests, each with the values of its keys in their place. They pass by batch by batch."""
     edges = [*layout.lows(), layout.high + 1]
@@ -213,7 +226,7 @@ def _replies(
         return _by_key(pa.concat_tables(parts))
 
     def reply(shard: int, block: pa.BinaryScalar) -> bytes:
-        return to_block(values_of(held(shard), from_block(block)["key"].to_numpy()))
+        return to_block(values_of(held(shard), from_block(block)["key"].to_numpy()), repeating)
 
     for batch in asked:
         blocks = pa.array(map(reply, batch["shard"].to_pylist(), batch["block"]), pa.binary())

@@ -198,7 +198,10 @@ def _bytes(rows: DataFrame, column: str = "text") -> int:
 
 
 def _expression(previous: Column | np.ndarray | int, following: Column | np.ndarray | int) -> Column | np.ndarray | int:
-    """One hash from those of two words, the same in a table and inside a task."""
+    """One hash from those of two words, the same in a table and inside a task.
+
+    Given that hash in place of the second word, it returns the word.
+    """
     if isinstance(previous, Column):
         return F.shiftleft(previous.cast("long"), 1).bitwiseXOR(following.cast("long"))
     return previous << 1 ^ following
@@ -234,17 +237,19 @@ def _counts(examples: DataFrame, step: shards.Pass) -> DataFrame:
         keys, rows = keys[held], rows[held]
         starts, first_use = np.flatnonzero(_changes(keys)), _changes(keys) | _changes(rows)
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
-        columns = {"previous": previous[held[starts]], "next": following[held[starts]]}
+        # The next word follows from these two, and an ascending key takes less space.
+        columns = {"key": keys[starts], "previous": previous[held[starts]]}
         for suffix, counted in (("", True), ("_texts", first_use)):
             for name, own in zip(_CLASSES, (toxic, ~toxic)):
                 columns[name + suffix] = _run_sums(own & counted, starts).astype(np.int32)
-        return step.packed(keys[starts], pa.table(columns))
+        return step.packed(columns["key"], pa.table(columns), repeating=["previous"])
 
     def add_up(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := list(shards.unpacked(blocks)):
             rows = pa.concat_tables(parts)
-            keys = _expression(rows["previous"].to_numpy(), rows["next"].to_numpy())
-            yield from map(_chunk, _totals(rows, keys, ["previous", "next"]).to_batches(_CHUNK_ROWS))
+            for totals in _totals(rows, rows["key"].to_numpy(), ["key", "previous"]).to_batches(_CHUNK_ROWS):
+                following = _expression(totals["previous"].to_numpy(), totals["key"].to_numpy())
+                yield _chunk(totals.set_column(0, "next", pa.array(following)))
 
     return _numbered(step.gathered(batches.map_slices(examples, count, shards.BLOCKS)).mapInArrow(add_up, _CHUNKS))
 
@@ -331,7 +336,10 @@ def _word_runs(words: DataFrame) -> DataFrame:
 
 
 def _word_lookup(runs: DataFrame) -> shards.Lookup:
-    return shards.Lookup(runs, _WORD_GROWTH * _bytes(runs, "block"), {name: itemgetter(name) for name in _WORD_VALUES})
+    columns = {name: itemgetter(name) for name in _WORD_VALUES}
+    # Words with equal counts are equally probable, and most counts are small.
+    repeating = [f"{name}_word" for name in _CLASSES]
+    return shards.Lookup(runs, _WORD_GROWTH * _bytes(runs, "block"), columns, repeating)
 
 
 def _with_words(

@@ -216,7 +216,11 @@ def test_common_expressions_are_bounded_are_not_asked_for_and_change_no_score(sp
         scores.append(Counter(toxicity.score(rows, model).collect()))
         keys.append(asked.value - before)
     assert scores[0] == scores[1] == scores[2]
-    assert keys[0] > keys[1] > keys[2] == 0
+    assert keys[0] > keys[1] > 2 * keys[2]
+    # With the whole model common, only expressions that no example has are asked for.
+    before = asked.value
+    assert set(toxicity.score(frame(spark, "documents", enumerate(texts[:70])), model).collect()) <= set(scores[0])
+    assert asked.value == before
 
 
 def test_notes_come_back_to_a_sender_that_asks_for_nothing(spark):
@@ -240,6 +244,23 @@ def test_counts_do_not_travel_through_the_shards_of_their_words(spark, monkeypat
     assert carried == [0]
 
 
+def test_a_counted_pair_travels_in_much_less_space_than_its_two_words(spark, monkeypatch):
+    rng = random.Random(11)
+    # Made-up texts of numbered words.
+    texts = [(" ".join(f"w{rng.randrange(2000)}" for _ in range(500)), n % 4 == 0) for n in range(100)]
+    examples, stages = spark.createDataFrame(texts, "text string, toxic boolean").coalesce(1), []
+    map_in_arrow = type(examples).mapInArrow
+
+    def recorded(*arguments):
+        stages.append(map_in_arrow(*arguments))
+        return stages[-1]
+
+    monkeypatch.setattr(type(examples), "mapInArrow", recorded)
+    toxicity._counts(examples, shards.Pass(-(2**63), 2**63 - 1, 2))
+    blocks = stages[0].toArrow()
+    assert blocks.nbytes < 12 * sum(map(len, shards.unpacked(blocks.to_batches())))
+
+
 def test_keys_that_differ_only_in_their_low_bits_are_sorted_stably():
     rng = np.random.default_rng(0)
     keys = rng.choice([-(2**63), -8, 0, 2**63 - 8], 1000) + rng.integers(0, 8, 1000)
